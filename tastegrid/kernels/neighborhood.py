@@ -1,0 +1,83 @@
+"""Reductions of tile terms for the neighbourhood model."""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from tastegrid.kernels import arrays
+from tastegrid.kernels.tiles import Cells, Terms
+
+
+def overlapping_pairs(
+    terms: Terms, min_common: int, min_met: int, describe: Callable[[Cells, np.ndarray], dict]
+) -> pa.Table:
+    """The user pairs that may reach ``min_common`` shared products, once each.
+
+    A term is one shared product. Outside this tile a pair shares no more products than either user
+    set aside, unless the first user's ratings are divided among several tiles.
+    """
+    cells = Cells(terms.take(np.flatnonzero((terms["row"] < terms["col"]) | ~terms["chosen_b"])))
+    unseen = np.minimum(cells.any_term["n_aside_a"], cells.any_term["n_aside_b"])
+    keep = (cells.counts >= np.maximum(min_common - unseen, min_met)) | cells.any_term["divided_a"]
+    pairs = cells.any_term.take(np.flatnonzero(keep))
+    counted = {"user_a": pairs["row"], "user_b": pairs["col"], "n_common": cells.counts[keep]}
+    return pa.table(counted | describe(cells, keep))
+
+
+def cosine_sums(cells: Cells, keep: np.ndarray) -> dict:
+    """The three sums of a cosine, and whether a changed rating is among their terms."""
+    terms = cells.terms
+    a, b = terms["rating_a"], terms["rating_b"]
+    changed = np.zeros(len(keep), dtype=bool)
+    changed[cells.of_term[terms["changed_a"] | terms["changed_b"]]] = True
+    return {
+        "dot": cells.sum(a * b)[keep],
+        "square_a": cells.sum(a * a)[keep],
+        "square_b": cells.sum(b * b)[keep],
+        "changed": changed[keep],
+    }
+
+
+def shared_ratings(cells: Cells, keep: np.ndarray) -> dict:
+    """Each pair's shared products with both ratings, by ascending product."""
+    kept = np.flatnonzero(keep[cells.of_term])
+    terms = cells.terms.take(kept)
+    terms = terms.take(np.lexsort([terms["via"], cells.of_term[kept]]))
+    lists = {"product_ids": "via", "ratings_a": "rating_a", "ratings_b": "rating_b"}
+    return {name: arrays.to_lists(terms[of], cells.counts[keep]) for name, of in lists.items()}
+
+
+def best_products(terms: Terms, n: int, min_supports: Sequence[int]) -> pa.Table:
+    """Per user and minimum support, the ``n`` products with the best weighted mean rating.
+
+    A term is one neighbour's rating, or a user's ``own`` rating, which rules the product out.
+    """
+    cells = Cells(terms)
+    similarity = terms["similarity"]
+    weight = cells.sum(similarity)
+    allowed = weight != 0
+    allowed[cells.of_term[terms["own"]]] = False
+    score = cells.sum(similarity * terms["rating"]) / np.where(allowed, weight, 1.0)
+    user, product = cells.any_term["row"], cells.any_term["col"]
+    value = arrays.comparable(score)
+
+    tables = []
+    for support in min_supports:
+        best = np.flatnonzero(allowed & (cells.counts >= support))
+        best = best[_top_of_runs(user[best], value[best], product[best], n)]
+        columns = {"user_id": user[best], "product_id": product[best], "score": score[best]}
+        tables.append(pa.table(columns | {"min_support": np.full(len(best), support, np.int32)}))
+    return pa.concat_tables(tables)
+
+
+def _top_of_runs(run: np.ndarray, value: np.ndarray, tie: np.ndarray, n: int) -> np.ndarray:
+    """Positions of the ``n`` highest values in each run of equal keys, ties to the lower id."""
+    chosen = []
+    for members in np.split(np.arange(len(run)), np.flatnonzero(run[1:] != run[:-1]) + 1):
+        if len(members) > n:
+            values = value[members]
+            members = members[values >= np.partition(values, -n)[-n]]
+            members = members[np.lexsort([tie[members], -value[members]])[:n]]
+        chosen.append(members)
+    return np.concatenate(chosen)

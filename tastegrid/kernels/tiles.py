@@ -1,0 +1,71 @@
+"""The join and aggregation inside one tile of ``operators.tiles``."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tastegrid.kernels import arrays
+
+# Terms are expanded a few rows at a time, so that the work stays in the processor's cache.
+BATCH_TERMS = 65_536
+
+
+class Terms:
+    """Matches of a link with an entry of its list. ``terms[name]`` is a column of either."""
+
+    def __init__(self, links: dict, entries: dict, link: np.ndarray, entry: np.ndarray):
+        self._links, self._entries, self._link, self._entry = links, entries, link, entry
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        if name in self._links:
+            return self._links[name].take(self._link)
+        return self._entries[name].take(self._entry)
+
+    def take(self, positions: np.ndarray) -> "Terms":
+        """The terms at the given positions."""
+        link, entry = self._link.take(positions), self._entry.take(positions)
+        return Terms(self._links, self._entries, link, entry)
+
+
+class Cells:
+    """Terms grouped by ``row`` and ``col``. The cells of a row are consecutive."""
+
+    def __init__(self, terms: Terms):
+        self.terms = terms
+        self.of_term, keys = pd.factorize(terms["row_key"] + terms["col_key"])
+        self.counts = np.bincount(self.of_term)
+        member = np.empty(len(keys), dtype=np.intp)
+        member[self.of_term] = np.arange(len(self.of_term))
+        self.any_term = terms.take(member)
+
+    def sum(self, values: np.ndarray) -> np.ndarray:
+        """Add up one value per term within each cell."""
+        return np.bincount(self.of_term, values).astype(float, copy=False)
+
+
+def reduce_tile(links: pa.Table, lists: pa.Table, reduce: Callable[[Terms], pa.Table]) -> pa.Table:
+    """Apply ``reduce`` to the tile's terms, in batches that never divide a row."""
+    return pa.concat_tables(map(reduce, _term_batches(links, lists))).combine_chunks()
+
+
+def _term_batches(links: pa.Table, lists: pa.Table) -> Iterator[Terms]:
+    sizes = pc.list_value_length(lists["col"]).to_numpy().astype(np.int64)
+    spans = lists.select(["via", "slice"]).append_column("size", [sizes])
+    spans = spans.append_column("start", [np.cumsum(sizes) - sizes])
+    links = links.join(spans, ["via", "slice"], join_type="inner", use_threads=False).sort_by("row")
+
+    link = {name: links[name].to_numpy() for name in links.column_names}
+    entry = {f.name: arrays.flatten(lists[f.name]) for f in lists.schema if pa.types.is_list(f.type)}
+    entry["col_key"], cols = pd.factorize(entry["col"])
+    _, row_starts, row_number = np.unique(link["row"], return_index=True, return_inverse=True)
+    link["row_key"] = row_number * len(cols)
+
+    terms_before = np.cumsum(link["size"]) - link["size"]
+    _, first_rows = np.unique(terms_before[row_starts] // BATCH_TERMS, return_index=True)
+    for batch in np.split(np.arange(len(links)), row_starts[first_rows[1:]]):
+        size = link["size"][batch]
+        shift = link["start"][batch] - (np.cumsum(size) - size)
+        yield Terms(link, entry, batch.repeat(size), np.arange(size.sum()) + shift.repeat(size))

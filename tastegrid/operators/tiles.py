@@ -1,0 +1,141 @@
+"""A join followed by an aggregation, for joins whose output is too large to shuffle.
+
+The costly steps of the neighbourhood model all have the shape
+
+    links(row, via) JOIN entries(via, col) GROUP BY row, col
+
+with about a hundred joined *terms* per rating, of which little survives the aggregation. Instead
+of shuffling the terms, this module packs the rows into *tiles* of equal work and sends each tile
+one copy of every *list* (the entries of one ``via``) that it links to. Terms then exist only
+inside a task.
+
+* Rows that link to the same lists are placed together, so a list travels to few tiles.
+* A row with too many terms is cut into *slices* by ``col``, and its lists with it. Each cell
+  still lies in one tile, and no tile or array grows with a hot key.
+* Where the lists are measured to be small, every tile gets all of them and placing is skipped.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+from math import ceil
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tastegrid.kernels.tiles import Terms, reduce_tile
+from tastegrid.operators.ordering import with_offsets
+
+# Rows are cut into 1, 4, 16, ... slices, so that lists are packed in only a few ways.
+SLICE_BASE = 4
+# When rows are placed, longer lists count for no more than this; they tell few rows apart.
+MAX_ANCHOR_WEIGHT = 1_000
+
+
+@dataclass(frozen=True)
+class TileLimits:
+    """Bounds on the work of one task. They never change a result."""
+
+    tile_terms: int = 8_000_000
+    slice_terms: int = 500_000
+    # Up to this many entries times tiles, every tile gets every list.
+    replicated_entries: int = 4_000_000
+    # With more tiles than this, lists are copied in two hops so that no task makes all copies.
+    copies_per_task: int = 1_000
+
+
+@dataclass(frozen=True)
+class TiledJoin:
+    """``links(row, part, via, ...)`` matched with ``entries(via, col, ...)``.
+
+    No column may be null, and a ``(row, part)`` must have a bounded number of links.
+    """
+
+    links: DataFrame
+    entries: DataFrame
+    limits: TileLimits = TileLimits()
+
+    @cached_property
+    def size(self) -> Row:
+        """``n_terms``, ``n_entries``, ``longest_list`` and ``last_part``, from one small job."""
+        both = self.links.selectExpr("via", "1 AS link", "0 AS entry", "part").union(
+            self.entries.selectExpr("via", "0", "1", "0")
+        )
+        lists = both.groupBy("via").agg(
+            F.sum("link").alias("links"), F.sum("entry").alias("size"), F.max("part").alias("part")
+        )
+        totals = lists.selectExpr(
+            "sum(links * size) AS n_terms",
+            "sum(size) AS n_entries",
+            "max(size) AS longest_list",
+            "max(part) AS last_part",
+        )
+        return totals.fillna(0).first()
+
+    def reduce(self, kernel: Callable[[Terms], pa.Table], schema: str) -> DataFrame:
+        """Reduce the terms. One call of ``kernel`` sees all terms of a row, part and col."""
+        cores = self.links.sparkSession.sparkContext.defaultParallelism
+        n_tiles = max(cores, ceil(self.size.n_terms / self.limits.tile_terms))
+        small = self.size.n_entries * n_tiles <= self.limits.replicated_entries
+        links, lists = self._replicate(n_tiles) if small else self._route(n_tiles)
+        return (
+            links.repartitionById(n_tiles, "tile")
+            .groupBy("tile")
+            .cogroup(lists.repartitionById(n_tiles, "to_tile").groupBy("to_tile"))
+            .applyInArrow(lambda own, linked: reduce_tile(own, linked, kernel), schema)
+        )
+
+    def _replicate(self, n_tiles: int) -> tuple[DataFrame, DataFrame]:
+        """Links placed by hash, and a copy of every list for every tile."""
+        tile = f"int(pmod(xxhash64(row, part), {n_tiles})) AS tile"
+        everywhere = f"explode(sequence(0, {n_tiles - 1})) AS to_tile"
+        links = self.links.selectExpr("* EXCEPT (part)", "1 AS slice", tile)
+        return links, self._lists([1]).selectExpr("*", everywhere)
+
+    def _route(self, n_tiles: int) -> tuple[DataFrame, DataFrame]:
+        """Links lined up by anchor and cut into equal work, and the lists that each tile needs."""
+        order = ["slice", "anchor", "row", "part"]
+        units, total = with_offsets(self._work_units(), order, weight="terms")
+        cuts = [unit.slices for unit in units.select("slices").distinct().collect()]
+        tile = f"int(offset DIV {total // n_tiles + 1}) AS tile"
+        links = self.links.join(units.selectExpr("row", "part", "slice", tile), ["row", "part"])
+
+        key = ["via", "slice"]
+        lists = self._lists(cuts or [1])
+        demand = links.selectExpr(*key, "tile AS to_tile").distinct()
+        if n_tiles > self.limits.copies_per_task:
+            demand = demand.selectExpr("*", f"to_tile DIV {self.limits.copies_per_task} AS relay")
+            lists = lists.join(demand.select(*key, "relay").distinct(), key)
+            key = [*key, "relay"]
+        return links.drop("part"), lists.join(demand, key).drop("relay")
+
+    def _work_units(self) -> DataFrame:
+        """One unit per row, part and slice, with its number of ``terms`` and its ``anchor``.
+
+        The anchor is a weighted min-hash of the row's lists, so alike rows tend to share it. Of
+        ``s`` slices, the numbers run from ``s`` to ``2s - 1``, which keeps different cuts apart.
+        """
+        sizes = self.entries.groupBy("via").agg(F.count("*").alias("size"))
+        anchor = f"min(abs(double(xxhash64(via))) / least(size, {MAX_ANCHOR_WEIGHT}))"
+        rows = (
+            self.links.join(sizes, "via")
+            .groupBy("row", "part")
+            .agg(F.sum("size").alias("terms"), F.expr(anchor).alias("anchor"))
+        )
+        depth = f"greatest(0, ceil(log({SLICE_BASE}, terms / {self.limits.slice_terms})))"
+        return rows.withColumn("slices", F.expr(f"int(pow({SLICE_BASE}, {depth}))")).selectExpr(
+            "row",
+            "part",
+            "anchor",
+            "slices",
+            "ceil(terms / slices) AS terms",
+            "explode(sequence(slices, 2 * slices - 1)) AS slice",
+        )
+
+    def _lists(self, cuts: list[int]) -> DataFrame:
+        """One row of aligned arrays per list and slice, for each number of slices in ``cuts``."""
+        slices = ", ".join(f"{count} + int(pmod(xxhash64(col), {count}))" for count in cuts)
+        sliced = self.entries.selectExpr("*", f"explode(array({slices})) AS slice")
+        packed = (F.collect_list(name).alias(name) for name in self.entries.drop("via").columns)
+        return sliced.groupBy("via", "slice").agg(*packed)
