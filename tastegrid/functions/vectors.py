@@ -10,12 +10,14 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastegrid.functions.numbers import is_finite
-
 
 def is_complete(vector: str, length: int) -> Column:
     """True if the array holds exactly ``length`` finite numbers."""
-    return (F.size(vector) == length) & F.forall(vector, is_finite)
+    # ``array_contains`` gives null rather than false if the array holds a null.
+    return F.expr(
+        f"""size({vector}) = {length} AND array_contains({vector}, double('NaN')) IS FALSE
+        AND array_min({vector}) > double('-inf') AND array_max({vector}) < double('inf')"""
+    )
 
 
 def zeros(length: int) -> Column:
@@ -28,6 +30,11 @@ def dot(left: str, right: str, length: int) -> Column:
     return F.expr(" + ".join(f"get({left}, {i}) * get({right}, {i})" for i in range(length)))
 
 
+def divided(vector: str, divisor: str, length: int) -> Column:
+    """The vector with every entry divided by a number."""
+    return _array(f"{vector}[{i}] / {divisor}" for i in range(length))
+
+
 def weighted_sum(weight: str, vector: str, length: int) -> Column:
     """Aggregate: the sum of ``weight * vector``; null vectors add nothing."""
     return _array(f"coalesce(sum({weight} * {vector}[{i}]), 0D)" for i in range(length))

@@ -15,13 +15,19 @@ def overlapping_pairs(
     """The user pairs that may reach ``min_common`` shared products, once each.
 
     A term is one shared product. Outside this tile a pair shares no more products than either user
-    set aside, unless the first user's ratings are divided among several tiles.
+    set aside, unless the first user's ratings are divided among several tiles. A pair that can
+    share none is ``complete``.
     """
     cells = Cells(terms.take(np.flatnonzero((terms["row"] < terms["col"]) | ~terms["chosen_b"])))
     unseen = np.minimum(cells.any_term["n_aside_a"], cells.any_term["n_aside_b"])
     keep = (cells.counts >= np.maximum(min_common - unseen, min_met)) | cells.any_term["divided_a"]
     pairs = cells.any_term.take(np.flatnonzero(keep))
-    counted = {"user_a": pairs["row"], "user_b": pairs["col"], "n_common": cells.counts[keep]}
+    counted = {
+        "user_a": pairs["row"],
+        "user_b": pairs["col"],
+        "complete": (unseen[keep] == 0) & ~pairs["divided_a"],
+        "n_common": cells.counts[keep],
+    }
     return pa.table(counted | describe(cells, keep))
 
 

@@ -1,6 +1,7 @@
 """The join and aggregation inside one tile of ``operators.tiles``."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,19 @@ from tastegrid.kernels import arrays
 
 # Terms are expanded a few rows at a time, so that the work stays in the processor's cache.
 BATCH_TERMS = 65_536
+# A list dominates a row if it is this many times as long as all the row's other lists together.
+DOMINANCE = 2
+
+
+@dataclass(frozen=True)
+class Shortlist:
+    """A reduction's promise to keep only the ``n`` best cells of a row.
+
+    Cells that have a single term must rank by that entry's column ``by``, ties to the lower col.
+    """
+
+    by: str
+    n: int
 
 
 class Terms:
@@ -46,26 +60,93 @@ class Cells:
         return np.bincount(self.of_term, values).astype(float, copy=False)
 
 
-def reduce_tile(links: pa.Table, lists: pa.Table, reduce: Callable[[Terms], pa.Table]) -> pa.Table:
+def reduce_tile(
+    links: pa.Table,
+    lists: pa.Table,
+    reduce: Callable[[Terms], pa.Table],
+    shortlist: Shortlist | None = None,
+) -> pa.Table:
     """Apply ``reduce`` to the tile's terms, in batches that never divide a row."""
-    return pa.concat_tables(map(reduce, _term_batches(links, lists))).combine_chunks()
-
-
-def _term_batches(links: pa.Table, lists: pa.Table) -> Iterator[Terms]:
-    sizes = pc.list_value_length(lists["col"]).to_numpy().astype(np.int64)
-    spans = lists.select(["via", "slice"]).append_column("size", [sizes])
-    spans = spans.append_column("start", [np.cumsum(sizes) - sizes])
-    links = links.join(spans, ["via", "slice"], join_type="inner", use_threads=False).sort_by("row")
-
-    link = {name: links[name].to_numpy() for name in links.column_names}
-    entry = {f.name: arrays.flatten(lists[f.name]) for f in lists.schema if pa.types.is_list(f.type)}
-    entry["col_key"], cols = pd.factorize(entry["col"])
-    _, row_starts, row_number = np.unique(link["row"], return_index=True, return_inverse=True)
-    link["row_key"] = row_number * len(cols)
-
-    terms_before = np.cumsum(link["size"]) - link["size"]
-    _, first_rows = np.unique(terms_before[row_starts] // BATCH_TERMS, return_index=True)
-    for batch in np.split(np.arange(len(links)), row_starts[first_rows[1:]]):
-        size = link["size"][batch]
-        shift = link["start"][batch] - (np.cumsum(size) - size)
-        yield Terms(link, entry, batch.repeat(size), np.arange(size.sum()) + shift.repeat(size))
+    tile = _Tile(links, lists) if shortlist is None else _ShortlistTile(links, lists, shortlist)
+    reduced = (reduce(Terms(tile.link, tile.entry, *tile.match(batch))) for batch in tile.batches())
+    return pa.concat_tables(reduced).combine_chunks()
+
+
+class _Tile:
+    """Links in order of ``row``, each with the ``start`` and ``size`` of its list's entries."""
+
+    def __init__(self, links: pa.Table, lists: pa.Table):
+        sizes = pc.list_value_length(lists["col"]).to_numpy().astype(np.int64)
+        spans = lists.select(["via", "slice"]).append_column("size", [sizes])
+        spans = spans.append_column("start", [np.cumsum(sizes) - sizes])
+        links = links.join(spans, ["via", "slice"], join_type="inner", use_threads=False)
+        links = links.sort_by("row")
+
+        packed = (field.name for field in lists.schema if pa.types.is_list(field.type))
+        self.entry = {name: arrays.flatten(lists[name]) for name in packed}
+        self.link = {name: links[name].to_numpy() for name in links.column_names}
+        self.entry["col_key"], self.cols = pd.factorize(self.entry["col"])
+        _, self.row_starts, self.row = np.unique(
+            self.link["row"], return_index=True, return_inverse=True
+        )
+        self.link["row_key"] = self.row * len(self.cols)
+
+    def batches(self) -> list[np.ndarray]:
+        """The positions of the links, in runs of whole rows with about ``BATCH_TERMS`` terms."""
+        terms_before = np.cumsum(self.link["size"]) - self.link["size"]
+        _, first_rows = np.unique(terms_before[self.row_starts] // BATCH_TERMS, return_index=True)
+        return np.split(np.arange(len(self.row)), self.row_starts[first_rows[1:]])
+
+    def match(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The link and the entry of each term of the given links."""
+        size = self.link["size"][links]
+        shift = self.link["start"][links] - (np.cumsum(size) - size)
+        return links.repeat(size), np.arange(size.sum()) + shift.repeat(size)
+
+
+class _ShortlistTile(_Tile):
+    """A tile that does not walk through a list that dominates its row.
+
+    If the row has ``t`` other terms, the best ``t + n`` entries of that list include the ``n``
+    best that stand alone. Its other entries are looked up only in cells that exist anyway.
+    """
+
+    def __init__(self, links: pa.Table, lists: pa.Table, shortlist: Shortlist):
+        super().__init__(links, lists)
+        start, size = self.link["start"], self.link["size"]
+        needed = np.bincount(self.row, size).astype(np.int64)[self.row] - size + shortlist.n
+        dominant = size > DOMINANCE * needed
+        self.link["size"] = np.where(dominant, needed, size)
+        self.dominant_link = np.full(len(self.row_starts), -1)
+        self.dominant_link[self.row[dominant]] = np.flatnonzero(dominant)
+
+        list_start = np.full(len(self.entry["col"]), -1)
+        for first, length in set(zip(start[dominant], size[dominant])):
+            list_start[first : first + length] = first
+        self.sorted = np.flatnonzero(list_start >= 0)
+        list_start = list_start[self.sorted]
+        value = arrays.comparable(self.entry[shortlist.by][self.sorted])
+        order = np.arange(len(self.entry["col"]))
+        order[self.sorted] = self.sorted[
+            np.lexsort([self.entry["col"][self.sorted], -value, list_start])
+        ]
+        self.entry = {name: values[order] for name, values in self.entry.items()}
+        self.index = pd.Index(self._key(list_start, self.sorted))
+
+    def match(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        link, entry = super().match(links)
+        if not len(self.sorted):
+            return link, entry
+        dominant = self.dominant_link[self.row[link]]
+        others = np.flatnonzero((dominant >= 0) & (dominant != link))
+        cells = self.link["row_key"][link[others]] + self.entry["col_key"][entry[others]]
+        others = others[~pd.Index(cells).duplicated()]
+
+        asking = dominant[others]
+        start = self.link["start"][asking]
+        found = self.index.get_indexer(self._key(start, entry[others]))
+        beyond = (found >= 0) & (self.sorted[found] >= start + self.link["size"][asking])
+        return np.append(link, asking[beyond]), np.append(entry, self.sorted[found[beyond]])
+
+    def _key(self, list_start: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        return list_start * len(self.cols) + self.entry["col_key"][entry]

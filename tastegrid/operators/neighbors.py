@@ -10,9 +10,13 @@ from tastegrid import defaults
 from tastegrid.operators.ordering import best_first, top_per_group
 from tastegrid.operators.ratings import PAIR, distinct_pairs, means
 from tastegrid.operators.similarity import both_directions, cosine_graph
+from tastegrid.session import task_count
 from tastegrid.storage.scratch import materialize
 from tastegrid.storage.versions import OutputFolder
 
+# The most ratings in one hash table, whether it is broadcast or built by a task.
+MAX_HASHED_RATINGS = 1_000_000
+
 
 def nearest(
     edges: DataFrame, k: int = defaults.NEIGHBORS, users: DataFrame | None = None
@@ -73,10 +77,22 @@ class NeighborhoodModel:
         return NeighborhoodModel(self.ratings, self.means, self.neighbors.where(f"rank <= {k}"))
 
     def votes(self, rows: DataFrame) -> DataFrame:
-        """One row per distinct pair in ``rows`` and neighbour who gave its product a ``rating``."""
-        theirs = self.ratings.withColumnRenamed("user_id", "neighbor_id")
+        """One row per distinct pair in ``rows`` and neighbour who rated its product.
+
+        Each has that ``rating`` and its ``deviation`` from the neighbour's mean.
+        """
+        key = ["neighbor_id", "product_id"]
         asked = distinct_pairs(rows).join(self.neighbors, "user_id")
-        return asked.join(theirs, ["neighbor_id", "product_id"])
+        theirs = self.ratings.join(self.means, "user_id").selectExpr(
+            "user_id AS neighbor_id", "product_id", "rating", "rating - mean_rating AS deviation"
+        )
+        # There are far more lookups than ratings, so the ratings are hashed and nothing is sorted.
+        n_ratings = self.ratings.count()
+        if n_ratings <= MAX_HASHED_RATINGS:
+            return asked.join(F.broadcast(theirs), key)
+        tasks = task_count(rows.sparkSession, n_ratings, MAX_HASHED_RATINGS)
+        theirs = theirs.repartition(tasks, *key).hint("shuffle_hash")
+        return asked.repartition(tasks, *key).join(theirs, key)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, ``n_support`` and ``source`` to rows of ``user_id, product_id``.
@@ -114,13 +130,8 @@ class NeighborhoodModel:
         return scored.selectExpr(*rows.columns, f"array({predictions}) AS predictions")
 
     def _deviations(self, rows: DataFrame) -> DataFrame:
-        their_means = self.means.selectExpr("user_id AS neighbor_id", "mean_rating")
-        votes = self.votes(rows).join(their_means, "neighbor_id")
-        return votes.selectExpr(
-            *PAIR,
-            "rank",
-            "similarity * (rating - mean_rating) AS pull",
-            "abs(similarity) AS weight",
+        return self.votes(rows).selectExpr(
+            *PAIR, "rank", "similarity * deviation AS pull", "abs(similarity) AS weight"
         )
 
     def _with_baseline(self, rows: DataFrame, shifts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tastegrid import defaults
 from tastegrid.kernels.neighborhood import best_products
+from tastegrid.kernels.tiles import Shortlist
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.ordering import best_first, collect_in_order, top_per_group, with_offsets
 from tastegrid.operators.ratings import PAIR
@@ -41,11 +42,11 @@ def top_products_by_support(
         users = model.neighbors.where("rank = 1")
         links = links.union(users.selectExpr("user_id", "0", "user_id", "0D", "true"))
     entries = model.ratings.selectExpr("user_id AS via", "product_id AS col", "rating")
-    entries = entries.join(links.select("via").distinct(), "via", "left_semi")
 
     best = TiledJoin(links, entries, limits).reduce(
         partial(best_products, n=n, min_supports=min_supports),
         "user_id bigint, product_id bigint, score double, min_support int",
+        Shortlist("rating", n),
     )
     ranked = top_per_group(best, ["min_support", "user_id"], best_first("score", "product_id"), n)
     return ranked.select("min_support", "user_id", "rank", "product_id", "score")

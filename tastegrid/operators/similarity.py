@@ -125,12 +125,12 @@ def _overlaps(
         min_met=min_met,
         describe=summary.of_tile,
     )
-    schema = f"user_a bigint, user_b bigint, n_common bigint, {summary.schema}"
+    schema = f"user_a bigint, user_b bigint, complete boolean, n_common bigint, {summary.schema}"
 
     eligible = materialize(_eligible(ratings, users, min_common, limits), "eligible")
     pairing = _pairing(eligible.withColumn("n_aside", F.lit(0)), limits)
     if pairing.size.longest_list <= limits.bestseller_raters and pairing.size.last_part == 0:
-        return with_min_overlap(pairing.reduce(kernel, schema), min_common)
+        return with_min_overlap(pairing.reduce(kernel, schema), min_common).drop("complete")
 
     audiences = eligible.groupBy("product_id").agg(F.count("*").alias("n_raters"))
     hot = eligible.join(audiences.where(f"n_raters > {limits.bestseller_raters}"), "product_id")
@@ -141,10 +141,11 @@ def _overlaps(
     rest = materialize(rest.fillna({"n_aside": 0}), "rest")
     met = materialize(_pairing(rest, limits).reduce(kernel, schema), "met")
 
-    missing = _shared_aside(met, aside, hot).selectExpr(
+    complete, pieces = (met.where(test).drop("complete") for test in ("complete", "NOT complete"))
+    missing = _shared_aside(pieces, aside, hot).selectExpr(
         *EDGE, "1L AS n_common", *(f"{sql} AS {name}" for name, sql in summary.of_product.items())
     )
-    return with_min_overlap(summary.merge(met.unionByName(missing)), min_common)
+    return complete.union(with_min_overlap(summary.merge(pieces.union(missing)), min_common))
 
 
 def _eligible(

@@ -12,20 +12,22 @@ inside a task.
 * Rows that link to the same lists are placed together, so a list travels to few tiles.
 * A row with too many terms is cut into *slices* by ``col``, and its lists with it. Each cell
   still lies in one tile, and no tile or array grows with a hot key.
+* If only a row's best cells are wanted, a list that dwarfs the row's others is not walked
+  through, so one user who rated everything costs their many followers little.
 * Where the lists are measured to be small, every tile gets all of them and placing is skipped.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.tiles import Terms, reduce_tile
+from tastegrid.kernels.tiles import DOMINANCE, Shortlist, Terms, reduce_tile
 from tastegrid.operators.ordering import with_offsets
+from tastegrid.session import task_count
 
 # Rows are cut into 1, 4, 16, ... slices, so that lists are packed in only a few ways.
 SLICE_BASE = 4
@@ -59,32 +61,40 @@ class TiledJoin:
     @cached_property
     def size(self) -> Row:
         """``n_terms``, ``n_entries``, ``longest_list`` and ``last_part``, from one small job."""
-        both = self.links.selectExpr("via", "1 AS link", "0 AS entry", "part").union(
-            self.entries.selectExpr("via", "0", "1", "0")
-        )
-        lists = both.groupBy("via").agg(
-            F.sum("link").alias("links"), F.sum("entry").alias("size"), F.max("part").alias("part")
-        )
-        totals = lists.selectExpr(
-            "sum(links * size) AS n_terms",
+        totals = self._list_sizes().selectExpr(
+            "sum(followers * size) AS n_terms",
             "sum(size) AS n_entries",
             "max(size) AS longest_list",
-            "max(part) AS last_part",
+            "max(last_part) AS last_part",
         )
         return totals.fillna(0).first()
 
-    def reduce(self, kernel: Callable[[Terms], pa.Table], schema: str) -> DataFrame:
+    def reduce(
+        self, kernel: Callable[[Terms], pa.Table], schema: str, shortlist: Shortlist | None = None
+    ) -> DataFrame:
         """Reduce the terms. One call of ``kernel`` sees all terms of a row, part and col."""
-        cores = self.links.sparkSession.sparkContext.defaultParallelism
-        n_tiles = max(cores, ceil(self.size.n_terms / self.limits.tile_terms))
-        small = self.size.n_entries * n_tiles <= self.limits.replicated_entries
-        links, lists = self._replicate(n_tiles) if small else self._route(n_tiles)
+        n_tiles = self._tile_count(self.size.n_terms)
+        if self.size.n_entries * n_tiles <= self.limits.replicated_entries:
+            links, lists = self._replicate(n_tiles)
+        else:
+            links, lists, n_tiles = self._route(shortlist)
         return (
             links.repartitionById(n_tiles, "tile")
             .groupBy("tile")
             .cogroup(lists.repartitionById(n_tiles, "to_tile").groupBy("to_tile"))
-            .applyInArrow(lambda own, linked: reduce_tile(own, linked, kernel), schema)
+            .applyInArrow(lambda own, linked: reduce_tile(own, linked, kernel, shortlist), schema)
+        )
+
+    def _tile_count(self, work: int) -> int:
+        return task_count(self.links.sparkSession, work, self.limits.tile_terms)
+
+    def _list_sizes(self) -> DataFrame:
+        """Per ``via``, its ``size`` in entries, its ``followers`` in links, and their last part."""
+        both = self.links.selectExpr("via", "1 AS link", "0 AS entry", "part").union(
+            self.entries.selectExpr("via", "0", "1", "0")
         )
+        sums = ("sum(entry) AS size", "sum(link) AS followers", "max(part) AS last_part")
+        return both.groupBy("via").agg(*map(F.expr, sums))
 
     def _replicate(self, n_tiles: int) -> tuple[DataFrame, DataFrame]:
         """Links placed by hash, and a copy of every list for every tile."""
@@ -93,11 +103,12 @@ class TiledJoin:
         links = self.links.selectExpr("* EXCEPT (part)", "1 AS slice", tile)
         return links, self._lists([1]).selectExpr("*", everywhere)
 
-    def _route(self, n_tiles: int) -> tuple[DataFrame, DataFrame]:
+    def _route(self, shortlist: Shortlist | None) -> tuple[DataFrame, DataFrame, int]:
         """Links lined up by anchor and cut into equal work, and the lists that each tile needs."""
-        order = ["slice", "anchor", "row", "part"]
-        units, total = with_offsets(self._work_units(), order, weight="terms")
+        order = ["slice", "dominant", "anchor", "row", "part"]
+        units, total = with_offsets(self._work_units(shortlist), order, weight="work")
         cuts = [unit.slices for unit in units.select("slices").distinct().collect()]
+        n_tiles = self._tile_count(total)
         tile = f"int(offset DIV {total // n_tiles + 1}) AS tile"
         links = self.links.join(units.selectExpr("row", "part", "slice", tile), ["row", "part"])
 
@@ -108,30 +119,39 @@ class TiledJoin:
             demand = demand.selectExpr("*", f"to_tile DIV {self.limits.copies_per_task} AS relay")
             lists = lists.join(demand.select(*key, "relay").distinct(), key)
             key = [*key, "relay"]
-        return links.drop("part"), lists.join(demand, key).drop("relay")
+        return links.drop("part"), lists.join(demand, key).drop("relay"), n_tiles
 
-    def _work_units(self) -> DataFrame:
-        """One unit per row, part and slice, with its number of ``terms`` and its ``anchor``.
+    def _work_units(self, shortlist: Shortlist | None) -> DataFrame:
+        """One unit per row, part and slice, with its ``work`` and what to place it by.
 
-        The anchor is a weighted min-hash of the row's lists, so alike rows tend to share it. Of
-        ``s`` slices, the numbers run from ``s`` to ``2s - 1``, which keeps different cuts apart.
+        The ``anchor`` is a weighted min-hash of the row's lists, so alike rows tend to share it.
+        Rows with the same ``dominant`` list are placed together and share the cost of holding it.
+        Of ``s`` slices, the numbers run from ``s`` to ``2s - 1``, which keeps different cuts apart.
         """
-        sizes = self.entries.groupBy("via").agg(F.count("*").alias("size"))
-        anchor = f"min(abs(double(xxhash64(via))) / least(size, {MAX_ANCHOR_WEIGHT}))"
-        rows = (
-            self.links.join(sizes, "via")
-            .groupBy("row", "part")
-            .agg(F.sum("size").alias("terms"), F.expr(anchor).alias("anchor"))
+        measures = (
+            "count(*) AS n_links",
+            "sum(size) AS terms",
+            "max(size) AS longest",
+            "max_by(via, size) AS longest_via",
+            "sum(size / followers) AS share",
+            f"min(abs(double(xxhash64(via))) / least(size, {MAX_ANCHOR_WEIGHT})) AS anchor",
         )
+        sized = self.links.join(self._list_sizes().where("size > 0"), "via")
+        rows = sized.groupBy("row", "part").agg(*map(F.expr, measures))
+        cut_short = f"longest > {DOMINANCE} * (others + {shortlist.n})" if shortlist else "false"
         depth = f"greatest(0, ceil(log({SLICE_BASE}, terms / {self.limits.slice_terms})))"
-        return rows.withColumn("slices", F.expr(f"int(pow({SLICE_BASE}, {depth}))")).selectExpr(
+        rows = rows.selectExpr(
             "row",
             "part",
             "anchor",
-            "slices",
-            "ceil(terms / slices) AS terms",
-            "explode(sequence(slices, 2 * slices - 1)) AS slice",
+            "terms - longest AS others",
+            f"if({cut_short}, longest_via, NULL) AS dominant",
+            f"int(pow({SLICE_BASE}, {depth})) AS slices",
+            f"if(dominant IS NULL, terms, {1 + DOMINANCE} * others + share) AS walked",
+            "n_links + ceil(walked / slices) AS work",
         )
+        slices = "explode(sequence(slices, 2 * slices - 1)) AS slice"
+        return rows.selectExpr("* EXCEPT (others, walked)", slices)
 
     def _lists(self, cuts: list[int]) -> DataFrame:
         """One row of aligned arrays per list and slice, for each number of slices in ``cuts``."""

@@ -1,8 +1,9 @@
-"""Starting a Spark session, and running independent jobs on one side by side."""
+"""Starting a Spark session, and spreading work over its cores."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Work is not cut into tasks below this share of the largest allowed one just to occupy cores.
+MIN_TASK_SHARE = 1 / 40
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the aggregation after it then needs a shuffle of its own.
@@ -33,6 +37,12 @@ def build_session(
     return builder.getOrCreate()
 
 
+def task_count(spark: SparkSession, work: int, most_per_task: int) -> int:
+    """Enough tasks to keep each within ``most_per_task``, and one per core if that is worth it."""
+    worthwhile = ceil(work / (most_per_task * MIN_TASK_SHARE))
+    return max(1, ceil(work / most_per_task), min(worthwhile, spark.sparkContext.defaultParallelism))
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -5,11 +5,29 @@ from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tastegrid.operators.ratings import RATINGS_SCHEMA
+from tastegrid.sources.lines import NUMBERED_LINES
+from tastegrid.sources.tables import SCHEMAS
 from tastegrid.storage.versions import OutputFolder
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str = RATINGS_SCHEMA) -> DataFrame:
+    """A small DataFrame from tuples."""
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def write_input(folder: Path, name: str, rows: Iterable[tuple]) -> None:
+    """Write one input table of a data folder."""
+    schema = SCHEMAS.get(name, NUMBERED_LINES)
+    pq.write_table(_arrow_table(rows, schema), folder / f"{name}.parquet")
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """All rows as plain tuples."""
     return list(zip(*(column.to_pylist() for column in table.toArrow().columns)))
@@ -55,6 +73,11 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def _arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+
+
 def _exact_part(row: tuple) -> tuple[str, list[float]]:
     floats = [value for value in row if isinstance(value, float)]
     return repr([value for value in row if not isinstance(value, float)]), floats
