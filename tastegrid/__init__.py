@@ -1,8 +1,8 @@
 """Collaborative-filtering recommenders as PySpark jobs.
 
-``sources`` reads and stores tables, ``functions`` holds column expressions, ``operators`` turns
-DataFrames into DataFrames, ``streaming`` keeps results up to date, and ``plans`` puts them
-together into whole jobs. ``kernels`` holds the NumPy arithmetic that runs inside tasks.
+``sources`` reads inputs, ``storage`` keeps tables, ``functions`` holds column expressions,
+``operators`` turns DataFrames into DataFrames, ``streaming`` keeps results up to date, and
+``plans`` puts them together into whole jobs. ``kernels`` is the NumPy arithmetic inside tasks.
 """
 
 import sys

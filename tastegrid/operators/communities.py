@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.operators.joins import attach
 from tastegrid.storage.scratch import materialize
 
 
@@ -25,20 +26,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _all_stars(links):
         links = materialize(_relink_lower(_relink_higher(links)), "links")
     sizes = links.groupBy("low").agg(F.expr("count(*) + 1 AS component_size"))
-    members = links.union(sizes.select("low", "low")).join(sizes, "low")
+    members = attach(links.union(sizes.select("low", "low")), sizes, "low")
     return members.selectExpr("high AS user_id", "low AS component_id", "component_size")
 
 
 def _relink_higher(links: DataFrame) -> DataFrame:
     """Link each user's higher partners to the lowest id around that user."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return attach(links, lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _relink_lower(links: DataFrame) -> DataFrame:
     """Link each user and their lower partners to the lowest of those."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved = links.join(lowest, "high")
+    moved = attach(links, lowest, "high")
     return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

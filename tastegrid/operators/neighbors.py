@@ -2,20 +2,24 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
+from tastegrid.operators.joins import fan_out, restrict
 from tastegrid.operators.ordering import best_first, top_per_group
 from tastegrid.operators.ratings import PAIR, distinct_pairs, means
 from tastegrid.operators.similarity import both_directions, cosine_graph
-from tastegrid.session import task_count
+from tastegrid.session import in_parallel, task_count
 from tastegrid.storage.scratch import materialize
 from tastegrid.storage.versions import OutputFolder
 
 # The most ratings in one hash table, whether it is broadcast or built by a task.
 MAX_HASHED_RATINGS = 1_000_000
+# A user who is asked about more often than this is spread over several tasks.
+PAIRS_PER_SALT = 10_000
 
 
 def nearest(
@@ -24,7 +28,7 @@ def nearest(
     """``user_id, rank, neighbor_id, similarity, n_common`` for everybody, or only for ``users``."""
     directed = both_directions(edges)
     if users is not None:
-        directed = directed.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        directed = restrict(directed, users, "user_id")
     ranked = top_per_group(directed, ["user_id"], best_first("similarity", "neighbor_id"), k)
     return ranked.select("user_id", "rank", "neighbor_id", "similarity", "n_common")
 
@@ -45,7 +49,7 @@ class NeighborhoodModel:
         min_common: int = defaults.MIN_COMMON,
         users: DataFrame | None = None,
     ) -> "NeighborhoodModel":
-        """Fit to current ratings. Given ``users``, only they get neighbours, from among all."""
+        """Fit to current ratings. Given ``users``, fit only the part that serves them."""
         ratings = materialize(ratings.select(*PAIR, "rating"), "ratings")
         return cls.from_graph(ratings, cosine_graph(ratings, min_common, users=users), k, users)
 
@@ -58,7 +62,10 @@ class NeighborhoodModel:
         users: DataFrame | None = None,
     ) -> "NeighborhoodModel":
         """Like ``fit``, for ratings whose similarity graph is known."""
-        return cls(ratings, means(ratings), materialize(nearest(edges, k, users), "neighbors"))
+        tables = [means(ratings), nearest(edges, k, users)]
+        store = partial(materialize, label="model")
+        model = cls(ratings, *in_parallel(ratings.sparkSession, store, tables))
+        return model if users is None else model.for_users(users)
 
     def save(self, folder: OutputFolder) -> None:
         """Publish the three tables as one version."""
@@ -72,6 +79,13 @@ class NeighborhoodModel:
         path = folder.current_path()
         return cls(*(folder.spark.read.parquet(f"{path}/{field.name}") for field in fields(cls)))
 
+    def for_users(self, users: DataFrame) -> "NeighborhoodModel":
+        """The part of the model that serves ``users``, so that later steps cost in proportion."""
+        neighbors = restrict(self.neighbors, users, "user_id")
+        needed = users.select("user_id").union(neighbors.select("neighbor_id"))
+        ratings = materialize(restrict(self.ratings, needed, "user_id"), "ratings")
+        return NeighborhoodModel(ratings, self.means, neighbors)
+
     def narrowed(self, k: int) -> "NeighborhoodModel":
         """The same model with only each user's first ``k`` neighbours."""
         return NeighborhoodModel(self.ratings, self.means, self.neighbors.where(f"rank <= {k}"))
@@ -81,15 +95,15 @@ class NeighborhoodModel:
 
         Each has that ``rating`` and its ``deviation`` from the neighbour's mean.
         """
-        key = ["neighbor_id", "product_id"]
-        asked = distinct_pairs(rows).join(self.neighbors, "user_id")
+        key, pairs = ["neighbor_id", "product_id"], distinct_pairs(rows)
         theirs = self.ratings.join(self.means, "user_id").selectExpr(
             "user_id AS neighbor_id", "product_id", "rating", "rating - mean_rating AS deviation"
         )
         # There are far more lookups than ratings, so the ratings are hashed and nothing is sorted.
         n_ratings = self.ratings.count()
         if n_ratings <= MAX_HASHED_RATINGS:
-            return asked.join(F.broadcast(theirs), key)
+            return pairs.join(self.neighbors, "user_id").join(F.broadcast(theirs), key)
+        asked = fan_out(pairs, self.neighbors, "user_id", PAIRS_PER_SALT)
         tasks = task_count(rows.sparkSession, n_ratings, MAX_HASHED_RATINGS)
         theirs = theirs.repartition(tasks, *key).hint("shuffle_hash")
         return asked.repartition(tasks, *key).join(theirs, key)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import is_finite
+from tastegrid.operators.joins import attach
 from tastegrid.operators.ordering import collect_in_order
 
 PAIR = ["user_id", "product_id"]
@@ -61,9 +62,8 @@ def means(ratings: DataFrame, key: str | list[str] = "user_id") -> DataFrame:
 
 def centered(ratings: DataFrame) -> DataFrame:
     """The ratings less their user's mean."""
-    return ratings.join(means(ratings), "user_id").selectExpr(
-        *PAIR, "rating - mean_rating AS rating"
-    )
+    with_means = attach(ratings, means(ratings), "user_id")
+    return with_means.selectExpr(*PAIR, "rating - mean_rating AS rating")
 
 
 def histories(ratings: DataFrame) -> DataFrame:

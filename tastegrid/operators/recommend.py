@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tastegrid import defaults
 from tastegrid.kernels.neighborhood import best_products
 from tastegrid.kernels.tiles import Shortlist
+from tastegrid.operators.joins import attach
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.ordering import best_first, collect_in_order, top_per_group, with_offsets
 from tastegrid.operators.ratings import PAIR
@@ -97,8 +98,10 @@ def most_popular(
     """
     audiences = ratings.groupBy("product_id").count()
     chart, _ = with_offsets(audiences, [F.desc("count"), "product_id"], name="place")
-    chart = chart.select("product_id", "place")
-    taken = ratings.select(*PAIR) if skip is None else ratings.select(*PAIR).union(skip.select(*PAIR))
+    chart = materialize(chart.select("product_id", "place"), "chart")
+    taken = ratings.select(*PAIR)
+    if skip is not None:
+        taken = taken.union(skip.select(*PAIR))
     free = _free_places(users, taken.join(chart, "product_id"), n).join(chart, "place")
     return top_per_group(free, ["user_id"], ["place"], n).select("user_id", "rank", "product_id")
 
@@ -113,8 +116,8 @@ def fill_with_popular(
     ranked = materialize(ranked.select("user_id", "rank", "product_id"), "ranked")
     full = ranked.where(f"rank = {n}")
     short = users.select("user_id").dropna().distinct().join(full, "user_id", "left_anti")
-    popular = most_popular(ratings, short, n, skip=ranked)
-    offers = ranked.selectExpr("*", "'neighbors' AS source").union(popular.selectExpr("*", "'popular'"))
+    popular = most_popular(ratings, short, n, skip=ranked).withColumn("source", F.lit("popular"))
+    offers = ranked.withColumn("source", F.lit("neighbors")).union(popular)
     return top_per_group(offers, ["user_id"], [F.col("source") == "popular", "rank"], n)
 
 
@@ -125,7 +128,7 @@ def _free_places(users: DataFrame, taken: DataFrame, n: int) -> DataFrame:
     the top of the chart. So the candidates grow with the ratings, not with users times products.
     """
     depths = taken.groupBy("user_id").agg(F.expr(f"count(*) + {n} AS depth"))
-    in_the_way = taken.join(depths.join(users, "user_id"), "user_id").where("place < depth")
+    in_the_way = attach(taken, depths.join(users, "user_id"), "user_id").where("place < depth")
     in_the_way = materialize(in_the_way.select("user_id", "place"), "taken")
     starts = in_the_way.union(users.selectExpr("user_id", "-1L"))
     nearby = starts.selectExpr("user_id", f"explode(sequence(place + 1, place + {n})) AS place")

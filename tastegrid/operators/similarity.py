@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tastegrid import defaults
 from tastegrid.kernels import neighborhood
+from tastegrid.operators.joins import attach, restrict
 from tastegrid.operators.ordering import top_per_group
 from tastegrid.operators.ratings import PAIR
 from tastegrid.operators.tiles import TiledJoin, TileLimits
@@ -133,13 +134,16 @@ def _overlaps(
         return with_min_overlap(pairing.reduce(kernel, schema), min_common).drop("complete")
 
     audiences = eligible.groupBy("product_id").agg(F.count("*").alias("n_raters"))
-    hot = eligible.join(audiences.where(f"n_raters > {limits.bestseller_raters}"), "product_id")
+    hot = attach(eligible, audiences.where(f"n_raters > {limits.bestseller_raters}"), "product_id")
     aside = top_per_group(hot, ["user_id"], [F.desc("n_raters"), "product_id"], min_common - 1)
-    aside = materialize(aside.select(*PAIR), "aside")
-    counts = aside.groupBy("user_id").agg(F.expr("int(count(*)) AS n_aside"))
-    rest = eligible.join(aside, PAIR, "left_anti").join(counts, "user_id", "left")
-    rest = materialize(rest.fillna({"n_aside": 0}), "rest")
-    met = materialize(_pairing(rest, limits).reduce(kernel, schema), "met")
+    aside = aside.groupBy("user_id").agg(F.collect_list("product_id").alias("aside"))
+    aside = materialize(aside, "aside")
+    rest = (
+        eligible.join(aside, "user_id", "left")
+        .where("array_contains(aside, product_id) IS NOT TRUE")
+        .selectExpr("* EXCEPT (aside)", "coalesce(array_size(aside), 0) AS n_aside")
+    )
+    met = materialize(_pairing(materialize(rest, "rest"), limits).reduce(kernel, schema), "met")
 
     complete, pieces = (met.where(test).drop("complete") for test in ("complete", "NOT complete"))
     missing = _shared_aside(pieces, aside, hot).selectExpr(
@@ -151,13 +155,17 @@ def _overlaps(
 def _eligible(
     ratings: DataFrame, users: DataFrame | None, min_common: int, limits: SkewLimits
 ) -> DataFrame:
-    """The ratings of users who have enough, with ``chosen`` and the user's number of ``parts``."""
+    """The ratings that can matter, with ``chosen`` and the number of ``parts`` of their user."""
+    if users is not None:
+        ratings = restrict(ratings, restrict(ratings, users, "user_id"), "product_id")
     active = ratings.groupBy("user_id").count().where(f"count >= {min_common}")
-    active = active.selectExpr("user_id", f"int(ceil(count / {limits.ratings_per_part})) AS parts")
+    active = active.selectExpr("user_id", f"ceil(count / {limits.ratings_per_part}) AS parts")
     if users is None:
-        return ratings.join(active, "user_id").withColumn("chosen", F.lit(True))
-    chosen = users.select("user_id").distinct().withColumn("chosen", F.lit(True))
-    return ratings.join(active, "user_id").join(chosen, "user_id", "left").fillna({"chosen": False})
+        active = active.withColumn("chosen", F.lit(True))
+    else:
+        chosen = users.select("user_id").distinct().withColumn("chosen", F.lit(True))
+        active = active.join(chosen, "user_id", "left").fillna({"chosen": False})
+    return attach(ratings, active, "user_id")
 
 
 def _pairing(ratings: DataFrame, limits: SkewLimits) -> TiledJoin:
@@ -185,9 +193,8 @@ def _pairing(ratings: DataFrame, limits: SkewLimits) -> TiledJoin:
 def _shared_aside(met: DataFrame, aside: DataFrame, hot: DataFrame) -> DataFrame:
     """One row per pair that met and shared product that either of the two set aside."""
     pairs = met.select(*EDGE).distinct()
-    lists = aside.groupBy("user_id").agg(F.collect_list("product_id"))
     for end in "ab":
-        pairs = pairs.join(lists.toDF(f"user_{end}", f"aside_{end}"), f"user_{end}")
+        pairs = pairs.join(aside.toDF(f"user_{end}", f"aside_{end}"), f"user_{end}")
     shared = pairs.selectExpr(*EDGE, "explode(array_union(aside_a, aside_b)) AS product_id")
     for end in "ab":
         rated = hot.select(*PAIR, "rating", "changed")

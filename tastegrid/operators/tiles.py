@@ -26,8 +26,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.tiles import DOMINANCE, Shortlist, Terms, reduce_tile
+from tastegrid.operators.joins import attach
 from tastegrid.operators.ordering import with_offsets
 from tastegrid.session import task_count
+from tastegrid.storage.scratch import materialize
 
 # Rows are cut into 1, 4, 16, ... slices, so that lists are packed in only a few ways.
 SLICE_BASE = 4
@@ -110,7 +112,8 @@ class TiledJoin:
         cuts = [unit.slices for unit in units.select("slices").distinct().collect()]
         n_tiles = self._tile_count(total)
         tile = f"int(offset DIV {total // n_tiles + 1}) AS tile"
-        links = self.links.join(units.selectExpr("row", "part", "slice", tile), ["row", "part"])
+        places = materialize(units.selectExpr("row", "part", "slice", tile), "places")
+        links = self.links.join(places, ["row", "part"])
 
         key = ["via", "slice"]
         lists = self._lists(cuts or [1])
@@ -136,7 +139,7 @@ class TiledJoin:
             "sum(size / followers) AS share",
             f"min(abs(double(xxhash64(via))) / least(size, {MAX_ANCHOR_WEIGHT})) AS anchor",
         )
-        sized = self.links.join(self._list_sizes().where("size > 0"), "via")
+        sized = attach(self.links, self._list_sizes().where("size * followers > 0"), "via")
         rows = sized.groupBy("row", "part").agg(*map(F.expr, measures))
         cut_short = f"longest > {DOMINANCE} * (others + {shortlist.n})" if shortlist else "false"
         depth = f"greatest(0, ceil(log({SLICE_BASE}, terms / {self.limits.slice_terms})))"

@@ -25,6 +25,8 @@ from tastegrid.sources.tables import table_path
 from tastegrid.storage.scratch import materialize
 from tastegrid.storage.versions import OutputFolder
 
+TRACE_SCHEMA = "iteration int, rmse double, mean_rmse double"
+
 
 def recommend_from_files(
     spark: SparkSession,
@@ -62,7 +64,9 @@ def evaluate_from_file(
     return curve
 
 
-def build_matrix_file(spark: SparkSession, ratings_path: str, output: str | None = None) -> DataFrame:
+def build_matrix_file(
+    spark: SparkSession, ratings_path: str, output: str | None = None
+) -> DataFrame:
     """Turn a headerless ratings file into the dense matrix file, replacing the previous one."""
     matrix = SparseMatrix.from_log(_headerless_log(spark, ratings_path), "line_no").to_dense()
     rows = materialize(matrix.rows, "rows")
@@ -186,15 +190,16 @@ def _factorize(
     errors = [loss.rmse for loss in losses]
     mean = None if None in errors else fmean(errors)
     trace = [(loss.iteration, loss.rmse, mean) for loss in losses]
-    return factorization, spark.createDataFrame(trace, "iteration int, rmse double, mean_rmse double")
+    return factorization, spark.createDataFrame(trace, TRACE_SCHEMA)
 
 
 def _best_products(factorization: Factorization, cells: DataFrame, users: DataFrame) -> DataFrame:
     """The best product of all ``users``. All-zero rows and columns take part with zero vectors."""
     spark, model = cells.sparkSession, factorization.model()
     products = spark.range(1, factorization.shape.n_products + 1)
+    or_zeros = F.coalesce("features", zeros(model.rank))
     filled = (
-        ids.join(solved, "id", "left").withColumn("features", F.coalesce("features", zeros(model.rank)))
+        ids.join(solved, "id", "left").withColumn("features", or_zeros)
         for ids, solved in ((users, model.users), (products, model.products))
     )
     return search.best_product(FactorModel(*filled).save(OutputFolder(spark)), cells)

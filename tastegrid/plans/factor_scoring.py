@@ -36,7 +36,9 @@ def als_top_product(spark: SparkSession, data_dir: str, output: str | None = Non
     return best
 
 
-def als_unrated_top_n(spark: SparkSession, data_dir: str, n: int = defaults.LIST_LENGTH) -> DataFrame:
+def als_unrated_top_n(
+    spark: SparkSession, data_dir: str, n: int = defaults.LIST_LENGTH
+) -> DataFrame:
     """Recommend each user the best products that they have not rated."""
     model, ratings = inputs.factor_model(spark, data_dir), inputs.current_ratings(spark, data_dir)
     return search.unrated_top_products(model, ratings, n)

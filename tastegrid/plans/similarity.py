@@ -11,6 +11,7 @@ from tastegrid.operators.maintained import SimilarityGraph
 from tastegrid.operators.neighbors import nearest
 from tastegrid.operators.similarity import EDGE, cosine_graph
 from tastegrid.plans import inputs
+from tastegrid.storage.scratch import materialize
 from tastegrid.storage.versions import OutputFolder
 
 # Centred ratings with a smaller norm are rounding noise around a constant.
@@ -61,9 +62,11 @@ def approx_top_k_neighbors(
     return nearest(edges, k).select("user_id", "neighbor_id", "rank", "similarity", "n_common")
 
 
-def centered_neighbors(spark: SparkSession, data_dir: str, k: int = defaults.NEIGHBORS) -> DataFrame:
+def centered_neighbors(
+    spark: SparkSession, data_dir: str, k: int = defaults.NEIGHBORS
+) -> DataFrame:
     """Neighbours by mean-centred cosine, which tells tastes apart where raw cosines are near 1."""
-    centered = ratings.centered(inputs.stored_ratings(spark, data_dir))
+    centered = materialize(ratings.centered(inputs.stored_ratings(spark, data_dir)), "centered")
     return nearest(cosine_graph(centered, min_norm=MIN_CENTERED_NORM), k)
 
 

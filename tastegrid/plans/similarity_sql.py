@@ -59,8 +59,8 @@ TASTE_COMMUNITIES = sql.query(
         SELECT user_id, neighbor_id FROM neighbors
         INTERSECT SELECT neighbor_id, user_id FROM neighbors)""",
     """reachable(user_id, other) AS (
-        FROM links
-        UNION SELECT r.user_id, l.neighbor_id FROM reachable r JOIN links l ON l.user_id = r.other)""",
+        FROM links UNION
+        SELECT r.user_id, l.neighbor_id FROM reachable r JOIN links l ON l.user_id = r.other)""",
     """SELECT user_id, min(other) AS component_id, count(*) AS component_size
     FROM reachable GROUP BY user_id""",
 )

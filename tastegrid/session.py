@@ -38,9 +38,11 @@ def build_session(
 
 
 def task_count(spark: SparkSession, work: int, most_per_task: int) -> int:
-    """Enough tasks to keep each within ``most_per_task``, and one per core if that is worth it."""
+    """Enough tasks to keep each within ``most_per_task``, in full waves of one task per core."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = ceil(work / (most_per_task * cores))
     worthwhile = ceil(work / (most_per_task * MIN_TASK_SHARE))
-    return max(1, ceil(work / most_per_task), min(worthwhile, spark.sparkContext.defaultParallelism))
+    return max(1, min(waves * cores, worthwhile))
 
 
 def in_parallel(

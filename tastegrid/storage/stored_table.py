@@ -59,8 +59,9 @@ class StoredTable:
         columns = scans[0].columns[:-1]
         if len(scans) == 1:
             return scans[0].select(*columns)
-        values = (F.max_by(name, "_version").alias(name) for name in columns if name not in self.keys)
-        return reduce(DataFrame.union, scans).groupBy(*self.keys).agg(*values).select(*columns)
+        values = (name for name in columns if name not in self.keys)
+        newest = (F.max_by(name, "_version").alias(name) for name in values)
+        return reduce(DataFrame.union, scans).groupBy(*self.keys).agg(*newest).select(*columns)
 
     def _live_versions(self, as_of: int | None = None) -> list[Version]:
         versions = [v for v in self.folder.versions() if as_of is None or v.number <= as_of]

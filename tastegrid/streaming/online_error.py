@@ -5,12 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.operators.joins import attach
 from tastegrid.operators.ratings import PAIR, usable
+from tastegrid.storage.scratch import materialize
 from tastegrid.storage.stored_table import StoredTable
 from tastegrid.storage.versions import OutputFolder
-from tastegrid.streaming.runner import UNTIL_CAUGHT_UP, Trigger, run_batches
+from tastegrid.streaming.runner import UNTIL_CAUGHT_UP, Trigger, once_per, run_batches
 
-EVENTS_SCHEMA = "is_request boolean, user_id bigint, product_id bigint, value double, at timestamp_ntz"
+EVENTS_SCHEMA = (
+    "is_request boolean, user_id bigint, product_id bigint, value double, at timestamp_ntz"
+)
 DAYS_SCHEMA = "requested_on date, n bigint, squared_error double, rmse double"
 
 
@@ -41,7 +45,7 @@ def track_error(
     events = _events(requests, True, "request_id", "shown_rating", "requested_at").union(
         _events(log, False, "seq", "rating", "rated_at")
     )
-    run_batches(events.dropDuplicates(["is_request", "id"]), store, folder, trigger)
+    run_batches(once_per(events, ["is_request", "id"]), store, folder, trigger)
     return days.read().drop("squared_error")
 
 
@@ -54,11 +58,10 @@ def new_matches(old: DataFrame, new: DataFrame, horizon: timedelta) -> DataFrame
     """
     events = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
     requested = events.where("is_request").select(*PAIR).distinct()
-    touched = new.select(*PAIR).join(requested, PAIR, "left_semi").distinct()
-    moments = (
-        events.join(touched, PAIR, "left_semi")
-        .groupBy(*PAIR, "at", "is_request", "is_new")
-        .agg(F.expr("count(*) m0"), F.expr("sum(value) m1"), F.expr("sum(value * value) m2"))
+    touched = new.select(*PAIR).distinct().join(requested, PAIR)
+    events = materialize(attach(events, touched, PAIR, "left_semi"), "events")
+    moments = events.groupBy(*PAIR, "at", "is_request", "is_new").agg(
+        F.expr("count(*) AS m0"), F.expr("sum(value) AS m1"), F.expr("sum(value * value) AS m2")
     )
 
     length = horizon // timedelta(microseconds=1)

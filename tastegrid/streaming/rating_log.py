@@ -12,7 +12,7 @@ from tastegrid.operators.ratings import PAIR, RATINGS_SCHEMA
 from tastegrid.sources import csv_files
 from tastegrid.storage.stored_table import StoredTable
 from tastegrid.storage.versions import OutputFolder
-from tastegrid.streaming.runner import UNTIL_CAUGHT_UP, Trigger, run_batches
+from tastegrid.streaming.runner import UNTIL_CAUGHT_UP, Trigger, once_per, run_batches
 
 
 def ingest(
@@ -55,5 +55,5 @@ def daily_product_ratings(
     schema = "product_id bigint, rated_on date, n_ratings bigint, mean_rating double"
     table = StoredTable(folder.child("days"), schema, keys)
     events = ratings.dated(log).selectExpr("seq", "product_id", "date(rated_at) rated_on", "rating")
-    run_batches(ratings.means(events.dropDuplicates(["seq"]), keys), table.upsert, folder, trigger)
+    run_batches(ratings.means(once_per(events, ["seq"]), keys), table.upsert, folder, trigger)
     return table.read()

@@ -72,7 +72,8 @@ def predictions(ratings: Ratings, pairs: list[tuple], min_common: int, k: int) -
     mean = {user: fmean(history.values()) for user, history in rated.items()}
     rows = []
     for user, product in pairs:
-        votes = [(s, rated[v][product] - mean[v]) for v, s in near.get(user, []) if product in rated[v]]
+        raters = [(other, s) for other, s in near.get(user, []) if product in rated[other]]
+        votes = [(s, rated[other][product] - mean[other]) for other, s in raters]
         weight = sum(abs(s) for s, _ in votes)
         shift = sum(s * deviation for s, deviation in votes) / weight if weight else 0.0
         rows.append((user, product, mean.get(user, 0.0) + shift, len(votes)))

@@ -3,11 +3,10 @@
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from tastegrid.session import build_session
-from tastegrid.sources.tables import SCHEMAS, TEXT_INPUTS
+from tests.support import duck_over
 
 
 def pytest_addoption(parser):
@@ -18,6 +17,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # On small tables, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -33,9 +34,6 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(data_dir, tmp_path_factory):
-    """An in-process DuckDB with every input table as a view."""
-    connection = duckdb.connect(config={"temp_directory": str(tmp_path_factory.mktemp("duck"))})
-    for name in [*SCHEMAS, *TEXT_INPUTS]:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection
+def duck(data_dir):
+    with duck_over(data_dir) as connection:
+        yield connection

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tastegrid.operators.ratings import RATINGS_SCHEMA
 from tastegrid.sources.lines import NUMBERED_LINES
-from tastegrid.sources.tables import SCHEMAS
+from tastegrid.sources.tables import SCHEMAS, TEXT_INPUTS
 from tastegrid.storage.versions import OutputFolder
 
 
@@ -28,9 +29,10 @@ def write_input(folder: Path, name: str, rows: Iterable[tuple]) -> None:
     pq.write_table(_arrow_table(rows, schema), folder / f"{name}.parquet")
 
 
-def rows_of(table: DataFrame) -> list[tuple]:
+def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples."""
-    return list(zip(*(column.to_pylist() for column in table.toArrow().columns)))
+    table = table.toArrow() if isinstance(table, DataFrame) else table
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -42,11 +44,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
         assert _alike(got, wanted), f"{got} is not {wanted}"
 
 
-def assert_matches_sql(table: DataFrame, duck, statement: str) -> None:
-    """The same column names and rows as the DuckDB statement."""
-    expected = duck.sql(statement)
-    assert table.columns == expected.columns
-    assert_same_rows(table, expected.fetchall())
+def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with every input table of the folder as a view."""
+    connection = duckdb.connect(config={"temp_directory": ""})
+    for name in [*SCHEMAS, *TEXT_INPUTS]:
+        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    return connection
 
 
 def published(spark: SparkSession, output: Path) -> Path:

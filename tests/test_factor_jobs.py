@@ -55,7 +55,8 @@ def scored_holdout(duck, current, fitted):
             sql.WITHHELD,
             f"""SELECT user_id, product_id, rating, (SELECT avg(rating) FROM known),
                    (SELECT avg(rating) FROM known k WHERE k.user_id = asked.user_id),
-                   (SELECT avg(rating) FROM known k WHERE k.product_id = asked.product_id), prediction
+                   (SELECT avg(rating) FROM known k WHERE k.product_id = asked.product_id),
+                   prediction
             FROM asked JOIN ({USER_BASED_PREDICTIONS}) USING (user_id, product_id)""",
         )
     ).fetchall()

@@ -66,12 +66,14 @@ def test_rated_products_stay_unless_excluded(small):
 
 def test_error_without_matches_is_null(spark):
     predictions = table_of(spark, [(8, 8, 1.0)], f"{PAIRS}, prediction double")
-    assert rows_of(evaluation.matched_error(predictions, table_of(spark, TEST))) == [(0, None, None)]
+    error = evaluation.matched_error(predictions, table_of(spark, TEST))
+    assert rows_of(error) == [(0, None, None)]
 
 
 @pytest.mark.parametrize("max_hashed", [1_000_000, 100], ids=["broadcast", "partitioned"])
 def test_predictions_match_brute_force(spark, skewed, monkeypatch, max_hashed):
     monkeypatch.setattr(neighbors, "MAX_HASHED_RATINGS", max_hashed)
+    monkeypatch.setattr(neighbors, "PAIRS_PER_SALT", 2)
     pairs = list(product([*range(-3, 60), HEAVY_USER], [7, -5, 100, 101, 140, 999]))
     predicted = skewed.predict(table_of(spark, pairs, PAIRS)).drop("source")
     assert_same_rows(predicted, brute_force.predictions(SKEWED, pairs, 5, 4))
@@ -87,7 +89,8 @@ def test_recommendations_match_brute_force(skewed, limits, unrated):
         for support in (1, 2)
         for row in brute_force.recommendations(SKEWED, 5, 4, 15, unrated, support)
     ]
-    assert_same_rows(recommend.top_products_by_support(skewed, [1, 2], 15, unrated, limits), expected)
+    ranked = recommend.top_products_by_support(skewed, [1, 2], 15, unrated, limits)
+    assert_same_rows(ranked, expected)
 
 
 def test_popular_products_skip_rated_ones_until_they_run_out(spark):

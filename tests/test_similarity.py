@@ -79,9 +79,8 @@ def test_raters_of_bestsellers_are_not_paired(spark, monkeypatch):
         TiledJoin, "reduce", lambda join, *args: expanded.append(join.size) or reduce(join, *args)
     )
     # Everybody rates the same nine products, and one more that only a single partner shares.
-    ratings = spark.range(n_users).selectExpr(
-        "id AS user_id", "explode(array_append(sequence(-9L, -1L), id DIV 2)) AS product_id", "3D rating"
-    )
+    products = "explode(array_append(sequence(-9L, -1L), id DIV 2)) AS product_id"
+    ratings = spark.range(n_users).selectExpr("id AS user_id", products, "3D AS rating")
     assert_same_rows(cosine_graph(ratings), [(a, a + 1, 1.0, 10) for a in range(0, n_users, 2)])
     assert [size.n_terms for size in expanded] == [2 * n_users]
 

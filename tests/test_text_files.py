@@ -47,7 +47,8 @@ def test_product_names_stay_as_written(spark):
 
 
 def test_rejected_matrix_lines_keep_their_numbers(spark):
-    malformed = ["", "1", "1,2,3", "n/a,1", "nan,1", "1,", "1e999,1", "1-,2", "1 2,3", ".,1", "1e,1"]
+    fields = ["n/a", "nan", "", "1e999", "1-", "1 2", ".", "1e"]
+    malformed = ["", "1", "1,2,3", *(f"1,{field}" for field in fields)]
     matrix = csv_files.parse_matrix(numbered(spark, ["0.0,4\r", *malformed, "0,-0", " .5\t,3e0"]))
     assert (matrix.n_users, matrix.n_products) == (3, 2)
     assert_same_rows(matrix.nonzero_cells(), [(1, 2, 4.0), (14, 1, 0.5), (14, 2, 3.0)])
@@ -74,7 +75,8 @@ def test_strict_mode_fails_after_filling_the_quarantine(spark, tmp_path):
         ingest.ratings_csv_rejects(spark, str(tmp_path), str(tmp_path / "out"), strict=True)
     output = published(spark, tmp_path / "out")
     assert text_of(output / "counts") == ["header\t2", "accepted\t1", "rejected\t1"]
-    assert rows_of(spark.read.parquet(str(output / "quarantine"))) == [(3, "oops", "too_few_fields")]
+    quarantine = spark.read.parquet(str(output / "quarantine"))
+    assert rows_of(quarantine) == [(3, "oops", "too_few_fields")]
 
 
 def test_report_of_names_reads_back_whole(spark, duck, data_dir):
