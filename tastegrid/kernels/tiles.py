@@ -1,6 +1,6 @@
 """The join and aggregation inside one tile of ``operators.tiles``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,8 @@ BATCH_TERMS = 65_536
 # A list dominates a row if it is this many times as long as all the row's other lists together.
 DOMINANCE = 2
 
+LIST_KEY = ["via", "slice"]
+
 
 @dataclass(frozen=True)
 class Shortlist:
@@ -34,14 +36,14 @@ class Terms:
         self._links, self._entries, self._link, self._entry = links, entries, link, entry
 
     def __getitem__(self, name: str) -> np.ndarray:
+        # The positions are valid, and with ``clip`` NumPy does not spend time checking them.
         if name in self._links:
-            return self._links[name].take(self._link)
-        return self._entries[name].take(self._entry)
+            return self._links[name].take(self._link, mode="clip")
+        return self._entries[name].take(self._entry, mode="clip")
 
     def take(self, positions: np.ndarray) -> "Terms":
         """The terms at the given positions."""
-        link, entry = self._link.take(positions), self._entry.take(positions)
-        return Terms(self._links, self._entries, link, entry)
+        return Terms(self._links, self._entries, self._link[positions], self._entry[positions])
 
 
 class Cells:
@@ -49,9 +51,10 @@ class Cells:
 
     def __init__(self, terms: Terms):
         self.terms = terms
-        self.of_term, keys = pd.factorize(terms["row_key"] + terms["col_key"])
+        keys = terms["row_key"] + terms["col_key"]
+        self.of_term, _ = pd.factorize(keys, size_hint=len(keys) // 4)
         self.counts = np.bincount(self.of_term)
-        member = np.empty(len(keys), dtype=np.intp)
+        member = np.empty(len(self.counts), dtype=np.intp)
         member[self.of_term] = np.arange(len(self.of_term))
         self.any_term = terms.take(member)
 
@@ -60,6 +63,13 @@ class Cells:
         return np.bincount(self.of_term, values).astype(float, copy=False)
 
 
+def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch into a single row of arrays, which is far cheaper to copy than its rows."""
+    for batch in batches:
+        columns = [arrays.to_lists(column, [len(batch)]) for column in batch.columns]
+        yield pa.record_batch(columns, names=batch.schema.names)
+
+
 def reduce_tile(
     links: pa.Table,
     lists: pa.Table,
@@ -72,18 +82,30 @@ def reduce_tile(
     return pa.concat_tables(reduced).combine_chunks()
 
 
+def _unpacked(lists: pa.Table) -> pa.Table:
+    """One row per element of the aligned arrays, with the other columns repeated."""
+    parent = pc.list_parent_indices(lists["col"].combine_chunks())
+    columns = [
+        pc.list_flatten(column) if pa.types.is_list(column.type) else column.take(parent)
+        for column in lists.columns
+    ]
+    return pa.table(columns, names=lists.column_names)
+
+
 class _Tile:
     """Links in order of ``row``, each with the ``start`` and ``size`` of its list's entries."""
 
     def __init__(self, links: pa.Table, lists: pa.Table):
-        sizes = pc.list_value_length(lists["col"]).to_numpy().astype(np.int64)
-        spans = lists.select(["via", "slice"]).append_column("size", [sizes])
-        spans = spans.append_column("start", [np.cumsum(sizes) - sizes])
-        links = links.join(spans, ["via", "slice"], join_type="inner", use_threads=False)
-        links = links.sort_by("row")
-
-        packed = (field.name for field in lists.schema if pa.types.is_list(field.type))
-        self.entry = {name: arrays.flatten(lists[name]) for name in packed}
+        entries = _unpacked(lists).sort_by([(name, "ascending") for name in LIST_KEY])
+        self.entry = {name: entries[name].to_numpy() for name in entries.column_names}
+        via, cut = (self.entry.pop(name) for name in LIST_KEY)
+        opens_list = np.ones(len(entries), dtype=bool)
+        opens_list[1:] = (via[1:] != via[:-1]) | (cut[1:] != cut[:-1])
+        start = np.flatnonzero(opens_list)
+        size = np.diff(start, append=len(entries))
+        spans = pa.table({"via": via[start], "slice": cut[start], "start": start, "size": size})
+
+        links = links.join(spans, LIST_KEY, join_type="inner", use_threads=False).sort_by("row")
         self.link = {name: links[name].to_numpy() for name in links.column_names}
         self.entry["col_key"], self.cols = pd.factorize(self.entry["col"])
         _, self.row_starts, self.row = np.unique(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
-from tastegrid.operators.joins import fan_out, restrict
+from tastegrid.operators.joins import fan_out, is_small, restrict
 from tastegrid.operators.ordering import best_first, top_per_group
 from tastegrid.operators.ratings import PAIR, distinct_pairs, means
 from tastegrid.operators.similarity import both_directions, cosine_graph
@@ -80,7 +80,9 @@ class NeighborhoodModel:
         return cls(*(folder.spark.read.parquet(f"{path}/{field.name}") for field in fields(cls)))
 
     def for_users(self, users: DataFrame) -> "NeighborhoodModel":
-        """The part of the model that serves ``users``, so that later steps cost in proportion."""
+        """A model that serves at least ``users``, at a cost in proportion to their number."""
+        if is_small(self.ratings):
+            return self
         neighbors = restrict(self.neighbors, users, "user_id")
         needed = users.select("user_id").union(neighbors.select("neighbor_id"))
         ratings = materialize(restrict(self.ratings, needed, "user_id"), "ratings")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tastegrid import defaults
 from tastegrid.kernels import neighborhood
-from tastegrid.operators.joins import attach, restrict
+from tastegrid.operators.joins import attach, is_small, restrict
 from tastegrid.operators.ordering import top_per_group
 from tastegrid.operators.ratings import PAIR
 from tastegrid.operators.tiles import TiledJoin, TileLimits
@@ -156,7 +156,7 @@ def _eligible(
     ratings: DataFrame, users: DataFrame | None, min_common: int, limits: SkewLimits
 ) -> DataFrame:
     """The ratings that can matter, with ``chosen`` and the number of ``parts`` of their user."""
-    if users is not None:
+    if users is not None and not is_small(ratings):
         ratings = restrict(ratings, restrict(ratings, users, "user_id"), "product_id")
     active = ratings.groupBy("user_id").count().where(f"count >= {min_common}")
     active = active.selectExpr("user_id", f"ceil(count / {limits.ratings_per_part}) AS parts")

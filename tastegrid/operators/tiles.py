@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.tiles import DOMINANCE, Shortlist, Terms, reduce_tile
+from tastegrid.kernels.tiles import DOMINANCE, LIST_KEY, Shortlist, Terms, bundle, reduce_tile
 from tastegrid.operators.joins import attach
 from tastegrid.operators.ordering import with_offsets
 from tastegrid.session import task_count
@@ -103,7 +103,9 @@ class TiledJoin:
         tile = f"int(pmod(xxhash64(row, part), {n_tiles})) AS tile"
         everywhere = f"explode(sequence(0, {n_tiles - 1})) AS to_tile"
         links = self.links.selectExpr("* EXCEPT (part)", "1 AS slice", tile)
-        return links, self._lists([1]).selectExpr("*", everywhere)
+        as_arrays = ", ".join(f"{name} array<{kind}>" for name, kind in self.entries.dtypes)
+        bundles = self.entries.mapInArrow(bundle, as_arrays)
+        return links, bundles.selectExpr("*", "1 AS slice", everywhere)
 
     def _route(self, shortlist: Shortlist | None) -> tuple[DataFrame, DataFrame, int]:
         """Links lined up by anchor and cut into equal work, and the lists that each tile needs."""
@@ -115,7 +117,7 @@ class TiledJoin:
         places = materialize(units.selectExpr("row", "part", "slice", tile), "places")
         links = self.links.join(places, ["row", "part"])
 
-        key = ["via", "slice"]
+        key = LIST_KEY
         lists = self._lists(cuts or [1])
         demand = links.selectExpr(*key, "tile AS to_tile").distinct()
         if n_tiles > self.limits.copies_per_task:

@@ -55,7 +55,7 @@ def top_k_neighbors(spark: SparkSession, data_dir: str, k: int = defaults.NEIGHB
 
 
 def approx_top_k_neighbors(
-    spark: SparkSession, data_dir: str, k: int = defaults.NEIGHBORS, min_met: int = 3
+    spark: SparkSession, data_dir: str, k: int = defaults.NEIGHBORS, min_met: int = 2
 ) -> DataFrame:
     """Most of ``top_k_neighbors``, skipping pairs that share little besides bestsellers."""
     edges = cosine_graph(inputs.stored_ratings(spark, data_dir), min_met=min_met)

@@ -96,11 +96,10 @@ def parse_matrix(lines: DataFrame) -> DenseMatrix:
     """
     lines = _stripped(lines)
     width = (_first_line(lines) or "").count(",") + 1
-    numbered, _ = with_offsets(lines, ["line_no"], name="user_idx")
     # Filters cannot be pushed through ``explode``, so the check does not parse the line again.
     cells = F.explode(F.array(parsing.parse_numbers("line"))).alias("cells")
-    rows = numbered.select("user_idx", cells).where(vectors.is_complete("cells", width))
-    rows = materialize(rows, "matrix")
+    rows = _with_positions(lines).select("user_idx", cells)
+    rows = materialize(rows.where(vectors.is_complete("cells", width)), "matrix")
     return DenseMatrix(rows, rows.count(), width)
 
 
@@ -109,5 +108,14 @@ def _stripped(lines: DataFrame) -> DataFrame:
 
 
 def _first_line(lines: DataFrame) -> str | None:
-    first = lines.orderBy("line_no").first()
-    return first.line if first else None
+    # Finding the number first lets the scan skip the text of nearly all other lines.
+    (lowest,) = lines.select(F.min("line_no")).first()
+    return None if lowest is None else lines.where(F.col("line_no") == lowest).first().line
+
+
+def _with_positions(lines: DataFrame) -> DataFrame:
+    """Add ``user_idx``, the position from 0. Only line numbers with gaps need a shuffle for it."""
+    lowest, highest, count = lines.selectExpr("min(line_no)", "max(line_no)", "count(*)").first()
+    if count and highest - lowest + 1 == count:
+        return lines.withColumn("user_idx", F.col("line_no") - lowest)
+    return with_offsets(lines, ["line_no"], name="user_idx")[0]

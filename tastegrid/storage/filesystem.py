@@ -7,13 +7,17 @@ class SharedPath:
     """A path on the cluster's file system (HDFS, an object store, or local disk in tests)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file or folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         if not self._files.isDirectory(self._path):

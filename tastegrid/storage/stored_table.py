@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastegrid.storage.filesystem import SharedPath
 from tastegrid.storage.versions import FULL, OutputFolder, Version
 
 CHANGES = "changes"
@@ -15,8 +16,9 @@ CHANGES = "changes"
 class StoredTable:
     """A full snapshot followed by sets of changed rows; without ``keys``, of appended rows.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. After
-    ``max_change_sets`` of them a new snapshot is written, which keeps reads short.
+    An upsert writes only its own rows, so its cost follows the batch and not the table. To keep
+    reads short, a new snapshot is written once the changes have grown to half the size of the last
+    one, or to ``max_change_sets`` sets.
     """
 
     def __init__(
@@ -42,7 +44,7 @@ class StoredTable:
         version = last + 1 if version is None else version
         if version > last:
             self._write(rows, version, CHANGES if live else FULL)
-            if len(live) >= self.max_change_sets:
+            if self._needs_snapshot():
                 self._write(self.read(), version, FULL)
         return self._scan(next(v for v in self.folder.versions() if v.number == version))
 
@@ -54,6 +56,12 @@ class StoredTable:
         snapshot, changes = self._scan(live[0]), self._newest(live[1:])
         return changes.unionByName(snapshot.join(changes, self.keys, "left_anti"))
 
+    def _needs_snapshot(self) -> bool:
+        spark = self.folder.spark
+        snapshot, *changes = (SharedPath(spark, v.path).size() for v in self._live_versions())
+        outgrown = bool(self.keys) and 2 * sum(changes) > snapshot
+        return outgrown or len(changes) >= self.max_change_sets
+
     def _newest(self, change_sets: list[Version]) -> DataFrame:
         scans = [self._scan(v).withColumn("_version", F.lit(v.number)) for v in change_sets]
         columns = scans[0].columns[:-1]

@@ -25,13 +25,15 @@ def table(spark, tmp_path):
 
 def test_upserts_read_like_a_dictionary_at_every_version(spark, table):
     assert table.read().isEmpty()
-    batches = [{1: "a", 2: "b"}, {2: "c", 3: "d"}, {2: None}, {}, {1: "e"}, {1: "f", 4: ""}]
+    large = {id: f"name {id}" for id in range(3_000)}
+    batches = [large, {2: "c", -3: "d"}, {2: None}, {}, {1: "e"}, large | {-4: ""}]
     for batch in batches:
         assert_same_rows(table.upsert(table_of(spark, batch.items(), SCHEMA)), batch.items())
     expected = {}
     for version, batch in enumerate(batches):
         expected |= batch
         assert_same_rows(table.read(version), expected.items())
+    assert [v.number for v in table.folder.versions() if v.kind == "full"] == [0, 3, 5]
 
 
 def test_a_replayed_version_changes_nothing(spark, table):
