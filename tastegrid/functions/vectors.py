@@ -6,7 +6,6 @@ interprets higher-order functions such as ``zip_with``.
 
 from collections.abc import Iterable
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,13 +39,5 @@ def weighted_sum(weight: str, vector: str, length: int) -> Column:
     return _array(f"coalesce(sum({weight} * {vector}[{i}]), 0D)" for i in range(length))
 
 
-def multiply(matrix: np.ndarray, vector: str) -> Column:
-    """The product of a small constant matrix and the vector."""
-    return _array(
-        " + ".join(f"double('{value!r}') * {vector}[{i}]" for i, value in enumerate(row))
-        for row in matrix.tolist()
-    )
-
-
 def _array(entries: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(entries)})")

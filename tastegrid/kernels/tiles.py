@@ -136,39 +136,42 @@ class _ShortlistTile(_Tile):
     def __init__(self, links: pa.Table, lists: pa.Table, shortlist: Shortlist):
         super().__init__(links, lists)
         start, size = self.link["start"], self.link["size"]
-        needed = np.bincount(self.row, size).astype(np.int64)[self.row] - size + shortlist.n
+        other_terms = np.bincount(self.row, size).astype(np.int64)[self.row] - size
+        needed = other_terms + shortlist.n
         dominant = size > DOMINANCE * needed
         self.link["size"] = np.where(dominant, needed, size)
-        self.dominant_link = np.full(len(self.row_starts), -1)
-        self.dominant_link[self.row[dominant]] = np.flatnonzero(dominant)
-
-        list_start = np.full(len(self.entry["col"]), -1)
-        for first, length in set(zip(start[dominant], size[dominant])):
-            list_start[first : first + length] = first
-        self.sorted = np.flatnonzero(list_start >= 0)
-        list_start = list_start[self.sorted]
-        value = arrays.comparable(self.entry[shortlist.by][self.sorted])
-        order = np.arange(len(self.entry["col"]))
-        order[self.sorted] = self.sorted[
-            np.lexsort([self.entry["col"][self.sorted], -value, list_start])
-        ]
-        self.entry = {name: values[order] for name, values in self.entry.items()}
-        self.index = pd.Index(self._key(list_start, self.sorted))
+        self.dominant_link_of_row = np.full(len(self.row_starts), -1)
+        self.dominant_link_of_row[self.row[dominant]] = np.flatnonzero(dominant)
+        self._sort_and_index(set(zip(start[dominant], size[dominant])), shortlist.by)
 
     def match(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         link, entry = super().match(links)
-        if not len(self.sorted):
+        if not len(self.indexed):
             return link, entry
-        dominant = self.dominant_link[self.row[link]]
+        dominant = self.dominant_link_of_row[self.row[link]]
         others = np.flatnonzero((dominant >= 0) & (dominant != link))
         cells = self.link["row_key"][link[others]] + self.entry["col_key"][entry[others]]
-        others = others[~pd.Index(cells).duplicated()]
+        one_per_cell = others[~pd.Index(cells).duplicated()]
 
-        asking = dominant[others]
+        asking = dominant[one_per_cell]
         start = self.link["start"][asking]
-        found = self.index.get_indexer(self._key(start, entry[others]))
-        beyond = (found >= 0) & (self.sorted[found] >= start + self.link["size"][asking])
-        return np.append(link, asking[beyond]), np.append(entry, self.sorted[found[beyond]])
+        found = self.index.get_indexer(self._key(start, entry[one_per_cell]))
+        not_walked = (found >= 0) & (self.indexed[found] >= start + self.link["size"][asking])
+        extra_links, extra_entries = asking[not_walked], self.indexed[found[not_walked]]
+        return np.append(link, extra_links), np.append(entry, extra_entries)
+
+    def _sort_and_index(self, spans: set[tuple[int, int]], by: str) -> None:
+        """Put the best entries of these lists first, and index them by list and col."""
+        order = np.arange(len(self.entry["col"]))
+        list_start = np.full(len(order), -1)
+        for start, size in spans:
+            span = slice(start, start + size)
+            value = arrays.comparable(self.entry[by][span])
+            order[span] = start + np.lexsort([self.entry["col"][span], -value])
+            list_start[span] = start
+        self.entry = {name: values[order] for name, values in self.entry.items()}
+        self.indexed = np.flatnonzero(list_start >= 0)
+        self.index = pd.Index(self._key(list_start[self.indexed], self.indexed))
 
     def _key(self, list_start: np.ndarray, entry: np.ndarray) -> np.ndarray:
         return list_start * len(self.cols) + self.entry["col_key"][entry]

@@ -3,15 +3,18 @@
 Vector tables have the columns ``id, features``.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
 from tastegrid.functions import vectors
 from tastegrid.functions.draws import MODULUS, portable_draw, uniform_draw
+from tastegrid.kernels import arrays
 from tastegrid.session import in_parallel
 from tastegrid.storage.versions import OutputFolder
 
@@ -28,9 +31,19 @@ def portable_start(rank: int = defaults.FACTORS) -> Column:
     return F.transform(_positions(rank), lambda position: portable_draw("id", position) / MODULUS)
 
 
-def random_start(rank: int = defaults.FACTORS, seed: int = defaults.SEED) -> Column:
-    """A start vector of independent uniform draws for the columns ``side`` and ``id``."""
-    return F.transform(_positions(rank), lambda place: uniform_draw(seed, "side", "id", place))
+def small_start(rank: int, spread: float = 0.1, seed: int = defaults.SEED) -> Column:
+    """A start vector for the column ``id``, uniform within ``spread`` of zero."""
+    return F.transform(
+        _positions(rank), lambda position: (2 * uniform_draw(seed, "id", position) - 1) * spread
+    )
+
+
+def random_entries(
+    keys: DataFrame, rank: int = defaults.FACTORS, seed: int = defaults.SEED
+) -> DataFrame:
+    """For each row of ``keys`` and each ``position``, an independent ``value`` in ``[0, 1)``."""
+    entries = keys.withColumn("position", F.explode(_positions(rank)))
+    return entries.withColumn("value", uniform_draw(seed, *entries.columns))
 
 
 def _positions(rank: int) -> Column:
@@ -81,7 +94,13 @@ def solve_users(
         .groupBy(F.col("user_id").alias("id"))
         .agg(vectors.weighted_sum("rating", "features", rank).alias("total"))
     )
-    return totals.select("id", vectors.multiply(inverse, "total").alias("features"))
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            solved = arrays.to_matrix(batch["total"], rank) @ inverse
+            yield pa.record_batch({"id": batch["id"], "features": arrays.from_matrix(solved)})
+
+    return totals.mapInArrow(solve, VECTOR_SCHEMA)
 
 
 @dataclass(frozen=True)

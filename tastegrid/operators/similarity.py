@@ -33,7 +33,7 @@ GRAPH_SCHEMA = "user_a bigint, user_b bigint, similarity double, n_common bigint
 
 @dataclass(frozen=True)
 class SkewLimits:
-    """From where on a product or a user is treated as hot. The limits never change a result."""
+    """From where on a product or a user is treated as hot. No exact result depends on this."""
 
     bestseller_raters: int = 2_000
     ratings_per_part: int = 50_000
@@ -65,8 +65,8 @@ def cosine_graph(
     0 or below ``min_norm``. With a table of ``users``, only edges that touch one are computed.
 
     A ``min_met`` above 1 makes the graph approximate: bestsellers are looked up only for pairs
-    that met on so many other products. Where bestsellers abound, that spares most lookups, since
-    most pairs meet once and by chance. The edges that remain are exact.
+    that met on so many other products. Where bestsellers abound, that spares the lookups for
+    the many pairs that meet once by chance. The edges that remain are exact.
     """
     ratings = ratings.withColumn("changed", F.lit(False))
     return _cosines(_overlaps(ratings, users, min_common, _SUMS, limits, min_met), min_norm)
@@ -133,20 +133,11 @@ def _overlaps(
     if pairing.size.longest_list <= limits.bestseller_raters and pairing.size.last_part == 0:
         return with_min_overlap(pairing.reduce(kernel, schema), min_common).drop("complete")
 
-    audiences = eligible.groupBy("product_id").agg(F.count("*").alias("n_raters"))
-    hot = attach(eligible, audiences.where(f"n_raters > {limits.bestseller_raters}"), "product_id")
-    aside = top_per_group(hot, ["user_id"], [F.desc("n_raters"), "product_id"], min_common - 1)
-    aside = aside.groupBy("user_id").agg(F.collect_list("product_id").alias("aside"))
-    aside = materialize(aside, "aside")
-    rest = (
-        eligible.join(aside, "user_id", "left")
-        .where("array_contains(aside, product_id) IS NOT TRUE")
-        .selectExpr("* EXCEPT (aside)", "coalesce(array_size(aside), 0) AS n_aside")
-    )
-    met = materialize(_pairing(materialize(rest, "rest"), limits).reduce(kernel, schema), "met")
-
+    bestsellers = _Bestsellers.set_aside(eligible, min_common - 1, limits)
+    rest = materialize(bestsellers.without_aside(eligible), "rest")
+    met = materialize(_pairing(rest, limits).reduce(kernel, schema), "met")
     complete, pieces = (met.where(test).drop("complete") for test in ("complete", "NOT complete"))
-    missing = _shared_aside(pieces, aside, hot).selectExpr(
+    missing = bestsellers.shared_by(pieces).selectExpr(
         *EDGE, "1L AS n_common", *(f"{sql} AS {name}" for name, sql in summary.of_product.items())
     )
     return complete.union(with_min_overlap(summary.merge(pieces.union(missing)), min_common))
@@ -190,17 +181,41 @@ def _pairing(ratings: DataFrame, limits: SkewLimits) -> TiledJoin:
     return TiledJoin(links, entries, limits.tiles)
 
 
-def _shared_aside(met: DataFrame, aside: DataFrame, hot: DataFrame) -> DataFrame:
-    """One row per pair that met and shared product that either of the two set aside."""
-    pairs = met.select(*EDGE).distinct()
-    for end in "ab":
-        pairs = pairs.join(aside.toDF(f"user_{end}", f"aside_{end}"), f"user_{end}")
-    shared = pairs.selectExpr(*EDGE, "explode(array_union(aside_a, aside_b)) AS product_id")
-    for end in "ab":
-        rated = hot.select(*PAIR, "rating", "changed")
-        rated = rated.toDF(f"user_{end}", "product_id", f"rating_{end}", f"changed_{end}")
-        shared = shared.join(rated, [f"user_{end}", "product_id"])
-    return shared
+@dataclass(frozen=True)
+class _Bestsellers:
+    """All ``ratings`` of bestsellers, and per user the array of products set ``aside``."""
+
+    ratings: DataFrame
+    aside: DataFrame
+
+    @classmethod
+    def set_aside(cls, eligible: DataFrame, per_user: int, limits: SkewLimits) -> "_Bestsellers":
+        """Choose each user's most popular bestsellers. All users go by the same order."""
+        audiences = eligible.groupBy("product_id").count()
+        crowded = audiences.where(f"count > {limits.bestseller_raters}")
+        ratings = attach(eligible, crowded, "product_id")
+        first = top_per_group(ratings, ["user_id"], [F.desc("count"), "product_id"], per_user)
+        aside = first.groupBy("user_id").agg(F.collect_list("product_id").alias("aside"))
+        return cls(ratings.select(*PAIR, "rating", "changed"), materialize(aside, "aside"))
+
+    def without_aside(self, eligible: DataFrame) -> DataFrame:
+        """The other ratings, each with the number ``n_aside`` that its user set aside."""
+        return (
+            eligible.join(self.aside, "user_id", "left")
+            .where("array_contains(aside, product_id) IS NOT TRUE")
+            .selectExpr("* EXCEPT (aside)", "coalesce(array_size(aside), 0) AS n_aside")
+        )
+
+    def shared_by(self, pairs: DataFrame) -> DataFrame:
+        """One row per distinct pair and shared product that either of the two set aside."""
+        pairs = pairs.select(*EDGE).distinct()
+        for end in "ab":
+            pairs = pairs.join(self.aside.toDF(f"user_{end}", f"aside_{end}"), f"user_{end}")
+        shared = pairs.selectExpr(*EDGE, "explode(array_union(aside_a, aside_b)) AS product_id")
+        for end in "ab":
+            key = [f"user_{end}", "product_id"]
+            shared = shared.join(self.ratings.toDF(*key, f"rating_{end}", f"changed_{end}"), key)
+        return shared
 
 
 def _merge_sums(pieces: DataFrame) -> DataFrame:

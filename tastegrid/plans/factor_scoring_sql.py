@@ -2,10 +2,14 @@
 
 from tastegrid.plans import inputs_sql as sql
 
+_ENTRIES = ", ".join(f"features[{i}] AS x{i}" for i in range(1, 16))
+_DOT = " + ".join(f"u.x{i} * p.x{i}" for i in range(1, 16))
 _ALL_CELLS = f"""{sql.CURRENT}, {sql.VECTORS},
+    u AS MATERIALIZED (SELECT user_id, {_ENTRIES} FROM user_vectors),
+    p AS MATERIALIZED (SELECT product_id, {_ENTRIES} FROM product_vectors),
     cells AS (
-        SELECT user_id, product_id, rating, list_dot_product(u.features, p.features) AS score
-        FROM user_vectors u JOIN product_vectors p ON true
+        SELECT user_id, product_id, rating, score
+        FROM (SELECT user_id, product_id, {_DOT} AS score FROM u JOIN p ON true)
         LEFT JOIN known USING (user_id, product_id))"""
 
 RECONSTRUCTION_ERROR = sql.query(
