@@ -42,7 +42,7 @@ def restrict(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
     """Inner join of distinct ``rows`` with their many ``partners``, hot keys being salted.
 
-    Spark judges skew by the size of a join's input, and so misses a key that is hot only after it
+    Spark detects skew by the size of a join's input, and so misses a key that is hot only after it
     has fanned out. The partners of such a key are copied once for every ``rows_per_salt`` rows.
     """
     hot = rows.groupBy(key).count().where(f"count > {rows_per_salt}")

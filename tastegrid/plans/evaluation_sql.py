@@ -74,13 +74,13 @@ def _ranking_quality(min_support: int) -> str:
         """relevant AS (
             SELECT user_id, product_id FROM asked SEMI JOIN known USING (user_id) WHERE rating >= 4
             EXCEPT SELECT user_id, product_id FROM known)""",
-        """judged AS (
+        """per_user AS (
             SELECT count(*) AS n, count(rank) AS hits, coalesce(sum(1 / log2(rank + 1)), 0) AS gain
             FROM relevant LEFT JOIN recommended USING (user_id, product_id) GROUP BY user_id)""",
         f"""SELECT {min_support} AS min_support, count(*) AS n_users,
                avg(hits / 5) AS precision_at_5, avg(hits / n) AS recall_at_5,
                avg(gain / list_sum([1 / log2(i + 2) FOR i IN range(least(n, 5))])) AS ndcg_at_5
-        FROM judged""",
+        FROM per_user""",
     )
 
 

@@ -48,7 +48,7 @@ def write_awkward_data(folder: Path, seed: int) -> None:
     matrix = [joined(random.choices([0.0] * 150 + VALUES, k=20)) for _ in range(40)]
     tables = {
         "ratings": log(2_500),
-        "new_ratings": log(60),
+        "new_ratings": [*log(60), (10_000, 78, 40, 4.0, None)],
         "holdout_ratings": [cell() for _ in range(300)] + [(77, 40, 4.0), (3, 77, 4.0)] * 2,
         "score_requests": [*log(200), (10_000, 77, 77, 3.0, time())],
         "products": [(seq, *entry()) for seq in range(60)],

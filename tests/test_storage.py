@@ -7,13 +7,17 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
+from tastegrid.operators.maintained import RecommendationLists
 from tastegrid.operators.ordering import with_offsets
-from tastegrid.plans import ingest, similarity
+from tastegrid.plans import ingest, recommendations, similarity
+from tastegrid.plans import inputs_sql as sql
+from tastegrid.plans.recommendations_sql import LISTS
 from tastegrid.session import in_parallel
 from tastegrid.storage.scratch import checkpoint_folder, materialize, scratch_scope
 from tastegrid.storage.stored_table import StoredTable
 from tastegrid.storage.versions import OutputFolder
-from tests.support import assert_same_rows, configured, rows_of, table_of
+from tests.awkward_data import write_awkward_data
+from tests.support import assert_same_rows, configured, duck_over, rows_of, table_of
 
 SCHEMA = "id bigint, name string"
 
@@ -63,6 +67,18 @@ def test_refreshing_the_graph_again_touches_no_edge(spark, data_dir, tmp_path):
     assert similarity.similarity_refresh(spark, data_dir, str(tmp_path)).isEmpty()
 
 
+def test_refreshed_lists_equal_a_rebuild_and_then_stay(spark, tmp_path):
+    write_awkward_data(tmp_path, seed=2)
+    data, output = str(tmp_path), str(tmp_path / "output")
+    assert not recommendations.recommendation_refresh(spark, data, output).isEmpty()
+    assert recommendations.recommendation_refresh(spark, data, output).isEmpty()
+
+    stored = RecommendationLists(OutputFolder(spark, output)).lists.read()
+    rebuild = sql.query(sql.MERGED, sql.CATALOG, LISTS, "SELECT user_id, product_ids FROM lists")
+    with duck_over(data) as duck:
+        assert_same_rows(stored, duck.sql(rebuild).fetchall())
+
+
 def test_a_scope_removes_its_own_tables_only(spark):
     def stored_file(size: int) -> Path:
         return Path(urlparse(materialize(spark.range(size), "numbers").inputFiles()[0]).path)
