@@ -18,18 +18,27 @@ def mutual_links(neighbors: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``user_id, component_id, component_size`` for the users of edges ``user_a < user_b``.
 
-    A component is named after its lowest id. Links are moved towards lower ids until every
-    component is a star, which takes a number of passes that is polylogarithmic in its size, even
-    for a long chain (Kiveris et al., SoCC 2014). No step gathers a user's links in one task.
+    A component is named after its lowest id.
     """
-    links = materialize(edges.selectExpr("user_b AS high", "user_a AS low"), "links")
-    while not _all_stars(links):
-        links = materialize(_relink_lower(_relink_higher(links)), "links")
+    links = spanning_stars(edges.selectExpr("user_b AS high", "user_a AS low"))
     sizes = links.groupBy("low").agg(F.expr("count(*) + 1 AS component_size"))
     members = attach(links.union(sizes.select("low", "low")), sizes, "low")
     return members.selectExpr("high AS user_id", "low AS component_id", "component_size")
 
 
+def spanning_stars(links: DataFrame) -> DataFrame:
+    """From links ``high > low``, one link from each id to the lowest id connected with it.
+
+    Links are moved towards lower ids until every component is a star, which takes a number of
+    passes that is polylogarithmic in its size, even for a long chain (Kiveris et al., SoCC 2014).
+    No step gathers the links of one id in one task.
+    """
+    links = materialize(links, "links")
+    while not _all_stars(links):
+        links = materialize(_relink_lower(_relink_higher(links)), "links")
+    return links
+
+
 def _relink_higher(links: DataFrame) -> DataFrame:
     """Link each user's higher partners to the lowest id around that user."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
