@@ -2,7 +2,7 @@
 
 1. A word scores its log-odds of coming from toxic rather than clean text, under a Dirichlet prior
    (Monroe, Colaresi and Quinn, 2008). A word that is not telling on its own falls back to its
-   stem, and then to the slightly negative score of all remaining words.
+   longest telling stem, and then to the slightly negative score of all remaining words.
 2. One linear scan finds all maximal segments of those scores (Ruzzo and Tompa, ISMB 1999).
 3. In clean text, such segments arrive at a fixed rate per word and their scores fall off
    exponentially, so the best one follows a Gumbel law (Karlin and Altschul, PNAS 1990). That law
@@ -18,7 +18,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastegrid.llm.boosted_trees import logistic
@@ -36,13 +36,15 @@ from tastegrid.llm.texts import (
 )
 from tastegrid.storage.scratch import materialize
 
-STEM_LENGTH = 4
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 MIN_WORDS_PER_STEM = 3
 # The prior count of every word, shared between the classes in proportion to their sizes.
 PRIOR_COUNT = 2.0
-MIN_LOG_ODDS = 2.0
+MIN_LOG_ODDS = 1.5
 MAX_LEXICON = 100_000
 SIGNIFICANCE = 0.01
+# More surprise than this is no more certain, and would let one mislabelled text tilt the fit.
+MAX_EVIDENCE = 30.0
 COPY_SHINGLE_WORDS = 5
 COUNTING_BYTES = 8 << 20
 # The log-odds of a toxic document that hold until labels say otherwise.
@@ -76,7 +78,8 @@ class Lexicon:
         if not n_toxic or not n_clean:
             return cls({}, {}, -1.0)
 
-        stems = words.groupBy(F.substring("token", 1, STEM_LENGTH).alias("token")).agg(
+        prefixes = F.array_distinct(F.array(*(F.substring("token", 1, n) for n in STEM_LENGTHS)))
+        stems = words.withColumn("token", F.explode(prefixes)).groupBy("token").agg(
             *sums, (F.count_if(F.col("toxic") > 0) >= MIN_WORDS_PER_STEM).alias("is_stem")
         )
         entries = words.withColumn("is_stem", F.lit(False)).union(stems.where("is_stem"))
@@ -86,7 +89,7 @@ class Lexicon:
 
         by_stem = {row.token: row.log_odds for row in chosen if row.is_stem}
         by_word = {row.token: row.log_odds for row in chosen if not row.is_stem}
-        disjoint = [row for row in chosen if row.is_stem or row.token[:STEM_LENGTH] not in by_stem]
+        disjoint = [row for row in chosen if by_stem.keys().isdisjoint(_stems_above(row))]
         toxic_rest = 1 - sum(row.toxic for row in disjoint) / (n_toxic + 1)
         clean_rest = 1 - sum(row.clean for row in disjoint) / (n_clean + 1)
         return cls(by_word, by_stem, log(toxic_rest / clean_rest))
@@ -130,11 +133,12 @@ class ExtremeValues:
         return F.filter(rated, lambda segment: segment.p_value <= SIGNIFICANCE)
 
     def evidence(self) -> Column:
-        """The root of the passages' summed surprise, or of the best segment's if there is none."""
+        """The passages' summed surprise, or the best segment's if there is none; 0 at least."""
         summed = F.aggregate(
             self.passages(), F.lit(0.0), lambda sum_, passage: sum_ + self.surprise(passage.score)
         )
-        return F.sqrt(F.greatest(summed, self.surprise(F.array_max("segments.score"))))
+        best = self.surprise(F.array_max("segments.score"))
+        return F.least(F.greatest(summed, best), F.lit(MAX_EVIDENCE))
 
 
 @dataclass(frozen=True)
@@ -240,6 +244,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"token": coded.dictionary, "toxic": toxic, "clean": clean})
 
 
+def _stems_above(entry: Row) -> set[str]:
+    """The stems whose counts include those of a word or of another stem."""
+    stems = {entry.token[:length] for length in STEM_LENGTHS}
+    return stems - {entry.token} if entry.is_stem else stems
+
+
 def _association(toxic_share: float) -> dict[str, Column]:
     """An entry's ``log_odds``, and as ``support`` its log-likelihood ratio against indifference."""
     seen, rates, terms = F.col("toxic") + F.col("clean"), [], []
@@ -257,12 +267,13 @@ def _scan(
 ) -> pa.Array:
     """The tables hold entries with their log-odds, followed by 0 for what is not among them."""
     words = _words(texts)
-    stems = pc.utf8_slice_codeunits(words.values, 0, STEM_LENGTH)
-    own, inherited = (
-        log_odds[positions_in(tokens, entries)]
-        for tokens, (entries, log_odds) in ((words.values, by_word), (stems, by_stem))
-    )
-    scores, edges = np.where(own > 0, own, inherited), boundaries(words.counts)
+    coded = words.values.dictionary_encode()
+    stems = ((pc.utf8_slice_codeunits(coded.dictionary, 0, n), by_stem) for n in STEM_LENGTHS)
+    scores = np.zeros(len(coded.dictionary))
+    for tokens, (entries, log_odds) in [*stems, (coded.dictionary, by_word)]:
+        closer = log_odds[positions_in(tokens, entries)]
+        scores = np.where(closer > 0, closer, scores)
+    scores, edges = scores[coded.indices.to_numpy()], boundaries(words.counts)
     telling = np.flatnonzero(scores)
     firsts = np.searchsorted(telling, edges)
 
@@ -278,7 +289,7 @@ def _scan(
 def _logistic_line(evidence: np.ndarray, labels: np.ndarray) -> list[float]:
     """Intercept and slope by damped Newton steps, drawn weakly towards the prior."""
     rows = np.column_stack([np.ones_like(evidence), evidence])
-    prior, ridge = np.array([PRIOR_MARGIN, 1.0]), np.diag([0.1, 1.0])
+    prior, ridge = np.array([PRIOR_MARGIN, 0.5]), np.diag([0.1, 1.0])
     line = prior.copy()
     for _ in range(50):
         guess = logistic(rows @ line)
