@@ -7,7 +7,8 @@ MAX_RATING = 5.0
 # Neighbourhood model.
 MIN_COMMON = 10
 NEIGHBORS = 200
-NEIGHBORHOOD_SIZES = tuple(range(10, NEIGHBORS + 1, 10))
+NEIGHBORHOOD_STEP = 10
+NEIGHBORHOOD_SIZES = tuple(range(NEIGHBORHOOD_STEP, NEIGHBORS + 1, NEIGHBORHOOD_STEP))
 TRAIN_TENTHS = 7
 
 # Factor model.
@@ -20,6 +21,10 @@ RATED_PENALTY = MAX_RATING
 LIST_LENGTH = 5
 SHOWN_USER = 3
 
+# What the approximate jobs promise: the share of true results, and the relative error of a curve.
+RECALL = 0.9
+TOLERANCE = 0.03
+
 # Rankings compare values at this many decimals, so that summation order cannot reorder ties.
 RANK_DECIMALS = 9
 

@@ -1,37 +1,21 @@
 """Joins on a key that may be hot, such as a user or a product."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.storage.filesystem import SharedPath
 from tastegrid.storage.scratch import materialize
 
-# A table in more files than this counts as large without a look at their sizes.
-MAX_SMALL_FILES = 256
-
-
-def is_small(table: DataFrame) -> bool:
-    """Whether all files that ``table`` reads are together within the session's broadcast limit."""
-    spark, files = table.sparkSession, table.inputFiles()
-    if not 0 < len(files) <= MAX_SMALL_FILES:
-        return False
-    size = sum(SharedPath(spark, unquote(file)).size() for file in files)
-    return size <= spark._jconf.autoBroadcastJoinThreshold()
-
 
 def attach(
     rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` with an aggregate by ``key``, which is no larger than what it reads.
+    """Join ``rows`` with an aggregate by ``key``.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. A side that was
     just aggregated on the key needs no shuffle, so all rows of a hot key would meet it in one
-    task. Unless it is small enough to broadcast, the aggregate is therefore stored first.
+    task. The aggregate is therefore stored first, which also tells Spark whether to broadcast it.
     """
-    side = F.broadcast(per_key) if is_small(per_key) else materialize(per_key, "keys")
-    return rows.join(side, key, how)
+    return rows.join(materialize(per_key, "keys"), key, how)
 
 
 def restrict(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

@@ -9,9 +9,6 @@ from tastegrid.operators import ratings
 from tastegrid.operators.ordering import collect_in_order, with_offsets
 from tastegrid.session import in_parallel
 
-# A dense row is a single array. Wider matrices stay in sparse form.
-MAX_DENSE_WIDTH = 5_000_000
-
 
 @dataclass(frozen=True)
 class Axis:
@@ -76,8 +73,6 @@ class SparseMatrix:
     def to_dense(self) -> DenseMatrix:
         """Fill the unrated cells with zeros. The rows also keep their ``user_id``."""
         width = self.products.size
-        if width > MAX_DENSE_WIDTH:
-            raise ValueError(f"{width} products are too many for dense rows; use the cells.")
         placed = self.ratings.join(self.products.named("product"), "product_id")
         rated = collect_in_order(
             placed, ["user_id"], "product_idx", places="product_idx", ratings="rating"

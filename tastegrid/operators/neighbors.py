@@ -2,20 +2,25 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
-from tastegrid.operators.joins import fan_out, is_small, restrict
+from tastegrid.operators.calibration import boldest_setting, trial_sample
+from tastegrid.operators.joins import attach, fan_out, restrict
 from tastegrid.operators.ordering import best_first, top_per_group
 from tastegrid.operators.ratings import PAIR, distinct_pairs, means
-from tastegrid.operators.similarity import both_directions, cosine_graph
+from tastegrid.operators.similarity import Overlaps, SkewLimits, both_directions, cosine_graph
 from tastegrid.session import in_parallel, task_count
 from tastegrid.storage.scratch import materialize
 from tastegrid.storage.versions import OutputFolder
 
+NEIGHBORS_SCHEMA = (
+    "user_id bigint, rank int, neighbor_id bigint, similarity double, n_common bigint"
+)
+
 # The most ratings in one hash table, whether it is broadcast or built by a task.
 MAX_HASHED_RATINGS = 1_000_000
 # A user who is asked about more often than this is spread over several tasks.
@@ -30,7 +35,31 @@ def nearest(
     if users is not None:
         directed = restrict(directed, users, "user_id")
     ranked = top_per_group(directed, ["user_id"], best_first("similarity", "neighbor_id"), k)
-    return ranked.select("user_id", "rank", "neighbor_id", "similarity", "n_common")
+    return ranked.select("user_id", "rank", *directed.columns[1:])
+
+
+def approximate_nearest(
+    ratings: DataFrame,
+    k: int = defaults.NEIGHBORS,
+    min_common: int = defaults.MIN_COMMON,
+    recall: float = defaults.RECALL,
+) -> DataFrame:
+    """At least the share ``recall`` of the rows of ``nearest``, each with its true similarity.
+
+    Every user sets aside their most popular products, however small the audience, and pairs that
+    meet on few of the others are given up. How few is read from the exact neighbours of a sample
+    of users; if no limit is safe, none is applied and the result is exact.
+    """
+    overlaps = Overlaps.of(ratings, min_common, SkewLimits(bestseller_raters=0))
+    sample = trial_sample(overlaps.ratings.select("user_id").distinct(), "user_id")
+    exact = nearest(overlaps.edges(sample), k, sample)
+    trials = (
+        exact.withColumn("setting", F.explode(F.sequence(F.lit(1), F.lit(min_common))))
+        .groupBy("setting", "user_id")
+        .agg(F.expr("count_if(n_met >= setting) AS hits"), F.expr("count(*) AS wanted"))
+    )
+    edges = overlaps.edges(min_met=boldest_setting(trials, recall, exact=1))
+    return nearest(edges.drop("changed", "n_met"), k)
 
 
 @dataclass(frozen=True)
@@ -62,10 +91,21 @@ class NeighborhoodModel:
         users: DataFrame | None = None,
     ) -> "NeighborhoodModel":
         """Like ``fit``, for ratings whose similarity graph is known."""
-        tables = [means(ratings), nearest(edges, k, users)]
         store = partial(materialize, label="model")
-        model = cls(ratings, *in_parallel(ratings.sparkSession, store, tables))
-        return model if users is None else model.for_users(users)
+        if users is None:
+            tables = [means(ratings), nearest(edges, k)]
+            return cls(ratings, *in_parallel(ratings.sparkSession, store, tables))
+        neighbors = store(nearest(edges, k, users))
+        ratings = _ratings_around(ratings, users, neighbors)
+        return cls(ratings, store(means(ratings)), neighbors)
+
+    @cached_property
+    def size(self) -> Row:
+        """The model's ``n_ratings`` and its ``longest_history``, measured once."""
+        return self.means.selectExpr(
+            "coalesce(sum(n_ratings), 0) AS n_ratings",
+            "coalesce(max(n_ratings), 0) AS longest_history",
+        ).first()
 
     def save(self, folder: OutputFolder) -> None:
         """Publish the three tables as one version."""
@@ -81,11 +121,8 @@ class NeighborhoodModel:
 
     def for_users(self, users: DataFrame) -> "NeighborhoodModel":
         """A model that serves at least ``users``, at a cost in proportion to their number."""
-        if is_small(self.ratings):
-            return self
         neighbors = restrict(self.neighbors, users, "user_id")
-        needed = users.select("user_id").union(neighbors.select("neighbor_id"))
-        ratings = materialize(restrict(self.ratings, needed, "user_id"), "ratings")
+        ratings = _ratings_around(self.ratings, users, neighbors)
         return NeighborhoodModel(ratings, self.means, neighbors)
 
     def narrowed(self, k: int) -> "NeighborhoodModel":
@@ -102,7 +139,7 @@ class NeighborhoodModel:
             "user_id AS neighbor_id", "product_id", "rating", "rating - mean_rating AS deviation"
         )
         # There are far more lookups than ratings, so the ratings are hashed and nothing is sorted.
-        n_ratings = self.ratings.count()
+        n_ratings = self.size.n_ratings
         if n_ratings <= MAX_HASHED_RATINGS:
             return pairs.join(self.neighbors, "user_id").join(F.broadcast(theirs), key)
         asked = fan_out(pairs, self.neighbors, "user_id", PAIRS_PER_SALT)
@@ -152,4 +189,10 @@ class NeighborhoodModel:
 
     def _with_baseline(self, rows: DataFrame, shifts: DataFrame) -> DataFrame:
         own_means = self.means.select("user_id", "mean_rating")
-        return rows.join(shifts, PAIR, "left").join(own_means, "user_id", "left")
+        return attach(rows, shifts, PAIR, "left").join(own_means, "user_id", "left")
+
+
+def _ratings_around(ratings: DataFrame, users: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """The stored ratings of the users and of their neighbours."""
+    needed = users.select("user_id").union(neighbors.select("neighbor_id"))
+    return materialize(restrict(ratings, needed, "user_id"), "ratings")

@@ -1,53 +1,184 @@
 """The pairs of users who share enough products, and how alike their ratings are.
 
-Pairing all raters of each product would be quadratic in the audience of a bestseller. Three exact
-reductions avoid that:
+Ratings are joined with themselves on the product and summed by pair. On its own that would be
+quadratic in the audience of a bestseller, so three exact reductions come first:
 
 1. Users with fewer than ``min_common`` ratings cannot qualify and are left out.
-2. Each user sets aside up to ``min_common - 1`` of their bestsellers, most popular first. A
-   qualifying pair still meets on the least popular product that it shares, and the ratings set
-   aside are looked up only for pairs that met. This is the prefix filter of Chaudhuri, Ganti and
-   Kaushik (ICDE 2006).
-3. The other shared products are summed inside tiles (``operators.tiles``), which emit only the
-   pairs that can still qualify.
+2. Each user sets aside fewer than ``min_common`` of their bestsellers, most popular first. A
+   qualifying pair still meets on another product, and then adds what both have set aside. This is
+   the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
+3. A product on which many users still meet is salted.
 """
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
-from tastegrid.kernels import neighborhood
-from tastegrid.operators.joins import attach, is_small, restrict
+from tastegrid.operators.joins import attach, fan_out, restrict
 from tastegrid.operators.ordering import top_per_group
 from tastegrid.operators.ratings import PAIR
-from tastegrid.operators.tiles import TiledJoin, TileLimits
 from tastegrid.storage.scratch import materialize
 
 EDGE = ["user_a", "user_b"]
 GRAPH_SCHEMA = "user_a bigint, user_b bigint, similarity double, n_common bigint"
 
+# The most products that a user sets aside. Their terms are spelled out one by one, because Spark
+# generates code for plain expressions but interprets higher-order functions.
+MAX_ASIDE = 9
+# The sums behind a cosine, each with the two ends whose ratings it multiplies.
+_SUMS = {"dot": "ab", "square_a": "aa", "square_b": "bb"}
+
 
 @dataclass(frozen=True)
 class SkewLimits:
     """From where on a product or a user is treated as hot. No exact result depends on this."""
 
     bestseller_raters: int = 2_000
-    ratings_per_part: int = 50_000
-    tiles: TileLimits = TileLimits()
+    long_history: int = 10_000
+    rows_per_salt: int = 2_000
 
 
 @dataclass(frozen=True)
-class _Summary:
-    """What is kept of a pair's shared products: from a tile, from one product, and from pieces."""
+class Overlaps:
+    """The ``ratings`` that can matter and, if there are bestsellers, what each user set ``aside``.
 
-    schema: str
-    of_tile: Callable
-    of_product: Mapping[str, str]
-    merge: Callable[[DataFrame], DataFrame]
+    Users take turns by their most popular bestseller that is not set aside. Whatever the earlier
+    of two users sets aside, the later one sets aside too if they rated it. So the earlier one's
+    other ratings meet all of the later one's, and the two short lists supply the rest.
+    """
+
+    ratings: DataFrame
+    aside: DataFrame | None
+    aside_per_user: int
+    min_common: int
+    limits: SkewLimits
+
+    @classmethod
+    def of(
+        cls,
+        ratings: DataFrame,
+        min_common: int,
+        limits: SkewLimits = SkewLimits(),
+        users: DataFrame | None = None,
+        changed: str = "false",
+    ) -> "Overlaps":
+        """Prepare for all pairs, or for those that touch ``users``."""
+        if min_common < 1:
+            raise ValueError("min_common must be at least 1")
+        ratings = ratings.selectExpr(*PAIR, "rating", f"{changed} AS changed")
+        if users is not None:
+            ratings = restrict(ratings, restrict(ratings, users, "user_id"), "product_id")
+        active = ratings.groupBy("user_id").count().where(f"count >= {min_common}")
+        eligible = attach(ratings, active, "user_id", "left_semi").hint("rebalance", "user_id")
+        eligible = materialize(eligible.sortWithinPartitions("user_id"), "eligible")
+
+        audiences = eligible.groupBy("product_id").count()
+        bestsellers = audiences.where(f"count > {limits.bestseller_raters}")
+        if bestsellers.isEmpty():
+            marked = eligible.selectExpr("*", "user_id AS turn", "0 AS n_aside", "true AS meets")
+            return cls(marked, None, 0, min_common, limits)
+
+        per_user = min(min_common - 1, MAX_ASIDE)
+        aside = _set_aside(attach(eligible, bestsellers, "product_id"), per_user)
+        marked = eligible.join(aside, "user_id", "left").selectExpr(
+            *eligible.columns,
+            "struct(coalesce(next.place, 0), coalesce(next.product_id, 0), user_id) AS turn",
+            "coalesce(array_size(ids), 0) AS n_aside",
+            "array_contains(ids, product_id) IS NOT TRUE AS meets",
+        )
+        return cls(materialize(marked, "eligible"), aside, per_user, min_common, limits)
+
+    def edges(
+        self, users: DataFrame | None = None, min_norm: float = 0.0, min_met: int = 1
+    ) -> DataFrame:
+        """The edges, with ``changed`` and the number ``n_met`` of products on which the pair met.
+
+        A ``min_met`` above 1 gives up on pairs that met less often; the other edges stay exact.
+        """
+        sums = (f"sum(rating_{x} * rating_{y}) AS {name}" for name, (x, y) in _SUMS.items())
+        pairs = self._pairs(users, min_met, *sums, "bool_or(changed_a OR changed_b) AS changed")
+        slots = range(self.aside_per_user)
+        pairs = pairs.selectExpr(
+            "*",
+            *(f"nvl(nvl2(get(lined_up, {i}), get(ratings_a, {i}), 0D), 0D) AS a{i}" for i in slots),
+            *(f"nvl(get(lined_up, {i}), 0D) AS b{i}" for i in slots),
+        )
+        completed = {
+            name: F.expr(name + self._each(f" + {x}{{0}} * {y}{{0}}"))
+            for name, (x, y) in _SUMS.items()
+        }
+        if self.aside is not None:
+            completed["changed"] = F.expr(
+                """changed OR arrays_overlap(changed_ids_a, ids_b) IS TRUE
+                OR arrays_overlap(changed_ids_b, ids_a) IS TRUE"""
+            )
+        cosine = "coalesce(try_divide(dot, sqrt(square_a) * sqrt(square_b)), 0D)"
+        return pairs.withColumns(completed).selectExpr(
+            "least(user_a, user_b) AS user_a",
+            "greatest(user_a, user_b) AS user_b",
+            f"if(sqrt(least(square_a, square_b)) < {min_norm}, 0D, {cosine}) AS similarity",
+            "n_common",
+            "changed",
+            "n_met",
+        )
+
+    def shared_ratings(self) -> DataFrame:
+        """Per qualifying pair, the shared ``product_ids`` with ``ratings_a`` and ``ratings_b``."""
+        pairs = self._pairs(None, 1, "collect_list(struct(product_id, rating_a, rating_b)) AS met")
+        if self.aside is not None:
+            entry = "struct(ids_a[i] AS product_id, ratings_a[i] AS rating_a, b AS rating_b)"
+            also = f"array_compact(transform(lined_up, (b, i) -> if(b IS NULL, NULL, {entry})))"
+            pairs = pairs.withColumn("met", F.expr(f"coalesce(concat(met, {also}), met)"))
+        return pairs.selectExpr(*EDGE, "sort_array(met) AS shared").selectExpr(
+            "least(user_a, user_b) AS user_a",
+            "greatest(user_a, user_b) AS user_b",
+            "shared.product_id AS product_ids",
+            "if(user_a < user_b, shared.rating_a, shared.rating_b) AS ratings_a",
+            "if(user_a < user_b, shared.rating_b, shared.rating_a) AS ratings_b",
+        )
+
+    def meetings(self, users: DataFrame | None = None) -> DataFrame:
+        """One row per pair and product on which it meets, with both users' columns."""
+        if users is None:
+            return self._joined(self.ratings, self.ratings)
+        users = materialize(users.select("user_id").distinct(), "users")
+        chosen, others = (self.ratings.join(users, "user_id", how) for how in ("semi", "anti"))
+        return self._joined(chosen, self.ratings).union(self._joined(others, chosen))
+
+    def _joined(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
+        earlier, later = _as_end(earlier.where("meets"), "a"), _as_end(later, "b")
+        if self.aside is None:
+            return earlier.join(later, "product_id").where("turn_a < turn_b")
+        salted = fan_out(earlier, later, "product_id", self.limits.rows_per_salt)
+        return salted.where("turn_a < turn_b")
+
+    def _pairs(self, users: DataFrame | None, min_met: int, *aggregates: str) -> DataFrame:
+        """Qualifying pairs with ``aggregates`` of their meetings.
+
+        ``ids_a`` and ``ratings_a`` are what the earlier user set aside, and ``lined_up`` has the
+        later user's ratings of the same products, or null.
+        """
+        counts = "count(*) AS n_met", "max(least(n_aside_a, n_aside_b)) AS n_open"
+        pairs = self.meetings(users).groupBy(*EDGE).agg(*map(F.expr, [*counts, *aggregates]))
+        pairs = pairs.where(f"n_met >= greatest({min_met}, {self.min_common} - n_open)")
+
+        if self.aside is not None:
+            for end in "ab":
+                lists = (f"{name} AS {name}_{end}" for name in ("ids", "ratings", "changed_ids"))
+                lists = self.aside.selectExpr(f"user_id AS user_{end}", *lists)
+                pairs = pairs.join(lists, f"user_{end}", "left")
+            # Filters cannot be pushed through ``explode``, so the lists are lined up only once.
+            lined_up = "transform(ids_a, id -> get(ratings_b, array_position(ids_b, id) - 1))"
+            pairs = pairs.selectExpr("*", f"explode(array({lined_up})) AS lined_up")
+        n_also = self._each(" + nvl2(get(lined_up, {}), 1D, 0D)")
+        pairs = pairs.selectExpr("*", f"bigint(n_met{n_also}) AS n_common")
+        return with_min_overlap(pairs, self.min_common)
+
+    def _each(self, template: str) -> str:
+        """The SQL ``template`` once for every place in a list of products set aside."""
+        return "".join(map(template.format, range(self.aside_per_user)))
 
 
 def cosine_graph(
@@ -56,36 +187,32 @@ def cosine_graph(
     *,
     users: DataFrame | None = None,
     min_norm: float = 0.0,
-    min_met: int = 1,
     limits: SkewLimits = SkewLimits(),
 ) -> DataFrame:
     """``user_a < user_b, similarity, n_common`` for all pairs sharing ``min_common`` products.
 
     The similarity is the cosine over the shared products only, norms included, and 0 if a norm is
     0 or below ``min_norm``. With a table of ``users``, only edges that touch one are computed.
-
-    A ``min_met`` above 1 makes the graph approximate: bestsellers are looked up only for pairs
-    that met on so many other products. Where bestsellers abound, that spares the lookups for
-    the many pairs that meet once by chance. The edges that remain are exact.
+    No pair is stored, so a top-k on the result cuts the pairs in the tasks that finish them.
     """
-    ratings = ratings.withColumn("changed", F.lit(False))
-    return _cosines(_overlaps(ratings, users, min_common, _SUMS, limits, min_met), min_norm)
+    edges = Overlaps.of(ratings, min_common, limits, users).edges(users, min_norm)
+    return edges.drop("changed", "n_met")
 
 
 def changed_edges(
     ratings: DataFrame, min_common: int = defaults.MIN_COMMON, limits: SkewLimits = SkewLimits()
 ) -> DataFrame:
     """The edges of ``cosine_graph`` that rest on a rating whose ``changed`` column is true."""
-    sums = _overlaps(ratings, ratings.where("changed"), min_common, _SUMS, limits)
-    return _cosines(sums.where("changed"))
+    users = ratings.where("changed")
+    edges = Overlaps.of(ratings, min_common, limits, users, "changed").edges(users)
+    return edges.where("changed").drop("changed", "n_met")
 
 
 def co_ratings(
     ratings: DataFrame, min_common: int = defaults.MIN_COMMON, limits: SkewLimits = SkewLimits()
 ) -> DataFrame:
     """Per qualifying pair, the shared ``product_ids`` with ``ratings_a`` and ``ratings_b``."""
-    pairs = _overlaps(ratings.withColumn("changed", F.lit(False)), None, min_common, _LISTS, limits)
-    return pairs.drop("n_common")
+    return Overlaps.of(ratings, min_common, limits).shared_ratings()
 
 
 def with_min_overlap(edges: DataFrame, min_common: int) -> DataFrame:
@@ -99,156 +226,19 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(ends, *(name for name in edges.columns if name not in EDGE))
 
 
-def _cosines(sums: DataFrame, min_norm: float = 0.0) -> DataFrame:
-    cosine = "coalesce(try_divide(dot, sqrt(square_a) * sqrt(square_b)), 0D)"
-    return sums.selectExpr(
-        "least(user_a, user_b) AS user_a",
-        "greatest(user_a, user_b) AS user_b",
-        f"if(sqrt(least(square_a, square_b)) < {min_norm}, 0D, {cosine}) AS similarity",
-        "n_common",
-    )
-
-
-def _overlaps(
-    ratings: DataFrame,
-    users: DataFrame | None,
-    min_common: int,
-    summary: _Summary,
-    limits: SkewLimits,
-    min_met: int = 1,
-) -> DataFrame:
-    """``user_a, user_b, n_common`` and the ``summary`` of every qualifying pair."""
-    if min_common < 1:
-        raise ValueError("min_common must be at least 1")
-    kernel = partial(
-        neighborhood.overlapping_pairs,
-        min_common=min_common,
-        min_met=min_met,
-        describe=summary.of_tile,
-    )
-    schema = f"user_a bigint, user_b bigint, complete boolean, n_common bigint, {summary.schema}"
-
-    eligible = materialize(_eligible(ratings, users, min_common, limits), "eligible")
-    pairing = _pairing(eligible.withColumn("n_aside", F.lit(0)), limits)
-    if pairing.size.longest_list <= limits.bestseller_raters and pairing.size.last_part == 0:
-        return with_min_overlap(pairing.reduce(kernel, schema), min_common).drop("complete")
-
-    bestsellers = _Bestsellers.set_aside(eligible, min_common - 1, limits)
-    rest = materialize(bestsellers.without_aside(eligible), "rest")
-    met = materialize(_pairing(rest, limits).reduce(kernel, schema), "met")
-    complete, pieces = (met.where(test).drop("complete") for test in ("complete", "NOT complete"))
-    missing = bestsellers.shared_by(pieces).selectExpr(
-        *EDGE, "1L AS n_common", *(f"{sql} AS {name}" for name, sql in summary.of_product.items())
-    )
-    return complete.union(with_min_overlap(summary.merge(pieces.union(missing)), min_common))
-
-
-def _eligible(
-    ratings: DataFrame, users: DataFrame | None, min_common: int, limits: SkewLimits
-) -> DataFrame:
-    """The ratings that can matter, with ``chosen`` and the number of ``parts`` of their user."""
-    if users is not None and not is_small(ratings):
-        ratings = restrict(ratings, restrict(ratings, users, "user_id"), "product_id")
-    active = ratings.groupBy("user_id").count().where(f"count >= {min_common}")
-    active = active.selectExpr("user_id", f"ceil(count / {limits.ratings_per_part}) AS parts")
-    if users is None:
-        active = active.withColumn("chosen", F.lit(True))
-    else:
-        chosen = users.select("user_id").distinct().withColumn("chosen", F.lit(True))
-        active = active.join(chosen, "user_id", "left").fillna({"chosen": False})
-    return attach(ratings, active, "user_id")
-
-
-def _pairing(ratings: DataFrame, limits: SkewLimits) -> TiledJoin:
-    """The join of the chosen users' ratings with everybody's ratings of the same products."""
-    links = ratings.where("chosen").selectExpr(
-        "user_id AS row",
-        "pmod(xxhash64(product_id), parts) AS part",
-        "product_id AS via",
-        "rating AS rating_a",
-        "changed AS changed_a",
-        "parts > 1 AS divided_a",
-        "n_aside AS n_aside_a",
-    )
-    entries = ratings.selectExpr(
-        "product_id AS via",
-        "user_id AS col",
-        "rating AS rating_b",
-        "changed AS changed_b",
-        "chosen AS chosen_b",
-        "n_aside AS n_aside_b",
+def _set_aside(bestsellers: DataFrame, per_user: int) -> DataFrame:
+    """Per user, arrays of the ``ids`` and ``ratings`` set aside, and the ``next`` bestseller."""
+    first = top_per_group(bestsellers, ["user_id"], [F.desc("count"), "product_id"], per_user + 1)
+    entry = "struct(product_id, rating, if(changed, product_id, NULL) AS changed_id)"
+    lists = first.groupBy("user_id").agg(
+        F.expr(f"collect_list({entry}) FILTER (WHERE rank <= {per_user}) AS aside"),
+        F.expr(f"max(if(rank > {per_user}, struct(-count AS place, product_id), NULL)) AS next"),
     )
-    return TiledJoin(links, entries, limits.tiles)
+    arrays = "aside.product_id AS ids", "aside.rating AS ratings"
+    changed = "array_compact(aside.changed_id) AS changed_ids"
+    return materialize(lists.selectExpr("user_id", "next", *arrays, changed), "aside")
 
 
-@dataclass(frozen=True)
-class _Bestsellers:
-    """All ``ratings`` of bestsellers, and per user the array of products set ``aside``."""
-
-    ratings: DataFrame
-    aside: DataFrame
-
-    @classmethod
-    def set_aside(cls, eligible: DataFrame, per_user: int, limits: SkewLimits) -> "_Bestsellers":
-        """Choose each user's most popular bestsellers. All users go by the same order."""
-        audiences = eligible.groupBy("product_id").count()
-        crowded = audiences.where(f"count > {limits.bestseller_raters}")
-        ratings = attach(eligible, crowded, "product_id")
-        first = top_per_group(ratings, ["user_id"], [F.desc("count"), "product_id"], per_user)
-        aside = first.groupBy("user_id").agg(F.collect_list("product_id").alias("aside"))
-        return cls(ratings.select(*PAIR, "rating", "changed"), materialize(aside, "aside"))
-
-    def without_aside(self, eligible: DataFrame) -> DataFrame:
-        """The other ratings, each with the number ``n_aside`` that its user set aside."""
-        return (
-            eligible.join(self.aside, "user_id", "left")
-            .where("array_contains(aside, product_id) IS NOT TRUE")
-            .selectExpr("* EXCEPT (aside)", "coalesce(array_size(aside), 0) AS n_aside")
-        )
-
-    def shared_by(self, pairs: DataFrame) -> DataFrame:
-        """One row per distinct pair and shared product that either of the two set aside."""
-        pairs = pairs.select(*EDGE).distinct()
-        for end in "ab":
-            pairs = pairs.join(self.aside.toDF(f"user_{end}", f"aside_{end}"), f"user_{end}")
-        shared = pairs.selectExpr(*EDGE, "explode(array_union(aside_a, aside_b)) AS product_id")
-        for end in "ab":
-            key = [f"user_{end}", "product_id"]
-            shared = shared.join(self.ratings.toDF(*key, f"rating_{end}", f"changed_{end}"), key)
-        return shared
-
-
-def _merge_sums(pieces: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_common", "dot", "square_a", "square_b"))
-    return pieces.groupBy(*EDGE).agg(*sums, F.bool_or("changed").alias("changed"))
-
-
-def _merge_lists(pieces: DataFrame) -> DataFrame:
-    lists = ("product_ids", "ratings_a", "ratings_b")
-    shared = F.sort_array(F.flatten(F.collect_list(F.arrays_zip(*lists))))
-    merged = pieces.groupBy(*EDGE).agg(F.sum("n_common").alias("n_common"), shared.alias("shared"))
-    return merged.selectExpr(*EDGE, "n_common", *(f"shared.{name} AS {name}" for name in lists))
-
-
-_SUMS = _Summary(
-    schema="dot double, square_a double, square_b double, changed boolean",
-    of_tile=neighborhood.cosine_sums,
-    of_product={
-        "dot": "rating_a * rating_b",
-        "square_a": "rating_a * rating_a",
-        "square_b": "rating_b * rating_b",
-        "changed": "changed_a OR changed_b",
-    },
-    merge=_merge_sums,
-)
-
-_LISTS = _Summary(
-    schema="product_ids array<bigint>, ratings_a array<double>, ratings_b array<double>",
-    of_tile=neighborhood.shared_ratings,
-    of_product={
-        "product_ids": "array(product_id)",
-        "ratings_a": "array(rating_a)",
-        "ratings_b": "array(rating_b)",
-    },
-    merge=_merge_lists,
-)
+def _as_end(ratings: DataFrame, end: str) -> DataFrame:
+    own = (f"{name} AS {name}_{end}" for name in ("rating", "changed", "turn", "n_aside"))
+    return ratings.selectExpr("product_id", f"user_id AS user_{end}", *own)

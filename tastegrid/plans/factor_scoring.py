@@ -45,11 +45,14 @@ def als_unrated_top_n(
 
 
 def approx_als_top_n(
-    spark: SparkSession, data_dir: str, n: int = defaults.LIST_LENGTH, margin: float = 0.25
+    spark: SparkSession,
+    data_dir: str,
+    n: int = defaults.LIST_LENGTH,
+    recall: float = defaults.RECALL,
 ) -> DataFrame:
-    """Like ``als_unrated_top_n``, but skip products that could win only by less than ``margin``."""
+    """Like ``als_unrated_top_n``, but skip as much of the catalog as the ``recall`` allows."""
     model, ratings = inputs.factor_model(spark, data_dir), inputs.current_ratings(spark, data_dir)
-    return search.unrated_top_products(model, ratings, n, margin)
+    return search.approximate_top_products(model, ratings, n, recall)
 
 
 def als_similar_products(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastegrid import defaults
 from tastegrid.operators import communities, ratings, similarity
 from tastegrid.operators.maintained import SimilarityGraph
-from tastegrid.operators.neighbors import nearest
+from tastegrid.operators.neighbors import approximate_nearest, nearest
 from tastegrid.operators.similarity import EDGE, cosine_graph
 from tastegrid.plans import inputs
 from tastegrid.storage.scratch import materialize
@@ -35,11 +35,13 @@ def min_overlap_filter(
 ) -> DataFrame:
     """Show how many edges and users each overlap threshold leaves in the graph."""
     edges = similarity.both_directions(user_cosine(spark, data_dir, min(thresholds)))
-    passing = edges.withColumn("min_common", F.explode(F.lit(list(thresholds))))
+    threshold = F.explode(F.lit(list(thresholds))).alias("min_common")
+    passing = edges.select("*", threshold)
     degrees = passing.where("n_common >= min_common").groupBy("min_common", "user_id").count()
-    return degrees.groupBy("min_common").agg(
+    sizes = degrees.groupBy("min_common").agg(
         F.expr("sum(count) DIV 2 AS n_edges"), F.count("*").alias("n_users")
     )
+    return spark.range(1).select(threshold).join(sizes, "min_common", "left").fillna(0)
 
 
 def co_rated_pairs(
@@ -55,11 +57,11 @@ def top_k_neighbors(spark: SparkSession, data_dir: str, k: int = defaults.NEIGHB
 
 
 def approx_top_k_neighbors(
-    spark: SparkSession, data_dir: str, k: int = defaults.NEIGHBORS, min_met: int = 2
+    spark: SparkSession, data_dir: str, k: int = defaults.NEIGHBORS, recall: float = defaults.RECALL
 ) -> DataFrame:
-    """Most of ``top_k_neighbors``, skipping pairs that share little besides bestsellers."""
-    edges = cosine_graph(inputs.stored_ratings(spark, data_dir), min_met=min_met)
-    return nearest(edges, k).select("user_id", "neighbor_id", "rank", "similarity", "n_common")
+    """Most of ``top_k_neighbors``, skipping pairs that share little besides popular products."""
+    found = approximate_nearest(inputs.stored_ratings(spark, data_dir), k, recall=recall)
+    return found.select("user_id", "neighbor_id", "rank", "similarity", "n_common")
 
 
 def centered_neighbors(

@@ -15,8 +15,8 @@ DIRECTED_USER_GRAPH = sql.query(sql.CURRENT, sql.edges(), "FROM edges")
 GRAPH_SIZE_BY_OVERLAP = sql.query(
     sql.CURRENT,
     sql.edges(),
-    """SELECT min_common, count(*) // 2 AS n_edges, count(DISTINCT user_id) AS n_users
-    FROM edges JOIN (SELECT unnest([10, 15, 20, 40]) AS min_common) ON n_common >= min_common
+    """SELECT min_common, count(user_id) // 2 AS n_edges, count(DISTINCT user_id) AS n_users
+    FROM edges RIGHT JOIN (SELECT unnest([10, 15, 20, 40]) AS min_common) ON n_common >= min_common
     GROUP BY min_common""",
 )
 

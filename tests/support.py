@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from tastegrid.operators.ratings import RATINGS_SCHEMA
 from tastegrid.sources.lines import NUMBERED_LINES
 from tastegrid.sources.tables import SCHEMAS, TEXT_INPUTS
+from tastegrid.storage import scratch
 from tastegrid.storage.versions import OutputFolder
 
 
@@ -66,14 +68,31 @@ def text_of(folder: Path) -> list[str]:
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def watching_scratch() -> Iterator[list[tuple[DataFrame, DataFrame]]]:
+    """Gather every intermediate table of a block, as it was computed and as it was stored."""
+    written, write = [], scratch.write_table
+
+    def recording(table: DataFrame, path: str) -> DataFrame:
+        written.append((table, stored := write(table, path)))
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "write_table", recording)
+        yield written
 
 
 def _arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:

@@ -7,13 +7,13 @@ import pytest
 
 from tastegrid.operators import evaluation, neighbors, recommend
 from tastegrid.operators.neighbors import NeighborhoodModel
-from tastegrid.operators.tiles import TileLimits
+from tastegrid.operators.similarity import SkewLimits
 from tests import brute_force
 from tests.brute_force import HEAVY_USER, as_rows, random_ratings
 from tests.support import assert_same_rows, rows_of, table_of
 
 PAIRS = "user_id bigint, product_id bigint"
-ROUTED = TileLimits(tile_terms=1_500, slice_terms=100, replicated_entries=0, copies_per_task=2)
+LONG_HISTORIES = SkewLimits(long_history=10, rows_per_salt=2)
 
 TRAIN = [
     *[(1, 10, 4.0), (1, 20, 3.0)],
@@ -79,7 +79,7 @@ def test_predictions_match_brute_force(spark, skewed, monkeypatch, max_hashed):
     assert_same_rows(predicted, brute_force.predictions(SKEWED, pairs, 5, 4))
 
 
-@pytest.mark.parametrize("limits", [TileLimits(), ROUTED], ids=["replicated", "routed"])
+@pytest.mark.parametrize("limits", [SkewLimits(), LONG_HISTORIES], ids=["walked", "cut short"])
 @pytest.mark.parametrize("unrated", [False, True], ids=["all", "unrated"])
 def test_recommendations_match_brute_force(skewed, limits, unrated):
     followed = Counter(v for near in brute_force.neighbors(SKEWED, 5, 4).values() for v, _ in near)

@@ -5,23 +5,27 @@ import pytest
 from tastegrid.operators import similarity
 from tastegrid.operators.changes import merge_ratings
 from tastegrid.operators.communities import connected_components
-from tastegrid.operators.similarity import SkewLimits, cosine_graph
-from tastegrid.operators.tiles import TiledJoin, TileLimits
+from tastegrid.operators.neighbors import approximate_nearest, nearest
+from tastegrid.operators.similarity import Overlaps, SkewLimits, cosine_graph
 from tests import brute_force
 from tests.brute_force import BESTSELLER, as_rows, random_ratings
-from tests.support import assert_same_rows, rows_of, table_of
+from tests.support import assert_same_rows, rows_of, table_of, watching_scratch
 
-ROUTED = TileLimits(tile_terms=2_000, slice_terms=150, replicated_entries=0, copies_per_task=2)
-EVERYTHING_HOT = SkewLimits(bestseller_raters=5, ratings_per_part=10, tiles=ROUTED)
+EVERYTHING_HOT = SkewLimits(bestseller_raters=5, rows_per_salt=3)
 LIMITS = {
-    "replicated": SkewLimits(),
-    "routed": SkewLimits(tiles=ROUTED),
-    "one bestseller": SkewLimits(bestseller_raters=55),
-    "divided user": SkewLimits(ratings_per_part=40),
+    "no bestseller": SkewLimits(),
+    "one bestseller": SkewLimits(bestseller_raters=40),
+    "only bestsellers": SkewLimits(bestseller_raters=0),
     "everything hot": EVERYTHING_HOT,
 }
 
 
+def crowd(spark, n_users: int, last_product: str):
+    """Users who all rate the same nine products, and one more."""
+    products = f"explode(array_append(sequence(-9L, -1L), {last_product})) AS product_id"
+    return spark.range(n_users).selectExpr("id AS user_id", products, "3D AS rating")
+
+
 @pytest.mark.parametrize("name", LIMITS)
 def test_graph_matches_brute_force(spark, name):
     ratings = random_ratings(seed=1)
@@ -67,22 +71,32 @@ def test_changed_edges_are_those_that_rest_on_a_changed_rating(spark):
 def test_approximate_graph_loses_only_pairs_that_barely_qualify(spark):
     ratings = random_ratings(seed=6)
     table, limits = table_of(spark, as_rows(ratings)), SkewLimits(bestseller_raters=5)
-    found = rows_of(cosine_graph(table, 4, min_met=2, limits=limits))
+    found = rows_of(Overlaps.of(table, 4, limits).edges(min_met=2).drop("changed", "n_met"))
     pairs, exact = {edge[:2] for edge in found}, brute_force.graph(ratings, 4)
     assert_same_rows(found, [edge for edge in exact if edge[:2] in pairs])
     assert {n_common for a, b, _, n_common in exact if (a, b) not in pairs} == {4}
 
 
-def test_raters_of_bestsellers_are_not_paired(spark, monkeypatch):
-    n_users, expanded, reduce = 20_000, [], TiledJoin.reduce
-    monkeypatch.setattr(
-        TiledJoin, "reduce", lambda join, *args: expanded.append(join.size) or reduce(join, *args)
-    )
-    # Everybody rates the same nine products, and one more that only a single partner shares.
-    products = "explode(array_append(sequence(-9L, -1L), id DIV 2)) AS product_id"
-    ratings = spark.range(n_users).selectExpr("id AS user_id", products, "3D AS rating")
+def test_raters_of_bestsellers_are_not_paired(spark):
+    n_users = 20_000
+    ratings = crowd(spark, n_users, last_product="id DIV 2")
     assert_same_rows(cosine_graph(ratings), [(a, a + 1, 1.0, 10) for a in range(0, n_users, 2)])
-    assert [size.n_terms for size in expanded] == [2 * n_users]
+    assert Overlaps.of(ratings, 10).meetings().count() == n_users // 2
+
+
+def test_approximate_neighbours_keep_pairs_that_meet_once_if_all_do(spark):
+    found = approximate_nearest(crowd(spark, 2_002, last_product="id DIV 2"))
+    assert_same_rows(found, [(user, 1, user ^ 1, 1.0, 10) for user in range(2_002)])
+
+
+def test_neighbours_in_a_clique_need_no_table_of_all_pairs(spark):
+    n_users = 2_100
+    with watching_scratch() as written:
+        found = rows_of(nearest(cosine_graph(crowd(spark, n_users, last_product="0")), k=3))
+    lowest = {user: [other for other in range(4) if other != user][:3] for user in range(n_users)}
+    expected = [(u, rank, v, 1.0, 10) for u in lowest for rank, v in enumerate(lowest[u], 1)]
+    assert_same_rows(found, expected)
+    assert max(stored.count() for _, stored in written) == 10 * n_users
 
 
 def test_threshold_below_one_is_refused(spark):
