@@ -5,6 +5,7 @@ Vector tables have the columns ``id, features``.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ VECTOR_SCHEMA = "id bigint, features array<double>"
 
 def complete_vectors(table: DataFrame, rank: int = defaults.FACTORS) -> DataFrame:
     """The rows of a table of ids and vectors that hold exactly ``rank`` finite numbers."""
-    return table.toDF("id", "features").where(vectors.is_complete("features", rank))
+    named = table.select(F.col(table.columns[0]).alias("id"), "features")
+    return named.where(vectors.is_complete("features", rank))
 
 
 def portable_start(rank: int = defaults.FACTORS) -> Column:
@@ -110,6 +112,7 @@ class FactorModel:
     users: DataFrame
     products: DataFrame
     rank: int = defaults.FACTORS
+    schema: ClassVar[str] = VECTOR_SCHEMA
 
     def write(self, path: str) -> None:
         """Write the tables ``users`` and ``products`` below a new ``path``."""
@@ -125,7 +128,7 @@ class FactorModel:
     @classmethod
     def load(cls, folder: OutputFolder, rank: int = defaults.FACTORS) -> "FactorModel":
         """The model that was published last."""
-        path, reader = folder.current_path(), folder.spark.read.schema(VECTOR_SCHEMA)
+        path, reader = folder.current_path(), folder.spark.read.schema(cls.schema)
         return cls(reader.parquet(f"{path}/users"), reader.parquet(f"{path}/products"), rank)
 
     def entries(self) -> DataFrame:
@@ -158,3 +161,18 @@ class FactorModel:
             F.count("*").alias("n_rated"),
             F.sqrt(F.try_divide(squared_error, F.lit(float(n_users * n_products)))).alias("rmse"),
         )
+
+
+class BiasedModel(FactorModel):
+    """A factor model whose tables also have a ``bias``, which is added to every score."""
+
+    schema = f"{VECTOR_SCHEMA}, bias double"
+
+    def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        score = vectors.dot("of_user", "of_product", self.rank) + F.expr("user_bias + product_bias")
+        products = self.products.toDF("product_id", "of_product", "product_bias")
+        return (
+            rows.join(self.users.toDF("user_id", "of_user", "user_bias"), "user_id", "left")
+            .join(products, "product_id", "left")
+            .select(*rows.columns, score.alias(name))
+        )

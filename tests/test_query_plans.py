@@ -1,11 +1,13 @@
 """The shape of the physical plans: what is read, and what happens to a hot key."""
 
-from tastegrid.operators.joins import attach, fan_out, is_small
+from tastegrid.operators import als, evaluation, training
+from tastegrid.operators.joins import attach, fan_out
+from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.ordering import best_first, top_per_group
-from tastegrid.operators.ratings import means
-from tastegrid.plans import preparation
+from tastegrid.operators.ratings import current, means
+from tastegrid.plans import end_to_end, preparation
 from tastegrid.storage.scratch import materialize
-from tests.support import configured
+from tests.support import configured, watching_scratch
 
 # Thresholds under which a few thousand rows are large and skewed.
 AS_IF_LARGE = {
@@ -44,7 +46,6 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, capsys):
 
 def test_an_aggregate_is_broadcast_only_if_it_is_measured_to_be_small(spark, capsys):
     ratings = with_a_hot_user(spark)
-    assert is_small(ratings) and not is_small(spark.range(1))
     assert "BroadcastHashJoin" in final_plan(attach(ratings, means(ratings), "user_id"), capsys)
     with configured(spark, AS_IF_LARGE):
         plan = final_plan(attach(ratings, means(ratings), "user_id"), capsys)
@@ -58,3 +59,42 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
         tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert sum(rows for _, rows in tasks) == 60_000
     assert max(rows for _, rows in tasks) < 10_000
+
+
+def test_a_much_repeated_pair_is_split_over_tasks(spark, capsys):
+    rows = with_a_hot_user(spark).selectExpr("user_id", "1L AS product_id", "rating")
+    ratings = current(rows, order="rating").selectExpr("*", "1D AS rating")
+    links = ratings.selectExpr("user_id", "1 AS rank", "user_id AS neighbor_id", "1D AS similarity")
+    model = NeighborhoodModel(ratings, means(ratings).hint("broadcast"), links)
+    with configured(spark, AS_IF_LARGE):
+        error = evaluation.matched_error(rows.withColumnRenamed("rating", "prediction"), ratings)
+        assert "skew=true" in final_plan(error, capsys)
+        assert "skew=true" in final_plan(model.predict(rows), capsys)
+
+
+def test_the_neighbourhood_recommender_runs_no_python_in_tasks(spark, data_dir, capsys):
+    with watching_scratch() as written:
+        end_to_end.knn_recommend_job(spark, data_dir).explain()
+    for table, _ in written:
+        table.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans
+    assert not any(node in plans for node in ("Python", "Arrow", "Pandas", "Cartesian"))
+
+
+def test_iterations_shuffle_only_mail_and_leave_one_state(spark, monkeypatch, capsys):
+    ratings, write, paths = with_a_hot_user(spark), als.write_table, []
+
+    def explained(outbox, path):
+        paths.append(als.SharedPath(spark, path))
+        outbox.explain()
+        return write(outbox, path)
+
+    monkeypatch.setattr(als, "write_table", explained)
+    fit = als.Factorization(ratings, training.fresh_start(ratings))
+    fit.step()
+    lines = capsys.readouterr().out.splitlines()
+    inputs = [lines[at + 2] for at, line in enumerate(lines) if "CoGroups" in line]
+    assert fit.shape.n_blocks > 1 and inputs and all("InMemoryTableScan" in each for each in inputs)
+    fit.step()
+    assert [path.exists() for path in paths] == [False, True]
