@@ -4,6 +4,7 @@ import argparse
 import ast
 import inspect
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,22 @@ from tastegrid.storage.versions import OutputFolder
 FILE_COMMANDS = {
     "recommend": (end_to_end.recommend_from_files, ["ratings_path", "catalog_path"]),
     "evaluate": (end_to_end.evaluate_from_file, ["ratings_path"]),
+    "follow": (end_to_end.follow_ratings, ["ratings_path", "catalog_path"]),
     "matrix": (end_to_end.build_matrix_file, ["ratings_path"]),
     "factorize": (end_to_end.factorize_matrix_file, ["matrix_path"]),
     "factorize-ratings": (end_to_end.factorize_ratings_file, ["ratings_path"]),
+    "evaluate-factors": (end_to_end.evaluate_factors_from_file, ["ratings_path"]),
+}
+# The help for the model parameters. A command has an option for each one that it takes.
+PARAMETERS = {
+    "user": "the user whose list is shown",
+    "k": "neighbours per user",
+    "n": "products per list",
+    "min_common": "products that neighbours must share",
+    "rank": "factors per vector",
+    "reg": "strength of the regularisation",
+    "iterations": "passes of alternating least squares",
+    "every": "keep running and look for new files at this interval, such as '1 minute'",
 }
 
 
@@ -74,14 +88,16 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     for name, (command, paths) in FILE_COMMANDS.items():
-        add(name, command, [*paths, "output"])
-    user = {"type": int, "default": defaults.SHOWN_USER, "help": "the user whose list is shown"}
-    commands.choices["recommend"].add_argument("--user", **user)
+        added = add(name, _naming_its_output(command), [*paths, "output"])
+        for key, parameter in inspect.signature(command).parameters.items():
+            if key in PARAMETERS:
+                flag, default = f"--{key.replace('_', '-')}", parameter.default
+                added.add_argument(flag, type=type(default), default=default, help=PARAMETERS[key])
 
     lookup = add("lookup", look_up, ["data_dir"])
     lookup.add_argument("--output", help="where to publish all lists")
     chosen = lookup.add_mutually_exclusive_group()
-    chosen.add_argument("--user", **user)
+    chosen.add_argument("--user", type=int, default=defaults.SHOWN_USER, help=PARAMETERS["user"])
     chosen.add_argument("--users", help="a Parquet table with the column user_id")
 
     add("jobs", list_jobs)
@@ -101,6 +117,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _naming_its_output(command: Callable) -> Callable:
+    @wraps(command)
+    def run(spark: SparkSession, output: str, **options: object) -> None:
+        command(spark, output=output, **options)
+        published = OutputFolder(spark, output).latest()
+        if published:
+            print(published.path)
+
+    return run
+
+
 def _setting(text: str) -> tuple[str, object]:
     name, value = text.split("=", 1)
     try:

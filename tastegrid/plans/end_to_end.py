@@ -1,29 +1,35 @@
 """Whole recommenders that go from text files to text reports.
 
 The functions that take paths are the entry points of the command line. Those named ``*_job`` run
-them on the inputs of a data folder.
+them on the inputs of a data folder, and pass their model parameters on.
 """
 
 from statistics import fmean
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
 from tastegrid.functions.vectors import zeros
-from tastegrid.operators import ratings, recommend, search, splits
+from tastegrid.kernels.objectives import Setting, ZeroFilled
+from tastegrid.operators import ratings, recommend, search, splits, training
 from tastegrid.operators.als import Factorization
 from tastegrid.operators.changes import latest_names
-from tastegrid.operators.evaluation import error_curve
+from tastegrid.operators.evaluation import error_curve, recall_curve
 from tastegrid.operators.factors import FactorModel, portable_start
 from tastegrid.operators.matrix import Axis, DenseMatrix, SparseMatrix
 from tastegrid.operators.neighbors import NeighborhoodModel
+from tastegrid.operators.placement import list_places
+from tastegrid.operators.similarity import cosine_graph
 from tastegrid.session import in_parallel
 from tastegrid.sources import csv_files, reports
 from tastegrid.sources.lines import read_lines
 from tastegrid.sources.tables import table_path
 from tastegrid.storage.scratch import materialize
 from tastegrid.storage.versions import OutputFolder
+from tastegrid.streaming import following
+from tastegrid.streaming.runner import UNTIL_CAUGHT_UP
 
 TRACE_SCHEMA = "iteration int, rmse double, mean_rmse double"
 
@@ -34,17 +40,23 @@ def recommend_from_files(
     catalog_path: str,
     output: str | None = None,
     user: int = defaults.SHOWN_USER,
+    k: int = defaults.NEIGHBORS,
+    n: int = defaults.LIST_LENGTH,
+    min_common: int = defaults.MIN_COMMON,
 ) -> DataFrame:
-    """Recommend five named products per user from a ratings file and a catalog file.
+    """Recommend named products to every user from a ratings file and a catalog file.
 
     The model sees 70% of the ratings, and the rest gives its error curve. Writes the curve and
     the lists, and prints the list of one ``user``.
     """
     if not ratings_path or not catalog_path:
         raise ValueError("Both a ratings file and a catalog file are needed.")
-    catalog = latest_names(csv_files.parse_catalog(read_lines(spark, catalog_path)), "line_no")
-    model, test = _train_on_split(spark, ratings_path)
-    results = [lambda: error_curve(model, test), lambda: recommend.named_lists(model, catalog)]
+    catalog = _catalog(spark, catalog_path)
+    model, test = _train_on_split(spark, ratings_path, k, min_common)
+    results = [
+        lambda: error_curve(model, test, _sizes_up_to(k)),
+        lambda: recommend.named_lists(model, catalog, n),
+    ]
     curve, lists = in_parallel(spark, lambda result: materialize(result(), "result"), results)
     with OutputFolder(spark, output).publishing() as path:
         reports.write_error_curve(curve, f"{path}/error_curve")
@@ -55,15 +67,42 @@ def recommend_from_files(
 
 
 def evaluate_from_file(
-    spark: SparkSession, ratings_path: str, output: str | None = None
+    spark: SparkSession,
+    ratings_path: str,
+    output: str | None = None,
+    k: int = defaults.NEIGHBORS,
+    min_common: int = defaults.MIN_COMMON,
 ) -> DataFrame:
-    """Split a ratings file 70/30 and write the test error for each neighbourhood size."""
-    curve = materialize(error_curve(*_train_on_split(spark, ratings_path)), "curve")
+    """Split a ratings file 70/30 and report the test error for each neighbourhood size."""
+    model, test = _train_on_split(spark, ratings_path, k, min_common)
+    curve = materialize(error_curve(model, test, _sizes_up_to(k)), "curve")
     with OutputFolder(spark, output).publishing() as path:
         reports.write_error_curve(curve, path)
     return curve
 
 
+def follow_ratings(
+    spark: SparkSession,
+    ratings_path: str,
+    catalog_path: str,
+    output: str | None = None,
+    k: int = defaults.NEIGHBORS,
+    n: int = defaults.LIST_LENGTH,
+    every: str = "",
+) -> DataFrame:
+    """Follow a folder of rating files and keep every user's named products published.
+
+    With an interval such as ``1 minute`` in ``every``, it keeps running. Otherwise it stops when
+    it has caught up, and a later run into the same ``output`` takes in the files that came since.
+    """
+    folder = OutputFolder(spark, output)
+    trigger = {"processingTime": every} if every else UNTIL_CAUGHT_UP
+    lines = following.arriving_lines(ratings_path, folder, trigger)
+    return following.keep_lists_published(
+        lines, lambda: _catalog(spark, catalog_path), folder, k, n, trigger
+    )
+
+
 def build_matrix_file(
     spark: SparkSession, ratings_path: str, output: str | None = None
 ) -> DataFrame:
@@ -79,7 +118,12 @@ def build_matrix_file(
 
 
 def factorize_matrix_file(
-    spark: SparkSession, matrix_path: str, output: str | None = None
+    spark: SparkSession,
+    matrix_path: str,
+    output: str | None = None,
+    rank: int = defaults.FACTORS,
+    reg: float = defaults.REGULARIZATION,
+    iterations: int = defaults.ITERATIONS,
 ) -> DataFrame:
     """Factorise a dense matrix file, and report each user's best product and the errors.
 
@@ -87,7 +131,8 @@ def factorize_matrix_file(
     """
     matrix = csv_files.parse_matrix(read_lines(spark, matrix_path))
     cells = _cells(matrix)
-    factorization, trace = _factorize(cells, matrix.n_products, matrix.n_users)
+    start = _numbered_start(spark, matrix.n_products, rank)
+    factorization, trace = _factorize(cells, start, Setting(rank, reg), iterations, matrix.n_users)
     users = matrix.rows.selectExpr("user_idx + 1 AS id")
     best = materialize(_best_products(factorization, cells, users), "best")
     with OutputFolder(spark, output).publishing() as path:
@@ -98,7 +143,12 @@ def factorize_matrix_file(
 
 
 def factorize_ratings_file(
-    spark: SparkSession, ratings_path: str, output: str | None = None
+    spark: SparkSession,
+    ratings_path: str,
+    output: str | None = None,
+    rank: int = defaults.FACTORS,
+    reg: float = defaults.REGULARIZATION,
+    iterations: int = defaults.ITERATIONS,
 ) -> DataFrame:
     """Report each user's best product from a headerless ratings file, under the real ids.
 
@@ -111,8 +161,9 @@ def factorize_ratings_file(
     current = ratings.current(log, "line_no").withColumnRenamed("product_id", "real_id")
     cells = materialize(current.join(numbers, "real_id").drop("real_id"), "cells")
 
-    factorization, trace = _factorize(cells, axis.size)
-    best = search.best_product(factorization.model().save(OutputFolder(spark)), cells)
+    start = _numbered_start(spark, axis.size, rank)
+    factorization, trace = _factorize(cells, start, Setting(rank, reg), iterations)
+    best = search.best_product(factorization.model(), cells)
     best = best.join(numbers, "product_id").selectExpr("user_id", "real_id AS product_id", "score")
     best = materialize(best, "best")
     with OutputFolder(spark, output).publishing() as path:
@@ -123,15 +174,53 @@ def factorize_ratings_file(
     return best
 
 
-def knn_recommend_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def evaluate_factors_from_file(
+    spark: SparkSession,
+    ratings_path: str,
+    output: str | None = None,
+    rank: int = defaults.FACTORS,
+    reg: float = defaults.REGULARIZATION,
+    iterations: int = defaults.ITERATIONS,
+) -> DataFrame:
+    """Split a headerless ratings file 70/30 and count the test products that factor lists find.
+
+    Returns and writes the recall for every list size, and prints the training errors.
+    """
+    log = csv_files.parse_ratings(read_lines(spark, ratings_path), header=False)
+    train, test = _split(log)
+    start = training.fresh_start(train, rank)
+    factorization, trace = _factorize(train, start, Setting(rank, reg), iterations)
+    targets = test.where(F.col("rating") >= defaults.MIN_RATING)
+    places = list_places(factorization.model(), train, targets)
+    curve = recall_curve(places, targets.count(), factorization.shape.n_products)
+    with OutputFolder(spark, output).publishing() as path:
+        reports.write_rows(curve, "list_size", f"{path}/recall")
+        reports.write_error_trace(trace, f"{path}/errors")
+    return curve
+
+
+def knn_recommend_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, **parameters: Any
+) -> DataFrame:
     """The whole neighbourhood recommender, from the ratings and catalog files to named lists."""
     paths = (table_path(spark, data_dir, name) for name in ("rating_lines", "product_lines"))
-    return recommend_from_files(spark, *paths, output)
+    return recommend_from_files(spark, *paths, output, **parameters)
 
 
-def knn_evaluate_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def knn_evaluate_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, **parameters: Any
+) -> DataFrame:
     """The neighbourhood recommender's accuracy report for the ratings file."""
-    return evaluate_from_file(spark, table_path(spark, data_dir, "rating_lines"), output)
+    path = table_path(spark, data_dir, "rating_lines")
+    return evaluate_from_file(spark, path, output, **parameters)
+
+
+def knn_follow_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, **parameters: Any
+) -> DataFrame:
+    """The neighbourhood recommender as a standing job on the rating lines as they arrive."""
+    paths = (table_path(spark, data_dir, name) for name in ("rating_lines", "product_lines"))
+    return follow_ratings(spark, *paths, output, **parameters)
 
 
 def rating_matrix_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -146,29 +235,64 @@ def matrix_csv_sink(spark: SparkSession, data_dir: str, output: str | None = Non
     return csv_files.parse_matrix(read_lines(spark, folder.path)).nonzero_cells()
 
 
-def als_matrix_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def als_matrix_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, **parameters: Any
+) -> DataFrame:
     """The whole factorisation recommender, from the matrix file to each user's best product."""
-    return factorize_matrix_file(spark, table_path(spark, data_dir, "matrix_lines"), output)
+    path = table_path(spark, data_dir, "matrix_lines")
+    return factorize_matrix_file(spark, path, output, **parameters)
 
 
-def als_rmse_trace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the error of the matrix file's factorisation after each iteration, and their mean."""
+def als_rmse_trace(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rank: int = defaults.FACTORS,
+    reg: float = defaults.REGULARIZATION,
+    iterations: int = defaults.ITERATIONS,
+) -> DataFrame:
+    """Report the error of the matrix file's factorisation after each iteration, and their mean."""
     matrix = csv_files.parse_matrix(read_lines(spark, table_path(spark, data_dir, "matrix_lines")))
-    _, trace = _factorize(_cells(matrix), matrix.n_products, matrix.n_users)
+    start = _numbered_start(spark, matrix.n_products, rank)
+    _, trace = _factorize(_cells(matrix), start, Setting(rank, reg), iterations, matrix.n_users)
     with OutputFolder(spark, output).publishing() as path:
         reports.write_error_trace(trace, path)
     return trace
 
 
-def als_ratings_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def als_ratings_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, **parameters: Any
+) -> DataFrame:
     """Matrix preparation and factorisation of the panel's ratings file in one run."""
-    return factorize_ratings_file(spark, table_path(spark, data_dir, "panel_lines"), output)
+    path = table_path(spark, data_dir, "panel_lines")
+    return factorize_ratings_file(spark, path, output, **parameters)
+
+
+def als_evaluate_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, **parameters: Any
+) -> DataFrame:
+    """The factorisation recommender's recall on unseen ratings of the panel, by list size."""
+    path = table_path(spark, data_dir, "panel_lines")
+    return evaluate_factors_from_file(spark, path, output, **parameters)
+
+
+def _catalog(spark: SparkSession, path: str) -> DataFrame:
+    return latest_names(csv_files.parse_catalog(read_lines(spark, path)), "line_no")
 
 
-def _train_on_split(spark: SparkSession, ratings_path: str) -> tuple[NeighborhoodModel, DataFrame]:
-    log = csv_files.parse_ratings(read_lines(spark, ratings_path))
-    train, test = splits.portable_split(materialize(ratings.current(log, "line_no"), "ratings"))
-    return NeighborhoodModel.fit(train), test
+def _sizes_up_to(k: int) -> list[int]:
+    return [*range(defaults.NEIGHBORHOOD_STEP, k, defaults.NEIGHBORHOOD_STEP), k]
+
+
+def _split(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return splits.portable_split(materialize(ratings.current(log, "line_no"), "ratings"))
+
+
+def _train_on_split(
+    spark: SparkSession, ratings_path: str, k: int, min_common: int
+) -> tuple[NeighborhoodModel, DataFrame]:
+    train, test = _split(csv_files.parse_ratings(read_lines(spark, ratings_path)))
+    return NeighborhoodModel.from_graph(train, cosine_graph(train, min_common), k), test
 
 
 def _headerless_log(spark: SparkSession, path: str) -> DataFrame:
@@ -179,14 +303,21 @@ def _cells(matrix: DenseMatrix) -> DataFrame:
     return materialize(matrix.nonzero_cells().toDF(*ratings.PAIR, "rating"), "cells")
 
 
+def _numbered_start(spark: SparkSession, n_products: int, rank: int) -> DataFrame:
+    return spark.range(1, n_products + 1).withColumn("features", portable_start(rank))
+
+
 def _factorize(
-    cells: DataFrame, n_products: int, n_users: int | None = None
+    cells: DataFrame,
+    start: DataFrame,
+    setting: Setting,
+    iterations: int,
+    n_users: int | None = None,
 ) -> tuple[Factorization, DataFrame]:
-    """Fit products numbered from 1. The trace has ``iteration, rmse, mean_rmse``."""
+    """The finished fit, and its trace of ``iteration, rmse, mean_rmse``."""
     spark = cells.sparkSession
-    start = spark.range(1, n_products + 1).withColumn("features", portable_start())
-    factorization = Factorization(cells, start, n_users=n_users)
-    losses = factorization.run()
+    factorization = Factorization(cells, start, ZeroFilled(setting), n_users)
+    losses = factorization.run(iterations)
     errors = [loss.rmse for loss in losses]
     mean = None if None in errors else fmean(errors)
     trace = [(loss.iteration, loss.rmse, mean) for loss in losses]
@@ -202,4 +333,4 @@ def _best_products(factorization: Factorization, cells: DataFrame, users: DataFr
         ids.join(solved, "id", "left").withColumn("features", or_zeros)
         for ids, solved in ((users, model.users), (products, model.products))
     )
-    return search.best_product(FactorModel(*filled).save(OutputFolder(spark)), cells)
+    return search.best_product(FactorModel(*filled, model.rank).save(OutputFolder(spark)), cells)

@@ -36,3 +36,13 @@ WRITTEN_MATRIX_CELLS = sql.query(
     """SELECT user_idx + 1 AS user_no, product_idx + 1 AS product_no, rating
     FROM cells WHERE rating <> 0""",
 )
+
+FOLLOWED_LISTS = sql.query(
+    sql.parsed_ratings("rating_lines", header=False),
+    sql.latest("known", "accepted", "line_no"),
+    sql.CATALOG_FILE,
+    sql.NEIGHBORHOODS,
+    sql.recommended(),
+    """SELECT user_id, rank, product_id, score, product_name
+    FROM recommended LEFT JOIN last_entries USING (product_id)""",
+)

@@ -96,3 +96,21 @@ PRODUCT_EXPOSURE = sql.query(
     LEFT JOIN recommended USING (product_id) LEFT JOIN known USING (user_id, product_id)
     GROUP BY product_id""",
 )
+
+USER_INFLUENCE = sql.query(
+    sql.CURRENT,
+    sql.NEIGHBORHOODS,
+    sql.recommended(),
+    """departures AS (
+        SELECT user_id, abs(rating - avg(rating) OVER raters) / count(*) OVER raters AS departure
+        FROM known WINDOW raters AS (PARTITION BY product_id))""",
+    """backers AS (
+        SELECT n.neighbor_id, count(*) OVER (PARTITION BY l.user_id, l.product_id) AS n_backers
+        FROM recommended l JOIN neighbors n ON n.user_id = l.user_id
+        JOIN known r ON r.user_id = n.neighbor_id AND r.product_id = l.product_id)""",
+    """SELECT d.user_id, count(*) AS n_ratings, avg(departure) AS deviation,
+        (SELECT count(*) FROM neighbors WHERE neighbor_id = d.user_id) AS n_followers,
+        (SELECT count(*) FROM backers WHERE neighbor_id = d.user_id) AS n_backed,
+        (SELECT count(*) FROM backers WHERE neighbor_id = d.user_id AND n_backers = 1) AS n_sole
+    FROM departures d GROUP BY d.user_id""",
+)

@@ -2,7 +2,7 @@
 
 from tastegrid.plans import inputs_sql as sql
 from tastegrid.plans.evaluation_sql import ERROR_BY_SIZE
-from tastegrid.plans.similarity_sql import BY_PRODUCT
+from tastegrid.plans.similarity_sql import BY_PRODUCT, USER_NEIGHBORS
 
 LISTS = f"""{sql.NEIGHBORHOODS}, {sql.recommended()},
     lists AS (
@@ -118,3 +118,19 @@ CHANGED_LISTS = f"""
     FROM ({sql.query(sql.MERGED, sql.CATALOG, LISTS, "FROM lists")}) now
     LEFT JOIN ({sql.query(sql.CURRENT, sql.CATALOG, LISTS, "FROM lists")}) before USING (user_id)
     WHERE old_product_ids <> new_product_ids"""
+
+EXPIRY_LOSSES = sql.query(
+    sql.latest("every", "ratings"),
+    "marked AS (SELECT *, coalesce(rated_at < DATE '2023-04-01', false) AS expired FROM every)",
+    "known AS (FROM marked WHERE NOT expired)",
+    sql.CATALOG,
+    LISTS,
+    f"""moves AS (
+        SELECT user_id, count(*) - count(now.rank) AS n_lost, count(*) - count(was.rank) AS n_gained
+        FROM ({USER_NEIGHBORS}) was FULL JOIN neighbors now USING (user_id, neighbor_id)
+        GROUP BY user_id)""",
+    """SELECT user_id, count(*) FILTER (expired) AS n_expired,
+           count(*) FILTER (NOT expired) AS n_kept, coalesce(n_lost, 0) AS n_neighbors_lost,
+           coalesce(n_gained, 0) AS n_neighbors_gained, product_ids
+    FROM marked JOIN lists USING (user_id) LEFT JOIN moves USING (user_id) GROUP BY ALL""",
+)

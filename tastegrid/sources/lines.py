@@ -12,13 +12,18 @@ from tastegrid.storage.versions import OutputFolder
 NUMBERED_LINES = "line_no bigint, line string"
 
 
+def is_numbered(path: str) -> bool:
+    """Whether the input at ``path`` is a table of numbered lines rather than text."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line`` for the input at ``path``.
 
     That is a text file, a folder of them, the output folder of another job, or a ``.parquet``
     table whose lines are numbered already.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if is_numbered(path):
         return spark.read.schema(NUMBERED_LINES).parquet(path)
     published = OutputFolder(spark, path).latest()
     return number_lines(spark, published.path if published else path)

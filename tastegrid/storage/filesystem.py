@@ -14,13 +14,17 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self._files.isDirectory(self._path)
+
     def size(self) -> int:
         """The bytes in this file or folder."""
         return self._files.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
-        if not self._files.isDirectory(self._path):
+        if not self.is_folder():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 

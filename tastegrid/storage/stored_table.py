@@ -1,84 +1,164 @@
 """A Parquet table that takes upserts, each of them all at once and at most once."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from functools import cached_property
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.storage.filesystem import SharedPath
-from tastegrid.storage.versions import FULL, OutputFolder, Version
+from tastegrid.storage.scratch import materialize
+from tastegrid.storage.versions import OutputFolder, Version
 
-CHANGES = "changes"
+# The session setting with the number of buckets of a new table, which the table then keeps.
+BUCKETS_SETTING = "spark.tastegrid.buckets"
+DEFAULT_BUCKETS = 4
+
+
+class _Run(NamedTuple):
+    """The files of one bucket from one write, and how often their rows have been merged."""
+
+    level: int
+    path: str
 
 
 class StoredTable:
-    """A full snapshot followed by sets of changed rows; without ``keys``, of appended rows.
+    """Sets of changed rows by ``keys``; without keys, sets of appended rows.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. To keep
-    reads short, a new snapshot is written once the changes have grown to half the size of the last
-    one, or to ``max_change_sets`` sets.
+    Rows are hashed into buckets on ``bucket_by``, by default the first key, so that a reader can
+    leave out the buckets it has no use for. An upsert writes only its own rows. Of the rows with
+    one key, the highest ``newest_by`` counts, by default that of the last upsert.
+
+    To keep reads short, a bucket's last ``fan_in`` runs of one level are merged into one of the
+    next, so a row is rewritten a logarithmic number of times. Appended rows are never rewritten.
     """
 
     def __init__(
-        self, folder: OutputFolder, schema: str, keys: Sequence[str] = (), max_change_sets: int = 32
+        self,
+        folder: OutputFolder,
+        schema: str,
+        keys: Sequence[str] = (),
+        *,
+        bucket_by: str | None = None,
+        newest_by: str = "_version",
+        fan_in: int = 8,
     ):
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
-        self.max_change_sets = max_change_sets
+        self._bucket_by = bucket_by or next(iter(keys), None)
+        self._newest_by, self._fan_in = newest_by, fan_in
+        self._listings: dict[Version, dict[int, _Run]] = {}
 
     def version(self) -> int:
         """The number of the last upsert, or -1 before the first."""
         latest = self.folder.latest()
         return latest.number if latest else -1
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Insert or replace ``rows``, which hold each key at most once. Returns them as stored.
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
+    ) -> DataFrame:
+        """Insert or replace ``rows`` and delete the keys of ``removed``; a key occurs once at most.
 
-        A ``version`` that exists is not written again, so a replayed batch changes nothing.
+        Returns the rows as stored. A ``version`` that exists is not written again, so a replayed
+        batch changes nothing.
         """
-        live = self._live_versions()
-        last = live[-1].number if live else -1
+        last = self.version()
         version = last + 1 if version is None else version
         if version > last:
-            self._write(rows, version, CHANGES if live else FULL)
-            if self._needs_snapshot():
-                self._write(self.read(), version, FULL)
-        return self._scan(next(v for v in self.folder.versions() if v.number == version))
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those at version ``as_of``; none before the first upsert."""
-        live = self._live_versions(as_of)
-        if len(live) <= 1 or not self.keys:
-            return self._scan(*live)
-        snapshot, changes = self._scan(live[0]), self._newest(live[1:])
-        return changes.unionByName(snapshot.join(changes, self.keys, "left_anti"))
-
-    def _needs_snapshot(self) -> bool:
-        spark = self.folder.spark
-        snapshot, *changes = (SharedPath(spark, v.path).size() for v in self._live_versions())
-        outgrown = bool(self.keys) and 2 * sum(changes) > snapshot
-        return outgrown or len(changes) >= self.max_change_sets
-
-    def _newest(self, change_sets: list[Version]) -> DataFrame:
-        scans = [self._scan(v).withColumn("_version", F.lit(v.number)) for v in change_sets]
-        columns = scans[0].columns[:-1]
-        if len(scans) == 1:
-            return scans[0].select(*columns)
-        values = (name for name in columns if name not in self.keys)
-        newest = (F.max_by(name, "_version").alias(name) for name in values)
-        return reduce(DataFrame.union, scans).groupBy(*self.keys).agg(*newest).select(*columns)
-
-    def _live_versions(self, as_of: int | None = None) -> list[Version]:
-        versions = [v for v in self.folder.versions() if as_of is None or v.number <= as_of]
-        snapshots = [position for position, v in enumerate(versions) if v.kind == FULL]
-        return versions[snapshots[-1] :] if snapshots else []
-
-    def _scan(self, *versions: Version) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*(v.path for v in versions))
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        with self.folder.publishing(version, kind) as path:
-            rows.to(StructType.fromDDL(self.schema)).write.parquet(path)
+            rows = rows.to(StructType.fromDDL(self.schema)).withColumn("_removed", F.lit(False))
+            if removed is not None:
+                marks = removed.selectExpr(*self.keys, "true AS _removed")
+                rows = rows.unionByName(marks, allowMissingColumns=True)
+            self._write(rows.withColumn("_version", F.lit(version)), version, level=0)
+            if self.keys:
+                self._merge_full_levels(version)
+        written = next(each for each in self.folder.versions() if each.number == version)
+        return self._current([[run] for run in self._listing(written).values()])
+
+    def increment(self, rows: DataFrame, version: int) -> None:
+        """Add the values of ``rows``, in which a key may repeat, to those stored for their keys."""
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
+        added = materialize(rows.groupBy(*self.keys).agg(*sums), "added")
+        before = self.read(version - 1, near=added).join(added, self.keys, "left_semi")
+        self.upsert(added.unionByName(before).groupBy(*self.keys).agg(*sums), version)
+
+    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those at version ``as_of``; none before the first upsert.
+
+        With ``near``, only the buckets in which those rows would lie are read.
+        """
+        buckets = self._buckets(as_of)
+        if near is not None and buckets:
+            wanted = near.select(self._bucket()).distinct().collect()
+            buckets = {bucket: buckets[bucket] for (bucket,) in wanted}
+        return self._current(buckets.values())
+
+    def _merge_full_levels(self, version: int) -> None:
+        for level in count():
+            full = [
+                [run for run in runs if run.level <= level]
+                for runs in self._buckets().values()
+                if sum(run.level == level for run in runs) >= self._fan_in
+            ]
+            if not full:
+                return
+            self._write(self._newest(full), version, level + 1)
+
+    def _current(self, buckets: Collection[list[_Run]]) -> DataFrame:
+        return self._newest(buckets).where("NOT _removed").drop("_removed", "_version")
+
+    def _newest(self, buckets: Collection[list[_Run]]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.schema}, _removed boolean, _version int")
+        rows = reader.parquet(*(run.path for runs in buckets for run in runs))
+        if not self.keys or all(len(runs) <= 1 for runs in buckets):
+            return rows
+        values = (name for name in rows.columns if name not in self.keys)
+        newest = (F.max_by(name, self._newest_by).alias(name) for name in values)
+        return rows.groupBy(*self.keys).agg(*newest).select(*rows.columns)
+
+    def _buckets(self, as_of: int | None = None) -> dict[int, list[_Run]]:
+        """Per bucket, its runs that no merged run has replaced."""
+        buckets = defaultdict(list)
+        for version in self.folder.versions():
+            if as_of is None or version.number <= as_of:
+                for bucket, run in self._listing(version).items():
+                    runs = buckets[bucket]
+                    while runs and runs[-1].level < run.level:
+                        runs.pop()
+                    runs.append(run)
+        return buckets
+
+    def _listing(self, version: Version) -> dict[int, _Run]:
+        if version not in self._listings:
+            level = int(version.kind.removeprefix("level"))
+            self._listings[version] = {
+                int(name.removeprefix("bucket=")): _Run(level, f"{version.path}/{name}")
+                for name in SharedPath(self.folder.spark, version.path).names()
+                if name.startswith("bucket=")
+            }
+        return self._listings[version]
+
+    def _write(self, rows: DataFrame, version: int, level: int) -> None:
+        rows = rows.withColumn("bucket", self._bucket())
+        if self._bucket_by:
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._bucket_by)
+        with self.folder.publishing(version, f"level{level}") as path:
+            rows.write.partitionBy("bucket").parquet(path)
+
+    def _bucket(self) -> Column:
+        if not self._bucket_by:
+            return F.lit(0)
+        return F.pmod(F.xxhash64(F.col(self._bucket_by).cast("string")), F.lit(self._n_buckets))
+
+    @cached_property
+    def _n_buckets(self) -> int:
+        spark, record = self.folder.spark, f"{self.folder.path}/_buckets"
+        if not SharedPath(spark, record).names():
+            chosen = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            SharedPath(spark, f"{record}/{chosen}").touch()
+        return int(SharedPath(spark, record).names()[0])

@@ -10,12 +10,13 @@ from tastegrid.operators.ratings import PAIR, usable
 from tastegrid.storage.scratch import materialize
 from tastegrid.storage.stored_table import StoredTable
 from tastegrid.storage.versions import OutputFolder
-from tastegrid.streaming.runner import UNTIL_CAUGHT_UP, Trigger, once_per, run_batches
+from tastegrid.streaming.runner import UNTIL_CAUGHT_UP, Trigger, append_once, run_batches
 
 EVENTS_SCHEMA = (
-    "is_request boolean, user_id bigint, product_id bigint, value double, at timestamp_ntz"
+    "id bigint, is_request boolean, user_id bigint, product_id bigint, value double, "
+    "at timestamp_ntz"
 )
-DAYS_SCHEMA = "requested_on date, n bigint, squared_error double, rmse double"
+DAYS_SCHEMA = "requested_on date, n bigint, squared_error double"
 
 
 def track_error(
@@ -30,23 +31,18 @@ def track_error(
     Events are kept in a table rather than in join state, so a match counts however late either
     side arrives. Each batch adds only the matches that it completes.
     """
-    seen = StoredTable(folder.child("events"), EVENTS_SCHEMA)
+    seen = StoredTable(folder.child("events"), EVENTS_SCHEMA, bucket_by="user_id")
     days = StoredTable(folder.child("days"), DAYS_SCHEMA, ["requested_on"])
 
     def store(batch: DataFrame, version: int) -> None:
-        added = new_matches(seen.read(version - 1), seen.upsert(batch, version), horizon)
-        totals = (
-            added.unionByName(days.read(version - 1).drop("rmse"))
-            .groupBy("requested_on")
-            .agg(F.sum("n").alias("n"), F.sum("squared_error").alias("squared_error"))
-        )
-        days.upsert(totals.selectExpr("*", "sqrt(squared_error / n) AS rmse"), version)
+        new = append_once(seen, batch, ["id", "is_request"], version)
+        days.increment(new_matches(seen.read(version - 1, near=new), new, horizon), version)
 
     events = _events(requests, True, "request_id", "shown_rating", "requested_at").union(
         _events(log, False, "seq", "rating", "rated_at")
     )
-    run_batches(once_per(events, ["is_request", "id"]), store, folder, trigger)
-    return days.read().drop("squared_error")
+    run_batches(events, store, folder, trigger)
+    return days.read().selectExpr("requested_on", "n", "sqrt(squared_error / n) AS rmse")
 
 
 def new_matches(old: DataFrame, new: DataFrame, horizon: timedelta) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams that turn the live rating log into tables.
 
-State is keyed by rating or by cell, never by user or product alone, so a bestseller or a heavy
-user spreads over all state partitions. There is no watermark: no row is too late.
+Only ``maintain`` has streaming state. It is keyed by cell, so a bestseller or a heavy user spreads
+over all state partitions. There is no watermark: no row is too late.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from tastegrid.operators.ratings import PAIR, RATINGS_SCHEMA
 from tastegrid.sources import csv_files
 from tastegrid.storage.stored_table import StoredTable
 from tastegrid.storage.versions import OutputFolder
-from tastegrid.streaming.runner import UNTIL_CAUGHT_UP, Trigger, once_per, run_batches
+from tastegrid.streaming.runner import UNTIL_CAUGHT_UP, Trigger, append_once, run_batches
 
 
 def ingest(
@@ -33,9 +33,17 @@ def ingest(
 def latest_ratings(
     log: DataFrame, folder: OutputFolder, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep the rating with the highest ``seq`` per user and product, whatever arrives first."""
-    table = StoredTable(folder.child("ratings"), f"{RATINGS_SCHEMA}, seq bigint", PAIR)
-    run_batches(ratings.latest(log), table.upsert, folder, trigger)
+    """Keep the rating with the highest ``seq`` per user and product, whatever arrives first.
+
+    The table itself merges by ``seq``, so a batch is written without a look at earlier ones.
+    """
+    schema = f"{RATINGS_SCHEMA}, seq bigint"
+    table = StoredTable(folder.child("ratings"), schema, PAIR, newest_by="seq")
+
+    def store(batch: DataFrame, version: int) -> None:
+        table.upsert(ratings.latest(batch), version)
+
+    run_batches(log, store, folder, trigger, direct=True)
     return table.read()
 
 
@@ -51,9 +59,16 @@ def daily_product_ratings(
     log: DataFrame, folder: OutputFolder, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep each product's count and mean of ratings per day; late rows correct their own day."""
-    keys = ["product_id", "rated_on"]
-    schema = "product_id bigint, rated_on date, n_ratings bigint, mean_rating double"
-    table = StoredTable(folder.child("days"), schema, keys)
-    events = ratings.dated(log).selectExpr("seq", "product_id", "date(rated_at) rated_on", "rating")
-    run_batches(ratings.means(once_per(events, ["seq"]), keys), table.upsert, folder, trigger)
-    return table.read()
+    cell = "rated_on date, product_id bigint"
+    events = StoredTable(folder.child("events"), f"seq bigint, {cell}, rating double")
+    keys = ["rated_on", "product_id"]
+    days = StoredTable(folder.child("days"), f"{cell}, n_ratings bigint, total double", keys)
+
+    def store(batch: DataFrame, version: int) -> None:
+        new = append_once(events, batch, ["seq"], version)
+        days.increment(new.selectExpr(*keys, "1 AS n_ratings", "rating AS total"), version)
+
+    dated = ratings.dated(log).selectExpr("seq", "date(rated_at) rated_on", "product_id", "rating")
+    run_batches(dated, store, folder, trigger)
+    mean = "total / n_ratings AS mean_rating"
+    return days.read().selectExpr("product_id", "rated_on", "n_ratings", mean)

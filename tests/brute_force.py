@@ -142,3 +142,12 @@ def entries(ids, vectors: np.ndarray, *label: str) -> list[tuple]:
     """One row per vector and position."""
     rows = zip(ids, vectors.tolist())
     return [(*label, id, *entry) for id, vector in rows for entry in enumerate(vector)]
+
+
+def report_lines(best: list[tuple]) -> list[str]:
+    """The text report for rows of user, best product and score."""
+    return [
+        f"The product predicted for user_id {user}: for product_id {product}: "
+        f"Predicted rating is {score:z.6f} "
+        for user, product, score in sorted(best)
+    ]

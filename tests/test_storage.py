@@ -7,14 +7,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tastegrid.operators.maintained import RecommendationLists
+from tastegrid.operators.maintained import RecommendationLists, UserMeans
 from tastegrid.operators.ordering import with_offsets
 from tastegrid.plans import ingest, recommendations, similarity
 from tastegrid.plans import inputs_sql as sql
 from tastegrid.plans.recommendations_sql import LISTS
 from tastegrid.session import in_parallel
 from tastegrid.storage.scratch import checkpoint_folder, materialize, scratch_scope
-from tastegrid.storage.stored_table import StoredTable
+from tastegrid.storage.stored_table import BUCKETS_SETTING, StoredTable
 from tastegrid.storage.versions import OutputFolder
 from tests.awkward_data import write_awkward_data
 from tests.support import assert_same_rows, configured, duck_over, rows_of, table_of
@@ -24,7 +24,7 @@ SCHEMA = "id bigint, name string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(OutputFolder(spark, str(tmp_path)), SCHEMA, ["id"], max_change_sets=3)
+    return StoredTable(OutputFolder(spark, str(tmp_path)), SCHEMA, ["id"], fan_in=2)
 
 
 def test_upserts_read_like_a_dictionary_at_every_version(spark, table):
@@ -37,7 +37,41 @@ def test_upserts_read_like_a_dictionary_at_every_version(spark, table):
     for version, batch in enumerate(batches):
         expected |= batch
         assert_same_rows(table.read(version), expected.items())
-    assert [v.number for v in table.folder.versions() if v.kind == "full"] == [0, 3, 5]
+    assert {"level1", "level2"} <= {version.kind for version in table.folder.versions()}
+
+
+def test_removed_keys_stay_away_across_merges_until_they_are_sent_again(spark, table):
+    nothing, both = table_of(spark, [], SCHEMA), table_of(spark, [(1, "a"), (2, "b")], SCHEMA)
+    table.upsert(both)
+    assert table.upsert(nothing, removed=both.where("id = 1")).isEmpty()
+    table.upsert(both.where("id = 2"))
+    table.upsert(both)
+    assert [table.read(version).count() for version in range(4)] == [2, 1, 1, 2]
+
+
+def test_appended_rows_are_never_rewritten(spark, tmp_path):
+    log = StoredTable(OutputFolder(spark, str(tmp_path)), SCHEMA, fan_in=2)
+    for _ in range(3):
+        log.upsert(table_of(spark, [(1, "again")], SCHEMA))
+    assert log.read().count() == len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
+def test_a_batch_of_one_user_touches_one_bucket(spark, tmp_path, monkeypatch):
+    means = UserMeans(OutputFolder(spark, str(tmp_path)))
+    with configured(spark, {BUCKETS_SETTING: "6"}):
+        means.apply(table_of(spark, [(user, 1, 2.0) for user in range(100)]))
+    before, read, upsert = set(tmp_path.rglob("*.parquet")), set(), StoredTable.upsert
+    assert len({file.parent.name for file in before}) == 6
+
+    def watched(table, rows, version):
+        read.update(Path(file) for file in rows.inputFiles() if "bucket=" in file)
+        return upsert(table, rows, version)
+
+    monkeypatch.setattr(StoredTable, "upsert", watched)
+    revised = UserMeans(means.folder).apply(table_of(spark, [(7, 2, 4.0)]))
+    assert rows_of(revised) == [(7, 2, 3.0)]
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert read and len({file.parent.name for file in read | written}) == 1
 
 
 def test_a_replayed_version_changes_nothing(spark, table):
@@ -73,7 +107,7 @@ def test_refreshed_lists_equal_a_rebuild_and_then_stay(spark, tmp_path):
     assert not recommendations.recommendation_refresh(spark, data, output).isEmpty()
     assert recommendations.recommendation_refresh(spark, data, output).isEmpty()
 
-    stored = RecommendationLists(OutputFolder(spark, output)).lists.read()
+    stored = RecommendationLists(OutputFolder(spark, output)).lists.read().drop("scores")
     rebuild = sql.query(sql.MERGED, sql.CATALOG, LISTS, "SELECT user_id, product_ids FROM lists")
     with duck_over(data) as duck:
         assert_same_rows(stored, duck.sql(rebuild).fetchall())

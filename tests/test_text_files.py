@@ -91,13 +91,19 @@ def test_matrix_command_replaces_its_output_and_feeds_the_factorisation(spark, t
     for text in ("1,1,1\n", "7,30,1\n7,10,3\n2,10,4\nbroken\n2,20,1e-5\n7,30,5\n"):
         ratings.write_text(text)
         cli.main(["matrix", str(ratings), str(matrix)])
-    assert capsys.readouterr().out.endswith("users\t2\nproducts\t3\n")
+    assert capsys.readouterr().out.endswith(f"users\t2\nproducts\t3\n{published(spark, matrix)}\n")
     assert text_of(published(spark, matrix)) == ["5.0,3.0,0.0", "0.0,4.0,1.0E-5"]
 
     cli.main(["factorize", str(matrix), str(report)])
     first, _ = text_of(published(spark, report) / "recommendations")
     assert first.startswith("The product predicted for user_id 1: for product_id 3: ")
 
+    cli.main(["factorize", str(matrix), str(report), "--rank", "1", "--iterations", "2"])
+    errors = text_of(published(spark, report) / "errors")
+    assert [line.split("\t")[0] for line in errors] == ["1", "2", "mean"]
+    assert float(errors[1].split("\t")[1]) > 1
+    assert capsys.readouterr().out.splitlines()[-4:-1] == errors
+
 
 def test_recommend_command_prints_the_chosen_user(spark, tmp_path, capsys):
     cells = [(user, product, product / 20) for user in range(1, 9) for product in range(100)]
@@ -110,6 +116,11 @@ def test_recommend_command_prints_the_chosen_user(spark, tmp_path, capsys):
     sizes = [line.split("\t")[0] for line in text_of(published(spark, output) / "error_curve")]
     assert sizes == [str(k) for k in range(10, 201, 10)]
 
+    cli.main(["recommend", str(ratings), str(catalog), str(output), "--n", "2", "--k", "15"])
+    *curve, shown, _ = capsys.readouterr().out.splitlines()
+    assert shown == "User 3: ['Kettle ', 'Whisk']"
+    assert [line.split("\t")[0] for line in curve] == ["10", "15"]
+
 
 def test_recommend_command_needs_both_files():
     with pytest.raises(SystemExit):
