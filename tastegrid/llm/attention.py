@@ -7,6 +7,7 @@ frequencies. An untrained model is therefore the subword unigram model.
 """
 
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,9 +42,11 @@ class _Pass(NamedTuple):
     """What the backward pass needs of the forward pass."""
 
     embedded: np.ndarray
+    keys: np.ndarray
     own: np.ndarray
     queries: np.ndarray
     weights: np.ndarray
+    normalizers: np.ndarray
     context: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
@@ -107,44 +110,49 @@ class AttentionModel:
     def target_scores(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of every target given the inputs up to its place; 0 for none."""
         done, flat = self._forward(inputs), targets.ravel()
-        lift = done.odds[np.arange(len(flat)), self.classes[flat]] / done.norms
-        scores = np.where(flat == NO_TARGET, 0, self.log_shares[flat] + np.log(lift))
+        lift = done.odds.take(self._cells(flat)) / done.norms
+        scores = (self.log_shares.take(flat) + np.log(lift)) * (flat != NO_TARGET)
         return scores.reshape(targets.shape)
 
     def learn(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> np.ndarray:
         """Take one AdaGrad step in place, and return the rows that it changed."""
         rows, gradients = self.gradients(inputs, targets)
         self.squares[rows] += np.einsum("ij,ij->i", gradients, gradients) / self.shape.width
-        self.table[rows] -= gradients * (rate / np.sqrt(self.squares[rows]))[:, None]
+        steps = _scaled(gradients, rate / np.sqrt(self.squares[rows]))
+        self.table[rows] = self.table.take(rows, axis=0) - steps
         return rows
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows that the targets' negative log-likelihood depends on, and its gradient."""
         query, value, output, bias = self._layers()
         done, flat, width = self._forward(inputs), targets.ravel(), self.shape.width
-        counted = (flat != NO_TARGET).astype(self.table.dtype)
 
-        d_logits = done.odds
-        d_logits *= np.outer(counted / done.norms, self.class_shares)
-        d_logits[np.arange(len(flat)), self.classes[flat]] -= counted
-        d_hidden = d_logits @ output
-        d_context = (d_hidden @ value.T.copy()).reshape(done.queries.shape)
+        # The logits' gradient is these odds, times a scale per row and a share per column. Both
+        # factors are applied to the narrower matrices that it is multiplied with.
+        odds, shares = done.odds, self.class_shares[:, None]
+        odds.ravel()[self._cells(flat)] -= done.norms / shares.take(self.classes.take(flat))
+        scales = (flat != NO_TARGET) / done.norms
+        d_output = shares * (odds.T @ _scaled(done.hidden, scales))
+        d_hidden = _scaled(odds @ (shares * output), scales)
+        d_value = done.context.reshape(-1, width).T @ d_hidden
 
-        d_scores = d_context @ done.embedded.mT
-        d_scores -= np.einsum("bij,bij->bi", d_context, done.context)[..., None]
+        d_context = (d_hidden @ value.T.copy()).reshape(done.queries.shape)
+        d_context *= done.normalizers
+        d_embedded = done.weights.mT @ d_context
+        d_scores = d_context @ done.keys
+        d_context *= done.context
+        d_scores -= _row_sums(d_context, self.shape.window)
         d_scores *= done.weights
-        d_queries = (d_scores @ done.embedded).reshape(-1, width)
         d_bias = np.zeros_like(bias)
-        np.add.at(d_bias[:, 0], self._distances(), d_scores.sum(axis=0))
+        np.add.at(d_bias[:, 0], self._distances().ravel(), d_scores.sum(axis=0).ravel())
 
-        d_embedded = done.weights.mT @ d_context
         d_embedded += d_scores.mT @ done.queries
-        d_own = d_hidden + d_queries @ query.T.copy()
-        d_embedded[:, -self.shape.stride :] += d_own.reshape(done.queries.shape)
-        ids, d_embeddings = _sum_by_id(inputs, d_embedded, len(self.classes))
+        d_queries = (d_scores @ done.embedded).reshape(-1, width)
+        d_hidden += d_queries @ query.T.copy()
+        d_embedded[:, -self.shape.stride :] += d_hidden.reshape(done.queries.shape)
+        ids, d_embeddings = _sum_by_id(inputs.ravel(), d_embedded, len(self.classes))
 
-        d_query, d_value = done.own.T @ d_queries, done.context.reshape(-1, width).T @ d_hidden
-        gradients = [d_embeddings, d_query, d_value, d_logits.T @ done.hidden, d_bias]
+        gradients = [d_embeddings, done.own.T @ d_queries, d_value, d_output, d_bias]
         rows = np.concatenate([ids, np.arange(len(self.classes), len(self.table))])
         return rows, np.concatenate(gradients)
 
@@ -152,40 +160,60 @@ class AttentionModel:
         query, value, output, bias = self._layers()
         width, stride = self.shape.width, self.shape.stride
         embedded = self.table.take(inputs, axis=0)
-        own = embedded[:, -stride:].reshape(-1, width)
+        keys, own = embedded.mT.copy(), embedded[:, -stride:].reshape(-1, width)
         queries = (own @ query).reshape(-1, stride, width)
 
         distances = self._distances()
-        weights = _exp(queries @ embedded.mT)
-        weights *= np.where(distances >= 0, _exp(bias[distances, 0]), 0)
-        weights /= np.einsum("bij->bi", weights)[..., None]
+        weights = _exp(queries @ keys)
+        weights *= _exp(bias[distances, 0]) * (distances >= 0)
+        normalizers = np.reciprocal(_row_sums(weights, width))
         context = weights @ embedded
+        context *= normalizers
 
-        hidden = own + context.reshape(-1, width) @ value
+        hidden = context.reshape(-1, width) @ value
+        hidden += own
         odds = _exp(hidden @ output.T.copy())
         norms = odds @ self.class_shares
-        return _Pass(embedded, own, queries, weights, context, hidden, odds, norms)
+        return _Pass(
+            embedded, keys, own, queries, weights, normalizers, context, hidden, odds, norms
+        )
 
     def _layers(self) -> list[np.ndarray]:
-        sizes = [len(self.classes), self.shape.width, self.shape.width, self.shape.n_classes]
-        return np.split(self.table, np.cumsum(sizes))[1:]
+        sizes = [self.shape.width, self.shape.width, self.shape.n_classes, self.shape.window]
+        edges = accumulate(sizes, initial=len(self.classes))
+        return [self.table[start:end] for start, end in pairwise(edges)]
 
     def _distances(self) -> np.ndarray:
         """How far each input lies before each predicting place; negative for the masked future."""
         places = np.arange(self.shape.window)
         return places[-self.shape.stride :, None] - places
 
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where each target's class lies in the flattened odds."""
+        return np.arange(len(targets)) * self.shape.n_classes + self.classes.take(targets)
+
 
 def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
 
 
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,i->ij", rows, factors)
+
+
+def _row_sums(rows: np.ndarray, copies: int) -> np.ndarray:
+    """Each row's sum, ``copies`` times. On short rows this beats a reduction and a broadcast."""
+    ones = np.ones((rows.shape[-1], copies), rows.dtype)
+    return (rows.reshape(-1, len(ones)) @ ones).reshape(*rows.shape[:-1], copies)
+
+
 def _sum_by_id(ids: np.ndarray, vectors: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``ids``, and the sum of the ``vectors`` of each."""
     present, slots = np.zeros(n_ids, bool), np.empty(n_ids, np.intp)
     present[ids] = True
     distinct = np.flatnonzero(present)
     slots[distinct] = np.arange(len(distinct))
-    slots = slots[ids.ravel()]
-    sums = [np.bincount(slots, column) for column in vectors.reshape(len(slots), -1).T]
-    return distinct, np.array(sums, vectors.dtype).T
+    sums = np.zeros((len(distinct), vectors.shape[-1]), vectors.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(slots.take(ids), axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), vectors.ravel())
+    return distinct, sums

@@ -20,8 +20,8 @@ from tastegrid import defaults
 from tastegrid.functions.draws import uniform_draw
 from tastegrid.kernels.arrays import from_matrix, to_matrix
 from tastegrid.llm.attention import WINDOWS_PER_BATCH, AttentionModel, Shape
-from tastegrid.llm.subwords import SubwordEncoder
-from tastegrid.llm.texts import Words, boundaries, cut_bytes, record, slices, utf8
+from tastegrid.llm.subwords import WordEncoder
+from tastegrid.llm.texts import record
 from tastegrid.llm.unigram import UnigramModel
 
 LEARNING_RATE = 0.15
@@ -31,9 +31,9 @@ MERGE_POINTS = (1 / 32,)
 
 @dataclass(frozen=True)
 class AttentionScorer:
-    """A ``model`` over the ids that ``encoder`` gives a text's words, with A-Z in lower case."""
+    """A ``model`` over the ids that ``encoder`` gives a text."""
 
-    encoder: SubwordEncoder
+    encoder: WordEncoder
     model: AttentionModel
 
     @classmethod
@@ -41,7 +41,7 @@ class AttentionScorer:
         cls,
         docs: DataFrame,
         words: UnigramModel,
-        encoder: SubwordEncoder,
+        encoder: WordEncoder,
         shape: Shape = Shape(),
         merge_points: Sequence[float] = MERGE_POINTS,
         seed: int = defaults.SEED,
@@ -52,7 +52,7 @@ class AttentionScorer:
         are partitioned, as they do in any parallel gradient descent.
         """
         # Subwords that begin alike share a class, since that is what a context tells most about.
-        spellings = [*encoder.spellings(), ""]
+        spellings = [*encoder.spellings, b""]
         order = np.array(sorted(range(len(spellings)), key=spellings.__getitem__))
         counts = _subword_counts(words.counts, encoder)
         model = AttentionModel.untrained(counts, order, shape, seed)
@@ -70,7 +70,7 @@ class AttentionScorer:
 
         def scores(texts: pa.Array) -> pa.Array:
             parts = []
-            for ids, counts in _encode(texts, encoder):
+            for ids, counts in encoder.encode(texts):
                 score = model.log_probabilities(model.windows(ids, counts)) / np.log(10)
                 parts.append(record(score=score, n_subwords=counts + 1))
             return pa.concat_arrays(parts)
@@ -81,7 +81,7 @@ class AttentionScorer:
 
 
 def _trained(
-    model: AttentionModel, docs: DataFrame, encoder: SubwordEncoder, seed: int
+    model: AttentionModel, docs: DataFrame, encoder: WordEncoder, seed: int
 ) -> AttentionModel:
     """One stage. Each row of parameters is averaged over the tasks by how often they changed it."""
 
@@ -89,7 +89,7 @@ def _trained(
         own, random = deepcopy(model), np.random.default_rng(seed)
         steps = np.zeros(len(own.table), np.int64)
         for batch in batches:
-            for ids, counts in _encode(batch["text"], encoder):
+            for ids, counts in encoder.encode(batch["text"]):
                 inputs, targets, _ = own.windows(ids, counts)
                 order = random.permutation(len(inputs))
                 for start in range(0, len(order), WINDOWS_PER_BATCH):
@@ -110,26 +110,15 @@ def _trained(
     return merged
 
 
-def _encode(texts: pa.Array, encoder: SubwordEncoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return encoder.encode(pa.concat_arrays([_normalized(part) for part in slices(texts)]))
-
-
-def _normalized(texts: pa.Array) -> pa.Array:
-    """Each text as its lower-case words, every one after a single space."""
-    words = Words.of(texts)
-    data, offsets = utf8(words.spaced())
-    return cut_bytes(data, offsets[boundaries(words.counts)])
-
-
-def _subword_counts(word_counts: DataFrame, encoder: SubwordEncoder) -> np.ndarray:
+def _subword_counts(word_counts: DataFrame, encoder: WordEncoder) -> np.ndarray:
     """How often each id occurs in texts with these word counts; the last id is the end."""
-    n_ids = encoder.size + 1
+    n_ids = len(encoder.spellings) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids, np.int64)
         for batch in batches:
             remaining = batch["n"].to_numpy()
-            for ids, lengths in encoder.encode(_normalized(batch["word"].cast(pa.string()))):
+            for ids, lengths in encoder.encode(batch["word"]):
                 weights, remaining = np.split(remaining, [len(lengths)])
                 np.add.at(counts, ids, np.repeat(weights, lengths))
                 counts[-1] += weights[lengths == 0].sum()

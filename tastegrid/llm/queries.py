@@ -11,7 +11,7 @@ from tastegrid.llm import decontamination, packing, quality_rules, secret_scan,
 from tastegrid.llm.language import LanguageIdentifier
 from tastegrid.llm.lm_scoring import AttentionScorer
 from tastegrid.llm.quality_classifier import QualityClassifier
-from tastegrid.llm.subwords import SubwordEncoder
+from tastegrid.llm.subwords import SubwordEncoder, WordEncoder
 from tastegrid.llm.tables import in_fold, read
 from tastegrid.llm.toxicity import ToxicityModel
 from tastegrid.llm.unigram import UnigramModel
@@ -48,7 +48,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read(spark, data_dir, "documents").select("doc_id", "text"), in_fold(2, 7)
     training = docs.where(~held_out)
     words = UnigramModel.fit(training)
-    scorer = AttentionScorer.fit(training, words, SubwordEncoder())
+    scorer = AttentionScorer.fit(training, words, WordEncoder())
     return words.score(scorer.with_scores(docs)).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tastegrid.llm.hamming import IndexLimits, linked_groups
 from tastegrid.llm.tables import join_side, without
-from tastegrid.llm.texts import Words, boundaries, owners, ranges, text_udf, utf8
+from tastegrid.llm.texts import Words, boundaries, owners, ranges, spaced, text_udf, utf8
 from tastegrid.operators.ordering import top_per_group
 from tastegrid.storage.scratch import materialize
 
@@ -73,7 +73,7 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     A text with fewer words, but not none, is one shingle.
     """
     words = Words.of(texts)
-    data, offsets = utf8(words.spaced())
+    data, offsets = utf8(spaced(words.values))
     sizes = np.minimum(words.counts, shingle_words)
     counts = np.where(sizes > 0, words.counts - sizes + 1, 0)
     firsts = ranges(boundaries(words.counts)[:-1], counts)

@@ -1,29 +1,41 @@
-"""Subword ids for whole batches of texts, with each distinct word encoded only once."""
+"""Subword ids for batches of texts, with a task encoding each distinct word only once."""
 
 import os
 import re
 import string
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from base64 import b64decode
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tastegrid.llm.texts import (
-    SLICE_BYTES,
     WHITESPACE,
+    Words,
     boundaries,
     cut_bytes,
     ranges,
     runs,
     slices,
+    spaced,
     utf8,
-    without_nulls,
 )
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
+
+# Sizes that bound a task's memory and have no effect on any id.
+LOOKUP_BYTES = 4 << 20
+REMEMBERED_BYTES = 8 << 20
+CHUNKS_PER_SLICE = 160_000
 BYTES_PER_CALL = 4096
 
+# A word after its space. Merging is quadratic in a word's length, so a huge one goes in parts.
+WORD_PART = r" ?[^ ]{1,64}"
+
 # A byte-level tokenizer never merges a letter with a stop after it, nor the last white space before
 # a word with what precedes it. The lead bytes C2 and E1 to E3 may begin more white space.
 LETTERS = string.ascii_letters.encode()
@@ -33,7 +45,55 @@ WORD_STARTS = LETTERS + string.digits.encode() + bytes([*range(0xC3, 0xE1), *ran
 PLAIN_ADDED_TOKEN = r"<[^\s.,!?;:]+>"
 
 
-class SubwordEncoder:
+class _ChunkEncoder(ABC):
+    """Cuts texts into chunks that no subword spans, and remembers the ids of each chunk."""
+
+    def __init__(self, subword_bytes: Iterable[int]):
+        self._widths = np.fromiter(subword_bytes, np.int32)
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For consecutive slices of the texts: their ids end to end, and the number per text.
+
+        No special ids are added, and a null text has no ids.
+        """
+        for part in slices(texts, LOOKUP_BYTES):
+            chunks, per_text = self._chunks(part)
+            numbers, firsts = self._learn(chunks), boundaries(per_text)
+            for rows in runs(per_text, CHUNKS_PER_SLICE):
+                used = numbers[firsts[rows.start] : firsts[rows.stop]]
+                starts = self._edges[used]
+                lengths = self._edges[used + 1] - starts
+                counts = np.diff(boundaries(lengths)[boundaries(per_text[rows])])
+                yield self._ids[ranges(starts, lengths)], counts
+
+    @abstractmethod
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts' chunks end to end, and their number per text."""
+
+    @abstractmethod
+    def _tokenize(self, chunks: pa.Array) -> list[int]:
+        """The ids of separate chunks, end to end."""
+
+    def _learn(self, chunks: pa.Array) -> np.ndarray:
+        """Each chunk's position among the known ones, after the new ones have been encoded."""
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        n_known = len(self._known)
+        coded = pa.concat_arrays([self._known, chunks]).dictionary_encode()
+        new = coded.dictionary[n_known:]
+        ids = np.hstack([np.int32(self._tokenize(part)) for part in slices(new, BYTES_PER_CALL)])
+        ends = np.searchsorted(boundaries(self._widths[ids]), utf8(new)[1][1:])
+        self._known, self._edges = coded.dictionary, np.append(self._edges, len(self._ids) + ends)
+        self._ids = np.append(self._ids, ids)
+        return coded.indices.to_numpy()[n_known:]
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.string())
+        self._ids, self._edges = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+
+class SubwordEncoder(_ChunkEncoder):
     """A byte-level BPE file of the ``tokenizers`` library; gives exactly that library's ids.
 
     The file is read where the job is submitted, from ``$TOKENIZER_DIR`` unless a path is given.
@@ -46,42 +106,46 @@ class SubwordEncoder:
         self._tokenizer.no_padding()
         if not _is_plain_byte_level(self._tokenizer):
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
-        self._widths = np.array([len(spelling) for spelling in self.spellings()])
+        # A spelling has one character for each byte of its subword.
+        spellings = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        super().__init__(map(len, spellings))
+
+    def _chunks(self, texts):
+        data, offsets = utf8(texts)
+        text, is_cut = data.tobytes(), np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+        is_cut[1:-1] |= _among(text, LETTERS)[:-1] & _among(text, STOPS)[1:]
+        is_cut[:-2] |= _among(text, WHITESPACE)[:-1] & _among(text, WORD_STARTS)[1:]
+        cuts = np.flatnonzero(is_cut)
+        return cut_bytes(data, cuts), np.diff(np.searchsorted(cuts, offsets))
 
-    @property
-    def size(self) -> int:
-        """The number of ids."""
-        return self._tokenizer.get_vocab_size()
+    def _tokenize(self, chunks):
+        encode = self._tokenizer.encode_batch_fast
+        return encode([chunks.to_pylist()], is_pretokenized=True, add_special_tokens=False)[0].ids
 
-    def spellings(self) -> list[str]:
-        """The subword of every id, with one character for each of its bytes."""
-        return [self._tokenizer.id_to_token(number) for number in range(self.size)]
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For consecutive slices of the texts: their ids end to end, and the number per text.
+class WordEncoder(_ChunkEncoder):
+    """Subword ids of a text's words, with A-Z in lower case and one space before each.
 
-        No special ids are added, and a null text has no ids.
-        """
-        data, offsets = utf8(without_nulls(texts))
-        cuts = _safe_cuts(data, offsets)
-        chunks = cut_bytes(data, cuts).dictionary_encode()
-        ids, edges = self._encode_each(chunks.dictionary)
-        kinds, first_chunks = chunks.indices.to_numpy(), np.searchsorted(cuts, offsets)
-        for rows in runs(np.diff(offsets), SLICE_BYTES):
-            firsts = first_chunks[rows.start : rows.stop + 1]
-            used = kinds[firsts[0] : firsts[-1]]
-            starts = edges[used]
-            lengths = edges[used + 1] - starts
-            yield ids[ranges(starts, lengths)], np.diff(boundaries(lengths)[firsts - firsts[0]])
-
-    def _encode_each(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of separate chunks end to end, and the offsets between chunks."""
-        encode, parts = self._tokenizer.encode_batch_fast, []
-        for part in slices(chunks, BYTES_PER_CALL):
-            (encoded,) = encode([part.to_pylist()], is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoded.ids, np.int32))
-        ids = np.concatenate(parts)
-        return ids, np.searchsorted(boundaries(self._widths[ids]), utf8(chunks)[1])
+    The vocabulary is a ``tiktoken`` rank file, from ``$TOKENIZER_DIR`` unless a path is given.
+    ``spellings`` has the bytes of every id.
+    """
+
+    def __init__(self, path: str | None = None):
+        with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS), "rb") as lines:
+            ranks = {b64decode(subword): int(rank) for subword, rank in map(bytes.split, lines)}
+        self.spellings = sorted(ranks, key=ranks.get)
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=WORD_PART, mergeable_ranks=ranks, special_tokens={}
+        )
+        super().__init__(map(len, self.spellings))
+
+    def _chunks(self, texts):
+        words = Words.of(texts)
+        return spaced(words.values), words.counts
+
+    def _tokenize(self, chunks):
+        return self._encoding.encode_ordinary(utf8(chunks)[0].tobytes().decode())
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
@@ -95,19 +159,5 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ``offsets`` between texts, and the places inside them that no token spans."""
-    cuts = []
-    for rows in runs(np.diff(offsets), SLICE_BYTES):
-        start = offsets[rows.start]
-        text = data[start : offsets[rows.stop]].tobytes()
-        is_cut = np.zeros(len(text) + 1, bool)
-        is_cut[offsets[rows] - start] = True
-        is_cut[1:-1] |= _among(text, LETTERS)[:-1] & _among(text, STOPS)[1:]
-        is_cut[:-2] |= _among(text, WHITESPACE)[:-1] & _among(text, WORD_STARTS)[1:]
-        cuts.append(np.flatnonzero(is_cut[:-1]).astype(np.int32) + start)
-    return np.concatenate([*cuts, offsets[-1:]])
-
-
 def _among(text: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(text.translate(bytes(byte in members for byte in range(256))), bool)

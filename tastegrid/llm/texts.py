@@ -74,9 +74,10 @@ class Words:
         counts[filled] = lists.value_lengths().to_numpy()
         return cls(lists.flatten(), counts)
 
-    def spaced(self) -> pa.Array:
-        """Each word with a space before it, so that consecutive words read as a text."""
-        return pc.binary_join_element_wise("", self.values, " ")
+
+def spaced(words: pa.Array) -> pa.Array:
+    """Each word with a space before it, so that consecutive words read as a text."""
+    return pc.binary_join_element_wise("", words, " ")
 
 
 def runs(weights: np.ndarray, limit: int) -> list[slice]:

@@ -23,8 +23,8 @@ from tastegrid.storage.scratch import materialize
 END = ""
 MAX_CARRIED_WORDS = 500_000
 MAX_CARRIED_WORD_BYTES = 40
-# Large slices, since the carried words are hashed anew for each.
-LOOKUP_BYTES = 8 << 20
+# Large slices, since the words known so far are hashed anew for each.
+LOOKUP_BYTES = 4 << 20
 
 _PARTIAL_SCORES = "n_tokens bigint, n_known bigint, log_counts double, others array<string>"
 
@@ -100,9 +100,13 @@ class UnigramModel:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [Words.of(texts).values for texts in slices(batch["text"])]
-        counted = pc.value_counts(pa.chunked_array([*words, pa.repeat(END, batch.num_rows)]))
-        yield pa.record_batch(counted.flatten(), ["word", "n"])
+        seen, counts = pa.array([END]), np.array([batch.num_rows])
+        for texts in slices(batch["text"], LOOKUP_BYTES):
+            coded = pa.concat_arrays([seen, Words.of(texts).values]).dictionary_encode()
+            earlier, counts = counts, np.bincount(coded.indices.to_numpy())
+            counts[: len(seen)] += earlier - 1
+            seen = coded.dictionary
+        yield pa.record_batch({"word": seen, "n": counts})
 
 
 def _score_frequent(
