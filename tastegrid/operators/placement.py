@@ -29,7 +29,7 @@ def list_places(
     """``user_id, product_id, place`` from 1, for the distinct ``targets`` that have both vectors.
 
     Targets are not among the ``ratings``, whose products lose ``penalty``. No list is ever built:
-    a batch of users meets a shard of the catalog, and only counts the products ahead of each target.
+    a batch of users meets a shard of the catalog, and counts the products ahead of each target.
     """
     scored = model.score(targets.select(*PAIR)).where("score IS NOT NULL")
     scored = materialize(scored.join(model.users.toDF("user_id", "features"), "user_id"), "targets")
@@ -64,6 +64,7 @@ def list_places(
 def _count_ahead(tile: pa.Table, rank: int, penalty: float) -> pa.Table:
     items, targets, marks = (tile.filter(pc.equal(tile["role"], r)) for r in (ITEM, QUERY, MARK))
     items = items.sort_by("product_id")
+    marks = marks.filter(pc.is_in(marks["product_id"], items["product_id"]))
     ids, vectors = items["product_id"].to_numpy(), arrays.to_matrix(items["features"], rank)
     users, wanted = arrays.to_matrix(targets["features"], rank), targets["product_id"].to_numpy()
     positions, in_shard = np.searchsorted(ids, wanted), np.isin(wanted, ids)
