@@ -131,6 +131,6 @@ EXPIRY_LOSSES = sql.query(
         GROUP BY user_id)""",
     """SELECT user_id, count(*) FILTER (expired) AS n_expired,
            count(*) FILTER (NOT expired) AS n_kept, coalesce(n_lost, 0) AS n_neighbors_lost,
-           coalesce(n_gained, 0) AS n_neighbors_gained, product_ids
-    FROM marked JOIN lists USING (user_id) LEFT JOIN moves USING (user_id) GROUP BY ALL""",
+           coalesce(n_gained, 0) AS n_neighbors_gained, coalesce(product_ids, []) AS product_ids
+    FROM marked LEFT JOIN lists USING (user_id) LEFT JOIN moves USING (user_id) GROUP BY ALL""",
 )
