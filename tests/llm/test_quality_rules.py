@@ -43,7 +43,8 @@ def test_odd_rows(spark, odd_dir, empty_dir):
 
 def test_too_few_documents_leave_the_verdict_to_the_base_rules(spark):
     judged = quality_rules.judge(documents(spark, [prose(1, 50), "short"]))
-    assert_same_rows(judged.select("doc_id", "kept", "distance"), [(0, True, None), (1, False, None)])
+    expected = [(0, True, None), (1, False, None)]
+    assert_same_rows(judged.select("doc_id", "kept", "distance"), expected)
 
 
 def test_documents_are_held_against_their_own_source_however_often_copied(spark):
