@@ -4,6 +4,8 @@ A table written here outlives any executor, cuts the lineage of the plan that ma
 the optimizer its true size.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -20,14 +22,16 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without one."""
+    """The session's checkpoint folder. A local session without one gets a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastegrid-"))
+    folder = tempfile.mkdtemp(prefix="tastegrid-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

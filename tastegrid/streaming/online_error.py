@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.operators.joins import attach
@@ -17,6 +17,8 @@ EVENTS_SCHEMA = (
     "at timestamp_ntz"
 )
 DAYS_SCHEMA = "requested_on date, n bigint, squared_error double"
+# The events of one user and product in one period are spread over so many tasks.
+SLICES_PER_PERIOD = 1_000
 
 
 def track_error(
@@ -71,14 +73,15 @@ def new_matches(old: DataFrame, new: DataFrame, horizon: timedelta) -> DataFrame
         """stack(2, 'rest', own, -phase, 'start', own + if(is_request, 1, 0), phase)
            AS (pass, period, position)""",
     )
-    so_far = "OVER (PARTITION BY user_id, product_id, pass, period ORDER BY position)"
-    matched = (
-        f"""if(is_new, sum(if(NOT is_request, m{power}, 0)) {so_far},
-               sum(if(NOT is_request AND is_new, m{power}, 0)) {so_far}) AS r{power}"""
+    terms = {
+        f"{name}{power}": f"if(NOT is_request AND {counts}, m{power}, 0)"
+        for name, counts in (("all", "true"), ("new", "is_new"))
         for power in range(3)
-    )
+    }
+    matched = (f"if(is_new, all{power}, new{power}) AS r{power}" for power in range(3))
     return (
-        passes.selectExpr("*", *matched)
+        _running_sums(passes, [*PAIR, "pass", "period"], length / SLICES_PER_PERIOD, terms)
+        .selectExpr("*", *matched)
         .where("is_request AND r0 > 0")
         .selectExpr(
             "date(at) AS requested_on",
@@ -88,6 +91,23 @@ def new_matches(old: DataFrame, new: DataFrame, horizon: timedelta) -> DataFrame
     )
 
 
+def _running_sums(
+    rows: DataFrame, line: list[str], step: float, terms: dict[str, str]
+) -> DataFrame:
+    """Add each term's sum up to the row's ``position`` in its ``line``.
+
+    A line is sorted in slices of ``step``, each shifted by the totals of those before it.
+    """
+    sliced, key = rows.withColumn("slice", F.floor(F.col("position") / step)), [*line, "slice"]
+    sums = {name: F.sum(F.expr(term)) for name, term in terms.items()}
+    earlier = Window.partitionBy(*line).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sliced.groupBy(*key).agg(*(total.alias(name) for name, total in sums.items()))
+    shifts = shifts.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in sums})
+    so_far = Window.partitionBy(*key).orderBy("position")
+    running = {name: F.col(name) + total.over(so_far) for name, total in sums.items()}
+    return sliced.join(shifts, key).withColumns(running)
+
+
 def _events(rows: DataFrame, is_request: bool, key: str, value: str, time: str) -> DataFrame:
     events = usable(rows, value).where(f"{time} IS NOT NULL")
     return events.selectExpr(
