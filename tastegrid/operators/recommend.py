@@ -10,7 +10,8 @@ from tastegrid.operators.joins import attach, fan_out, restrict
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.ordering import best_first, collect_in_order, top_per_group, with_offsets
 from tastegrid.operators.ratings import PAIR
-from tastegrid.operators.similarity import SkewLimits
+from tastegrid.operators.similarity import TASK_ROWS, SkewLimits
+from tastegrid.session import task_count
 from tastegrid.storage.scratch import materialize
 
 
@@ -128,7 +129,8 @@ def _vote_sums(model: NeighborhoodModel, n: int, limits: SkewLimits) -> DataFram
 
     if model.size.longest_history <= limits.long_history:
         # Where Spark broadcasts the ratings, this is the only shuffle up to the finished lists.
-        return summed(links.repartition("user_id").join(theirs, "neighbor_id"))
+        n_tasks = task_count(links.sparkSession, model.size.n_ratings, TASK_ROWS)
+        return summed(links.repartition(n_tasks, "user_id").join(theirs, "neighbor_id"))
 
     longest = _longest_histories(model, n, limits.long_history)
     others = links.join(longest, ["user_id", "neighbor_id"], "left_anti")

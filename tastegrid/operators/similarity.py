@@ -19,11 +19,13 @@ from tastegrid import defaults
 from tastegrid.operators.joins import attach, fan_out, restrict
 from tastegrid.operators.ordering import top_per_group
 from tastegrid.operators.ratings import PAIR
+from tastegrid.session import task_count
 from tastegrid.storage.scratch import materialize
 
 EDGE = ["user_a", "user_b"]
 GRAPH_SCHEMA = "user_a bigint, user_b bigint, similarity double, n_common bigint"
 
+TASK_ROWS = 1_000_000
 # The most products that a user sets aside. Their terms are spelled out one by one, because Spark
 # generates code for plain expressions but interprets higher-order functions.
 MAX_ASIDE = 9
@@ -70,9 +72,7 @@ class Overlaps:
         ratings = ratings.selectExpr(*PAIR, "rating", f"{changed} AS changed")
         if users is not None:
             ratings = restrict(ratings, restrict(ratings, users, "user_id"), "product_id")
-        active = ratings.groupBy("user_id").count().where(f"count >= {min_common}")
-        eligible = attach(ratings, active, "user_id", "left_semi").hint("rebalance", "user_id")
-        eligible = materialize(eligible.sortWithinPartitions("user_id"), "eligible")
+        eligible = _eligible(ratings, min_common, limits)
 
         audiences = eligible.groupBy("product_id").count()
         bestsellers = audiences.where(f"count > {limits.bestseller_raters}")
@@ -226,6 +226,18 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(ends, *(name for name in edges.columns if name not in EDGE))
 
 
+def _eligible(ratings: DataFrame, min_common: int, limits: SkewLimits) -> DataFrame:
+    """The ratings of users who have enough, stored by user; a long history is cut into parts.
+
+    A rating fans out to all raters of its product, so tasks are sized by rows and not by bytes.
+    """
+    active = materialize(ratings.groupBy("user_id").count().where(f"count >= {min_common}"), "keys")
+    n_tasks = task_count(active.sparkSession, active.agg(F.sum("count")).first()[0] or 0, TASK_ROWS)
+    part = F.expr(f"pmod(xxhash64(product_id), ceil(count / {limits.long_history}))")
+    spread = ratings.join(active, "user_id").repartition(n_tasks, "user_id", part)
+    return materialize(spread.drop("count").sortWithinPartitions("user_id"), "eligible")
+
+
 def _set_aside(bestsellers: DataFrame, per_user: int) -> DataFrame:
     """Per user, arrays of the ``ids`` and ``ratings`` set aside, and the ``next`` bestseller."""
     first = top_per_group(bestsellers, ["user_id"], [F.desc("count"), "product_id"], per_user + 1)
