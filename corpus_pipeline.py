@@ -2,7 +2,7 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but
 the last return their input's columns, extra ones included. An empty table stays empty. A row
-without ``doc_id`` cannot be named in a verdict, so the filtering stages let it pass.
+without ``doc_id`` cannot be named for removal, so the filtering stages let it pass.
 """
 
 from pyspark.sql import DataFrame, SparkSession
