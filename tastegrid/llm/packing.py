@@ -7,7 +7,6 @@ sequence ready for every size of piece, so that most are completed exactly.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from math import ceil
 
 import numpy as np
@@ -15,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.arrays import to_lists
 from tastegrid.llm.subwords import SubwordEncoder
-from tastegrid.llm.texts import boundaries, cut_bytes, ranges, record
+from tastegrid.llm.texts import boundaries, cut_bytes, owners, ranges, record
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
@@ -25,7 +23,7 @@ END_ID = 1
 DOCS_PER_STREAM = 10_000
 
 ID_TYPE = np.dtype("<u4")
-_PIECES = "array<struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>>"
+_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
 def cut_documents(
@@ -37,10 +35,14 @@ def cut_documents(
     only. ``ids`` holds little-endian unsigned 32-bit integers. Repeated rows are each cut.
     """
 
-    def pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_cut(*each, length, end_id) for each in encoder.encode(texts)])
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids = batch["doc_id"]
+            for ids, counts in encoder.encode(batch["text"]):
+                yield _cut(doc_ids, ids, counts, length, end_id)
+                doc_ids = doc_ids[len(counts) :]
 
-    return docs.select("doc_id", F.inline_outer(F.arrow_udf(pieces, _PIECES)("text")))
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pieces, _PIECES)
 
 
 def place_pieces(
@@ -55,6 +57,17 @@ def place_pieces(
     ids are unique but not consecutive. Arrival order is a hash of ``doc_id`` and ``start``, so
     the result depends neither on partitioning nor on retried tasks.
     """
+
+    def places(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current = packer = None
+        for streams, sizes in batches:
+            sequences, offsets = np.zeros((2, len(sizes)), np.int64)
+            for row, (stream, size) in enumerate(zip(streams.to_pylist(), sizes.to_pylist())):
+                if stream != current:
+                    current, packer = stream, SumOfSquaresPacker(length)
+                sequences[row], offsets[row] = packer.place(size)
+            yield record(sequence=sequences, offset=offsets)
+
     pieces = pieces.drop("sequence_id", "offset")
     n_streams = max(1, ceil(n_docs / docs_per_stream))
     arrival = F.xxhash64("doc_id", "start", "length")
@@ -64,9 +77,12 @@ def place_pieces(
         F.struct("*").alias("piece"),
     )
     ordered = dealt.repartition(n_streams, "stream").sortWithinPartitions(*dealt.columns)
-    schema = dealt.selectExpr("piece", "0L AS sequence_id", "0L AS offset").schema.toNullable()
-    placed = ordered.mapInArrow(partial(_place, n_streams=n_streams, length=length), schema)
-    return placed.select("piece.*", "sequence_id", "offset")
+    # A place depends on the rows before it, so the optimizer must leave their order alone. Only
+    # two numbers per piece go to Python; the ids wait in the JVM.
+    place = F.arrow_udf(places, "sequence bigint, offset bigint").asNondeterministic()
+    placed = ordered.withColumn("place", place("stream", "piece.length"))
+    sequence_id = (F.col("place.sequence") * n_streams + F.col("stream")).alias("sequence_id")
+    return placed.select("piece.*", sequence_id, "place.offset")
 
 
 def assemble_sequences(
@@ -121,28 +137,13 @@ class SumOfSquaresPacker:
         return room - int(change[::-1].argmin())
 
 
-def _cut(ids: np.ndarray, counts: np.ndarray, length: int, end_id: int) -> pa.Array:
+def _cut(
+    doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, length: int, end_id: int
+) -> pa.RecordBatch:
     ended = np.insert(ids, np.cumsum(counts), end_id).astype(ID_TYPE)
     n_pieces = counts // length + 1
     doc_tokens, starts = np.repeat(counts + 1, n_pieces), ranges(0, n_pieces) * length
     lengths = np.minimum(doc_tokens - starts, length)
     packed = cut_bytes(ended, boundaries(lengths) * ID_TYPE.itemsize, pa.binary())
-    pieces = record(start=starts, length=lengths, doc_tokens=doc_tokens, ids=packed)
-    return to_lists(pieces, n_pieces)
-
-
-def _place(
-    batches: Iterator[pa.RecordBatch], n_streams: int, length: int
-) -> Iterator[pa.RecordBatch]:
-    current = packer = None
-    for batch in batches:
-        sequence_ids, offsets = np.zeros((2, batch.num_rows), np.int64)
-        sizes = batch["piece"].field("length").to_pylist()
-        for row, (stream, size) in enumerate(zip(batch["stream"].to_pylist(), sizes)):
-            if stream != current:
-                current, packer = stream, SumOfSquaresPacker(length)
-            sequence, offsets[row] = packer.place(size)
-            sequence_ids[row] = sequence * n_streams + stream
-        yield pa.record_batch(
-            {"piece": batch["piece"], "sequence_id": sequence_ids, "offset": offsets}
-        )
+    columns = [doc_ids.take(owners(n_pieces)), starts, lengths, doc_tokens, packed]
+    return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])

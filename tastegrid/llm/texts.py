@@ -32,7 +32,9 @@ def text_udf(
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts with about ``size`` bytes each; null becomes empty."""
     texts = without_nulls(texts)
-    return (texts[rows] for rows in runs(pc.binary_length(texts).to_numpy(), size))
+    yield from (texts[rows] for rows in runs(pc.binary_length(texts).to_numpy(), size))
+    # Workers outlive their tasks, and would otherwise each keep their largest footprint.
+    pa.default_memory_pool().release_unused()
 
 
 def without_nulls(texts: pa.Array) -> pa.Array:
