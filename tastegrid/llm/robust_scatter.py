@@ -19,6 +19,7 @@ from tastegrid.llm.tables import join_side
 
 SHELLS_PER_DOUBLING = 16
 INNERMOST_SHELL = 1e-6
+MEDIAN_BINS_PER_SPREAD = 4
 
 
 @dataclass(frozen=True)
@@ -41,10 +42,7 @@ class RobustScatter:
 
         Steps end when no group's log-determinant falls by more than ``tolerance``.
         """
-        axes = range(self.dimensions)
-        medians = (F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"center{i}") for i in axes)
-        start = points.groupBy("group").agg(F.count("*").alias("n"), *medians)
-        start = start.where(F.col("n") >= self.min_points).selectExpr(
+        start = self._medians(points).where(F.col("n") >= self.min_points).selectExpr(
             "* EXCEPT (n)",
             *(f"{int(i == j)}D AS {_cell(i, j)}" for i, j in self._cells()),
             "double('inf') AS log_det",
@@ -63,6 +61,18 @@ class RobustScatter:
     def _cells(self) -> list[tuple[int, int]]:
         return list(combinations_with_replacement(range(self.dimensions), 2))
 
+    def _medians(self, points: DataFrame) -> DataFrame:
+        """Per group, ``n`` and the medians, from histograms so that no order of rows matters."""
+        width, axes = self.min_spread / MEDIAN_BINS_PER_SPREAD, range(self.dimensions)
+        bins = F.posexplode(F.array(*(F.rint(F.col(f"x{i}") / width) * width for i in axes)))
+        binned = points.select("group", bins.alias("axis", "x"))
+        whole = Window.partitionBy("group", "axis")
+        counts = binned.groupBy(*binned.columns).count().withColumns(
+            {"n": F.sum("count").over(whole), "up_to": F.sum("count").over(whole.orderBy("x"))}
+        )
+        medians = (F.expr(f"min(x) FILTER (WHERE axis = {i}) AS center{i}") for i in axes)
+        return counts.where("2 * up_to >= n").groupBy("group", "n").agg(*medians)
+
     def _located(self, points: DataFrame, estimates: DataFrame, how: str) -> DataFrame:
         offsets = (f"x{i} - center{i} AS d{i}" for i in range(self.dimensions))
         terms = (f"{2 - (i == j)} * {_cell(i, j)} * d{i} * d{j}" for i, j in self._cells())
