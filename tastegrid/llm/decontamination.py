@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.kernels.arrays import to_lists
 from tastegrid.llm.suffix_arrays import BREAK, SuffixArray
-from tastegrid.llm.tables import without
+from tastegrid.llm.tables import row_key, without
 from tastegrid.llm.texts import (
     NON_ALPHANUMERIC,
     Words,
@@ -60,17 +60,11 @@ def find_contamination(
     A null text has no words, and an item without words matches nothing. Repeated items count
     once; an item without id still matches.
     """
-    docs, finished = docs.select("doc_id", "text"), []
     *earlier, last = _blocks(benchmark, block_bytes)
-    # Earlier blocks run on their own and leave only their matches, so a task holds one at a time.
-    for block in earlier:
-        found = _search(docs, block, min_words).select(_row_key(), F.explode("found.matches"))
-        finished.append(materialize(found.toDF("key", "match").distinct(), "matches"))
-
-    found, matches = _search(docs, last, min_words), F.col("found.matches")
-    if finished:
-        more = reduce(DataFrame.union, finished).groupBy("key").agg(F.collect_list("match"))
-        found = found.select(_row_key(), "doc_id", "found")
+    key, matches = row_key("text").alias("key"), F.col("found.matches")
+    found = docs.select("doc_id", key, _search(last, min_words).alias("found"))
+    if earlier:
+        more = _stored_matches(docs, earlier, min_words).groupBy("key").agg(F.collect_list("match"))
         found = found.join(materialize(more.toDF("key", "more"), "matches"), "key", "left")
         matches = F.concat(matches, F.coalesce("more", F.array()))
     found = found.select("doc_id", "found.n_words", F.sort_array(matches).alias("matches"))
@@ -92,10 +86,20 @@ def longest_matches(found: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_MATCH_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_words: int = MIN_MATCH_WORDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows whose ``doc_id`` has no match in the benchmark, and those without an id."""
-    return without(docs, find_contamination(docs, benchmark, min_words).where("n_hit > 0"))
+    """The rows whose own ``text`` has no match in the benchmark, whatever their id.
+
+    With a benchmark of one block, this is a filter in a single pass that shuffles nothing.
+    """
+    *earlier, last = _blocks(benchmark, block_bytes)
+    if earlier:
+        matched = _stored_matches(docs, earlier, min_words).select("key")
+        docs = without(docs, row_key("text"), matched)
+    return docs.where(F.size(_search(last, min_words)["matches"]) == 0)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -107,13 +111,20 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(block == number) for number in range(n_blocks)]
 
 
-def _search(docs: DataFrame, block: DataFrame, min_words: int) -> DataFrame:
+def _search(block: DataFrame, min_words: int) -> Column:
+    """A struct of ``n_words`` and the ``matches`` of the column ``text`` in one block."""
     items = _Items.of(block.toArrow(), min_words)
-    return docs.withColumn("found", text_udf(items.search, _FOUND, SHARD_BYTES)("text"))
+    return text_udf(items.search, _FOUND, SHARD_BYTES)("text")
 
 
-def _row_key() -> Column:
-    return F.sha2(F.concat_ws(" ", F.isnull("doc_id"), "doc_id", "text"), 256).alias("key")
+def _stored_matches(docs: DataFrame, blocks: list[DataFrame], min_words: int) -> DataFrame:
+    """``key, match``. Blocks run on their own and leave only their matches, so a task holds one."""
+    stored = []
+    for block in blocks:
+        found = docs.select(row_key("text").alias("key"), _search(block, min_words).alias("found"))
+        matches = found.select("key", F.explode("found.matches").alias("match"))
+        stored.append(materialize(matches.distinct(), "matches"))
+    return reduce(DataFrame.union, stored)
 
 
 def _covered_words(matches: Column) -> Column:

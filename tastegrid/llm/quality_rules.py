@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm.expressions import bind
 from tastegrid.llm.robust_scatter import RobustScatter, chi_square_quantile
-from tastegrid.llm.tables import without
+from tastegrid.llm.tables import row_key, without
 from tastegrid.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -86,8 +86,11 @@ def judge(docs: DataFrame, tail: float = TAIL, scatter: RobustScatter = SCATTER)
 
 
 def drop_rejected(docs: DataFrame, tail: float = TAIL) -> DataFrame:
-    """The rows whose ``doc_id`` is not rejected by ``judge``, and those without an id."""
-    return without(docs, judge(docs, tail).where("NOT kept"))
+    """The rows that ``judge`` keeps, each on its own merits even if ids are null or repeated."""
+    columns = ("text", "lang", "source")
+    key = row_key(*columns)
+    judged = judge(docs.select(key.alias("doc_id"), *columns), tail)
+    return without(docs, key, judged.where("NOT kept").select("doc_id"))
 
 
 def _statistic_vector() -> dict[str, Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tastegrid.llm.hamming import IndexLimits, linked_groups
-from tastegrid.llm.tables import join_side, without
+from tastegrid.llm.tables import join_side, row_key, without
 from tastegrid.llm.texts import Words, boundaries, owners, ranges, spaced, text_udf, utf8
 from tastegrid.operators.ordering import top_per_group
 from tastegrid.storage.scratch import materialize
@@ -53,18 +53,22 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Of each class the row with the smallest ``doc_id``, once, and the rows without an id."""
-    classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    by_id = classes.groupBy("doc_id").agg(
-        F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("n_rows")
-    )
-    affected = materialize(by_id.where("NOT stays OR n_rows > 1"), "affected")
-    kept, repeated = without(docs, affected), affected.where("stays").select("doc_id")
+    """Exactly one row of each class: that with the smallest ``doc_id``, a null id counting last.
+
+    Rows that share an id but not a class all stay. Ties are broken by the rows' content.
+    """
+    key = row_key("text")
+    keyed = docs.select(key.alias("doc_id"), "text")
+    classes = near_duplicate_classes(keyed, shingle_words, max_distance)
+    verdicts = classes.selectExpr("doc_id AS key", "doc_id = component_id AS stays")
+    affected = verdicts.groupBy("key", "stays").count().where("NOT stays OR count > 1")
+    affected = materialize(affected, "affected")
+    kept, repeated = without(docs, key, affected.select("key")), affected.where("stays")
     if repeated.isEmpty():
         return kept
-    rows = docs.select("doc_id", F.struct("*").alias("doc"))
-    rows = rows.join(join_side(repeated, "repeated"), "doc_id")
-    return kept.union(top_per_group(rows, ["doc_id"], ["doc.text"], 1).select("doc.*"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    rows = rows.join(join_side(repeated.select("key"), "repeated"), "key")
+    return kept.union(top_per_group(rows, ["key"], [F.to_json("doc")], 1).select("doc.*"))
 
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

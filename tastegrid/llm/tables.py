@@ -1,7 +1,8 @@
-"""The corpus tables, and ways to select documents by id without moving their texts."""
+"""The corpus tables, and ways to select documents by key without moving their texts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tastegrid import defaults
 from tastegrid.functions.draws import uniform_draw
@@ -29,14 +30,23 @@ def join_side(table: DataFrame, label: str) -> DataFrame:
     A larger one is shuffled. Being a plain scan, it then lets Spark split the join's hot keys.
     """
     stored = materialize(table, label)
-    small = stored.count() * len(stored.columns) <= MAX_BROADCAST_VALUES
+    small = stored.count() * _n_values(stored.schema) <= MAX_BROADCAST_VALUES
     return F.broadcast(stored) if small else stored
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``. A row without id stays."""
-    ids = join_side(dropped.select("doc_id"), "dropped")
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+def row_key(*columns: str) -> Column:
+    """A row's ``doc_id`` with a hash of ``columns``, which tells rows of the same or no id apart.
+
+    Keys are never null. They sort by id, with missing ids last.
+    """
+    content = F.xxhash64(*map(F.isnull, columns), *columns).alias("content")
+    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", content)
+
+
+def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is not in the only column of ``dropped``."""
+    keys = join_side(dropped.toDF("key").distinct(), "dropped")
+    return docs.join(keys, key == keys["key"], "left_anti")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -53,3 +63,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     thinned = known.where(F.col("draw") * known.count() < 2 * max_examples)
     chosen = materialize(thinned.orderBy("draw", "doc_id").limit(max_examples), "sample")
     return docs.select("doc_id", "text").join(F.broadcast(chosen.drop("draw")), "doc_id")
+
+
+def _n_values(kind: DataType) -> int:
+    return sum(_n_values(field.dataType) for field in kind) if isinstance(kind, StructType) else 1

@@ -75,3 +75,10 @@ def test_near_copies_go(spark):
     text = prose(1, 3000)
     docs = documents(spark, [prose(2, 3000), text + " extra", text, text.upper(), None, ""])
     assert sorted(row.doc_id for row in simhash.drop_near_duplicates(docs).collect()) == [0, 1, 4]
+
+
+def test_one_row_stays_of_a_class_without_ids_or_with_tied_ones(spark):
+    first, second = prose(1, 50), prose(2, 50)
+    rows = [(None, first), (None, first), (3, second), (3, second.upper()), (None, second)]
+    kept = simhash.drop_near_duplicates(table_of(spark, rows, "doc_id bigint, text string"))
+    assert_same_rows(kept.selectExpr("doc_id", "lower(text)"), [(None, first), (3, second)])
