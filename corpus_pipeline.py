@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return their input's columns, extra ones included. An empty table stays empty. A row
-without ``doc_id`` cannot be named for removal, so the filtering stages let it pass.
+the last return their input's columns, extra ones included. An empty table stays empty. Every row is
+judged by its own content, also where its ``doc_id`` is null or shared with other rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
