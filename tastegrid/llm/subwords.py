@@ -114,8 +114,10 @@ class SubwordEncoder(_ChunkEncoder):
         data, offsets = utf8(texts)
         text, is_cut = data.tobytes(), np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
+        # The first word of a text has no bearing on the white space that ends the text before it.
+        inner_starts = _among(text, WORD_STARTS) & ~is_cut[:-1]
         is_cut[1:-1] |= _among(text, LETTERS)[:-1] & _among(text, STOPS)[1:]
-        is_cut[:-2] |= _among(text, WHITESPACE)[:-1] & _among(text, WORD_STARTS)[1:]
+        is_cut[:-2] |= _among(text, WHITESPACE)[:-1] & inner_starts[1:]
         cuts = np.flatnonzero(is_cut)
         return cut_bytes(data, cuts), np.diff(np.searchsorted(cuts, offsets))
 
