@@ -21,6 +21,7 @@ SEQUENCE_LENGTH = 2048
 END_ID = 1
 # Pieces are dealt into streams that are packed independently. Longer streams need less padding.
 DOCS_PER_STREAM = 10_000
+BYTES_PER_STREAM = 32 << 20
 
 ID_TYPE = np.dtype("<u4")
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -45,13 +46,19 @@ def cut_documents(
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pieces, _PIECES)
 
 
-def place_pieces(
-    pieces: DataFrame,
-    n_docs: int,
-    length: int = SEQUENCE_LENGTH,
-    docs_per_stream: int = DOCS_PER_STREAM,
-) -> DataFrame:
-    """Set ``sequence_id`` and ``offset`` on the pieces of about ``n_docs`` documents.
+def stream_count(
+    docs: DataFrame, max_docs: int = DOCS_PER_STREAM, max_bytes: int = BYTES_PER_STREAM
+) -> int:
+    """Enough streams for each to get about ``max_docs`` texts and ``max_bytes`` at most; 1 or more.
+
+    A text has no more ids than bytes, so a few very long texts are spread like many short ones.
+    """
+    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return max(1, ceil(n_docs / max_docs), ceil((n_bytes or 0) / max_bytes))
+
+
+def place_pieces(pieces: DataFrame, n_streams: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Set ``sequence_id`` and ``offset`` on pieces, which are dealt evenly into ``n_streams``.
 
     Other columns are carried along. The pieces of a sequence are gapless from offset 0; sequence
     ids are unique but not consecutive. Arrival order is a hash of ``doc_id`` and ``start``, so
@@ -69,7 +76,6 @@ def place_pieces(
             yield record(sequence=sequences, offset=offsets)
 
     pieces = pieces.drop("sequence_id", "offset")
-    n_streams = max(1, ceil(n_docs / docs_per_stream))
     arrival = F.xxhash64("doc_id", "start", "length")
     dealt = pieces.select(
         F.pmod(arrival, F.lit(n_streams)).alias("stream"),

@@ -87,7 +87,7 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.cut_documents(docs, SubwordEncoder()).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
     )
-    return packing.place_pieces(pieces, docs.count())
+    return packing.place_pieces(pieces, packing.stream_count(docs))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
