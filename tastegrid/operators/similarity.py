@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
+from tastegrid.functions.draws import uniform_draw
 from tastegrid.operators.joins import attach, fan_out, restrict
 from tastegrid.operators.ordering import top_per_group
 from tastegrid.operators.ratings import PAIR
@@ -26,6 +27,8 @@ EDGE = ["user_a", "user_b"]
 GRAPH_SCHEMA = "user_a bigint, user_b bigint, similarity double, n_common bigint"
 
 TASK_ROWS = 1_000_000
+# A share that is read from so many sampled edges has a standard error of at most 0.16%.
+SAMPLE_EDGES = 100_000
 # The most products that a user sets aside. Their terms are spelled out one by one, because Spark
 # generates code for plain expressions but interprets higher-order functions.
 MAX_ASIDE = 9
@@ -199,6 +202,28 @@ def cosine_graph(
     return edges.drop("changed", "n_met")
 
 
+def sampled_graph(
+    ratings: DataFrame,
+    min_edges: int = SAMPLE_EDGES,
+    min_common: int = defaults.MIN_COMMON,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """A stored, uniform sample of at least ``min_edges`` edges of ``cosine_graph``, or all of them.
+
+    Users get random colours and only those of one colour meet, so that the other pairs are never
+    formed (Pagh and Tsourakakis, IPL 2012). All edges have the same chance, any two independently.
+    If too few come out, the graph is sampled again with fewer colours.
+    """
+    n_colours = max(1, ratings.count() // min_edges)
+    while True:
+        colour = F.floor(uniform_draw(seed, "user_id") * n_colours)
+        apart = ratings.withColumn("product_id", F.xxhash64("product_id", colour))
+        edges = materialize(cosine_graph(apart, min_common), "edges")
+        if n_colours == 1 or (n_edges := edges.count()) >= min_edges:
+            return edges
+        n_colours = max(1, n_colours * (n_edges + 1) // (2 * min_edges))
+
+
 def changed_edges(
     ratings: DataFrame, min_common: int = defaults.MIN_COMMON, limits: SkewLimits = SkewLimits()
 ) -> DataFrame:

@@ -79,13 +79,20 @@ def product_neighbors(spark: SparkSession, data_dir: str, k: int = defaults.NEIG
 
 
 def approx_similarity_quantiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99)
+    spark: SparkSession,
+    data_dir: str,
+    percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99),
+    min_edges: int = similarity.SAMPLE_EDGES,
 ) -> DataFrame:
-    """Estimate percentiles of similarity and overlap across the graph, to choose thresholds."""
+    """Estimate percentiles of similarity and overlap across the graph, to choose thresholds.
+
+    They are read from a sample of the edges of all users, large enough for ranks within 1%.
+    """
+    edges = similarity.sampled_graph(inputs.stored_ratings(spark, data_dir), min_edges)
     shares = [percent / 100 for percent in percents]
     measures = ("similarity", "n_common")
     sketches = (F.percentile_approx(name, shares, 1_000).alias(name) for name in measures)
-    quantiles = user_cosine(spark, data_dir).agg(F.lit(list(percents)).alias("pct"), *sketches)
+    quantiles = edges.agg(F.lit(list(percents)).alias("pct"), *sketches)
     return quantiles.select(F.inline(F.arrays_zip("pct", *measures)))
 
 
