@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm.subwords import SubwordEncoder
-from tastegrid.llm.texts import boundaries, cut_bytes, owners, ranges, record
+from tastegrid.llm.subwords import LOOKUP_BYTES, SubwordEncoder
+from tastegrid.llm.texts import boundaries, cut_bytes, limit_batches, owners, ranges, record
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
@@ -34,7 +34,10 @@ def cut_documents(
 
     A document's ids are those of its ``text``, then ``end_id``; a null or empty text has that id
     only. ``ids`` holds little-endian unsigned 32-bit integers. Repeated rows are each cut.
+
+    A session without a limit on the bytes of an Arrow batch is given one, and keeps it.
     """
+    limit_batches(docs.sparkSession, LOOKUP_BYTES)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,11 +7,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on in slices of about this size, which keeps temporary arrays small.
 SLICE_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The bytes that separate words, under the two definitions in use.
 WHITESPACE = b" \t\n\v\f\r"
@@ -29,6 +30,15 @@ def text_udf(
     return F.arrow_udf(of_text, schema)
 
 
+def limit_batches(spark: SparkSession, size: int) -> None:
+    """Let the session send Python batches of about ``size`` bytes, unless it has its own limit.
+
+    Spark's default is 64 MB, and a task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, size)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts with about ``size`` bytes each; null becomes empty."""
     texts = without_nulls(texts)
