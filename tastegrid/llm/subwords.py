@@ -112,18 +112,17 @@ class SubwordEncoder(_ChunkEncoder):
 
     def _chunks(self, texts):
         data, offsets = utf8(texts)
-        text, is_cut = data.tobytes(), np.zeros(len(data) + 1, bool)
+        is_cut = _partings(data, offsets)
         is_cut[offsets] = True
-        # The first word of a text has no bearing on the white space that ends the text before it.
-        inner_starts = _among(text, WORD_STARTS) & ~is_cut[:-1]
-        is_cut[1:-1] |= _among(text, LETTERS)[:-1] & _among(text, STOPS)[1:]
-        is_cut[:-2] |= _among(text, WHITESPACE)[:-1] & inner_starts[1:]
         cuts = np.flatnonzero(is_cut)
         return cut_bytes(data, cuts), np.diff(np.searchsorted(cuts, offsets))
 
     def _tokenize(self, chunks):
+        # Every input has a fixed cost, so chunks stay joined where the tokenizer parts them itself.
+        data, offsets = utf8(chunks)
+        inputs = cut_bytes(data, np.union1d(0, offsets[~_partings(data, offsets)[offsets]]))
         encode = self._tokenizer.encode_batch_fast
-        return encode([chunks.to_pylist()], is_pretokenized=True, add_special_tokens=False)[0].ids
+        return encode([inputs.to_pylist()], is_pretokenized=True, add_special_tokens=False)[0].ids
 
 
 class WordEncoder(_ChunkEncoder):
@@ -161,5 +160,16 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _partings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each place before, between and after the bytes of texts, whether a cut changes no id."""
+    text, (parts, opens_text) = data.tobytes(), np.zeros((2, len(data) + 1), bool)
+    opens_text[offsets] = True
+    # The first word of a text has no bearing on the white space that ends the text before it.
+    inner_starts = _among(text, WORD_STARTS) & ~opens_text[:-1]
+    parts[1:-1] = _among(text, LETTERS)[:-1] & _among(text, STOPS)[1:]
+    parts[:-2] |= _among(text, WHITESPACE)[:-1] & inner_starts[1:]
+    return parts
+
+
 def _among(text: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(text.translate(bytes(byte in members for byte in range(256))), bool)
