@@ -18,9 +18,14 @@ def attach(
     return rows.join(materialize(per_key, "keys"), key, how)
 
 
+def stored_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key``, stored for the reasons given in ``attach``."""
+    return materialize(rows.select(key).distinct(), "keys")
+
+
 def restrict(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in ``others``."""
-    return attach(rows, others.select(key).distinct(), key, "left_semi").select(*rows.columns)
+    return rows.join(stored_keys(others, key), key, "left_semi").select(*rows.columns)
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_salt: int) -> DataFrame:

@@ -81,12 +81,15 @@ def most_popular(
     users: DataFrame,
     n: int = defaults.LIST_LENGTH,
     skip: DataFrame | None = None,
+    audiences: DataFrame | None = None,
 ) -> DataFrame:
     """``user_id, rank, product_id``: the most rated products that each of ``users`` has not rated.
 
-    The pairs in ``skip`` are passed over as well.
+    The pairs in ``skip`` are passed over as well. Given ``audiences``, the ``count`` of ratings per
+    ``product_id``, only the ``ratings`` of these users are needed.
     """
-    audiences = ratings.groupBy("product_id").count()
+    if audiences is None:
+        audiences = ratings.groupBy("product_id").count()
     chart, _ = with_offsets(audiences, [F.desc("count"), "product_id"], name="place")
     chart = materialize(chart.select("product_id", "place"), "chart")
     taken = ratings.select(*PAIR)
@@ -97,16 +100,22 @@ def most_popular(
 
 
 def fill_with_popular(
-    ranked: DataFrame, ratings: DataFrame, users: DataFrame, n: int = defaults.LIST_LENGTH
+    ranked: DataFrame,
+    ratings: DataFrame,
+    users: DataFrame,
+    n: int = defaults.LIST_LENGTH,
+    audiences: DataFrame | None = None,
 ) -> DataFrame:
     """Extend the lists of ``users`` to ``n`` with the most rated products that are new to them.
 
     Returns ``user_id, rank, product_id, source``, the source being ``neighbors`` or ``popular``.
+    ``audiences`` is as in ``most_popular``.
     """
     ranked = materialize(ranked.select("user_id", "rank", "product_id"), "ranked")
     full = ranked.where(f"rank = {n}")
     short = users.select("user_id").dropna().distinct().join(full, "user_id", "left_anti")
-    popular = most_popular(ratings, short, n, skip=ranked).withColumn("source", F.lit("popular"))
+    popular = most_popular(ratings, short, n, skip=ranked, audiences=audiences)
+    popular = popular.withColumn("source", F.lit("popular"))
     offers = ranked.withColumn("source", F.lit("neighbors")).union(popular)
     return top_per_group(offers, ["user_id"], [F.col("source") == "popular", "rank"], n)
 

@@ -84,7 +84,7 @@ class StoredTable:
         """Add the values of ``rows``, in which a key may repeat, to those stored for their keys."""
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
         added = materialize(rows.groupBy(*self.keys).agg(*sums), "added")
-        before = self.read(version - 1, near=added).join(added, self.keys, "left_semi")
+        before = self.lookup(added.select(*self.keys), version - 1)
         self.upsert(added.unionByName(before).groupBy(*self.keys).agg(*sums), version)
 
     def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
@@ -92,11 +92,23 @@ class StoredTable:
 
         With ``near``, only the buckets in which those rows would lie are read.
         """
+        return self._current(self._runs(as_of, near))
+
+    def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows of ``read`` that match a row of ``wanted``, which has some of the key columns.
+
+        Rows are picked before their runs are merged. So if ``wanted`` is a stored table that is
+        small enough to be broadcast, no other row is shuffled.
+        """
+        near = wanted if self._bucket_by in wanted.columns else None
+        return self._current(self._runs(as_of, near), wanted)
+
+    def _runs(self, as_of: int | None, near: DataFrame | None) -> Collection[list[_Run]]:
         buckets = self._buckets(as_of)
         if near is not None and buckets:
             wanted = near.select(self._bucket()).distinct().collect()
             buckets = {bucket: buckets[bucket] for (bucket,) in wanted}
-        return self._current(buckets.values())
+        return buckets.values()
 
     def _merge_full_levels(self, version: int) -> None:
         for level in count():
@@ -109,12 +121,18 @@ class StoredTable:
                 return
             self._write(self._newest(full), version, level + 1)
 
-    def _current(self, buckets: Collection[list[_Run]]) -> DataFrame:
-        return self._newest(buckets).where("NOT _removed").drop("_removed", "_version")
+    def _current(
+        self, buckets: Collection[list[_Run]], wanted: DataFrame | None = None
+    ) -> DataFrame:
+        return self._newest(buckets, wanted).where("NOT _removed").drop("_removed", "_version")
 
-    def _newest(self, buckets: Collection[list[_Run]]) -> DataFrame:
+    def _newest(
+        self, buckets: Collection[list[_Run]], wanted: DataFrame | None = None
+    ) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.schema}, _removed boolean, _version int")
         rows = reader.parquet(*(run.path for runs in buckets for run in runs))
+        if wanted is not None:
+            rows = rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
         if not self.keys or all(len(runs) <= 1 for runs in buckets):
             return rows
         values = (name for name in rows.columns if name not in self.keys)

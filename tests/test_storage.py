@@ -7,8 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tastegrid.operators.maintained import RecommendationLists, UserMeans
+from tastegrid.operators.maintained import Audiences, RecommendationLists, UserMeans
 from tastegrid.operators.ordering import with_offsets
+from tastegrid.operators.ratings import PAIR, RATINGS_SCHEMA
 from tastegrid.plans import ingest, recommendations, similarity
 from tastegrid.plans import inputs_sql as sql
 from tastegrid.plans.recommendations_sql import LISTS
@@ -74,6 +75,30 @@ def test_a_batch_of_one_user_touches_one_bucket(spark, tmp_path, monkeypatch):
     assert read and len({file.parent.name for file in read | written}) == 1
 
 
+def test_a_lookup_picks_its_rows_before_any_shuffle(spark, tmp_path, capsys):
+    table = StoredTable(OutputFolder(spark, str(tmp_path)), RATINGS_SCHEMA, PAIR)
+    table.upsert(table_of(spark, [(user, id, 1.0) for user in range(3) for id in (7, 8)]))
+    table.upsert(table_of(spark, [(0, 7, 2.0)]), removed=table_of(spark, [(1, 7, None)]))
+    wanted = materialize(table_of(spark, [(7,)], "product_id bigint"), "keys")
+    assert_same_rows(table.lookup(wanted), [(0, 7, 2.0), (2, 7, 1.0)])
+    assert_same_rows(table.lookup(wanted, as_of=0), [(user, 7, 1.0) for user in range(3)])
+
+    table.lookup(wanted).explain()
+    above, below = capsys.readouterr().out.split("LeftSemi")
+    assert "hashpartitioning" in above and "hashpartitioning" not in below
+
+
+def test_an_audience_counts_neither_revisions_nor_replays(spark, tmp_path):
+    folder = OutputFolder(spark, str(tmp_path))
+    ratings = StoredTable(folder.child("ratings"), RATINGS_SCHEMA, PAIR)
+    audiences = Audiences(folder.child("audiences"), ratings)
+    batches = {1: [(1, 7, 1.0), (2, 7, 1.0)], 2: [(1, 7, 5.0), (3, 7, 1.0), (1, 8, 1.0)]}
+    for version in (1, 2, 2):
+        audiences.apply(ratings.upsert(table_of(spark, batches[version]), version), version)
+    assert_same_rows(audiences.counts.read(1), [(7, 2)])
+    assert_same_rows(audiences.counts.read(), [(7, 3), (8, 1)])
+
+
 def test_a_replayed_version_changes_nothing(spark, table):
     table.upsert(table_of(spark, [(1, "first")], SCHEMA), version=0)
     table.upsert(table_of(spark, [(1, "again")], SCHEMA), version=0)
