@@ -68,7 +68,7 @@ def keep_lists_published(
     def store(batch: DataFrame, version: int) -> None:
         log = csv_files.parse_ratings(_positioned(batch), header=False)
         sent = arrivals.upsert(ratings.latest(log, order="line_no"), version)
-        lists.apply(arrivals.read(version, near=sent).join(sent, PAIR, "left_semi"), version)
+        lists.apply(arrivals.lookup(sent.select(*PAIR), version), version)
         folder.publish(named())
 
     run_batches(lines, store, folder, trigger, direct=True)
