@@ -4,10 +4,16 @@ The learned operators leave one fold of the documents out and mark it as ``held_
 their reports show how they do on unseen text.
 """
 
+from decimal import Decimal
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm import decontamination, packing, quality_rules, secret_scan, sharding, simhash
+from tastegrid.llm.chat_formatting import format_conversations, read_back
+from tastegrid.llm.clustering import CentroidModel, cluster_summary
+from tastegrid.llm.filter_audit import audit_filters, standard_filters
 from tastegrid.llm.language import LanguageIdentifier
 from tastegrid.llm.lm_scoring import AttentionScorer
 from tastegrid.llm.quality_classifier import QualityClassifier
@@ -15,6 +21,7 @@ from tastegrid.llm.subwords import SubwordEncoder, WordEncoder
 from tastegrid.llm.tables import in_fold, read
 from tastegrid.llm.toxicity import ToxicityModel
 from tastegrid.llm.unigram import UnigramModel
+from tastegrid.storage.scratch import materialize
 
 # The score from which a classifier predicts label 1.
 DECISION_THRESHOLD = 0.3
@@ -124,6 +131,53 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, as counts and digests read from that text."""
+    return read_back(format_conversations(turns))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language, step by step and in all their orders.
+
+    A to D are the standard filters, and E removes copies.
+    """
+    labels = read(spark, data_dir, "labels")
+    audit = audit_filters(
+        read(spark, data_dir, "documents"),
+        dict(zip("ABCD", standard_filters().values())),
+        copy_filter="E",
+        tracked={"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")},
+    )
+    counts = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
+    order = F.array_join("filter_order", "").alias("filter_order")
+    return audit.select("part", order, "step", *counts)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster, with the summed distances and a digest of its centroid.
+
+    A distance or a sum that does not fit in 64 bits is null.
+    """
+    embeddings = read(spark, data_dir, "embeddings")
+    model = CentroidModel.fit(embeddings)
+    assigned = materialize(model.assign(embeddings), "clusters")
+    sums = dict(cluster_summary(assigned).select("cluster", "inertia").collect())
+    inertias = [sums.get(cluster, 0) for cluster in range(len(model.centroids))]
+    digests = (sha256(",".join(map(str, each)).encode()).hexdigest() for each in model.centroids)
+
+    def as_long(value: Decimal | None) -> Column:
+        return F.lit(value).try_cast("bigint")
+
+    cluster = F.col("cluster")
+    return assigned.withColumns(
+        {
+            "cluster_inertia": F.array(*map(as_long, inertias)).cast("array<bigint>")[cluster],
+            "inertia": as_long(None if None in inertias else sum(inertias)),
+            "centroid_sha256": F.lit(list(digests)).cast("array<string>")[cluster],
+        }
+    )
+
+
 def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
 

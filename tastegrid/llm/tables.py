@@ -15,7 +15,7 @@ MAX_EXAMPLES = 50_000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels`` or ``benchmark`` in a data folder."""
+    """Scan a table of a data folder, such as ``documents``, ``labels`` or ``benchmark``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
