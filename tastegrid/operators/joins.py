@@ -1,10 +1,28 @@
 """Joins on a key that may be hot, such as a user or a product."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.session import task_count
 from tastegrid.storage.scratch import materialize
 
+# The rows that one task should get out of a join that fans out.
+TASK_PAIRS = 10_000_000
+
+
+@dataclass(frozen=True)
+class SkewLimits:
+    """From where on a table is large and a product or user hot. No exact result depends on this."""
+
+    bestseller_raters: int = 2_000
+    long_history: int = 10_000
+    rows_per_salt: int = 500
+    # The most ratings in one hash table, whether it is broadcast or built by a task.
+    hashed_ratings: int = 1_000_000
+    task_pairs: int = TASK_PAIRS
+
 
 def attach(
     rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "inner"
@@ -29,18 +47,29 @@ def restrict(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
-    """Inner join of distinct ``rows`` with their many ``partners``, hot keys being salted.
+    """Inner join of distinct ``rows`` with their many distinct ``partners``, split by its output.
 
     Spark detects skew by the size of a join's input, and so misses a key that is hot only after it
-    has fanned out. The partners of such a key are copied once for every ``rows_per_salt`` rows.
+    has fanned out. Here both sides of a key are salted into lots of about ``rows_per_salt``, and
+    each two lots meet on their own. The number of tasks follows the number of rows that result.
     """
-    hot = rows.groupBy(key).count().where(f"count > {rows_per_salt}")
-    hot = materialize(hot.selectExpr(key, f"count DIV {rows_per_salt} AS last_salt"), "keys")
-    last_salt = F.coalesce("last_salt", F.lit(0))
-    salted = rows.join(hot, key, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), last_salt + 1).alias("salt")
-    )
-    copies = partners.join(hot, key, "left").select(
-        *partners.columns, F.explode(F.sequence(F.lit(0), last_salt)).alias("salt")
-    )
-    return salted.join(copies, [key, "salt"]).drop("salt")
+    spark, sides = rows.sparkSession, {"rows": rows, "partners": partners}
+    first, second = (sides[name].groupBy(key).agg(F.count("*").alias(name)) for name in sides)
+    sizes = materialize(first.join(second, key), "keys")
+    n_pairs = sizes.selectExpr("nvl(sum(double(rows) * partners), 0)").first()[0]
+    n_shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(task_count(spark, n_pairs, TASK_PAIRS), n_shuffled)
+    lots = (f"ceil({name} / {rows_per_salt}) AS lots_of_{name}" for name in sides)
+    hot = sizes.where(f"greatest(rows, partners) > {rows_per_salt}").selectExpr(key, *lots)
+    hot, salts = materialize(hot, "keys"), [f"salt_of_{name}" for name in sides]
+
+    def salted(own: str, other: str) -> DataFrame:
+        columns = sides[own].columns
+        copies = sides[own].join(hot, key, "left").selectExpr(
+            *columns,
+            f"pmod(xxhash64({', '.join(columns)}), nvl(lots_of_{own}, 1)) AS salt_of_{own}",
+            f"explode(sequence(0L, nvl(lots_of_{other}, 1) - 1)) AS salt_of_{other}",
+        )
+        return copies.repartition(n_tasks, key, *salts)
+
+    return salted("rows", "partners").join(salted("partners", "rows"), [key, *salts]).drop(*salts)

@@ -4,15 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
 from tastegrid.operators.calibration import boldest_setting, trial_sample
-from tastegrid.operators.joins import attach, fan_out, restrict
-from tastegrid.operators.ordering import best_first, top_per_group
+from tastegrid.operators.joins import SkewLimits, attach, fan_out, restrict
+from tastegrid.operators.neighbor_search import closest, top_neighbors
 from tastegrid.operators.ratings import PAIR, distinct_pairs, means
-from tastegrid.operators.similarity import Overlaps, SkewLimits, both_directions, cosine_graph
+from tastegrid.operators.similarity import Overlaps, both_directions
 from tastegrid.session import in_parallel, task_count
 from tastegrid.storage.scratch import materialize
 from tastegrid.storage.versions import OutputFolder
@@ -21,8 +21,7 @@ NEIGHBORS_SCHEMA = (
     "user_id bigint, rank int, neighbor_id bigint, similarity double, n_common bigint"
 )
 
-# The most ratings in one hash table, whether it is broadcast or built by a task.
-MAX_HASHED_RATINGS = 1_000_000
+MAX_HASHED_RATINGS = SkewLimits.hashed_ratings
 # A user who is asked about more often than this is spread over several tasks.
 PAIRS_PER_SALT = 10_000
 
@@ -30,12 +29,9 @@ PAIRS_PER_SALT = 10_000
 def nearest(
     edges: DataFrame, k: int = defaults.NEIGHBORS, users: DataFrame | None = None
 ) -> DataFrame:
-    """``user_id, rank, neighbor_id, similarity, n_common`` for everybody, or only for ``users``."""
+    """Like ``top_neighbors``, from a similarity graph that is known."""
     directed = both_directions(edges)
-    if users is not None:
-        directed = restrict(directed, users, "user_id")
-    ranked = top_per_group(directed, ["user_id"], best_first("similarity", "neighbor_id"), k)
-    return ranked.select("user_id", "rank", *directed.columns[1:])
+    return closest(directed if users is None else restrict(directed, users, "user_id"), k)
 
 
 def approximate_nearest(
@@ -80,32 +76,25 @@ class NeighborhoodModel:
     ) -> "NeighborhoodModel":
         """Fit to current ratings. Given ``users``, fit only the part that serves them."""
         ratings = materialize(ratings.select(*PAIR, "rating"), "ratings")
-        return cls.from_graph(ratings, cosine_graph(ratings, min_common, users=users), k, users)
+        return cls.of(ratings, top_neighbors(ratings, k, min_common, users=users), users)
 
     @classmethod
-    def from_graph(
-        cls,
-        ratings: DataFrame,
-        edges: DataFrame,
-        k: int = defaults.NEIGHBORS,
-        users: DataFrame | None = None,
+    def of(
+        cls, ratings: DataFrame, neighbors: DataFrame, users: DataFrame | None = None
     ) -> "NeighborhoodModel":
-        """Like ``fit``, for ratings whose similarity graph is known."""
+        """The model of stored ratings, and of the ``neighbors`` of everybody or of ``users``."""
         store = partial(materialize, label="model")
         if users is None:
-            tables = [means(ratings), nearest(edges, k)]
+            tables = [means(ratings), neighbors]
             return cls(ratings, *in_parallel(ratings.sparkSession, store, tables))
-        neighbors = store(nearest(edges, k, users))
+        neighbors = store(neighbors)
         ratings = _ratings_around(ratings, users, neighbors)
         return cls(ratings, store(means(ratings)), neighbors)
 
     @cached_property
-    def size(self) -> Row:
-        """The model's ``n_ratings`` and its ``longest_history``, measured once."""
-        return self.means.selectExpr(
-            "coalesce(sum(n_ratings), 0) AS n_ratings",
-            "coalesce(max(n_ratings), 0) AS longest_history",
-        ).first()
+    def n_ratings(self) -> int:
+        """The number of ratings, measured once."""
+        return self.means.agg(F.sum("n_ratings")).first()[0] or 0
 
     def save(self, folder: OutputFolder) -> None:
         """Publish the three tables as one version."""
@@ -139,11 +128,10 @@ class NeighborhoodModel:
             "user_id AS neighbor_id", "product_id", "rating", "rating - mean_rating AS deviation"
         )
         # There are far more lookups than ratings, so the ratings are hashed and nothing is sorted.
-        n_ratings = self.size.n_ratings
-        if n_ratings <= MAX_HASHED_RATINGS:
+        if self.n_ratings <= MAX_HASHED_RATINGS:
             return pairs.join(self.neighbors, "user_id").join(F.broadcast(theirs), key)
         asked = fan_out(pairs, self.neighbors, "user_id", PAIRS_PER_SALT)
-        tasks = task_count(rows.sparkSession, n_ratings, MAX_HASHED_RATINGS)
+        tasks = task_count(rows.sparkSession, self.n_ratings, MAX_HASHED_RATINGS)
         theirs = theirs.repartition(tasks, *key).hint("shuffle_hash")
         return asked.repartition(tasks, *key).join(theirs, key)
 

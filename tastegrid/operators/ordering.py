@@ -15,6 +15,17 @@ def best_first(score: str, tie_breaker: str) -> list[Column]:
     return [F.desc(comparable(score)), F.asc(tie_breaker)]
 
 
+def floor_at(value: Column, last: Column) -> Column:
+    """A place in a ranking: a ``comparable`` score, and the ``last`` id to reach it on a tie."""
+    return F.struct(value.alias("value"), last.cast("bigint").alias("last"))
+
+
+def reaches(score: str, tie_breaker: str, floor: Column) -> Column:
+    """Whether a row ranks no lower than the ``floor`` in the order of ``best_first``."""
+    tied = (comparable(score) == floor["value"]) & (F.col(tie_breaker) <= floor["last"])
+    return (comparable(score) > floor["value"]) | tied
+
+
 def top_per_group(
     rows: DataFrame,
     group: Sequence[str],

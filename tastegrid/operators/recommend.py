@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
-from tastegrid.operators.joins import attach, fan_out, restrict
+from tastegrid.operators.joins import SkewLimits, attach
 from tastegrid.operators.neighbors import NeighborhoodModel
-from tastegrid.operators.ordering import best_first, collect_in_order, top_per_group, with_offsets
+from tastegrid.operators.ordering import collect_in_order, top_per_group, with_offsets
 from tastegrid.operators.ratings import PAIR
-from tastegrid.operators.similarity import TASK_ROWS, SkewLimits
-from tastegrid.session import task_count
+from tastegrid.operators.voting import Ballot
 from tastegrid.storage.scratch import materialize
 
 
@@ -34,13 +33,8 @@ def top_products_by_support(
     limits: SkewLimits = SkewLimits(),
 ) -> DataFrame:
     """``top_products`` for each ``min_support``, among products that so many neighbours rated."""
-    sums = _vote_sums(model, n, limits).where("weight != 0")
-    if exclude_rated:
-        sums = sums.join(model.ratings, PAIR, "left_anti")
-    scored = sums.withColumn("min_support", F.explode(F.lit(list(min_supports))))
-    scored = scored.where("support >= min_support").withColumn("score", F.expr("pull / weight"))
-    ranked = top_per_group(scored, ["user_id", "min_support"], best_first("score", "product_id"), n)
-    return ranked.select("min_support", "user_id", "rank", "product_id", "score")
+    rules = {"min_supports": min_supports, "n": n, "exclude_rated": exclude_rated}
+    return Ballot.of(model, **rules, limits=limits).result()
 
 
 def as_lists(ranked: DataFrame, users: DataFrame, **lists: str) -> DataFrame:
@@ -120,67 +114,6 @@ def fill_with_popular(
     return top_per_group(offers, ["user_id"], [F.col("source") == "popular", "rank"], n)
 
 
-def _vote_sums(model: NeighborhoodModel, n: int, limits: SkewLimits) -> DataFrame:
-    """``pull, weight, support`` summed over the neighbours, for the pairs that can be listed.
-
-    A neighbour with a long history would hand all of it to every follower. But a product that only
-    this neighbour rated scores their own rating, so only their best products can be listed. The
-    longest history in a neighbourhood is therefore not walked: it proposes just enough of those,
-    and is looked up for the products that the others propose.
-    """
-    links = model.neighbors.select("user_id", "neighbor_id", "similarity")
-    theirs = model.ratings.selectExpr("user_id AS neighbor_id", "product_id", "rating")
-    vote = {"pull": "similarity * rating", "weight": "similarity", "support": "1"}
-
-    def summed(votes: DataFrame) -> DataFrame:
-        sums = (f"sum(nvl2(rating, {term}, 0)) AS {name}" for name, term in vote.items())
-        return votes.groupBy(*PAIR).agg(*map(F.expr, sums))
-
-    if model.size.longest_history <= limits.long_history:
-        # Where Spark broadcasts the ratings, this is the only shuffle up to the finished lists.
-        n_tasks = task_count(links.sparkSession, model.size.n_ratings, TASK_ROWS)
-        return summed(links.repartition(n_tasks, "user_id").join(theirs, "neighbor_id"))
-
-    longest = _longest_histories(model, n, limits.long_history)
-    others = links.join(longest, ["user_id", "neighbor_id"], "left_anti")
-    walked = fan_out(others, theirs, "neighbor_id", limits.rows_per_salt)
-    sums = summed(walked.unionByName(_best_of(longest, theirs), allowMissingColumns=True))
-    return (
-        sums.join(longest, "user_id", "left")
-        .join(theirs, ["neighbor_id", "product_id"], "left")
-        .selectExpr(*PAIR, *(f"{name} + nvl2(rating, {vote[name]}, 0) AS {name}" for name in vote))
-    )
-
-
-def _longest_histories(model: NeighborhoodModel, n: int, long_history: int) -> DataFrame:
-    """Each user's link to the neighbour with the most ratings, if those exceed ``long_history``.
-
-    Among that neighbour's best ``depth`` products are ``n`` that nobody else here has rated.
-    """
-    links = model.neighbors.join(model.means.select("user_id", "n_ratings"), "user_id")
-    lengths = model.means.selectExpr("user_id AS neighbor_id", "n_ratings AS length")
-    longest = links.join(lengths, "neighbor_id").groupBy("user_id").agg(
-        F.expr("max(struct(length, neighbor_id, similarity)) AS link"),
-        F.expr(f"sum(length) - max(length) + max(n_ratings) + {n} AS enough"),
-    )
-    longest = longest.where(f"link.length > {long_history}").selectExpr(
-        "user_id", "link.neighbor_id", "link.similarity", "least(enough, link.length) AS depth"
-    )
-    return materialize(longest, "longest")
-
-
-def _best_of(links: DataFrame, theirs: DataFrame) -> DataFrame:
-    """``user_id, product_id`` for the ``depth`` products that each link's neighbour rates best."""
-    order = ["neighbor_id", *best_first("rating", "product_id")]
-    charts, _ = with_offsets(restrict(theirs, links, "neighbor_id"), order, name="place")
-    charts = materialize(charts, "charts")
-    tops = charts.groupBy("neighbor_id").agg(F.min("place").alias("top"))
-    places = attach(links, tops, "neighbor_id").selectExpr(
-        "user_id", "explode(sequence(top, top + depth - 1)) AS place"
-    )
-    return places.join(charts, "place").select(*PAIR)
-
-
 def _free_places(users: DataFrame, taken: DataFrame, n: int) -> DataFrame:
     """Chart places that are not ``taken``, among them each user's first ``n``.
 

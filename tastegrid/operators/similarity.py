@@ -7,42 +7,60 @@ quadratic in the audience of a bestseller, so three exact reductions come first:
 2. Each user sets aside fewer than ``min_common`` of their bestsellers, most popular first. A
    qualifying pair still meets on another product, and then adds what both have set aside. This is
    the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
-3. A product on which many users still meet is salted.
+3. A pair is summed and judged in the task where it meets (``operators.meetings``).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
 from tastegrid.functions.draws import uniform_draw
-from tastegrid.operators.joins import attach, fan_out, restrict
-from tastegrid.operators.ordering import top_per_group
+from tastegrid.functions.numbers import comparable
+from tastegrid.operators.joins import SkewLimits, attach, restrict, stored_keys
+from tastegrid.operators.meetings import EDGE, Meetings, by_blocks, by_broadcast
+from tastegrid.operators.ordering import reaches, top_per_group
 from tastegrid.operators.ratings import PAIR
 from tastegrid.session import task_count
 from tastegrid.storage.scratch import materialize
 
-EDGE = ["user_a", "user_b"]
 GRAPH_SCHEMA = "user_a bigint, user_b bigint, similarity double, n_common bigint"
 
-TASK_ROWS = 1_000_000
 # A share that is read from so many sampled edges has a standard error of at most 0.16%.
 SAMPLE_EDGES = 100_000
 # The most products that a user sets aside. Their terms are spelled out one by one, because Spark
 # generates code for plain expressions but interprets higher-order functions.
 MAX_ASIDE = 9
 # The sums behind a cosine, each with the two ends whose ratings it multiplies.
-_SUMS = {"dot": "ab", "square_a": "aa", "square_b": "bb"}
+SUMS = {"dot": "ab", "square_a": "aa", "square_b": "bb"}
+
+# No cosine can exceed this, given the sums so far and the squares that each end has set aside.
+# The distance of one vector from the other's line can only grow with further products, and the
+# vector's length by no more than its rest. Their ratio is the sine of the angle.
+CEILING = """sqrt(1 + 1e-12
+    - nvl(1 - try_divide(pow(greatest(dot, 0D), 2), square_a * square_b), 0D)
+    * greatest(try_divide(square_a, square_a + nvl(rest_a, 0D)),
+               try_divide(square_b, square_b + nvl(rest_b, 0D)), 0D))"""
 
 
 @dataclass(frozen=True)
-class SkewLimits:
-    """From where on a product or a user is treated as hot. No exact result depends on this."""
+class Load:
+    """The ratings, a bound on their meetings, and the most users who meet on one product."""
+
+    n_ratings: int
+    n_meetings: float
+    crowd: int
 
-    bestseller_raters: int = 2_000
-    long_history: int = 10_000
-    rows_per_salt: int = 2_000
+    @classmethod
+    def of(cls, ratings: DataFrame) -> "Load":
+        """Measure ratings with the column ``meets``."""
+        products = ratings.groupBy("product_id").agg(
+            F.count("*").alias("raters"), F.count_if("meets").alias("meeting")
+        )
+        totals = "sum(raters)", "sum(double(raters) * meeting)", "max(meeting)"
+        return cls(*(total or 0 for total in products.selectExpr(*totals).first()))
 
 
 @dataclass(frozen=True)
@@ -55,6 +73,7 @@ class Overlaps:
     """
 
     ratings: DataFrame
+    load: Load
     aside: DataFrame | None
     aside_per_user: int
     min_common: int
@@ -75,14 +94,16 @@ class Overlaps:
         ratings = ratings.selectExpr(*PAIR, "rating", f"{changed} AS changed")
         if users is not None:
             ratings = restrict(ratings, restrict(ratings, users, "user_id"), "product_id")
-        eligible = _eligible(ratings, min_common, limits)
+        active = ratings.groupBy("user_id").count().where(f"count >= {min_common}")
+        eligible = materialize(restrict(ratings, active, "user_id"), "eligible")
+
+        marked = eligible.selectExpr("*", "user_id AS turn", "0 AS n_aside", "true AS meets")
+        load = Load.of(marked)
+        if load.crowd <= limits.bestseller_raters:
+            return cls(marked, load, None, 0, min_common, limits)
 
         audiences = eligible.groupBy("product_id").count()
         bestsellers = audiences.where(f"count > {limits.bestseller_raters}")
-        if bestsellers.isEmpty():
-            marked = eligible.selectExpr("*", "user_id AS turn", "0 AS n_aside", "true AS meets")
-            return cls(marked, None, 0, min_common, limits)
-
         per_user = min(min_common - 1, MAX_ASIDE)
         aside = _set_aside(attach(eligible, bestsellers, "product_id"), per_user)
         marked = eligible.join(aside, "user_id", "left").selectExpr(
@@ -91,7 +112,15 @@ class Overlaps:
             "coalesce(array_size(ids), 0) AS n_aside",
             "array_contains(ids, product_id) IS NOT TRUE AS meets",
         )
-        return cls(materialize(marked, "eligible"), aside, per_user, min_common, limits)
+        marked = materialize(marked, "eligible")
+        return cls(marked, Load.of(marked), aside.drop("next"), per_user, min_common, limits)
+
+    def coloured(self, n_colours: int) -> "Overlaps":
+        """A sample in which only users of one random colour meet. Its edges are still exact."""
+        colour = F.floor(uniform_draw(defaults.SEED, "user_id") * n_colours).alias("colour")
+        apart = self.ratings.withColumn("product_id", F.struct("product_id", colour))
+        load = replace(self.load, n_meetings=self.load.n_meetings / n_colours)
+        return replace(self, ratings=apart, load=load)
 
     def edges(
         self, users: DataFrame | None = None, min_norm: float = 0.0, min_met: int = 1
@@ -100,36 +129,43 @@ class Overlaps:
 
         A ``min_met`` above 1 gives up on pairs that met less often; the other edges stay exact.
         """
-        sums = (f"sum(rating_{x} * rating_{y}) AS {name}" for name, (x, y) in _SUMS.items())
-        pairs = self._pairs(users, min_met, *sums, "bool_or(changed_a OR changed_b) AS changed")
-        slots = range(self.aside_per_user)
-        pairs = pairs.selectExpr(
-            "*",
-            *(f"nvl(nvl2(get(lined_up, {i}), get(ratings_a, {i}), 0D), 0D) AS a{i}" for i in slots),
-            *(f"nvl(get(lined_up, {i}), 0D) AS b{i}" for i in slots),
-        )
-        completed = {
-            name: F.expr(name + self._each(f" + {x}{{0}} * {y}{{0}}"))
-            for name, (x, y) in _SUMS.items()
-        }
+        pairs = self._similar(self._summed(users, min_met, self.aside), min_norm)
+        changed = "changed"
         if self.aside is not None:
-            completed["changed"] = F.expr(
-                """changed OR arrays_overlap(changed_ids_a, ids_b) IS TRUE
+            changed += """ OR arrays_overlap(changed_ids_a, ids_b) IS TRUE
                 OR arrays_overlap(changed_ids_b, ids_a) IS TRUE"""
-            )
-        cosine = "coalesce(try_divide(dot, sqrt(square_a) * sqrt(square_b)), 0D)"
-        return pairs.withColumns(completed).selectExpr(
+        return pairs.selectExpr(
             "least(user_a, user_b) AS user_a",
             "greatest(user_a, user_b) AS user_b",
-            f"if(sqrt(least(square_a, square_b)) < {min_norm}, 0D, {cosine}) AS similarity",
+            "similarity",
             "n_common",
-            "changed",
+            f"{changed} AS changed",
             "n_met",
         )
 
+    def links(self, floors: DataFrame, users: DataFrame | None, min_norm: float) -> DataFrame:
+        """Those rows of ``both_directions`` of the edges that rank no lower than a floor.
+
+        ``floors`` has the ``user_id`` and the ``floor`` of all who want links. A pair whose ceiling
+        is below the floors of both ends is dropped before its lists are lined up.
+        """
+        per_user = floors.join(self.ratings.select("user_id").distinct(), "user_id")
+        if self.aside is not None:
+            per_user = per_user.join(self.aside, "user_id", "full")
+        pairs = self._summed(users, 1, materialize(per_user, "floors"))
+        if self.aside is not None:
+            pairs = pairs.withColumn("ceiling", F.expr(CEILING))
+            pairs = pairs.where(comparable("ceiling") >= F.least("floor_a.value", "floor_b.value"))
+        ends = "stack(2, user_a, user_b, floor_a, user_b, user_a, floor_b)"
+        links = self._similar(pairs, min_norm).selectExpr(
+            f"{ends} AS (user_id, neighbor_id, floor)", "similarity", "n_common"
+        )
+        return links.where(reaches("similarity", "neighbor_id", F.col("floor"))).drop("floor")
+
     def shared_ratings(self) -> DataFrame:
         """Per qualifying pair, the shared ``product_ids`` with ``ratings_a`` and ``ratings_b``."""
-        pairs = self._pairs(None, 1, "collect_list(struct(product_id, rating_a, rating_b)) AS met")
+        met = "collect_list(struct(product_id, rating_a, rating_b)) AS met"
+        pairs = self._qualified(self._pairs(None, 1, self.aside, met))
         if self.aside is not None:
             entry = "struct(ids_a[i] AS product_id, ratings_a[i] AS rating_a, b AS rating_b)"
             also = f"array_compact(transform(lined_up, (b, i) -> if(b IS NULL, NULL, {entry})))"
@@ -143,35 +179,47 @@ class Overlaps:
         )
 
     def meetings(self, users: DataFrame | None = None) -> DataFrame:
-        """One row per pair and product on which it meets, with both users' columns."""
+        """``user_a, user_b`` once for every product on which the pair meets."""
+        return reduce(DataFrame.union, (route.rows.select(*EDGE) for route in self._routes(users)))
+
+    def _routes(self, users: DataFrame | None) -> list[Meetings]:
         if users is None:
             return self._joined(self.ratings, self.ratings)
-        users = materialize(users.select("user_id").distinct(), "users")
+        users = stored_keys(users, "user_id")
         chosen, others = (self.ratings.join(users, "user_id", how) for how in ("semi", "anti"))
-        return self._joined(chosen, self.ratings).union(self._joined(others, chosen))
+        return self._joined(chosen, self.ratings) + self._joined(others, chosen)
 
-    def _joined(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
+    def _joined(self, earlier: DataFrame, later: DataFrame) -> list[Meetings]:
         earlier, later = _as_end(earlier.where("meets"), "a"), _as_end(later, "b")
-        if self.aside is None:
-            return earlier.join(later, "product_id").where("turn_a < turn_b")
-        salted = fan_out(earlier, later, "product_id", self.limits.rows_per_salt)
-        return salted.where("turn_a < turn_b")
+        if self.load.n_ratings > self.limits.hashed_ratings:
+            return by_blocks(earlier, later, self.limits)
+        n_tasks = task_count(later.sparkSession, self.load.n_meetings, self.limits.task_pairs)
+        return by_broadcast(earlier, later, n_tasks)
 
-    def _pairs(self, users: DataFrame | None, min_met: int, *aggregates: str) -> DataFrame:
-        """Qualifying pairs with ``aggregates`` of their meetings.
+    def _pairs(
+        self, users: DataFrame | None, min_met: int, per_user: DataFrame | None, *aggregates: str
+    ) -> DataFrame:
+        """The pairs that may qualify, with ``aggregates`` of their meetings."""
+        counts = "count(*) AS n_met", "max(least(n_aside_a, n_aside_b)) AS n_open"
+        measures = [F.expr(each) for each in (*counts, *aggregates)]
+        having = f"n_met >= greatest({min_met}, {self.min_common} - n_open)"
+        parts = (route.pairs(measures, having, per_user) for route in self._routes(users))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _summed(
+        self, users: DataFrame | None, min_met: int, per_user: DataFrame | None
+    ) -> DataFrame:
+        sums = (f"sum(rating_{x} * rating_{y}) AS {name}" for name, (x, y) in SUMS.items())
+        changed = "bool_or(changed_a OR changed_b) AS changed"
+        return self._pairs(users, min_met, per_user, *sums, changed)
+
+    def _qualified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs with enough ``n_common`` products.
 
-        ``ids_a`` and ``ratings_a`` are what the earlier user set aside, and ``lined_up`` has the
+        ``ids_a`` and ``ratings_a`` are what the earlier user set aside, and ``lined_up`` gets the
         later user's ratings of the same products, or null.
         """
-        counts = "count(*) AS n_met", "max(least(n_aside_a, n_aside_b)) AS n_open"
-        pairs = self.meetings(users).groupBy(*EDGE).agg(*map(F.expr, [*counts, *aggregates]))
-        pairs = pairs.where(f"n_met >= greatest({min_met}, {self.min_common} - n_open)")
-
         if self.aside is not None:
-            for end in "ab":
-                lists = (f"{name} AS {name}_{end}" for name in ("ids", "ratings", "changed_ids"))
-                lists = self.aside.selectExpr(f"user_id AS user_{end}", *lists)
-                pairs = pairs.join(lists, f"user_{end}", "left")
             # Filters cannot be pushed through ``explode``, so the lists are lined up only once.
             lined_up = "transform(ids_a, id -> get(ratings_b, array_position(ids_b, id) - 1))"
             pairs = pairs.selectExpr("*", f"explode(array({lined_up})) AS lined_up")
@@ -179,11 +227,31 @@ class Overlaps:
         pairs = pairs.selectExpr("*", f"bigint(n_met{n_also}) AS n_common")
         return with_min_overlap(pairs, self.min_common)
 
+    def _similar(self, summed: DataFrame, min_norm: float) -> DataFrame:
+        """The qualifying pairs with their ``similarity``, what was set aside being added."""
+        slots = range(self.aside_per_user)
+        pairs = self._qualified(summed).selectExpr(
+            "*",
+            *(f"nvl(nvl2(get(lined_up, {i}), get(ratings_a, {i}), 0D), 0D) AS a{i}" for i in slots),
+            *(f"nvl(get(lined_up, {i}), 0D) AS b{i}" for i in slots),
+        )
+        completed = {
+            name: F.expr(name + self._each(f" + {x}{{0}} * {y}{{0}}"))
+            for name, (x, y) in SUMS.items()
+        }
+        return pairs.withColumns(completed).selectExpr("*", cosine(min_norm))
+
     def _each(self, template: str) -> str:
         """The SQL ``template`` once for every place in a list of products set aside."""
         return "".join(map(template.format, range(self.aside_per_user)))
 
 
+def cosine(min_norm: float = 0.0) -> str:
+    """SQL for the ``similarity`` from the columns in ``SUMS``."""
+    ratio = "coalesce(try_divide(dot, sqrt(square_a) * sqrt(square_b)), 0D)"
+    return f"if(sqrt(least(square_a, square_b)) < {min_norm}, 0D, {ratio}) AS similarity"
+
+
 def cosine_graph(
     ratings: DataFrame,
     min_common: int = defaults.MIN_COMMON,
@@ -196,7 +264,6 @@ def cosine_graph(
 
     The similarity is the cosine over the shared products only, norms included, and 0 if a norm is
     0 or below ``min_norm``. With a table of ``users``, only edges that touch one are computed.
-    No pair is stored, so a top-k on the result cuts the pairs in the tasks that finish them.
     """
     edges = Overlaps.of(ratings, min_common, limits, users).edges(users, min_norm)
     return edges.drop("changed", "n_met")
@@ -251,29 +318,21 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(ends, *(name for name in edges.columns if name not in EDGE))
 
 
-def _eligible(ratings: DataFrame, min_common: int, limits: SkewLimits) -> DataFrame:
-    """The ratings of users who have enough, stored by user; a long history is cut into parts.
+def _set_aside(bestsellers: DataFrame, per_user: int) -> DataFrame:
+    """Per user, arrays of the ``ids`` and ``ratings`` set aside, and the ``next`` bestseller.
 
-    A rating fans out to all raters of its product, so tasks are sized by rows and not by bytes.
+    ``rest`` is the sum of the squares of those ratings.
     """
-    active = materialize(ratings.groupBy("user_id").count().where(f"count >= {min_common}"), "keys")
-    n_tasks = task_count(active.sparkSession, active.agg(F.sum("count")).first()[0] or 0, TASK_ROWS)
-    part = F.expr(f"pmod(xxhash64(product_id), ceil(count / {limits.long_history}))")
-    spread = ratings.join(active, "user_id").repartition(n_tasks, "user_id", part)
-    return materialize(spread.drop("count").sortWithinPartitions("user_id"), "eligible")
-
-
-def _set_aside(bestsellers: DataFrame, per_user: int) -> DataFrame:
-    """Per user, arrays of the ``ids`` and ``ratings`` set aside, and the ``next`` bestseller."""
     first = top_per_group(bestsellers, ["user_id"], [F.desc("count"), "product_id"], per_user + 1)
     entry = "struct(product_id, rating, if(changed, product_id, NULL) AS changed_id)"
     lists = first.groupBy("user_id").agg(
         F.expr(f"collect_list({entry}) FILTER (WHERE rank <= {per_user}) AS aside"),
+        F.expr(f"sum(rating * rating) FILTER (WHERE rank <= {per_user}) AS rest"),
         F.expr(f"max(if(rank > {per_user}, struct(-count AS place, product_id), NULL)) AS next"),
     )
     arrays = "aside.product_id AS ids", "aside.rating AS ratings"
     changed = "array_compact(aside.changed_id) AS changed_ids"
-    return materialize(lists.selectExpr("user_id", "next", *arrays, changed), "aside")
+    return materialize(lists.selectExpr("user_id", "next", "rest", *arrays, changed), "aside")
 
 
 def _as_end(ratings: DataFrame, end: str) -> DataFrame:

@@ -19,9 +19,9 @@ from tastegrid.operators.changes import latest_names
 from tastegrid.operators.evaluation import error_curve, recall_curve
 from tastegrid.operators.factors import FactorModel, portable_start
 from tastegrid.operators.matrix import Axis, DenseMatrix, SparseMatrix
+from tastegrid.operators.neighbor_search import top_neighbors
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.placement import list_places
-from tastegrid.operators.similarity import cosine_graph
 from tastegrid.session import in_parallel
 from tastegrid.sources import csv_files, reports
 from tastegrid.sources.lines import read_lines
@@ -292,7 +292,7 @@ def _train_on_split(
     spark: SparkSession, ratings_path: str, k: int, min_common: int
 ) -> tuple[NeighborhoodModel, DataFrame]:
     train, test = _split(csv_files.parse_ratings(read_lines(spark, ratings_path)))
-    return NeighborhoodModel.from_graph(train, cosine_graph(train, min_common), k), test
+    return NeighborhoodModel.of(train, top_neighbors(train, k, min_common)), test
 
 
 def _headerless_log(spark: SparkSession, path: str) -> DataFrame:

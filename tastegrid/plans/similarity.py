@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tastegrid import defaults
 from tastegrid.operators import communities, ratings, similarity
 from tastegrid.operators.maintained import SimilarityGraph
-from tastegrid.operators.neighbors import approximate_nearest, nearest
+from tastegrid.operators.neighbor_search import top_neighbors
+from tastegrid.operators.neighbors import approximate_nearest
 from tastegrid.operators.similarity import EDGE, cosine_graph
 from tastegrid.plans import inputs
 from tastegrid.storage.scratch import materialize
@@ -53,7 +54,7 @@ def co_rated_pairs(
 
 def top_k_neighbors(spark: SparkSession, data_dir: str, k: int = defaults.NEIGHBORS) -> DataFrame:
     """Each user's ``k`` most similar users."""
-    return nearest(user_cosine(spark, data_dir), k)
+    return top_neighbors(inputs.stored_ratings(spark, data_dir), k)
 
 
 def approx_top_k_neighbors(
@@ -69,13 +70,13 @@ def centered_neighbors(
 ) -> DataFrame:
     """Neighbours by mean-centred cosine, which tells tastes apart where raw cosines are near 1."""
     centered = materialize(ratings.centered(inputs.stored_ratings(spark, data_dir)), "centered")
-    return nearest(cosine_graph(centered, min_norm=MIN_CENTERED_NORM), k)
+    return top_neighbors(centered, k, min_norm=MIN_CENTERED_NORM)
 
 
 def product_neighbors(spark: SparkSession, data_dir: str, k: int = defaults.NEIGHBORS) -> DataFrame:
     """Each product's ``k`` most similar products, by the cosine over shared raters."""
     by_product = ratings.transposed(inputs.stored_ratings(spark, data_dir))
-    return ratings.transposed(nearest(cosine_graph(by_product), k))
+    return ratings.transposed(top_neighbors(by_product, k))
 
 
 def approx_similarity_quantiles(

@@ -95,6 +95,20 @@ def watching_scratch() -> Iterator[list[tuple[DataFrame, DataFrame]]]:
         yield written
 
 
+@contextmanager
+def calls_of(owner: object, name: str) -> Iterator[list[tuple]]:
+    """Gather the first argument and the result of every call of a function in a block."""
+    calls, function = [], getattr(owner, name)
+
+    def recording(*arguments, **options):
+        calls.append((arguments[0], result := function(*arguments, **options)))
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, recording)
+        yield calls
+
+
 def _arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)

@@ -6,14 +6,23 @@ from itertools import product
 import pytest
 
 from tastegrid.operators import evaluation, neighbors, recommend
+from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.neighbors import NeighborhoodModel
-from tastegrid.operators.similarity import SkewLimits
+from tastegrid.operators.ratings import means
+from tastegrid.operators.voting import Ballot
+from tastegrid.plans import inputs
+from tastegrid.plans.recommendations_sql import TOP_PRODUCTS
+from tastegrid.storage.scratch import materialize
 from tests import brute_force
 from tests.brute_force import HEAVY_USER, as_rows, random_ratings
-from tests.support import assert_same_rows, rows_of, table_of
+from tests.support import assert_same_rows, calls_of, configured, rows_of, table_of
 
 PAIRS = "user_id bigint, product_id bigint"
-LONG_HISTORIES = SkewLimits(long_history=10, rows_per_salt=2)
+LIMITS = {
+    "walked": SkewLimits(),
+    "cut short": SkewLimits(long_history=10, rows_per_salt=2, hashed_ratings=0),
+    "pruned": SkewLimits(long_history=10, task_pairs=1_000),
+}
 
 TRAIN = [
     *[(1, 10, 4.0), (1, 20, 3.0)],
@@ -79,7 +88,7 @@ def test_predictions_match_brute_force(spark, skewed, monkeypatch, max_hashed):
     assert_same_rows(predicted, brute_force.predictions(SKEWED, pairs, 5, 4))
 
 
-@pytest.mark.parametrize("limits", [SkewLimits(), LONG_HISTORIES], ids=["walked", "cut short"])
+@pytest.mark.parametrize("limits", LIMITS.values(), ids=LIMITS)
 @pytest.mark.parametrize("unrated", [False, True], ids=["all", "unrated"])
 def test_recommendations_match_brute_force(skewed, limits, unrated):
     followed = Counter(v for near in brute_force.neighbors(SKEWED, 5, 4).values() for v, _ in near)
@@ -93,6 +102,37 @@ def test_recommendations_match_brute_force(skewed, limits, unrated):
     assert_same_rows(ranked, expected)
 
 
+def test_most_votes_are_never_counted(spark, duck, data_dir):
+    model = inputs.neighborhood_model(spark, data_dir)
+    ballot = Ballot.of(model, limits=SkewLimits(task_pairs=500_000))
+    with calls_of(Ballot, "votes") as counted:
+        ranked = ballot.result().drop("min_support")
+    assert_same_rows(ranked, duck.sql(TOP_PRODUCTS).fetchall())
+    assert sum(votes.count() for _, votes in counted) < 0.6 * ballot.load.n_votes
+
+
+def test_a_negative_similarity_lifts_a_score_above_every_rating(spark):
+    ratings = [(1, product, 5.0) for product in range(100)] + [(1, 999, 2.0), (2, 999, 1.0)]
+    links = [(8, 1, 1.0), (9, 1, 1.0), (9, 2, -0.9)]
+    table, schema = table_of(spark, ratings), "user_id long, neighbor_id long, similarity double"
+    model = NeighborhoodModel(table, means(table), table_of(spark, links, schema))
+    ranked = Ballot.of(model, n=1, limits=SkewLimits(task_pairs=100)).result()
+    assert_same_rows(ranked, [(1, 8, 1, 0, 5.0), (1, 9, 1, 999, 11.0)])
+
+
+@pytest.mark.parametrize("n_followers, length", [(1_500, 1_400), (300, 7_000)])
+def test_the_votes_of_one_hub_spread_over_tasks(spark, n_followers, length):
+    ratings = spark.range(length).selectExpr("0L AS user_id", "id AS product_id", "4D AS rating")
+    links = spark.range(n_followers).selectExpr("id user_id", "0L neighbor_id", "1D similarity")
+    model = NeighborhoodModel.of(materialize(ratings, "ratings"), links)
+    ballot = Ballot.of(model, limits=SkewLimits(hashed_ratings=0))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "24"}
+    with configured(spark, settings):
+        votes = ballot.votes(ballot.links, ballot.theirs).selectExpr("spark_partition_id() AS task")
+        sizes = [size for _, size in rows_of(votes.groupBy("task").count())]
+    assert sum(sizes) == n_followers * length and max(sizes) < sum(sizes) / 3
+
+
 def test_popular_products_skip_rated_ones_until_they_run_out(spark):
     nearly_all = {(-9, p): 1.0 for user, p in SKEWED if user == HEAVY_USER and p not in (120, 230)}
     ratings = SKEWED | nearly_all

@@ -5,18 +5,22 @@ import pytest
 from tastegrid.operators import similarity
 from tastegrid.operators.changes import merge_ratings
 from tastegrid.operators.communities import connected_components
+from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.neighbors import approximate_nearest, nearest
-from tastegrid.operators.similarity import Overlaps, SkewLimits, cosine_graph
+from tastegrid.operators.similarity import Overlaps, cosine_graph
 from tests import brute_force
 from tests.brute_force import BESTSELLER, as_rows, random_ratings
 from tests.support import assert_same_rows, rows_of, table_of, watching_scratch
 
 EVERYTHING_HOT = SkewLimits(bestseller_raters=5, rows_per_salt=3)
+IN_BLOCKS = SkewLimits(5, long_history=100, rows_per_salt=20, hashed_ratings=300, task_pairs=2_000)
 LIMITS = {
     "no bestseller": SkewLimits(),
     "one bestseller": SkewLimits(bestseller_raters=40),
     "only bestsellers": SkewLimits(bestseller_raters=0),
     "everything hot": EVERYTHING_HOT,
+    "too many to broadcast": SkewLimits(hashed_ratings=300),
+    "too many and hot": IN_BLOCKS,
 }
 
 
@@ -39,16 +43,18 @@ def test_one_shared_product_is_enough_when_asked(spark):
     assert_same_rows(edges, brute_force.graph(ratings, 1))
 
 
-def test_shared_ratings_include_those_set_aside(spark):
+@pytest.mark.parametrize("name", ["everything hot", "too many and hot"])
+def test_shared_ratings_include_those_set_aside(spark, name):
     ratings = random_ratings(seed=3)
-    pairs = similarity.co_ratings(table_of(spark, as_rows(ratings)), 4, EVERYTHING_HOT)
+    pairs = similarity.co_ratings(table_of(spark, as_rows(ratings)), 4, LIMITS[name])
     assert_same_rows(pairs, brute_force.shared_ratings(ratings, 4))
 
 
-def test_chosen_users_get_all_their_edges(spark):
+@pytest.mark.parametrize("name", ["everything hot", "too many and hot"])
+def test_chosen_users_get_all_their_edges(spark, name):
     ratings, chosen = random_ratings(seed=4), [*range(0, 50, 3), 0, 999, None]
     users = table_of(spark, zip(chosen), "user_id bigint")
-    edges = cosine_graph(table_of(spark, as_rows(ratings)), 3, users=users, limits=EVERYTHING_HOT)
+    edges = cosine_graph(table_of(spark, as_rows(ratings)), 3, users=users, limits=LIMITS[name])
     touching = [edge for edge in brute_force.graph(ratings, 3) if set(edge[:2]) & set(chosen)]
     assert_same_rows(edges, touching)
 
