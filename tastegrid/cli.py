@@ -9,7 +9,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid import defaults
-from tastegrid.plans import end_to_end, recommendations
+from tastegrid.plans import end_to_end, recommendations, serving
 from tastegrid.plans.registry import JOBS
 from tastegrid.session import build_session
 from tastegrid.storage.scratch import scratch_scope
@@ -19,9 +19,11 @@ FILE_COMMANDS = {
     "recommend": (end_to_end.recommend_from_files, ["ratings_path", "catalog_path"]),
     "evaluate": (end_to_end.evaluate_from_file, ["ratings_path"]),
     "follow": (end_to_end.follow_ratings, ["ratings_path", "catalog_path"]),
+    "publish": (serving.publish_recommender, ["data_dir"]),
     "matrix": (end_to_end.build_matrix_file, ["ratings_path"]),
     "factorize": (end_to_end.factorize_matrix_file, ["matrix_path"]),
     "factorize-ratings": (end_to_end.factorize_ratings_file, ["ratings_path"]),
+    "factorize-starts": (end_to_end.factorize_from_starts, ["ratings_path"]),
     "evaluate-factors": (end_to_end.evaluate_factors_from_file, ["ratings_path"]),
 }
 # The help for the model parameters. A command has an option for each one that it takes.
@@ -33,6 +35,8 @@ PARAMETERS = {
     "rank": "factors per vector",
     "reg": "strength of the regularisation",
     "iterations": "passes of alternating least squares",
+    "seeds": "the seeds of the start vectors, one fit for each",
+    "start": "a Parquet table of start vectors for one more fit",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
 }
 
@@ -76,6 +80,16 @@ def look_up(
     OutputFolder(spark, output).publish(lists).show(truncate=False)
 
 
+def answer(
+    spark: SparkSession, store: str, user: int, users: str | None, fresh: str | None, output: str
+) -> None:
+    """Answer one user, or a Parquet table of users, from a published store."""
+    chosen = user if users is None else spark.read.parquet(users)
+    answers = serving.answer_users(spark, store, chosen, fresh and spark.read.parquet(fresh))
+    if output or users:
+        OutputFolder(spark, output).publish(answers).show(truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastegrid", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -91,14 +105,16 @@ def _parser() -> argparse.ArgumentParser:
         added = add(name, _naming_its_output(command), [*paths, "output"])
         for key, parameter in inspect.signature(command).parameters.items():
             if key in PARAMETERS:
-                flag, default = f"--{key.replace('_', '-')}", parameter.default
-                added.add_argument(flag, type=type(default), default=default, help=PARAMETERS[key])
+                flag = f"--{key.replace('_', '-')}"
+                added.add_argument(flag, **_like(parameter.default), help=PARAMETERS[key])
 
-    lookup = add("lookup", look_up, ["data_dir"])
-    lookup.add_argument("--output", help="where to publish all lists")
-    chosen = lookup.add_mutually_exclusive_group()
-    chosen.add_argument("--user", type=int, default=defaults.SHOWN_USER, help=PARAMETERS["user"])
-    chosen.add_argument("--users", help="a Parquet table with the column user_id")
+    answering = add("answer", answer, ["store"])
+    answering.add_argument("--fresh", help="a Parquet log of the ratings since it was published")
+    for added in (answering, add("lookup", look_up, ["data_dir"])):
+        added.add_argument("--output", help="where to publish all lists")
+        chosen = added.add_mutually_exclusive_group()
+        chosen.add_argument("--user", **_like(defaults.SHOWN_USER), help=PARAMETERS["user"])
+        chosen.add_argument("--users", help="a Parquet table with the column user_id")
 
     add("jobs", list_jobs)
     run = add("run", run_job)
@@ -117,6 +133,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _like(default: object) -> dict[str, object]:
+    """How to parse an option whose values are like its default."""
+    if isinstance(default, tuple):
+        return {"default": default, "type": type(default[0]), "nargs": "*"}
+    return {"default": default, "type": str if default is None else type(default)}
+
+
 def _naming_its_output(command: Callable) -> Callable:
     @wraps(command)
     def run(spark: SparkSession, output: str, **options: object) -> None:

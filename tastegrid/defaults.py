@@ -29,3 +29,4 @@ TOLERANCE = 0.03
 RANK_DECIMALS = 9
 
 SEED = 42
+START_SEEDS = tuple(range(SEED, SEED + 5))

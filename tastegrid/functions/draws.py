@@ -7,20 +7,21 @@ again after the loss of an executor draws the same values.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The portable draw: (FIRST_WEIGHT * a + SECOND_WEIGHT * b + OFFSET)^2 mod MODULUS.
+from tastegrid import defaults
+
+# The portable draw: (FIRST_WEIGHT * a + SECOND_WEIGHT * b + seed)^2 mod MODULUS.
 FIRST_WEIGHT = 7919
 SECOND_WEIGHT = 104729
-OFFSET = 42
 MODULUS = 1000003
 
 DOUBLE_BITS = 53
 
 
-def portable_draw(first: str | Column, second: str | Column) -> Column:
+def portable_draw(first: str | Column, second: str | Column, seed: int = defaults.SEED) -> Column:
     """An integer in ``[0, MODULUS)`` that any system with 64-bit integers can reproduce."""
     modulus = F.lit(MODULUS).cast("bigint")
     mixed = FIRST_WEIGHT * F.pmod(first, modulus) + SECOND_WEIGHT * F.pmod(second, modulus)
-    residue = (mixed + OFFSET) % modulus
+    residue = (mixed + seed % MODULUS) % modulus
     return residue * residue % modulus
 
 

@@ -16,6 +16,7 @@ from tastegrid import defaults
 from tastegrid.functions import vectors
 from tastegrid.functions.draws import MODULUS, portable_draw, uniform_draw
 from tastegrid.kernels import arrays
+from tastegrid.operators.ordering import collect_in_order
 from tastegrid.session import in_parallel
 from tastegrid.storage.versions import OutputFolder
 
@@ -28,9 +29,9 @@ def complete_vectors(table: DataFrame, rank: int = defaults.FACTORS) -> DataFram
     return named.where(vectors.is_complete("features", rank))
 
 
-def portable_start(rank: int = defaults.FACTORS) -> Column:
+def portable_start(rank: int = defaults.FACTORS, seed: int = defaults.SEED) -> Column:
     """A start vector in ``[0, 1)`` for the column ``id`` that other systems can reproduce."""
-    return F.transform(_positions(rank), lambda position: portable_draw("id", position) / MODULUS)
+    return F.transform(_positions(rank), lambda at: portable_draw("id", at, seed) / MODULUS)
 
 
 def small_start(rank: int, spread: float = 0.1, seed: int = defaults.SEED) -> Column:
@@ -57,6 +58,14 @@ def long_form(table: DataFrame) -> DataFrame:
     return table.selectExpr("* EXCEPT (features)", "posexplode(features) AS (position, value)")
 
 
+def product_vectors(table: DataFrame, rank: int = defaults.FACTORS) -> DataFrame:
+    """The complete vectors in a table of products' ids and ``features``, or in model entries."""
+    if "features" not in table.columns:
+        entries = table.where("side = 'product'")
+        table = collect_in_order(entries, ["id"], "position", features="value")
+    return complete_vectors(table, rank)
+
+
 def gram_matrix(table: DataFrame, rank: int = defaults.FACTORS) -> tuple[np.ndarray, int]:
     """``FᵀF`` for the vectors ``F``, and their number. Only ``rank`` rows are collected."""
     rows = (

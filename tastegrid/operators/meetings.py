@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.joins import SkewLimits, attach, fan_out
 from tastegrid.operators.ordering import with_offsets
+from tastegrid.session import task_count
 from tastegrid.storage.scratch import materialize
 
 EDGE = ["user_a", "user_b"]
@@ -32,7 +33,9 @@ class Meetings:
     deliver: Callable[[DataFrame, str], DataFrame]
     place: tuple[str, ...] = ()
 
-    def pairs(self, aggregates: list[Column], having: str, per_user: DataFrame | None) -> DataFrame:
+    def pairs(
+        self, aggregates: list[Column], having: str, per_user: DataFrame | None = None
+    ) -> DataFrame:
         """The pairs whose ``aggregates`` pass ``having``, with both ends' ``per_user`` columns."""
         pairs = self.rows.groupBy(*self.place, *EDGE).agg(*aggregates).where(having)
         if per_user is not None:
@@ -43,14 +46,22 @@ class Meetings:
         return pairs.drop(*self.place)
 
 
-def by_broadcast(earlier: DataFrame, later: DataFrame, n_tasks: int) -> list[Meetings]:
-    """For ratings that were counted to be few: a task has some earlier users and all later ones."""
+def meet(
+    earlier: DataFrame, later: DataFrame, n_ratings: int, n_meetings: float, limits: SkewLimits
+) -> list[Meetings]:
+    """All meetings, given bounds on the later side's ``n_ratings`` and on their own number.
+
+    If those ratings are few, a task has some earlier users and a broadcast of all later ones.
+    """
+    if n_ratings > limits.hashed_ratings:
+        return _by_blocks(earlier, later, limits)
+    n_tasks = task_count(later.sparkSession, n_meetings, limits.task_pairs)
     earlier = earlier.repartition(n_tasks, "user_a").sortWithinPartitions("user_a")
     rows = earlier.join(F.broadcast(later), "product_id").where(_IN_TURN)
     return [Meetings(rows, lambda users, _: F.broadcast(users))]
 
 
-def by_blocks(earlier: DataFrame, later: DataFrame, limits: SkewLimits) -> list[Meetings]:
+def _by_blocks(earlier: DataFrame, later: DataFrame, limits: SkewLimits) -> list[Meetings]:
     """For any number of ratings: a task has a block of earlier users and a slice of their partners.
 
     Users are put into blocks by the min-hash of their products, so that a block has many raters of

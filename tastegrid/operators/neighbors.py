@@ -88,8 +88,13 @@ class NeighborhoodModel:
             tables = [means(ratings), neighbors]
             return cls(ratings, *in_parallel(ratings.sparkSession, store, tables))
         neighbors = store(neighbors)
-        ratings = _ratings_around(ratings, users, neighbors)
-        return cls(ratings, store(means(ratings)), neighbors)
+        return cls.around(_ratings_around(ratings, users, neighbors), neighbors)
+
+    @classmethod
+    def around(cls, ratings: DataFrame, neighbors: DataFrame) -> "NeighborhoodModel":
+        """The model of stored ``neighbors``, and of just the ``ratings`` that they need."""
+        ratings = materialize(ratings, "ratings")
+        return cls(ratings, materialize(means(ratings), "model"), neighbors)
 
     @cached_property
     def n_ratings(self) -> int:
@@ -111,7 +116,7 @@ class NeighborhoodModel:
     def for_users(self, users: DataFrame) -> "NeighborhoodModel":
         """A model that serves at least ``users``, at a cost in proportion to their number."""
         neighbors = restrict(self.neighbors, users, "user_id")
-        ratings = _ratings_around(self.ratings, users, neighbors)
+        ratings = materialize(_ratings_around(self.ratings, users, neighbors), "ratings")
         return NeighborhoodModel(ratings, self.means, neighbors)
 
     def narrowed(self, k: int) -> "NeighborhoodModel":
@@ -181,6 +186,6 @@ class NeighborhoodModel:
 
 
 def _ratings_around(ratings: DataFrame, users: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """The stored ratings of the users and of their neighbours."""
+    """The ratings of the users and of their neighbours."""
     needed = users.select("user_id").union(neighbors.select("neighbor_id"))
-    return materialize(restrict(ratings, needed, "user_id"), "ratings")
+    return restrict(ratings, needed, "user_id")

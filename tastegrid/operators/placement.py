@@ -1,21 +1,13 @@
 """Where given products stand in their user's ranking of the whole catalog by a factor model."""
 
-from math import ceil
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
-from tastegrid.kernels import arrays
-from tastegrid.kernels.cones import ITEM, MARK, QUERY
 from tastegrid.operators.factors import FactorModel
+from tastegrid.operators.ordering import with_offsets
 from tastegrid.operators.ratings import PAIR
-from tastegrid.operators.search import SearchLimits
-from tastegrid.session import task_count
+from tastegrid.operators.search import SearchLimits, VectorIndex
 from tastegrid.storage.scratch import materialize
 
 
@@ -24,65 +16,26 @@ def list_places(
     ratings: DataFrame,
     targets: DataFrame,
     penalty: float = defaults.RATED_PENALTY,
-    limits: SearchLimits = SearchLimits(),
+    limits: SearchLimits = SearchLimits(leaf_items=16),
 ) -> DataFrame:
     """``user_id, product_id, place`` from 1, for the distinct ``targets`` that have both vectors.
 
     Targets are not among the ``ratings``, whose products lose ``penalty``. No list is ever built:
-    a batch of users meets a shard of the catalog, and counts the products ahead of each target.
+    the products ahead of a target are counted by bounds, and only ``n_scored`` one by one.
     """
-    scored = model.score(targets.select(*PAIR)).where("score IS NOT NULL")
+    scored = model.score(targets.select(*PAIR), "floor").where("floor IS NOT NULL")
     scored = materialize(scored.join(model.users.toDF("user_id", "features"), "user_id"), "targets")
-    n_shards, rank = max(1, ceil(model.products.count() / limits.cone_items)), model.rank
-    n_batches = task_count(targets.sparkSession, scored.count(), limits.tile_queries)
-    own_shard = f"pmod(xxhash64(product_id), {n_shards}) AS shard"
-    own_batch = f"pmod(xxhash64(user_id), {n_batches}) AS batch"
-    all_shards = f"explode(sequence(0, {n_shards - 1})) AS shard"
-    all_batches = f"explode(sequence(0, {n_batches - 1})) AS batch"
-
-    products = model.products.toDF("product_id", "features")
-    rated = ratings.where(F.col("rating") >= defaults.MIN_RATING)
-    rows = scored.selectExpr("*", f"'{QUERY}' AS role", all_shards, own_batch)
-    for more in (
-        products.selectExpr("*", f"'{ITEM}' AS role", own_shard, all_batches),
-        rated.selectExpr(*PAIR, f"'{MARK}' AS role", own_shard, own_batch),
-    ):
-        rows = rows.unionByName(more, allowMissingColumns=True)
-    return (
-        rows.withColumn("tile", F.expr(f"int(shard * {n_batches} + batch)"))
-        .repartitionById(n_shards * n_batches, "tile")
-        .groupBy("tile")
-        .applyInArrow(
-            lambda tile: _count_ahead(tile, rank, penalty),
-            "user_id bigint, product_id bigint, n_ahead bigint",
-        )
-        .groupBy(*PAIR)
-        .agg((F.sum("n_ahead") + 1).alias("place"))
+    # A user with more targets than one task takes becomes several queries.
+    n_queries = F.ceil(F.count("*") / limits.tile_queries).alias("n_queries")
+    users, _ = with_offsets(scored.groupBy("user_id").agg(n_queries), ["user_id"], "n_queries")
+    users = materialize(users, "keys")
+    owners = users.selectExpr("user_id", "explode(sequence(offset, offset + n_queries - 1)) AS id")
+    query = "offset + pmod(hash(product_id), n_queries) AS id", "features"
+    queries = scored.join(users, "user_id").selectExpr(*query, "product_id AS item_id", "floor")
+    marks = ratings.where(F.col("rating") >= defaults.MIN_RATING).join(owners, "user_id")
+
+    index = VectorIndex.build(model.products, model.rank, limits)
+    counts = index.count_ahead(queries, marks.select("id", "product_id"), penalty)
+    return counts.join(owners, F.expr("query_id = id")).selectExpr(
+        "user_id", "item_id AS product_id", "n_ahead + 1 AS place", "n_scored"
     )
-
-
-def _count_ahead(tile: pa.Table, rank: int, penalty: float) -> pa.Table:
-    items, targets, marks = (tile.filter(pc.equal(tile["role"], r)) for r in (ITEM, QUERY, MARK))
-    items = items.sort_by("product_id")
-    marks = marks.filter(pc.is_in(marks["product_id"], items["product_id"]))
-    ids, vectors = items["product_id"].to_numpy(), arrays.to_matrix(items["features"], rank)
-    users, wanted = arrays.to_matrix(targets["features"], rank), targets["product_id"].to_numpy()
-    positions, in_shard = np.searchsorted(ids, wanted), np.isin(wanted, ids)
-    marked, marks_of = np.searchsorted(ids, marks["product_id"].to_numpy()), _rows_by_user(marks)
-
-    values = arrays.comparable(targets["score"].to_numpy())
-    n_ahead = np.zeros(len(targets), np.int64)
-    for user, rows in _rows_by_user(targets).items():
-        scores = vectors @ users[rows[0]]
-        scores[marked[marks_of.get(user, [])]] -= penalty
-        scores, here = arrays.comparable(scores), rows[in_shard[rows]]
-        values[here] = scores[positions[here]]
-        # Complex numbers sort by their real part first, so ties fall in the order of the ids.
-        ranking = np.sort(-scores + 1j * np.arange(len(ids)))
-        n_ahead[rows] = np.searchsorted(ranking, -values[rows] + 1j * positions[rows])
-    return targets.select(PAIR).append_column("n_ahead", pa.array(n_ahead))
-
-
-def _rows_by_user(rows: pa.Table) -> dict[int, np.ndarray]:
-    users = pd.Series(rows["user_id"].to_numpy())
-    return users.groupby(users).indices

@@ -20,10 +20,9 @@ from tastegrid import defaults
 from tastegrid.functions.draws import uniform_draw
 from tastegrid.functions.numbers import comparable
 from tastegrid.operators.joins import SkewLimits, attach, restrict, stored_keys
-from tastegrid.operators.meetings import EDGE, Meetings, by_blocks, by_broadcast
+from tastegrid.operators.meetings import EDGE, Meetings, meet
 from tastegrid.operators.ordering import reaches, top_per_group
 from tastegrid.operators.ratings import PAIR
-from tastegrid.session import task_count
 from tastegrid.storage.scratch import materialize
 
 GRAPH_SCHEMA = "user_a bigint, user_b bigint, similarity double, n_common bigint"
@@ -191,10 +190,7 @@ class Overlaps:
 
     def _joined(self, earlier: DataFrame, later: DataFrame) -> list[Meetings]:
         earlier, later = _as_end(earlier.where("meets"), "a"), _as_end(later, "b")
-        if self.load.n_ratings > self.limits.hashed_ratings:
-            return by_blocks(earlier, later, self.limits)
-        n_tasks = task_count(later.sparkSession, self.load.n_meetings, self.limits.task_pairs)
-        return by_broadcast(earlier, later, n_tasks)
+        return meet(earlier, later, self.load.n_ratings, self.load.n_meetings, self.limits)
 
     def _pairs(
         self, users: DataFrame | None, min_met: int, per_user: DataFrame | None, *aggregates: str

@@ -4,6 +4,7 @@ The functions that take paths are the entry points of the command line. Those na
 them on the inputs of a data folder, and pass their model parameters on.
 """
 
+from collections.abc import Sequence
 from statistics import fmean
 from typing import Any
 
@@ -14,14 +15,16 @@ from tastegrid import defaults
 from tastegrid.functions.vectors import zeros
 from tastegrid.kernels.objectives import Setting, ZeroFilled
 from tastegrid.operators import ratings, recommend, search, splits, training
-from tastegrid.operators.als import Factorization
+from tastegrid.operators.als import Factorization, Loss
 from tastegrid.operators.changes import latest_names
 from tastegrid.operators.evaluation import error_curve, recall_curve
 from tastegrid.operators.factors import FactorModel, portable_start
 from tastegrid.operators.matrix import Axis, DenseMatrix, SparseMatrix
+from tastegrid.operators.multistart import Fits
 from tastegrid.operators.neighbor_search import top_neighbors
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.placement import list_places
+from tastegrid.plans.inputs import start_vectors
 from tastegrid.session import in_parallel
 from tastegrid.sources import csv_files, reports
 from tastegrid.sources.lines import read_lines
@@ -155,25 +158,57 @@ def factorize_ratings_file(
     The model is that of ``build_matrix_file`` and ``factorize_matrix_file``, but no dense matrix
     is made on the way.
     """
-    log = _headerless_log(spark, ratings_path)
-    axis = Axis.by_first_appearance(log, "product_id", "line_no")
-    numbers = axis.table.selectExpr("id AS real_id", "idx + 1 AS product_id")
-    current = ratings.current(log, "line_no").withColumnRenamed("product_id", "real_id")
-    cells = materialize(current.join(numbers, "real_id").drop("real_id"), "cells")
-
-    start = _numbered_start(spark, axis.size, rank)
+    cells, numbers, n_products = _numbered_cells(spark, ratings_path)
+    start = _numbered_start(spark, n_products, rank)
     factorization, trace = _factorize(cells, start, Setting(rank, reg), iterations)
     best = search.best_product(factorization.model(), cells)
-    best = best.join(numbers, "product_id").selectExpr("user_id", "real_id AS product_id", "score")
-    best = materialize(best, "best")
+    best = materialize(_under_real_ids(best, "product_id", numbers), "best")
     with OutputFolder(spark, output).publishing() as path:
-        shape = {"users": factorization.shape.n_users, "products": axis.size}
+        shape = {"users": factorization.shape.n_users, "products": n_products}
         reports.report_figures(spark, f"{path}/shape", **shape)
         reports.write_best_products(best, f"{path}/recommendations")
         reports.write_error_trace(trace, f"{path}/errors")
     return best
 
 
+def factorize_from_starts(
+    spark: SparkSession,
+    ratings_path: str,
+    output: str | None = None,
+    seeds: Sequence[int] = defaults.START_SEEDS,
+    start: DataFrame | str | None = None,
+    rank: int = defaults.FACTORS,
+    reg: float = defaults.REGULARIZATION,
+    iterations: int = defaults.ITERATIONS,
+) -> DataFrame:
+    """Factorise a headerless ratings file from several starts, and keep the best model.
+
+    Each user's best product comes with ``n_agree``, the number of fits that pick it, and with the
+    kept fit's ``seed`` and ``rmse``. Equal errors go to the lower seed. ``start`` adds a fit from
+    given vectors, whose seed is null; products that it lacks begin as they do by default.
+    """
+    cells, numbers, _ = _numbered_cells(spark, ratings_path)
+    products = numbers.withColumnRenamed("number", "id")
+    starts = {seed: portable_start(rank, seed) for seed in sorted(seeds)}
+    if start is not None:
+        given = start_vectors(spark, start, rank).toDF("real_id", "given")
+        products = products.join(given, "real_id", "left")
+        starts[None] = F.coalesce("given", portable_start(rank))
+    fits = Fits.run(cells, products, list(starts.values()), Setting(rank, reg), iterations)
+
+    best = materialize(_under_real_ids(fits.best_products(cells), "product_id", numbers), "best")
+    kept, traces = fits.models[fits.best], dict(zip(starts, fits.losses))
+    with OutputFolder(spark, output).publishing() as path:
+        FactorModel(kept.users, _under_real_ids(kept.products, "id", numbers), rank).write(path)
+        reports.write_best_products(best, f"{path}/recommendations")
+        for seed, losses in traces.items():
+            name = "given" if seed is None else seed
+            reports.write_error_trace(_trace(spark, losses), f"{path}/errors/{name}")
+    seed = F.lit(list(starts)[fits.best]).cast("int")
+    rmse = F.lit(fits.losses[fits.best][-1].rmse).cast("double")
+    return best.withColumns({"seed": seed, "rmse": rmse})
+
+
 def evaluate_factors_from_file(
     spark: SparkSession,
     ratings_path: str,
@@ -184,17 +219,21 @@ def evaluate_factors_from_file(
 ) -> DataFrame:
     """Split a headerless ratings file 70/30 and count the test products that factor lists find.
 
-    Returns and writes the recall for every list size, and prints the training errors.
+    Returns and writes the recall for every list size, and prints the training errors. It also
+    writes what share of the catalog had to be scored, on average, to place a test product.
     """
     log = csv_files.parse_ratings(read_lines(spark, ratings_path), header=False)
     train, test = _split(log)
     start = training.fresh_start(train, rank)
     factorization, trace = _factorize(train, start, Setting(rank, reg), iterations)
     targets = test.where(F.col("rating") >= defaults.MIN_RATING)
-    places = list_places(factorization.model(), train, targets)
-    curve = recall_curve(places, targets.count(), factorization.shape.n_products)
+    places = materialize(list_places(factorization.model(), train, targets), "places")
+    n_products = factorization.shape.n_products
+    curve = recall_curve(places, targets.count(), n_products)
+    effort = places.selectExpr(f"avg(n_scored) / {max(1, n_products)} AS share")
     with OutputFolder(spark, output).publishing() as path:
         reports.write_rows(curve, "list_size", f"{path}/recall")
+        reports.write_rows(effort, "share", f"{path}/share_scored")
         reports.write_error_trace(trace, f"{path}/errors")
     return curve
 
@@ -268,6 +307,14 @@ def als_ratings_job(
     return factorize_ratings_file(spark, path, output, **parameters)
 
 
+def als_multistart_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, **parameters: Any
+) -> DataFrame:
+    """Factorise the panel from several starts, and show how far each best product depends on it."""
+    path = table_path(spark, data_dir, "panel_lines")
+    return factorize_from_starts(spark, path, output, **parameters)
+
+
 def als_evaluate_job(
     spark: SparkSession, data_dir: str, output: str | None = None, **parameters: Any
 ) -> DataFrame:
@@ -299,6 +346,21 @@ def _headerless_log(spark: SparkSession, path: str) -> DataFrame:
     return materialize(csv_files.parse_ratings(read_lines(spark, path), header=False), "log")
 
 
+def _numbered_cells(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, int]:
+    """A file's ratings by product number, each ``real_id`` with its ``number``, and their count."""
+    log = _headerless_log(spark, path)
+    axis = Axis.by_first_appearance(log, "product_id", "line_no")
+    numbers = axis.table.selectExpr("id AS real_id", "idx + 1 AS number")
+    cells = ratings.current(log, "line_no").join(numbers, F.expr("product_id = real_id"))
+    cells = cells.selectExpr("user_id", "number AS product_id", "rating")
+    return materialize(cells, "cells"), numbers, axis.size
+
+
+def _under_real_ids(table: DataFrame, column: str, numbers: DataFrame) -> DataFrame:
+    named = table.join(numbers, F.col(column) == F.col("number"))
+    return named.withColumn(column, F.col("real_id")).select(*table.columns)
+
+
 def _cells(matrix: DenseMatrix) -> DataFrame:
     return materialize(matrix.nonzero_cells().toDF(*ratings.PAIR, "rating"), "cells")
 
@@ -315,13 +377,15 @@ def _factorize(
     n_users: int | None = None,
 ) -> tuple[Factorization, DataFrame]:
     """The finished fit, and its trace of ``iteration, rmse, mean_rmse``."""
-    spark = cells.sparkSession
     factorization = Factorization(cells, start, ZeroFilled(setting), n_users)
-    losses = factorization.run(iterations)
+    return factorization, _trace(cells.sparkSession, factorization.run(iterations))
+
+
+def _trace(spark: SparkSession, losses: list[Loss]) -> DataFrame:
     errors = [loss.rmse for loss in losses]
     mean = None if None in errors else fmean(errors)
     trace = [(loss.iteration, loss.rmse, mean) for loss in losses]
-    return factorization, spark.createDataFrame(trace, TRACE_SCHEMA)
+    return spark.createDataFrame(trace, TRACE_SCHEMA)
 
 
 def _best_products(factorization: Factorization, cells: DataFrame, users: DataFrame) -> DataFrame:

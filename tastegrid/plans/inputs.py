@@ -1,13 +1,16 @@
 """The cleaned inputs that many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.operators import ratings
 from tastegrid.operators.changes import latest_names
-from tastegrid.operators.factors import FactorModel, complete_vectors
+from tastegrid.operators.factors import FactorModel, complete_vectors, product_vectors
 from tastegrid.operators.neighbors import NeighborhoodModel
+from tastegrid.operators.published import PublishedRecommender
 from tastegrid.sources.tables import read_table
 from tastegrid.storage.scratch import materialize
+from tastegrid.storage.versions import OutputFolder
 
 
 def current_ratings(spark: SparkSession, data_dir: str, table: str = "ratings") -> DataFrame:
@@ -35,12 +38,37 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_names(read_table(spark, data_dir, "products"))
 
 
+def one_user(spark: SparkSession, user: int) -> DataFrame:
+    """A table of a single ``user_id``."""
+    return spark.range(1, numPartitions=1).select(F.lit(user).cast("bigint").alias("user_id"))
+
+
+def visitors(spark: SparkSession, data_dir: str, user: int) -> DataFrame:
+    """The ``user_id`` of every score request, and that of one more user."""
+    asking = read_table(spark, data_dir, "score_requests").select("user_id")
+    return asking.union(one_user(spark, user))
+
+
 def neighborhood_model(spark: SparkSession, data_dir: str) -> NeighborhoodModel:
     """The neighbourhood model of all current ratings."""
     return NeighborhoodModel.fit(current_ratings(spark, data_dir))
 
 
+def published_recommender(spark: SparkSession, data_dir: str, store: str) -> PublishedRecommender:
+    """The recommender in a store; an empty store first gets that of the current ratings."""
+    folder = OutputFolder(spark, store)
+    if folder.latest() is None:
+        current = stored_ratings(spark, data_dir)
+        PublishedRecommender.publish(folder, current, catalog(spark, data_dir))
+    return PublishedRecommender.open(folder)
+
+
 def factor_model(spark: SparkSession, data_dir: str) -> FactorModel:
     """The stored factor model, without its incomplete vectors."""
     tables = (read_table(spark, data_dir, name) for name in ("user_factors", "product_factors"))
     return FactorModel(*map(complete_vectors, tables))
+
+
+def start_vectors(spark: SparkSession, start: DataFrame | str, rank: int) -> DataFrame:
+    """The complete product vectors in a table, or in the Parquet files at a path."""
+    return product_vectors(spark.read.parquet(start) if isinstance(start, str) else start, rank)

@@ -11,6 +11,7 @@ from tastegrid.plans import (
     preparation,
     profiling,
     recommendations,
+    serving,
     similarity,
     streams,
 )
@@ -22,6 +23,7 @@ _MODULES = (
     profiling,
     similarity,
     recommendations,
+    serving,
     evaluation,
     factorization,
     factor_scoring,

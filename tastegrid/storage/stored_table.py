@@ -1,9 +1,11 @@
 """A Parquet table that takes upserts, each of them all at once and at most once."""
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
-from functools import cached_property
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cached_property, reduce
 from itertools import count
+from math import inf
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +19,16 @@ from tastegrid.storage.versions import OutputFolder, Version
 # The session setting with the number of buckets of a new table, which the table then keeps.
 BUCKETS_SETTING = "spark.tastegrid.buckets"
 DEFAULT_BUCKETS = 4
+# A lookup in up to so many buckets hands its ranges of keys to the Parquet reader.
+MAX_PUSHED_RANGES = 32
+# The kind of a version whose runs replace all earlier ones of their buckets.
+PURGED = "purged"
 
 
 class _Run(NamedTuple):
     """The files of one bucket from one write, and how often their rows have been merged."""
 
-    level: int
+    level: float
     path: str
 
 
@@ -30,8 +36,9 @@ class StoredTable:
     """Sets of changed rows by ``keys``; without keys, sets of appended rows.
 
     Rows are hashed into buckets on ``bucket_by``, by default the first key, so that a reader can
-    leave out the buckets it has no use for. An upsert writes only its own rows. Of the rows with
-    one key, the highest ``newest_by`` counts, by default that of the last upsert.
+    leave out the buckets it has no use for; there are at least ``min_buckets``. An upsert writes
+    only its own rows. Of the rows with one key, the highest ``newest_by`` counts, by default that
+    of the last upsert.
 
     To keep reads short, a bucket's last ``fan_in`` runs of one level are merged into one of the
     next, so a row is rewritten a logarithmic number of times. Appended rows are never rewritten.
@@ -46,12 +53,14 @@ class StoredTable:
         bucket_by: str | None = None,
         newest_by: str = "_version",
         fan_in: int = 8,
+        min_buckets: int = 1,
     ):
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
         self._bucket_by = bucket_by or next(iter(keys), None)
-        self._newest_by, self._fan_in = newest_by, fan_in
+        self._newest_by, self._fan_in, self._min_buckets = newest_by, fan_in, min_buckets
+        self._written: set[str] = set()
         self._listings: dict[Version, dict[int, _Run]] = {}
 
     def version(self) -> int:
@@ -74,7 +83,7 @@ class StoredTable:
             if removed is not None:
                 marks = removed.selectExpr(*self.keys, "true AS _removed")
                 rows = rows.unionByName(marks, allowMissingColumns=True)
-            self._write(rows.withColumn("_version", F.lit(version)), version, level=0)
+            self._write(rows.withColumn("_version", F.lit(version)), version, "level0")
             if self.keys:
                 self._merge_full_levels(version)
         written = next(each for each in self.folder.versions() if each.number == version)
@@ -92,23 +101,64 @@ class StoredTable:
 
         With ``near``, only the buckets in which those rows would lie are read.
         """
-        return self._current(self._runs(as_of, near))
+        return self._current(self._near(near, as_of)[0])
+
+    def size(self, as_of: int | None = None) -> int:
+        """The rows that ``read`` has to scan, replaced ones included."""
+        return self._scan(self._buckets(as_of).values()).count()
 
     def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """The rows of ``read`` that match a row of ``wanted``, which has some of the key columns.
 
-        Rows are picked before their runs are merged. So if ``wanted`` is a stored table that is
-        small enough to be broadcast, no other row is shuffled.
+        Only the buckets in which they would lie are opened, and files are sorted, so the reader
+        skips most pages for a few keys. Rows are picked before their runs are merged. So if
+        ``wanted`` is a stored table that is small enough to be broadcast, no other row is shuffled.
         """
-        near = wanted if self._bucket_by in wanted.columns else None
-        return self._current(self._runs(as_of, near), wanted)
+        buckets, in_range = self._near(wanted if self._bucket_by in wanted.columns else None, as_of)
+
+        def pick(rows: DataFrame) -> DataFrame:
+            return rows.where(in_range).join(wanted, wanted.columns, "semi").select(*rows.columns)
+
+        return self._current(buckets, pick)
 
-    def _runs(self, as_of: int | None, near: DataFrame | None) -> Collection[list[_Run]]:
-        buckets = self._buckets(as_of)
-        if near is not None and buckets:
-            wanted = near.select(self._bucket()).distinct().collect()
-            buckets = {bucket: buckets[bucket] for (bucket,) in wanted}
-        return buckets.values()
+    def purge(self) -> None:
+        """Rewrite every bucket that has replaced or removed rows, and give up earlier versions.
+
+        Of the files that are then out of use, those that this object wrote are removed. The others
+        are left to the table's owner; see ``obsolete``.
+        """
+        touched = {
+            bucket: runs
+            for bucket, runs in self._buckets().items()
+            if len(runs) > 1 or 0 < runs[0].level < inf
+        }
+        if touched:
+            rows = self._newest(touched.values()).where("NOT _removed")
+            self._write(rows, self.version(), PURGED, replacing=touched)
+        for path in self.obsolete():
+            if not self._written.isdisjoint([path, path.rpartition("/")[0]]):
+                SharedPath(self.folder.spark, path).remove()
+        self._listings.clear()
+
+    def obsolete(self) -> list[str]:
+        """The folders that no read reaches any more: purged runs and unfinished writes."""
+        paths, in_use = self.folder.unfinished(), defaultdict(list)
+        for version in self.folder.versions():
+            for bucket, run in self._listing(version).items():
+                if version.kind == PURGED:
+                    paths += in_use.pop(bucket, [])
+                in_use[bucket].append(run.path)
+        return paths
+
+    def _near(self, rows: DataFrame | None, as_of: int | None) -> tuple[list[list[_Run]], Column]:
+        """The runs of the buckets that the ``rows`` belong to, and a condition that they meet."""
+        buckets, key, in_range = self._buckets(as_of), self._bucket_by, F.lit(True)
+        if rows is None or not buckets:
+            return list(buckets.values()), in_range
+        ranges = rows.groupBy(self._bucket()).agg(F.min(key), F.max(key)).collect()
+        if 0 < len(ranges) <= MAX_PUSHED_RANGES:
+            in_range = reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges))
+        return [buckets[bucket] for bucket, *_ in ranges], in_range
 
     def _merge_full_levels(self, version: int) -> None:
         for level in count():
@@ -119,20 +169,17 @@ class StoredTable:
             ]
             if not full:
                 return
-            self._write(self._newest(full), version, level + 1)
+            self._write(self._newest(full), version, f"level{level + 1}")
 
-    def _current(
-        self, buckets: Collection[list[_Run]], wanted: DataFrame | None = None
-    ) -> DataFrame:
-        return self._newest(buckets, wanted).where("NOT _removed").drop("_removed", "_version")
+    def _current(self, buckets: Collection[list[_Run]], pick: Callable | None = None) -> DataFrame:
+        return self._newest(buckets, pick).where("NOT _removed").drop("_removed", "_version")
 
-    def _newest(
-        self, buckets: Collection[list[_Run]], wanted: DataFrame | None = None
-    ) -> DataFrame:
+    def _scan(self, buckets: Collection[list[_Run]]) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.schema}, _removed boolean, _version int")
-        rows = reader.parquet(*(run.path for runs in buckets for run in runs))
-        if wanted is not None:
-            rows = rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+        return reader.parquet(*(run.path for runs in buckets for run in runs))
+
+    def _newest(self, buckets: Collection[list[_Run]], pick: Callable | None = None) -> DataFrame:
+        rows = pick(self._scan(buckets)) if pick else self._scan(buckets)
         if not self.keys or all(len(runs) <= 1 for runs in buckets):
             return rows
         values = (name for name in rows.columns if name not in self.keys)
@@ -146,14 +193,16 @@ class StoredTable:
             if as_of is None or version.number <= as_of:
                 for bucket, run in self._listing(version).items():
                     runs = buckets[bucket]
-                    while runs and runs[-1].level < run.level:
+                    while runs and (runs[-1].level < run.level or version.kind == PURGED):
                         runs.pop()
                     runs.append(run)
+            elif version.kind == PURGED:
+                raise ValueError(f"Version {as_of} of {self.folder.path} has been purged.")
         return buckets
 
     def _listing(self, version: Version) -> dict[int, _Run]:
         if version not in self._listings:
-            level = int(version.kind.removeprefix("level"))
+            level = inf if version.kind == PURGED else int(version.kind.removeprefix("level"))
             self._listings[version] = {
                 int(name.removeprefix("bucket=")): _Run(level, f"{version.path}/{name}")
                 for name in SharedPath(self.folder.spark, version.path).names()
@@ -161,12 +210,18 @@ class StoredTable:
             }
         return self._listings[version]
 
-    def _write(self, rows: DataFrame, version: int, level: int) -> None:
+    def _write(
+        self, rows: DataFrame, version: int, kind: str, replacing: Iterable[int] = ()
+    ) -> None:
+        """Publish the rows. The buckets in ``replacing`` get a run even if they have no rows."""
         rows = rows.withColumn("bucket", self._bucket())
         if self._bucket_by:
             rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._bucket_by)
-        with self.folder.publishing(version, f"level{level}") as path:
+        with self.folder.publishing(version, kind) as path:
+            self._written.add(path)
             rows.write.partitionBy("bucket").parquet(path)
+            for bucket in replacing:
+                SharedPath(self.folder.spark, f"{path}/bucket={bucket}/_{kind}").touch()
 
     def _bucket(self) -> Column:
         if not self._bucket_by:
@@ -178,5 +233,5 @@ class StoredTable:
         spark, record = self.folder.spark, f"{self.folder.path}/_buckets"
         if not SharedPath(spark, record).names():
             chosen = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-            SharedPath(spark, f"{record}/{chosen}").touch()
+            SharedPath(spark, f"{record}/{max(chosen, self._min_buckets)}").touch()
         return int(SharedPath(spark, record).names()[0])

@@ -5,6 +5,7 @@ a subfolder of its own and counts only once an empty marker file names it, so a
 half-way leaves the previous result whole. Earlier versions are kept.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,7 @@ from tastegrid.storage.scratch import scratch_path, write_table
 
 MARKERS = "_published"
 FULL = "full"
+_VERSION_NAME = re.compile(r"\d{10}-\w+-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,12 @@ class OutputFolder:
             versions.append(Version(int(number), kind, f"{self.path}/{name}"))
         return versions
 
+    def unfinished(self) -> list[str]:
+        """The folders of attempts that were never published."""
+        names = filter(_VERSION_NAME.fullmatch, SharedPath(self.spark, self.path).names())
+        published = {version.path for version in self.versions()}
+        return sorted({f"{self.path}/{name}" for name in names} - published)
+
     def latest(self) -> Version | None:
         """The version that readers should use, if there is one."""
         versions = self.versions()

@@ -109,8 +109,8 @@ def dense(ratings: Ratings) -> tuple[np.ndarray, list[int], list[int]]:
     return matrix, users, products
 
 
-def start_vectors(products, rank: int = 15) -> np.ndarray:
-    draws = [[(7919 * p + 104729 * j + 42) ** 2 % 1000003 for j in range(rank)] for p in products]
+def start_vectors(products, rank: int = 15, seed: int = 42) -> np.ndarray:
+    draws = [[(7919 * p + 104729 * j + seed) ** 2 % 1000003 for j in range(rank)] for p in products]
     return np.array(draws) / 1000003
 
 

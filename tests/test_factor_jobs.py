@@ -10,7 +10,7 @@ from tastegrid.plans.recommendations_sql import USER_BASED_PREDICTIONS
 from tastegrid.storage.versions import OutputFolder
 from tests import brute_force
 from tests.brute_force import als, best_products, dense, entries, half_step, start_vectors
-from tests.support import assert_same_rows, published, rows_of, text_of
+from tests.support import assert_same_rows, published, rows_of, text_of, write_input
 
 
 def ratings_from(duck, *blocks: str) -> brute_force.Ratings:
@@ -48,6 +48,12 @@ def matrix_file(duck):
     return numbers, matrix, als(matrix, start_vectors(range(1, matrix.shape[1] + 1)))
 
 
+@pytest.fixture(scope="module")
+def panel(duck):
+    lines = sql.query(sql.parsed_ratings("panel_lines", header=False), "FROM accepted ORDER BY 1")
+    return dense({(u, p): r for _, u, p, r in duck.sql(lines).fetchall()})
+
+
 @pytest.fixture(scope="module")
 def scored_holdout(duck, current, fitted):
     """Per withheld rating: itself, the three means, and both predictions; NaN where unknown."""
@@ -141,9 +147,8 @@ def test_error_trace(spark, data_dir, matrix_file):
     assert_same_rows(end_to_end.als_rmse_trace(spark, data_dir), expected)
 
 
-def test_ratings_job(spark, duck, data_dir, tmp_path):
-    panel = sql.query(sql.parsed_ratings("panel_lines", header=False), "FROM accepted ORDER BY 1")
-    matrix, users, products = dense({(u, p): r for _, u, p, r in duck.sql(panel).fetchall()})
+def test_ratings_job(spark, data_dir, panel, tmp_path):
+    matrix, users, products = panel
     of_users, of_products, errors, _ = als(matrix, start_vectors(range(1, len(products) + 1)))
     best = zip(users, best_products(matrix, of_users, of_products))
     expected = [(user, products[column], score) for user, (column, score) in best]
@@ -156,6 +161,50 @@ def test_ratings_job(spark, duck, data_dir, tmp_path):
     assert written == pytest.approx([*errors, np.mean(errors)])
 
 
+def test_the_best_of_several_starts_is_kept(spark, data_dir, panel, tmp_path):
+    matrix, users, products = panel
+    numbers = range(1, len(products) + 1)
+    fits = {seed: als(matrix, start_vectors(numbers, seed=seed)) for seed in range(42, 47)}
+    picks = {seed: best_products(matrix, *fit[:2]) for seed, fit in fits.items()}
+    kept = min(fits, key=lambda seed: round(fits[seed][2][-1], 9))
+    of_users, of_products, errors, _ = fits[kept]
+    expected = [
+        (user, products[column], score, [each[row][0] for each in picks.values()].count(column))
+        for row, (user, (column, score)) in enumerate(zip(users, picks[kept]))
+    ]
+    assert len({n_agree for *_, n_agree in expected}) > 1
+    result = end_to_end.als_multistart_job(spark, data_dir, str(tmp_path))
+    assert_same_rows(result, [(*row, kept, errors[-1]) for row in expected])
+
+    output = published(spark, tmp_path)
+    report = brute_force.report_lines([row[:3] for row in expected])
+    assert text_of(output / "recommendations") == report
+    for seed, (_, _, errors, _) in fits.items():
+        written = [float(line.split("\t")[1]) for line in text_of(output / f"errors/{seed}")]
+        assert written == pytest.approx([*errors, np.mean(errors)])
+    vectors = entries(users, of_users, "user") + entries(products, of_products, "product")
+    assert_same_rows(FactorModel.load(OutputFolder(spark, str(tmp_path))).entries(), vectors)
+
+
+def test_a_random_draw_can_be_the_start(spark, tmp_path):
+    ratings = brute_force.random_ratings(seed=14)
+    matrix, users, products = dense(ratings)
+    write_input(tmp_path, "ratings", [(0, *row, None) for row in brute_force.as_rows(ratings)])
+    lines = (",".join(map(str, row)) for row in brute_force.as_rows(ratings))
+    write_input(tmp_path, "panel_lines", enumerate(lines))
+    draw = factorization.als_init_factors(spark, str(tmp_path), seed=7)
+    drawn = {row[:3]: row[3] for row in rows_of(draw)}
+    start = np.array([[drawn["product", id, at] for at in range(15)] for id in products])
+    of_users, of_products, errors, _ = als(matrix, start, 2)
+
+    model = factorization.als_fit(spark, str(tmp_path), iterations=2, start=draw)
+    assert_same_rows(model.where("side = 'user'"), entries(users, of_users, "user"))
+    best = zip(users, best_products(matrix, of_users, of_products))
+    expected = [(user, products[at], score, 1, None, errors[-1]) for user, (at, score) in best]
+    alone = end_to_end.als_multistart_job(spark, str(tmp_path), seeds=(), start=draw, iterations=2)
+    assert_same_rows(alone, expected)
+
+
 def test_recall_by_list_size(spark, duck, data_dir, tmp_path, capsys):
     panel = sql.parsed_ratings("panel_lines", False), sql.latest("every", "accepted", "line_no")
     train, targets = (
@@ -176,13 +225,15 @@ def test_recall_by_list_size(spark, duck, data_dir, tmp_path, capsys):
 
     written = [line.split("\t") for line in text_of(published(spark, tmp_path) / "recall")]
     assert np.array(written, float) == pytest.approx(np.array(expected))
+    assert 0 < float(*text_of(published(spark, tmp_path) / "share_scored")) < 0.9
     printed = [float(line.split("\t")[1]) for line in capsys.readouterr().out.splitlines()]
     assert printed == pytest.approx([*errors, np.mean(errors)])
 
 
-def test_recall_without_ratings(spark, tmp_path):
+@pytest.mark.parametrize("job", [end_to_end.als_evaluate_job, end_to_end.als_multistart_job])
+def test_a_file_without_ratings(spark, tmp_path, job):
     (tmp_path / "panel_lines.csv").write_text("no rating\n")
-    assert end_to_end.als_evaluate_job(spark, str(tmp_path), iterations=1).isEmpty()
+    assert job(spark, str(tmp_path), iterations=1).isEmpty()
 
 
 def test_streamed_fold_in(spark, duck, data_dir):

@@ -50,6 +50,23 @@ def test_removed_keys_stay_away_across_merges_until_they_are_sent_again(spark, t
     assert [table.read(version).count() for version in range(4)] == [2, 1, 1, 2]
 
 
+def test_a_purge_rewrites_only_touched_buckets_and_ends_their_history(spark, table, tmp_path):
+    rows = table_of(spark, [(id, "kept") for id in range(3)], SCHEMA)
+    table.upsert(rows)
+    before = set(tmp_path.rglob("*.parquet"))
+    table.upsert(rows.limit(0), removed=rows.where("id = 0"))
+    table.purge()
+    assert len(before - set(tmp_path.rglob("*.parquet"))) == 1 < len(before)
+    assert_same_rows(table.read(), [(1, "kept"), (2, "kept")])
+    with pytest.raises(ValueError, match="purged"):
+        table.read(0)
+
+    table.upsert(rows.limit(0), removed=rows)
+    table.purge()
+    assert table.read().isEmpty() and not table.obsolete() and not any(tmp_path.rglob("*.parquet"))
+    assert table.upsert(rows).count() == table.read().count() == 3
+
+
 def test_appended_rows_are_never_rewritten(spark, tmp_path):
     log = StoredTable(OutputFolder(spark, str(tmp_path)), SCHEMA, fan_in=2)
     for _ in range(3):

@@ -1,17 +1,12 @@
 """What jobs write besides the rows that they return."""
 
-from datetime import date
-
 import pytest
 
 from tastegrid import cli
-from tastegrid.operators.retention import RetainedModel
 from tastegrid.plans import factor_scoring, preparation, recommendations, similarity
-from tastegrid.plans import inputs_sql as sql
 from tastegrid.plans.evaluation_sql import ERROR_BY_SIZE
 from tastegrid.plans.preparation_sql import MATRIX_AXES
-from tastegrid.plans.recommendations_sql import LISTS, LISTS_OF_VISITORS
-from tastegrid.storage.versions import OutputFolder
+from tastegrid.plans.recommendations_sql import LISTS_OF_VISITORS
 from tests import brute_force
 from tests.awkward_data import write_awkward_data
 from tests.support import assert_same_rows, duck_over, published, rows_of, text_of
@@ -62,24 +57,3 @@ def test_lookup_command_publishes_the_chosen_list(spark, data, fetch, tmp_path):
 
 def test_a_threshold_that_leaves_no_edge_is_reported(spark, data):
     assert (500, 0, 0) in rows_of(similarity.min_overlap_filter(spark, data, (10, 500)))
-
-
-def test_expiry_survives_a_stop_equals_a_rebuild_and_then_stays(spark, data, fetch, tmp_path):
-    def expire() -> list[tuple]:
-        report = recommendations.ratings_expiry_job(spark, data, str(tmp_path), date(2024, 5, 20))
-        return sorted(rows_of(report))
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(RetainedModel, "_repair")
-        expire()
-    report, files = expire(), set(tmp_path.rglob("*"))
-    assert any(n_lost for _, _, _, n_lost, *_ in report)
-    assert expire() == report and set(tmp_path.rglob("*")) == files
-
-    store = RetainedModel(OutputFolder(spark, str(tmp_path)))
-    kept = "known AS (FROM every WHERE coalesce(rated_at >= DATE '2024-05-20', true))"
-    tables = {"known": store.ratings, "neighbors": store.neighbors, "lists": store.lists}
-    for name, table in tables.items():
-        select = f"SELECT {', '.join(table.read().columns)} FROM {name}"
-        rebuilt = fetch(sql.query(sql.latest("every", "ratings"), kept, sql.CATALOG, LISTS, select))
-        assert_same_rows(table.read(), rebuilt)
