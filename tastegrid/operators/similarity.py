@@ -291,8 +291,8 @@ def changed_edges(
     ratings: DataFrame, min_common: int = defaults.MIN_COMMON, limits: SkewLimits = SkewLimits()
 ) -> DataFrame:
     """The edges of ``cosine_graph`` that rest on a rating whose ``changed`` column is true."""
-    users = ratings.where("changed")
-    edges = Overlaps.of(ratings, min_common, limits, users, "changed").edges(users)
+    overlaps = Overlaps.of(ratings, min_common, limits, changed="changed")
+    edges = overlaps.edges(overlaps.ratings.where("changed"))
     return edges.where("changed").drop("changed", "n_met")
 
 

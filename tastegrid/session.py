@@ -65,3 +65,8 @@ def in_parallel(
             for item in items
         ]
         return [each.result() for each in running]
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run different ``steps`` as in ``in_parallel``."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -36,6 +36,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path or scratch_path(spark, "output")
+        self._own: list[str] = []
 
     def child(self, name: str) -> "OutputFolder":
         """A subfolder that has versions of its own."""
@@ -76,6 +77,14 @@ class OutputFolder:
         name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         SharedPath(self.spark, f"{self.path}/{MARKERS}/{name}").touch()
+        self._own.append(name)
+
+    def withdraw_own(self, keep: int) -> None:
+        """Remove all but the last ``keep`` of the versions that this object has published."""
+        while len(self._own) > keep:
+            name = self._own.pop(0)
+            for path in (f"{self.path}/{MARKERS}/{name}", f"{self.path}/{name}"):
+                SharedPath(self.spark, path).remove()
 
     def publish(self, table: DataFrame) -> DataFrame:
         """Publish a single table as the next version and return a scan of it."""

@@ -23,6 +23,8 @@ BACKLOG_BATCHES = 3
 MAX_BATCH_BYTES = 64 << 30
 # Longer than any file's age, so that a file which is moved in with an old date still counts.
 ANY_AGE = "36500d"
+# A run keeps so many of the lists that it published, for readers who are still busy with one.
+KEPT_VERSIONS = 3
 
 _POSITION = "struct<file: string, split: bigint, place: bigint>"
 
@@ -70,6 +72,7 @@ def keep_lists_published(
         sent = arrivals.upsert(ratings.latest(log, order="line_no"), version)
         lists.apply(arrivals.lookup(sent.select(*PAIR), version), version)
         folder.publish(named())
+        folder.withdraw_own(keep=KEPT_VERSIONS)
 
     run_batches(lines, store, folder, trigger, direct=True)
     return named()

@@ -7,6 +7,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
+from tastegrid.operators import maintained
+from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.maintained import Audiences, RecommendationLists, UserMeans
 from tastegrid.operators.ordering import with_offsets
 from tastegrid.operators.ratings import PAIR, RATINGS_SCHEMA
@@ -17,8 +19,9 @@ from tastegrid.session import in_parallel
 from tastegrid.storage.scratch import checkpoint_folder, materialize, scratch_scope
 from tastegrid.storage.stored_table import BUCKETS_SETTING, StoredTable
 from tastegrid.storage.versions import OutputFolder
+from tests import brute_force
 from tests.awkward_data import write_awkward_data
-from tests.support import assert_same_rows, configured, duck_over, rows_of, table_of
+from tests.support import assert_same_rows, calls_of, configured, duck_over, rows_of, table_of
 
 SCHEMA = "id bigint, name string"
 
@@ -105,6 +108,37 @@ def test_a_lookup_picks_its_rows_before_any_shuffle(spark, tmp_path, capsys):
     assert "hashpartitioning" in above and "hashpartitioning" not in below
 
 
+def test_a_small_batch_reads_only_possible_partners_and_equals_a_rebuild(spark, tmp_path):
+    # Everybody rated product 0 and nine or ten of the eleven products of their own group of five.
+    ratings = {
+        (user, product and 100 * (user // 5) + product): 1.0 + user * product % 5
+        for user in range(100)
+        for product in range(12)
+        if product not in (1 + user % 5, 6 + user % 7)
+    }
+    graph = maintained.SimilarityGraph(OutputFolder(spark, str(tmp_path)), SkewLimits(50))
+    graph.seed(table_of(spark, brute_force.as_rows(ratings)))
+    batches = [
+        ({(0, 6): 2.0}, {0, 1, 2, 3, 4}),
+        ({(5, 102): 0.5, (6, 102): 4.0, (200, 0): 5.0}, {5, 6, 7, 8, 9}),
+        ({(10, 0): 4.5, (15, 303): 0.5}, {10, 11, 12, 13, 14, 15, 16, 18, 19}),
+    ]
+    for batch, partners in batches:
+        with calls_of(maintained, "changed_edges") as calls:
+            assert not graph.apply(table_of(spark, brute_force.as_rows(batch))).isEmpty()
+        assert {row.user_id for row in calls[0][0].collect()} == partners
+        ratings |= batch
+        assert_same_rows(graph.result.read(), brute_force.graph(ratings, 10))
+
+
+def test_only_own_versions_are_withdrawn(spark, tmp_path):
+    earlier, folder = (OutputFolder(spark, str(tmp_path)) for _ in range(2))
+    for writer in (earlier, folder, folder):
+        writer.publish(spark.range(1))
+    folder.withdraw_own(keep=1)
+    assert [version.number for version in folder.versions()] == [0, 2] and not folder.unfinished()
+
+
 def test_an_audience_counts_neither_revisions_nor_replays(spark, tmp_path):
     folder = OutputFolder(spark, str(tmp_path))
     ratings = StoredTable(folder.child("ratings"), RATINGS_SCHEMA, PAIR)
