@@ -22,11 +22,21 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-# The counts that enter the statistic vector as rates per word. Rates are taken as if the text had
-# PRIOR_WORDS more words, since a single key or phone number would stand out in a short one.
-RATE_COUNTS = ("n_symbols", "n_capital_runs", "n_non_letter_runs", "n_dup_lines", "n_repeat_words")
-PRIOR_WORDS = 20
-SCATTER = RobustScatter(dimensions=len(RATE_COUNTS) + 1, min_spread=0.05)
+# The statistic vector, with the least spread of each entry. The square root of a rate varies alike
+# at any level. Most texts have none of the last four, and their spread is that of a single count.
+STATISTICS = {
+    "ln((word_chars + 1) / (n_words + 1))": 0.005,
+    "sqrt(n_non_letter_runs / (n_words + 1))": 0.005,
+    "sqrt(n_symbols / (n_words + 1))": 0.03,
+    "sqrt(n_capital_runs / (n_words + 1))": 0.03,
+    "sqrt(n_dup_lines / (n_words + 1))": 0.03,
+    f"sqrt(n_repeat_words / {REPEAT_WINDOW} / (n_words + 1))": 0.03,
+}
+SCATTER = RobustScatter(tuple(STATISTICS.values()))
+# The spread that is assumed for every statistic while the corpus is too small to show its own.
+VAGUE_SPREAD = 0.1
+# The variance of a statistic grows as a text gets shorter than this, and so does its limit.
+TYPICAL_WORDS = 400
 # The share of a normal distribution that would be rejected. Real statistics have heavier tails.
 TAIL = 1e-9
 WHOLE_CORPUS = 0
@@ -63,24 +73,25 @@ def judge(docs: DataFrame, tail: float = TAIL, scatter: RobustScatter = SCATTER)
 
     A text fails the base rules with fewer than 10 words or more than 20% repeated words. The
     others are fitted, equal statistics counting once so that copies cannot take over a group. A
-    null ``lang`` or ``source`` is a value like any other. A group too small for an estimate is
-    held against the whole corpus; if that is too small too, the distance is null and the base
-    rules alone decide.
+    null ``lang`` or ``source`` is a value like any other. The smaller a group is, the more it is
+    held against the whole corpus. Very long texts and repeated rows are judged like any other, no
+    further column is read, and an empty table gives no rows.
     """
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     counts = materialize(text_counts(docs), "counts").withColumn("base_failed", F.expr(failed))
-    vector = _statistic_vector()
+    vector = {f"x{i}": F.expr(statistic) for i, statistic in enumerate(STATISTICS)}
     peers = F.xxhash64(F.isnull("lang"), "lang", F.isnull("source"), "source")
     points = counts.withColumns({"peers": peers, **vector})
 
     usable = materialize(points.where("NOT base_failed").select("peers", *vector).distinct(), "fit")
     groups = F.explode(F.array("peers", F.lit(WHOLE_CORPUS))).alias("group")
     estimates = scatter.fit(usable.select(groups, *vector))
+    estimates = scatter.shrunk(estimates, WHOLE_CORPUS, VAGUE_SPREAD)
 
     fitted = estimates.select(F.col("group").alias("peers"), "group")
     points = points.join(fitted, "peers", "left").fillna({"group": WHOLE_CORPUS})
     limit = chi_square_quantile(1 - tail, scatter.dimensions)
-    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)
+    kept = F.expr(f"NOT base_failed AND distance * least(1, n_words / {TYPICAL_WORDS}) <= {limit}")
     judged = scatter.with_distances(points, estimates)
     return judged.select(*counts.columns, kept.alias("kept"), "distance")
 
@@ -93,13 +104,6 @@ def drop_rejected(docs: DataFrame, tail: float = TAIL) -> DataFrame:
     return without(docs, key, judged.where("NOT kept").select("doc_id"))
 
 
-def _statistic_vector() -> dict[str, Column]:
-    """Logarithms, on scales where a difference of 0.05 is of no account."""
-    word_length = F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)) / 2
-    rates = (F.log1p(F.col(name) / (F.col("n_words") + PRIOR_WORDS)) for name in RATE_COUNTS)
-    return {f"x{i}": value for i, value in enumerate([word_length, *rates])}
-
-
 def _repeated_words(words: Column) -> Column:
     def covered(hashes: Column) -> Column:
         numbered = F.transform(hashes, lambda own, at: F.struct(own.alias("hash"), at.alias("at")))

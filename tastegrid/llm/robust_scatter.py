@@ -20,29 +20,36 @@ from tastegrid.llm.tables import join_side
 SHELLS_PER_DOUBLING = 16
 INNERMOST_SHELL = 1e-6
 MEDIAN_BINS_PER_SPREAD = 4
+# Variances grow by this share, so that coordinates which move in step leave an inverse.
+RIDGE = 0.01
 
 
 @dataclass(frozen=True)
 class RobustScatter:
-    """Estimates for points with the columns ``group, x0, x1, ...`` in ``dimensions`` dimensions.
+    """Estimates for points with the columns ``group, x0, x1, ...``.
 
-    ``coverage`` is the share of a group that its estimate rests on. The square of ``min_spread``
-    is added to every variance, so that a coordinate on which most points agree stays usable.
+    ``coverage`` is the share of a group that its estimate rests on. No coordinate's spread is taken
+    to be below its entry in ``min_spreads``, so that one on which most points agree stays usable.
+    An estimate from ``half_trust`` points counts for half against what is known without it.
     """
 
-    dimensions: int
-    min_spread: float
+    min_spreads: tuple[float, ...]
     coverage: float = 0.6
-    min_points: int = 30
+    half_trust: int = 20
     max_steps: int = 20
     tolerance: float = 0.02
 
+    @property
+    def dimensions(self) -> int:
+        """The number of coordinates."""
+        return len(self.min_spreads)
+
     def fit(self, points: DataFrame) -> DataFrame:
-        """One row per group of at least ``min_points``: its centre and its inverse covariance.
+        """One row per group: its centre, its covariance and the inverse of that.
 
         Steps end when no group's log-determinant falls by more than ``tolerance``.
         """
-        start = self._medians(points).where(F.col("n") >= self.min_points).selectExpr(
+        start = self._medians(points).selectExpr(
             "* EXCEPT (n)",
             *(f"{int(i == j)}D AS {_cell(i, j)}" for i, j in self._cells()),
             "double('inf') AS log_det",
@@ -54,6 +61,26 @@ class RobustScatter:
                 break
         return estimates
 
+    def shrunk(self, estimates: DataFrame, pooled: int, vague_spread: float) -> DataFrame:
+        """Each estimate as a mixture with that of the group ``pooled``, by its number of points.
+
+        Likewise, the fewer points even that group has, the nearer all spreads get to a vague one.
+        """
+        doubt = f"pow(0.5D, pow(n_points / {self.half_trust}, 3))"
+        whole = estimates.where(F.col("group") == pooled).selectExpr("*", f"{doubt} doubt").first()
+        if whole is None:
+            return estimates
+        vague = whole.doubt * vague_spread**2
+        gaps = [f"({whole[f'center{i}']}D - center{i})" for i in range(self.dimensions)]
+        centers = (f"center{i} + {doubt} * {gap} AS center{i}" for i, gap in enumerate(gaps))
+        covariances = (
+            f"(1 - {doubt}) * (c{_cell(i, j)} + {doubt} * {gaps[i]} * {gaps[j]})"
+            f" + {doubt} * {whole[f'c{_cell(i, j)}']}D + {vague * (i == j)}D AS {_cell(i, j)}"
+            for i, j in self._cells()
+        )
+        mixtures = estimates.selectExpr("group", *centers, *covariances)
+        return join_side(self._inverted(mixtures), "scatter")
+
     def with_distances(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         """Add the squared Mahalanobis ``distance``, null where the group has no estimate."""
         return self._located(points, estimates, "left").select(*points.columns, "distance")
@@ -63,7 +90,7 @@ class RobustScatter:
 
     def _medians(self, points: DataFrame) -> DataFrame:
         """Per group, ``n`` and the medians, from histograms so that no order of rows matters."""
-        width, axes = self.min_spread / MEDIAN_BINS_PER_SPREAD, range(self.dimensions)
+        width, axes = min(self.min_spreads) / MEDIAN_BINS_PER_SPREAD, range(self.dimensions)
         bins = F.posexplode(F.array(*(F.rint(F.col(f"x{i}") / width) * width for i in axes)))
         binned = points.select("group", bins.alias("axis", "x"))
         whole = Window.partitionBy("group", "axis")
@@ -93,26 +120,30 @@ class RobustScatter:
         shells = shells.select("shell.*", "n", "log_det", *moments)
 
         whole = Window.partitionBy("group")
+        shells = shells.withColumn("n_points", F.sum("n").over(whole))
         inside = F.sum("n").over(whole.orderBy("radius")) - F.col("n")
-        room = F.ceil(self.coverage * F.sum("n").over(whole)) - inside
+        room = F.ceil(self.coverage * F.col("n_points")) - inside
         kept = shells.withColumn("part", F.least(room / F.col("n"), F.lit(1.0))).where("part > 0")
         means = (F.expr(f"sum(part * {name}) / sum(part * n) AS {name}") for name in moments)
-        core = kept.groupBy("group").agg(F.max("log_det").alias("previous"), *means)
+        core = kept.groupBy("group", "n_points").agg(F.max("log_det").alias("previous"), *means)
 
         # The core of a normal distribution is tighter than the whole by a known factor.
         edge = chi_square_quantile(self.coverage, self.dimensions)
         widening = self.coverage / chi_square_cdf(edge, self.dimensions + 2)
-        covariances = (
-            f"{widening}D * (m{i}_{j} - m{i} * m{j}) + {self.min_spread**2 * (i == j)}D"
-            f" AS {_cell(i, j)}"
-            for i, j in self._cells()
-        )
+        cells = {(i, j): f"{widening}D * (m{i}_{j} - m{i} * m{j})" for i, j in self._cells()}
+        for i, spread in enumerate(self.min_spreads):
+            cells[i, i] = f"greatest({1 + RIDGE}D * {cells[i, i]}, {spread**2}D)"
+        covariances = (f"{value} AS {_cell(*place)}" for place, value in cells.items())
         centers = (f"m{i} AS center{i}" for i in range(self.dimensions))
-        return core.selectExpr("group", "previous", *centers, *covariances)
+        return core.selectExpr("group", "n_points", "previous", *centers, *covariances)
 
     def _inverted(self, scatter: DataFrame) -> DataFrame:
-        """Replace each covariance by its inverse and add ``log_det``, by the sweep operator."""
+        """Replace each covariance by its inverse and add ``log_det``, by the sweep operator.
+
+        The covariance itself stays, with a ``c`` before the names of its cells.
+        """
         cells = [_cell(i, j) for i, j in self._cells()]
+        scatter = scatter.selectExpr("*", *(f"{cell} AS c{cell}" for cell in cells))
         others = [name for name in scatter.columns if name not in cells]
         scatter = scatter.withColumn("log_det", F.lit(0.0))
         for k in range(self.dimensions):

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from tastegrid.llm import quality_rules, queries, tables
-from tastegrid.llm.robust_scatter import RobustScatter, chi_square_quantile
+from tastegrid.llm.quality_rules import STATISTICS
+from tastegrid.llm.robust_scatter import RobustScatter, chi_square_cdf, chi_square_quantile
 from tests.llm.corpus import DOCUMENTS, ODD_DOCS, documents, prose, words_of
 from tests.support import assert_same_rows, rows_of, table_of
 
@@ -41,10 +42,37 @@ def test_odd_rows(spark, odd_dir, empty_dir):
     assert queries.quality_verdicts(spark, empty_dir).collect() == []
 
 
-def test_too_few_documents_leave_the_verdict_to_the_base_rules(spark):
-    judged = quality_rules.judge(documents(spark, [prose(1, 50), "short"]))
-    expected = [(0, True, None), (1, False, None)]
-    assert_same_rows(judged.select("doc_id", "kept", "distance"), expected)
+def test_a_tiny_corpus_keeps_its_ordinary_documents(spark):
+    judged = quality_rules.judge(documents(spark, [prose(1, 50), "short", prose(2, 900, "bb")]))
+    assert_same_rows(judged.select("doc_id", "kept"), [(0, True), (1, False), (2, True)])
+
+
+def test_the_fitted_covariance_decides_as_in_numpy(spark):
+    def text(seed: int, length: float, stops: float) -> str:
+        """400 words, which grow with ``length``, and whose full stops grow with ``stops``."""
+        draw = np.random.default_rng(seed)
+        sizes = draw.poisson(2 + 6 * length, 400) + 2
+        words = ("".join(draw.choice(list("abcdefghij"), size)) for size in sizes)
+        return " ".join(word + "." * (at < 20 + 200 * stops) for at, word in enumerate(words))
+
+    texts = [text(n, n / 400, n / 400) for n in range(400)]
+    texts += [text(400, 0.2, 0.8), text(401, 0.5, 0.5).replace(".", "$", 120)]
+    rows = [(n, each, "aa", "web", None) for n, each in enumerate(texts)]
+    rows += [(402, texts[200], "aa", "alone", None), (403, texts[401], "aa", "also alone", None)]
+    judged = quality_rules.judge(table_of(spark, rows, DOCUMENTS)).orderBy("doc_id")
+    kept, found, *axes = zip(*rows_of(judged.selectExpr("kept", "distance", *STATISTICS)))
+    assert kept == (True,) * 400 + (False, False, True, False)
+
+    points, distances = np.transpose(axes)[:402], np.array(found[:402])
+    widening = 0.6 / chi_square_cdf(chi_square_quantile(0.6, 6), 8)
+    core = points[np.argsort(distances)[:242]]
+    covariance = widening * np.cov(core.T, bias=True)
+    floors = np.square(list(STATISTICS.values()))
+    np.fill_diagonal(covariance, np.maximum(1.01 * covariance.diagonal(), floors))
+    offsets = points - core.mean(axis=0)
+    expected = np.einsum("ni,ij,nj->n", offsets, np.linalg.inv(covariance), offsets)
+    assert np.median(abs(distances / expected - 1)) < 0.2
+    assert (offsets[400] ** 2 / covariance.diagonal()).sum() < 20 < 60 < expected[400]
 
 
 def test_documents_are_held_against_their_own_source_however_often_copied(spark):
@@ -69,7 +97,7 @@ def test_estimates_withstand_a_third_of_outliers(spark, monkeypatch):
     rows = [(g, n, *x) for g, each in enumerate([normal, spoiled]) for n, x in enumerate(each)]
     points = table_of(spark, rows, "group long, n long, x0 double, x1 double, x2 double")
 
-    scatter = RobustScatter(dimensions=3, min_spread=0.01)
+    scatter = RobustScatter(min_spreads=(0.01,) * 3)
     located = scatter.with_distances(points, scatter.fit(points)).orderBy("group", "n")
     alone, among, outliers = np.split(located.toArrow()["distance"].to_numpy(), [4000, 8000])
     offsets = normal - [3, -2, 0]
