@@ -16,6 +16,8 @@ from tastegrid.llm.tables import join_side
 from tastegrid.llm.trigrams import EVERYTHING, candidates, required_trigrams
 
 REDACTED = "[REDACTED]"
+# Finding a code point means reading up to it, so a text is redacted from blocks of this length.
+BLOCK_CHARACTERS = 256
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 
 
@@ -65,7 +67,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     A span has ``start`` and ``end`` in code points, the end exclusive, with its ``kind`` and the
     position of its ``rule``. Spans are sorted by start, then rule; those of different rules may
-    overlap.
+    overlap. Time grows about linearly with a text's length. Repeated rows each get their spans, no
+    other column is read, and an empty table gives no rows.
     """
     return _with_spans(docs.select("doc_id", "text"), rules).select("doc.doc_id", "spans")
 
@@ -130,16 +133,19 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
 
 
 def _redacted(text: Column, spans: Column, marker: str) -> Column:
-    def rebuilt(chars: Column, reached: Column) -> Column:
+    def rebuilt(blocks: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.concat_ws("", F.slice(chars, start + 1, end - start))
+            first, last = ((place / BLOCK_CHARACTERS).cast("int") for place in (start, end))
+            around = F.concat_ws("", F.slice(blocks, first + 1, last - first + 1))
+            return F.substring(around, start % BLOCK_CHARACTERS + 1, end - start)
 
         def up_to(start: Column, place: Column) -> Column:
             resume = F.coalesce(F.get(reached, place - 1), F.lit(0))
             return F.when(start >= resume, F.concat(between(resume, start), F.lit(marker)))
 
-        rest = between(F.element_at(reached, -1), F.size(chars))
+        rest = between(F.element_at(reached, -1), F.size(blocks) * BLOCK_CHARACTERS)
         return F.concat_ws("", F.transform(spans["start"], up_to), rest)
 
     reached = running(spans["end"], F.greatest)
-    return bind(F.split(text, ""), lambda chars: bind(reached, lambda ends: rebuilt(chars, ends)))
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARACTERS}}}"), 0)
+    return bind(cut, lambda blocks: bind(reached, lambda ends: rebuilt(blocks, ends)))

@@ -13,9 +13,11 @@ from itertools import product
 from operator import and_, or_
 from re import _parser as syntax
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.llm.expressions import bind
+
 # A query is an OR of clauses, and a clause an AND of trigrams.
 Query = frozenset[frozenset[str]]
 EVERYTHING: Query = frozenset([frozenset()])
@@ -42,17 +44,19 @@ def required_trigrams(pattern: str) -> Query:
 
 def postings(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
     """``trigram, doc_id`` for each of the ``trigrams`` and every document whose text has it."""
+
+    def blocks(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(whole), F.lit(BLOCK_BYTES))
+        return F.transform(starts, lambda start: F.substring(whole, start, BLOCK_BYTES + 2))
+
     data = F.col("data")
-    starts = F.sequence(F.lit(1), F.length(data), F.lit(BLOCK_BYTES))
-    blocks = F.transform(starts, lambda start: F.substring(data, start, BLOCK_BYTES + 2))
     spellings = {
         "".join(letters) for each in trigrams for letters in product(*zip(each, each.upper()))
     }
     # Bytes can be cut at any place in constant time, unlike strings.
     return (
         docs.where(F.octet_length("text") > 0)
-        .select("doc_id", F.col("text").cast("binary").alias("data"))
-        .select("doc_id", F.explode(blocks).alias("data"))
+        .select("doc_id", F.explode(bind(F.col("text").cast("binary"), blocks)).alias("data"))
         .select("doc_id", "data", F.explode(F.sequence(F.lit(1), F.length(data))).alias("at"))
         .select("doc_id", F.substring(data, F.col("at"), 3).cast("string").alias("found"))
         .where(F.col("found").isin(sorted(spellings)))
