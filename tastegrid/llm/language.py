@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.arrays import to_lists
-from tastegrid.llm.texts import boundaries, positions_in, record, slices, text_udf
+from tastegrid.llm.texts import SLICE_BYTES, boundaries, positions_in, record, slices, text_udf
 from tastegrid.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -26,6 +26,9 @@ NGRAM_LENGTHS = (2, 4)
 BUCKET_BITS = 16
 SEGMENT_BYTES = 48
 EM_ITERATIONS = 12
+# Counts are collected for so many languages at a time, and each such block shrinks the slices of
+# text that are scored at once.
+LANGUAGES_PER_BLOCK = 32
 # The weight of all languages' mean n-gram distribution in each language's own.
 SMOOTHING = 0.01
 # A prime near 2^32 divided by the golden ratio, for multiplicative hashing.
@@ -44,27 +47,29 @@ class LanguageIdentifier:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_languages: int = 256) -> "LanguageIdentifier":
+    def fit(cls, docs: DataFrame) -> "LanguageIdentifier":
         """Count the n-grams of every ``text`` that has a ``lang``.
 
-        The model has a fixed size per language, so more than ``max_languages`` are refused. A
-        language whose texts are all null or without letters is not learned.
+        The model takes 256 KB per language, whatever the size of the corpus. A language whose texts
+        are all null or without letters is not learned.
         """
         labelled = docs.select("lang", "text").dropna()
         counted = labelled.mapInArrow(_count_ngrams, "lang string, bucket bigint, n bigint")
         counted = materialize(counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "grams")
-        found = counted.select("lang").distinct().take(max_languages + 1)
-        if len(found) > max_languages:
-            raise ValueError(f"The column lang has more than {max_languages} values")
-        languages, cells = sorted(row.lang for row in found), counted.toArrow()
-
-        counts = np.zeros((len(languages), 1 << BUCKET_BITS))
-        rows = positions_in(cells["lang"].combine_chunks(), pa.array(languages, pa.string()))
-        counts[rows, cells["bucket"].to_numpy()] = cells["n"].to_numpy()
-        shares = counts / counts.sum(axis=1, keepdims=True)
+        totals = dict(sorted(counted.groupBy("lang").agg(F.sum("n")).collect()))
+        languages, sizes = list(totals), np.array(list(totals.values()))
+
+        shares = np.zeros((len(languages), 1 << BUCKET_BITS), np.float32)
+        for start in range(0, len(languages), LANGUAGES_PER_BLOCK):
+            block = languages[start : start + LANGUAGES_PER_BLOCK]
+            cells = counted.where(F.col("lang").isin(block)).toArrow()
+            rows = start + positions_in(cells["lang"].combine_chunks(), pa.array(block))
+            shares[rows, cells["bucket"].to_numpy()] = cells["n"].to_numpy() / sizes[rows]
         pooled = shares.sum(axis=0) / max(1, len(languages))
-        ratios = np.divide(shares, pooled, out=np.ones_like(shares), where=pooled > 0)
-        return cls(languages, np.log(SMOOTHING + (1 - SMOOTHING) * ratios).astype(np.float32))
+        for row in shares:
+            ratios = np.divide(row, pooled, out=np.ones_like(row), where=pooled > 0)
+            row[:] = np.log(SMOOTHING + (1 - SMOOTHING) * ratios)
+        return cls(languages, shares)
 
     def identify(self, docs: DataFrame, penalty: float = 6.0) -> DataFrame:
         """``doc_id, lang_pred, score, languages`` for every row, from its whole ``text`` alone.
@@ -73,12 +78,14 @@ class LanguageIdentifier:
         name; ``lang_pred`` is the first. ``score`` is its share when all languages may compete.
         A further language must add ``penalty`` plus half the log of the number of segments to the
         log-likelihood. A text that is null or has no letter is ``und``, with score 0 and no
-        languages, and so is every text if nothing was learned.
+        languages, and so is every text if nothing was learned. Very long texts and repeated rows
+        are treated like any other, no further column is read, and an empty table gives no rows.
         """
         identify = partial(
             _identify, languages=self.languages, log_ratios=self.log_ratios, penalty=penalty
         )
-        found = text_udf(identify, _RESULT)("text").alias("found")
+        slice_bytes = 1 + SLICE_BYTES // (1 + len(self.languages) // LANGUAGES_PER_BLOCK)
+        found = text_udf(identify, _RESULT, slice_bytes)("text").alias("found")
         return docs.select("doc_id", found).select("doc_id", "found.*")
 
 

@@ -1,13 +1,15 @@
 """Language mixtures: held-out accuracy, recovered proportions and odd rows."""
 
+import random
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from tastegrid.llm import queries, tables
-from tastegrid.llm.language import LanguageIdentifier
-from tests.llm.corpus import ODD_DOCS, documents, prose
-from tests.support import assert_same_rows, rows_of
+from tastegrid.llm.language import EM_ITERATIONS, LanguageIdentifier, Segments
+from tests.llm.corpus import DOCUMENTS, ODD_DOCS, documents, prose
+from tests.support import assert_same_rows, rows_of, table_of
 
 
 def test_held_out_documents_get_their_language(spark, data_dir):
@@ -53,6 +55,33 @@ def test_nothing_to_learn_from(spark, empty_dir):
     assert rows_of(model.identify(documents(spark, ["words"]))) == [(0, "und", 0.0, [])]
 
 
-def test_too_many_languages_are_refused(spark, odd_dir):
-    with pytest.raises(ValueError, match="more than 2"):
-        LanguageIdentifier.fit(tables.read(spark, odd_dir, "documents"), max_languages=2)
+def test_hundreds_of_languages_and_a_tie_between_two(spark):
+    def text(language: int, seed: int) -> str:
+        letters = [chr(0x4E00 + 64 * language + n) for n in range(4)]
+        return "".join(random.Random(seed).choices([*letters, " "], k=300))
+
+    rows = [(n, text(n, 1), f"l{n:03}", None, None) for n in range(300)]
+    model = LanguageIdentifier.fit(table_of(spark, [*rows, (0, text(0, 1), "twin")], DOCUMENTS))
+    found = model.identify(documents(spark, [text(n, 2) for n in range(300)]))
+    assert_same_rows(found.select("doc_id", "lang_pred"), [(n, f"l{n:03}") for n in range(300)])
+
+
+def test_selection_matches_a_loop_over_documents_and_languages():
+    def estimate(logs: np.ndarray, allowed: list[int]) -> tuple[np.ndarray, float]:
+        shares = np.isin(range(4), allowed) / len(allowed)
+        for _ in range(EM_ITERATIONS):
+            shares = np.mean([shares * each / (shares @ each) for each in np.exp(logs.T)], axis=0)
+        return shares, np.log(shares @ np.exp(logs)).sum()
+
+    draw = np.random.default_rng(3)
+    docs = [draw.normal(0, 3, (4, n)) for n in draw.integers(1, 40, 60)]
+    counts = np.array([logs.shape[1] for logs in docs])
+    selected, unrestricted = Segments(np.hstack(docs), counts).select(penalty=6.0)
+    for logs, shares, open_shares in zip(docs, selected.T, unrestricted.T):
+        chosen, cost = [logs.sum(axis=1).argmax()], 6.0 + np.log(logs.shape[1]) / 2
+        assert open_shares == pytest.approx(estimate(logs, [0, 1, 2, 3])[0])
+        for candidate in (each for each in np.argsort(-open_shares) if each != chosen[0]):
+            if estimate(logs, [*chosen, candidate])[1] > estimate(logs, chosen)[1] + cost:
+                chosen.append(candidate)
+        assert shares == pytest.approx(estimate(logs, chosen)[0])
+    assert len(set((selected > 0).sum(axis=0))) > 2
