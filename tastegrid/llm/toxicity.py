@@ -18,11 +18,12 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pandas.util import hash_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.kernels.arrays import to_lists
 from tastegrid.llm.boosted_trees import logistic
-from tastegrid.llm.simhash import shingle_hashes
 from tastegrid.llm.tables import MAX_EXAMPLES, join_side, labelled_sample
 from tastegrid.llm.texts import (
     NON_ALPHANUMERIC,
@@ -34,6 +35,7 @@ from tastegrid.llm.texts import (
     slices,
     text_udf,
 )
+from tastegrid.llm.unigram import MAX_CARRIED_WORD_BYTES
 from tastegrid.storage.scratch import materialize
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -41,42 +43,51 @@ MIN_WORDS_PER_STEM = 3
 # The prior count of every word, shared between the classes in proportion to their sizes.
 PRIOR_COUNT = 2.0
 MIN_LOG_ODDS = 1.5
-MAX_LEXICON = 100_000
+MAX_CARRIED = 100_000
 SIGNIFICANCE = 0.01
 # More surprise than this is no more certain, and would let one mislabelled text tilt the fit.
 MAX_EVIDENCE = 30.0
-COPY_SHINGLE_WORDS = 5
-COUNTING_BYTES = 8 << 20
+# The context of a word is so many words on either side.
+CONTEXT_WORDS = 2
 # The log-odds of a toxic document that hold until labels say otherwise.
 PRIOR_MARGIN = -3.0
 
+_KEY = ["token", "is_stem"]
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+_ENTRIES = pa.schema({"token": pa.string(), "is_stem": pa.bool_(), "log_odds": pa.float64()})
 _SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 _SCAN = "n_words bigint, segments array<struct<start: bigint, end: bigint, score: double>>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of telling ``words`` and ``stems``, and the ``background`` for all others."""
+    """``token, is_stem, log_odds`` of telling words and stems, and the ``background`` for others.
 
-    words: dict[str, float]
-    stems: dict[str, float]
+    The most frequent entries are ``carried`` by every task. Any ``rest`` stays a table, which is
+    joined to the texts that use it.
+    """
+
+    carried: pa.Table
+    rest: DataFrame | None
     background: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_entries: int = MAX_LEXICON) -> "Lexicon":
-        """Learn from ``text, label``, counting a word once per text.
+    def fit(cls, examples: DataFrame, max_carried: int = MAX_CARRIED) -> "Lexicon":
+        """Learn from ``text, label``, counting a word once per text and once per context.
 
+        So near copies and boilerplate count once, while the rest of their texts still teaches.
         An entry needs a likelihood ratio above the number of words, which chance rarely gives.
+        ``max_carried`` has no effect on any score.
         """
-        counts = examples.select("text", "label").mapInArrow(
-            _count_words, "token string, toxic bigint, clean bigint"
+        uses = examples.select("text", "label").mapInArrow(
+            _first_uses, "token string, label bigint, context bigint"
         )
+        counts = uses.distinct().selectExpr("token", "label AS toxic", "1 - label AS clean")
         sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
         words = materialize(counts.groupBy("token").agg(*sums), "words")
         n_toxic, n_clean, n_words = words.agg(*sums, F.count("*")).first()
         if not n_toxic or not n_clean:
-            return cls({}, {}, -1.0)
+            return cls(_ENTRIES.empty_table(), None, -1.0)
 
         prefixes = F.array_distinct(F.array(*(F.substring("token", 1, n) for n in STEM_LENGTHS)))
         stems = words.withColumn("token", F.explode(prefixes)).groupBy("token").agg(
@@ -85,23 +96,41 @@ class Lexicon:
         entries = words.withColumn("is_stem", F.lit(False)).union(stems.where("is_stem"))
         entries = entries.withColumns(_association(n_toxic / (n_toxic + n_clean)))
         telling = entries.where(f"log_odds >= {MIN_LOG_ODDS} AND support > {log(n_words)}")
-        chosen = telling.orderBy(F.desc("support"), "token", "is_stem").take(max_entries)
-
-        by_stem = {row.token: row.log_odds for row in chosen if row.is_stem}
-        by_word = {row.token: row.log_odds for row in chosen if not row.is_stem}
-        disjoint = [row for row in chosen if by_stem.keys().isdisjoint(_stems_above(row))]
-        toxic_rest = 1 - sum(row.toxic for row in disjoint) / (n_toxic + 1)
-        clean_rest = 1 - sum(row.clean for row in disjoint) / (n_clean + 1)
-        return cls(by_word, by_stem, log(toxic_rest / clean_rest))
-
-    def scan(self, text: str) -> Column:
-        """A struct of ``n_words`` and the maximal ``segments`` of the column ``text``."""
-        tables = [
-            (pa.array(list(entries), pa.string()), np.array([*entries.values(), 0.0]))
-            for entries in (self.words, self.stems)
-        ]
-        background = self.background
-        return text_udf(lambda texts: _scan(texts, *tables, background), _SCAN)(text)
+        telling = materialize(telling, "lexicon")
+
+        # An entry below a telling stem is counted in that stem already.
+        above = telling.where("is_stem").selectExpr("token AS stem")
+        covered = telling.withColumn("stem", F.explode(prefixes)).join(above, "stem", "left_semi")
+        disjoint = telling.join(covered.where("stem != token OR NOT is_stem"), _KEY, "left_anti")
+        toxic, clean = (total or 0 for total in disjoint.agg(*sums).first())
+        background = log((1 - toxic / (n_toxic + 1)) / (1 - clean / (n_clean + 1)))
+
+        short = telling.where(F.octet_length("token") <= MAX_CARRIED_WORD_BYTES)
+        carried = short.orderBy(-F.expr("toxic + clean"), *_KEY).limit(max_carried)
+        rest = materialize(telling.join(carried, _KEY, "left_anti"), "lexicon")
+        carried = carried.select(*_ENTRIES.names).toArrow().cast(_ENTRIES)
+        return cls(carried, None if rest.isEmpty() else rest, background)
+
+    def scan(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with ``n_words`` and the maximal ``segments`` in place of their ``text``."""
+        kept, carried, background = docs.drop("text").columns, self.carried, self.background
+        more = F.lit(None).cast("array<struct<token: string, is_stem: boolean, log_odds: double>>")
+        if self.rest is not None:
+            docs = docs.withColumn("digest", F.sha2("text", 256))
+            token = F.explode(text_udf(_tokens, "array<string>")("text")).alias("token")
+            used = docs.select("digest", token).distinct().join(self.rest, "token")
+            entries = F.collect_list(F.struct(*_ENTRIES.names)).alias("more")
+            found = materialize(used.groupBy("digest").agg(entries), "entries")
+            docs, more = docs.join(found, "digest", "left"), F.col("more")
+
+        def scan(texts: pa.Array, more: pa.Array) -> pa.Array:
+            joined = pa.Table.from_struct_array(more.flatten()).cast(_ENTRIES)
+            entries = pa.concat_tables([carried, joined])
+            tables = [_lookup_table(entries, is_stem) for is_stem in (False, True)]
+            return pa.concat_arrays([_scan(part, *tables, background) for part in slices(texts)])
+
+        scanned = docs.select(*kept, F.arrow_udf(scan, _SCAN)("text", more).alias("scan"))
+        return scanned.select(*kept, "scan.*")
 
 
 @dataclass(frozen=True)
@@ -161,8 +190,7 @@ class ToxicityModel:
         """
         examples = _without_copies(labelled_sample(docs, labels, max_examples))
         lexicon = Lexicon.fit(examples)
-        scanned = examples.select("doc_id", "label", lexicon.scan("text").alias("scan"))
-        scanned = materialize(scanned.select("doc_id", "label", "scan.*"), "scanned")
+        scanned = materialize(lexicon.scan(examples), "scanned")
         chance = ExtremeValues.fit(scanned.where("label = 0"))
         points = scanned.groupBy("doc_id", "label").agg(F.max(chance.evidence()).alias("evidence"))
         points = points.toArrow().sort_by("doc_id")
@@ -174,11 +202,12 @@ class ToxicityModel:
 
         ``score`` is the probability of label 1. ``passages`` lists every significant segment as
         ``start, end, score, p_value``, in code points with the end exclusive. A null or empty
-        text has no passage, and the score of any text without evidence.
+        text has no passage, and the score of any text without evidence. Very long texts and
+        repeated rows are scored like any other, no further column is read, and an empty table
+        gives no rows.
         """
-        scanned = docs.select("doc_id", self.lexicon.scan("text").alias("scan"))
         margin = self.intercept + self.slope * self.chance.evidence()
-        return scanned.select("doc_id", "scan.*").select(
+        return self.lexicon.scan(docs.select("doc_id", "text")).select(
             "doc_id",
             (1 / (1 + F.exp(-margin))).alias("score"),
             self.chance.passages().alias("passages"),
@@ -214,16 +243,8 @@ def maximal_segments(
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """One document per label and min-hash; else every word of a much-copied text looks telling."""
-
-    def min_hashes(texts: pa.Array) -> pa.Array:
-        hashes, counts = shingle_hashes(texts, COPY_SHINGLE_WORDS)
-        least = np.full(len(texts), np.iinfo(np.int64).max)
-        np.minimum.at(least, owners(counts), hashes.view(np.int64))
-        return pa.array(least)
-
-    families = examples.withColumn("family", text_udf(min_hashes, "bigint")("text"))
-    firsts = families.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
+    """One id per label and text, so that a much-copied text cannot tilt the calibration."""
+    firsts = examples.groupBy(F.sha2("text", 256), "label").agg(F.min("doc_id").alias("doc_id"))
     return examples.join(join_side(firsts.select("doc_id"), "examples"), "doc_id", "left_semi")
 
 
@@ -232,22 +253,38 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(words.values), words.counts)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text and distinct word, a hash of the ``context`` in which it first occurs."""
     for batch in batches:
         for label in (0, 1):
             labelled = batch["text"].filter(pc.equal(batch["label"], label))
-            for words in map(_words, slices(labelled, COUNTING_BYTES)):
-                coded = words.values.dictionary_encode()
-                uses = np.sort(owners(words.counts) << 32 | coded.indices.to_numpy())
-                counts = np.bincount(uses[np.diff(uses, prepend=-1) > 0] & 0xFFFFFFFF)
-                toxic, clean = counts * label, counts * (1 - label)
-                yield pa.record_batch({"token": coded.dictionary, "toxic": toxic, "clean": clean})
-
-
-def _stems_above(entry: Row) -> set[str]:
-    """The stems whose counts include those of a word or of another stem."""
-    stems = {entry.token[:length] for length in STEM_LENGTHS}
-    return stems - {entry.token} if entry.is_stem else stems
+            for words in map(_words, slices(labelled)):
+                coded, owner = words.values.dictionary_encode(), owners(words.counts)
+                codes = coded.indices.to_numpy()
+                _, firsts = np.unique(codes.astype(np.int64) << 32 | owner, return_index=True)
+                # Zeros between the texts keep every context within its own.
+                places = np.arange(len(codes)) + CONTEXT_WORDS * (owner + 1)
+                line = np.zeros(len(codes) + CONTEXT_WORDS * (len(words.counts) + 1), np.uint64)
+                line[places] = hash_array(np.asarray(coded.dictionary), categorize=False)[codes]
+                context = np.zeros(len(firsts), np.uint64)
+                for step in range(-CONTEXT_WORDS, CONTEXT_WORDS + 1):
+                    context = hash_array(context ^ line[places[firsts] + step])
+                columns = words.values.take(firsts), np.full(len(firsts), label), context.view(int)
+                yield pa.record_batch(list(columns), ["token", "label", "context"])
+
+
+def _tokens(texts: pa.Array) -> pa.Array:
+    """The distinct words and stems of each text."""
+    words, lengths = _words(texts), (*STEM_LENGTHS, None)
+    distinct = (each.values.unique().to_pylist() for each in to_lists(words.values, words.counts))
+    tokens = [{word[:length] for word in each for length in lengths} for each in distinct]
+    return pa.array(tokens, pa.list_(pa.string()))
+
+
+def _lookup_table(entries: pa.Table, is_stem: bool) -> tuple[pa.Array, np.ndarray]:
+    """The words or the stems with their log-odds, followed by 0 for what is not among them."""
+    entries = entries.filter(pc.equal(entries["is_stem"], is_stem))
+    return entries["token"].combine_chunks(), np.append(entries["log_odds"].to_numpy(), 0.0)
 
 
 def _association(toxic_share: float) -> dict[str, Column]:
@@ -265,7 +302,6 @@ def _scan(
     by_stem: tuple[pa.Array, np.ndarray],
     background: float,
 ) -> pa.Array:
-    """The tables hold entries with their log-odds, followed by 0 for what is not among them."""
     words = _words(texts)
     coded = words.values.dictionary_encode()
     stems = ((pc.utf8_slice_codeunits(coded.dictionary, 0, n), by_stem) for n in STEM_LENGTHS)

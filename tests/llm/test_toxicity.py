@@ -1,14 +1,16 @@
 """Maximal segments against brute force, passages, and held-out accuracy."""
 
 import random
+from dataclasses import replace
+from itertools import product
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tastegrid.llm import queries, tables
-from tastegrid.llm.toxicity import ToxicityModel, maximal_segments
+from tastegrid.llm.toxicity import Lexicon, ToxicityModel, maximal_segments
 from tests.llm.corpus import ODD_DOCS, documents, prose
-from tests.support import table_of
+from tests.support import assert_same_rows, rows_of, table_of
 
 # Insults made up for the tests.
 INSULTS = ["grubnik", "grubnak", "grubnuk", "Zwölp", "vexq"]
@@ -48,6 +50,21 @@ def test_every_passage_of_a_long_text_is_located_and_copies_teach_nothing(spark)
     assert all(row.score < 0.1 and row.passages == [] for row in others)
 
 
+def test_texts_with_one_footer_all_teach_and_no_telling_word_is_cut(spark):
+    insults = ["".join(letters) for letters in product("qvwxz", "jyfg", "bcd")]
+    footer, labels = prose(1, 600), [(n, int(n < 480)) for n in range(3_000)]
+    texts = [f"{prose(n, 8)} {insults[n // 8]} {footer}" for n, _ in labels[:480]]
+    texts += [f"{prose(n, 8)} {footer}" for n, _ in labels[480:]]
+    docs, labels = documents(spark, texts), table_of(spark, labels, "doc_id long, label int")
+    model = ToxicityModel.fit(docs, labels)
+    assert set(insults) <= set(model.lexicon.carried["token"].to_pylist())
+
+    spilled = replace(model, lexicon=Lexicon.fit(docs.join(labels, "doc_id"), max_carried=5))
+    some = documents(spark, [None, "", *texts[::20]])
+    assert spilled.lexicon.rest.count() >= len(insults) - 5
+    assert_same_rows(*(rows_of(each.score(some).drop("passages")) for each in (spilled, model)))
+
+
 def test_held_out_documents_get_their_label(spark, data_dir):
     scored = queries.toxicity_scores(spark, data_dir).where("held_out")
     pairs = scored.join(tables.read(spark, data_dir, "labels"), "doc_id")
