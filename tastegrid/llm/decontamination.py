@@ -1,13 +1,14 @@
 """Finding benchmark text in training documents, with suffix arrays of the training text.
 
 Each task cuts its documents into shards and builds a suffix array for each. Every suffix of every
-benchmark item is binary-searched there, and the hits of consecutive suffixes join into the longest
-verbatim matches. Only the benchmark travels, in blocks of bounded size.
+benchmark item is binary-searched there. Suffixes that begin alike find the same range, which is
+read once, and a suffix's longest match in a document lies next to it in the order of suffixes. So
+no list of occurrences times items is ever made. Only the benchmark travels, in bounded blocks.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
@@ -18,16 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.arrays import to_lists
-from tastegrid.llm.suffix_arrays import BREAK, SuffixArray
+from tastegrid.llm.suffix_arrays import BREAK, PrefixRanks, SuffixArray
 from tastegrid.llm.tables import row_key, without
 from tastegrid.llm.texts import (
     NON_ALPHANUMERIC,
     Words,
     boundaries,
+    owners,
     positions_in,
     ranges,
     record,
     runs,
+    slices,
     text_udf,
     without_nulls,
 )
@@ -36,12 +39,12 @@ from tastegrid.storage.scratch import materialize
 MIN_MATCH_WORDS = 10
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
-HITS_PER_STEP = 1 << 20
+MATCHES_PER_STEP = 1 << 18
 
-_FOUND = (
-    "n_words bigint, "
-    "matches array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"
-)
+_LISTS = {
+    "runs": "array<struct<start: bigint, length: bigint>>",
+    "matches": "array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>",
+}
 
 
 def find_contamination(
@@ -50,25 +53,29 @@ def find_contamination(
     min_words: int = MIN_MATCH_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """``doc_id, n_words, matches, n_hit`` for every row of ``docs``.
+    """``doc_id, n_words, runs, matches, n_hit`` for every row of ``docs``.
 
     ``benchmark`` has ``item_id, text``. A match is a run of at least ``min_words`` words that the
-    document shares with an item, or all words of a shorter item, and cannot be extended. It has
-    ``start`` and ``length`` in words, the ``item_id`` as text, and the ``item_start`` there.
-    ``n_hit`` counts the words inside any match.
+    document shares with an item, or all words of a shorter item. ``runs`` cover the ``n_hit`` words
+    inside any match, each by ``start`` and ``length`` in words. ``matches`` has the longest one of
+    each item, with the ``item_id`` as text and the ``item_start`` there. Of equally long ones it is
+    the first in the item, at one of its places in the document.
 
     A null text has no words, and an item without words matches nothing. Repeated items count
-    once; an item without id still matches.
+    once; an item without id still matches. Memory grows with a text's length plus its items.
+    Repeated rows each get their result, other columns are not read, and no rows give none.
     """
     *earlier, last = _blocks(benchmark, block_bytes)
-    key, matches = row_key("text").alias("key"), F.col("found.matches")
-    found = docs.select("doc_id", key, _search(last, min_words).alias("found"))
+    found = _search(docs, last, min_words)
     if earlier:
-        more = _stored_matches(docs, earlier, min_words).groupBy("key").agg(F.collect_list("match"))
-        found = found.join(materialize(more.toDF("key", "more"), "matches"), "key", "left")
-        matches = F.concat(matches, F.coalesce("more", F.array()))
-    found = found.select("doc_id", "found.n_words", F.sort_array(matches).alias("matches"))
-    return found.withColumn("n_hit", _covered_words(F.col("matches")))
+        hits = (_search(docs, block, min_words).where("size(runs) > 0") for block in earlier)
+        lists = (F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in _LISTS)
+        more = _stored(each.dropDuplicates(["key"]) for each in hits).groupBy("key").agg(*lists)
+        found = found.join(materialize(more, "matches"), "key", "left").withColumns(
+            {name: F.concat(name, F.coalesce(f"more_{name}", F.array())) for name in _LISTS}
+        )
+    found = found.select("doc_id", "n_words", *(F.sort_array(name).alias(name) for name in _LISTS))
+    return found.withColumn("n_hit", _covered_words(F.col("runs")))
 
 
 def longest_matches(found: DataFrame) -> DataFrame:
@@ -95,11 +102,11 @@ def drop_contaminated(
 
     With a benchmark of one block, this is a filter in a single pass that shuffles nothing.
     """
-    *earlier, last = _blocks(benchmark, block_bytes)
+    (*earlier, last), key = _blocks(benchmark, block_bytes), row_key("text")
     if earlier:
-        matched = _stored_matches(docs, earlier, min_words).select("key")
-        docs = without(docs, row_key("text"), matched)
-    return docs.where(F.size(_search(last, min_words)["matches"]) == 0)
+        hits = (docs.where(_has_match(block, min_words)) for block in earlier)
+        docs = without(docs, key, _stored(each.select(key.alias("key")) for each in hits))
+    return docs.where(~_has_match(last, min_words))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -111,20 +118,21 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(block == number) for number in range(n_blocks)]
 
 
-def _search(block: DataFrame, min_words: int) -> Column:
-    """A struct of ``n_words`` and the ``matches`` of the column ``text`` in one block."""
-    items = _Items.of(block.toArrow(), min_words)
-    return text_udf(items.search, _FOUND, SHARD_BYTES)("text")
+def _search(docs: DataFrame, block: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id, key, n_words`` and the ``runs`` and ``matches`` in one block."""
+    rows = docs.select("doc_id", row_key("text").alias("key"), "text")
+    lists = (f"cast(NULL AS {kind}) AS {name}" for name, kind in _LISTS.items())
+    schema = rows.selectExpr("doc_id", "key", "0L AS n_words", *lists).schema
+    return rows.mapInArrow(_Items.of(block.toArrow(), min_words).search, schema)
 
 
-def _stored_matches(docs: DataFrame, blocks: list[DataFrame], min_words: int) -> DataFrame:
-    """``key, match``. Blocks run on their own and leave only their matches, so a task holds one."""
-    stored = []
-    for block in blocks:
-        found = docs.select(row_key("text").alias("key"), _search(block, min_words).alias("found"))
-        matches = found.select("key", F.explode("found.matches").alias("match"))
-        stored.append(materialize(matches.distinct(), "matches"))
-    return reduce(DataFrame.union, stored)
+def _has_match(block: DataFrame, min_words: int) -> Column:
+    return text_udf(_Items.of(block.toArrow(), min_words).occur_in, "boolean", SHARD_BYTES)("text")
+
+
+def _stored(hits: Iterable[DataFrame]) -> DataFrame:
+    """The hits of several blocks. Each runs on its own, so a task holds only one."""
+    return reduce(DataFrame.union, (materialize(each, "matches") for each in hits))
 
 
 def _covered_words(matches: Column) -> Column:
@@ -184,42 +192,102 @@ class _Items:
         suffixes, needed = ranges(line.starts, n_suffixes), np.repeat(needed, n_suffixes)
         return cls(items["item_id"].combine_chunks(), vocabulary, line, suffixes, needed)
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        """The number of words and the matches of every text in a shard."""
+    def occur_in(self, texts: pa.Array) -> pa.Array:
+        """Whether each text of a shard has a match."""
+        return pa.array(np.bincount(_Hits(self, texts).rows, minlength=len(texts)) > 0)
+
+    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows with their findings in place of their ``text``."""
+        for batch in batches:
+            kept = batch.drop_columns("text")
+            for texts in slices(batch["text"], SHARD_BYTES):
+                for found in _Hits(self, texts).findings():
+                    own, kept = kept[: len(found[0])], kept[len(found[0]) :]
+                    names = [*own.column_names, "n_words", *_LISTS]
+                    yield pa.record_batch([*own.columns, *found], names)
+
+
+class _Hits:
+    """Every occurrence in a shard of a window, that is, of the words a suffix needs to match.
+
+    Occurrences have ``starts`` and ``ends`` in the shard, their text in ``rows``, and the number of
+    their distinct window in ``windows``. ``suffixes`` are those that occur, window by window.
+    """
+
+    def __init__(self, items: _Items, texts: pa.Array):
         words = Words.of(texts, NON_ALPHANUMERIC)
-        shard = _Line.of(words, self.vocabulary)
-        kept = shard.stretches(self.needed.min(initial=len(shard.words)))
-        index = SuffixArray.build(shard.words[kept], self.needed.max(initial=1))
-
-        # A match is a run of hits with the same shift, so the sorted ends of such runs pair up.
-        firsts, lasts = (np.hstack(ends) for ends in zip(*self._run_ends(index)))
-        (start, shift), (end, _) = (ends[:, np.lexsort(ends)] for ends in (firsts, lasts))
-        by_place = np.argsort(start, kind="stable")
-        rows, starts = shard.locate(kept[start[by_place]])
-        items, item_starts = self.line.locate((start - shift)[by_place])
-        matches = record(
-            start=starts,
-            length=(end - start)[by_place],
-            item_id=self.ids.take(items),
-            item_start=item_starts,
+        self.items, self.n_words = items, words.counts
+        self.shard = _Line.of(words, items.vocabulary)
+        kept = self.shard.stretches(items.needed.min(initial=len(self.shard.words)))
+        index = SuffixArray.build(self.shard.words[kept], items.needed.max(initial=1))
+        low, high = index.find(items.line.words, items.suffixes, items.needed)
+
+        found = np.flatnonzero(low < high)
+        found = found[np.lexsort([items.needed[found], low[found]])]
+        keys = low[found] << 32 | items.needed[found]
+        self.window_starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        self.window_sizes = np.diff(self.window_starts, append=len(found))
+        self.suffixes, distinct = items.suffixes[found], found[self.window_starts]
+
+        n_hits = (high - low)[distinct]
+        self.windows, self.starts = owners(n_hits), kept[index.order[ranges(low[distinct], n_hits)]]
+        self.ends = self.starts + items.needed[distinct][self.windows]
+        self.rows, _ = self.shard.locate(self.starts)
+
+    def findings(self) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
+        """``n_words, runs, matches`` for consecutive texts, a bounded number of matches at once."""
+        n_texts, size = len(self.n_words), len(self.shard.words)
+        opened = np.bincount(self.starts, minlength=size) - np.bincount(self.ends, minlength=size)
+        covered = np.cumsum(opened) > 0
+        firsts, ends = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).T
+        rows, starts = self.shard.locate(firsts)
+        covering = record(start=starts, length=ends - firsts)
+        covering = to_lists(covering, np.bincount(rows, minlength=n_texts))
+
+        extension = _Extension(self, ranges(firsts, ends - firsts + 1), covered)
+        rows, windows = np.divmod(np.unique(self.rows << 32 | self.windows), 1 << 32)
+        n_suffixes = np.bincount(rows, self.window_sizes[windows], n_texts).astype(np.int64)
+        for step in runs(n_suffixes, MATCHES_PER_STEP):
+            here = slice(*np.searchsorted(rows, [step.start, step.stop]))
+            sizes = self.window_sizes[windows[here]]
+            suffixes = self.suffixes[ranges(self.window_starts[windows[here]], sizes)]
+            owner, matches = extension.longest(np.repeat(rows[here], sizes), suffixes)
+            n_matches = np.bincount(owner, minlength=n_texts)[step]
+            yield pa.array(self.n_words[step]), covering[step], to_lists(matches, n_matches)
+
+
+class _Extension:
+    """The covered words of a shard and the items that occur there, ranked as suffixes together."""
+
+    def __init__(self, hits: _Hits, places: np.ndarray, covered: np.ndarray):
+        self._hits, line = hits, hits.items.line
+        items = np.unique(line.locate(hits.suffixes)[0])
+        lengths = np.diff(line.starts, append=len(line.words))[items]
+        self._item_places, self._n_places = ranges(line.starts[items], lengths), len(places)
+        # Runs and items end in different numbers, so that no match goes on across both ends.
+        of_shard = (hits.shard.words[places] + 1) * covered[places]
+        words = np.concatenate([of_shard, line.words[self._item_places] + 1, [0]])
+        self._ranks = PrefixRanks.build(words, lengths.max(initial=1))
+
+        at = np.searchsorted(places, hits.starts)
+        keys = hits.rows << 32 | self._ranks.levels[-1][at]
+        order = np.lexsort([at, keys])
+        self._keys, self._at, self._starts = keys[order], at[order], hits.starts[order]
+
+    def longest(self, rows: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """From pairs of a text and a suffix that occurs in it, each text's best match per item."""
+        own = self._n_places + np.searchsorted(self._item_places, suffixes)
+        after = np.searchsorted(self._keys, rows << 32 | self._ranks.levels[-1][own])
+        near = np.concatenate([after - 1, after]).clip(0, len(self._keys) - 1)
+        rows, suffixes, own = (np.tile(each, 2) for each in (rows, suffixes, own))
+        lengths = self._ranks.common_length(self._at[near], own) * (self._keys[near] >> 32 == rows)
+
+        items, item_starts = self._hits.items.line.locate(suffixes)
+        order = np.lexsort([item_starts, -lengths, items, rows])
+        best = order[np.diff((rows << 32 | items)[order], prepend=-1) > 0]
+        return rows[best], record(
+            start=self._hits.shard.locate(self._starts[near[best]])[1],
+            length=lengths[best],
+            item_id=self._hits.items.ids.take(items[best]),
+            item_start=item_starts[best],
         )
-        n_matches = np.bincount(rows, minlength=len(texts))
-        return record(n_words=words.counts, matches=to_lists(matches, n_matches))
-
-    def _run_ends(self, index: SuffixArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Place and shift where hits cannot be extended to the left, and where not to the right."""
-
-        def stops(places: np.ndarray, shifts: np.ndarray) -> np.ndarray:
-            word = index.words[places]
-            return (word == BREAK) | (word != self.line.words[places - shifts])
-
-        low, high = index.find(self.line.words, self.suffixes, self.needed)
-        n_hits = high - low
-        for step in runs(n_hits, HITS_PER_STEP):
-            starts = index.order[ranges(low[step], n_hits[step])]
-            ends = starts + np.repeat(self.needed[step], n_hits[step])
-            shifts = starts - np.repeat(self.suffixes[step], n_hits[step])
-            yield (
-                np.array([starts, shifts])[:, stops(starts - 1, shifts)],
-                np.array([ends, shifts])[:, stops(ends, shifts)],
-            )

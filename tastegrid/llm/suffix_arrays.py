@@ -1,5 +1,7 @@
 """A suffix array over the word numbers of one shard of training text."""
 
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,16 +19,9 @@ class SuffixArray:
 
     @classmethod
     def build(cls, words: np.ndarray, depth: int) -> "SuffixArray":
-        """Sort by at least the first ``depth`` words, by prefix doubling (Manber and Myers)."""
-        ranks, sorted_by = words.astype(np.int64), 1
-        while True:
-            keys = ranks << 32
-            keys[:-sorted_by] |= ranks[sorted_by:]
-            order = np.argsort(keys)
-            ranks[order] = np.cumsum(np.diff(keys[order], prepend=-1) > 0)
-            sorted_by *= 2
-            if sorted_by >= depth or ranks[order[-1]] == len(words):
-                return cls(words, order)
+        """Sort by at least the first ``depth`` words."""
+        order, _ = deque(_doubling(words, depth), maxlen=1).pop()
+        return cls(words, order)
 
     def find(
         self, phrases: np.ndarray, starts: np.ndarray, lengths: np.ndarray
@@ -55,3 +50,36 @@ class SuffixArray:
             below = undecided & (words < wanted)
             low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
         return low
+
+
+@dataclass(frozen=True)
+class PrefixRanks:
+    """For 1, 2, 4, ... words, the rank of every suffix by its first so many."""
+
+    levels: list[np.ndarray]
+
+    @classmethod
+    def build(cls, words: np.ndarray, depth: int) -> "PrefixRanks":
+        """Enough levels to compare suffixes that share at most ``depth`` words."""
+        return cls([words, *(ranks.astype(np.int32) for _, ranks in _doubling(words, depth))])
+
+    def common_length(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The words with which two suffixes begin alike; they must differ before the end."""
+        length = np.zeros(len(first), np.int64)
+        for level, ranks in reversed(list(enumerate(self.levels))):
+            length += (ranks[first + length] == ranks[second + length]) << level
+        return length
+
+
+def _doubling(words: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The order and the ranks of the suffixes by 2, 4, 8, ... words (Manber and Myers)."""
+    ranks, sorted_by = words.astype(np.int64), 1
+    while True:
+        keys = ranks << 32
+        keys[:-sorted_by] |= ranks[sorted_by:]
+        order = np.argsort(keys)
+        ranks[order] = np.cumsum(np.diff(keys[order], prepend=-1) > 0)
+        sorted_by *= 2
+        yield order, ranks
+        if sorted_by >= depth or ranks[order[-1]] == len(words):
+            return
