@@ -1,10 +1,10 @@
 """Centroid clustering of quantised embeddings, in exact integer arithmetic.
 
 Quantised components take few values. So a round tabulates, for each dimension, the squared
-difference between every value that occurs and every centroid, and a vector's distances are the sum
-of one gathered table row per dimension. Vectors are never shuffled: a round is one scan that ends
-in a row of sums per centroid and task. Integer sums do not depend on their order, so neither
-partitioning nor a retried task can change a result.
+difference between every centroid and every value that occurs in a slice of the vectors. A vector's
+distances are then the sum of one gathered table row per dimension. Vectors are never shuffled: a
+round is one scan that ends in a row of sums per centroid and task. Integer sums do not depend on
+their order, so neither partitioning nor a retried task can change a result.
 """
 
 from collections.abc import Iterator
