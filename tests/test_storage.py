@@ -109,11 +109,11 @@ def test_a_lookup_picks_its_rows_before_any_shuffle(spark, tmp_path, capsys):
 
 
 def test_a_small_batch_reads_only_possible_partners_and_equals_a_rebuild(spark, tmp_path):
-    # Everybody rated product 0 and nine or ten of the eleven products of their own group of five.
+    # Everybody rated product 0 and ten of the twelve products of their own group of five.
     ratings = {
         (user, product and 100 * (user // 5) + product): 1.0 + user * product % 5
         for user in range(100)
-        for product in range(12)
+        for product in range(13)
         if product not in (1 + user % 5, 6 + user % 7)
     }
     graph = maintained.SimilarityGraph(OutputFolder(spark, str(tmp_path)), SkewLimits(50))
@@ -121,7 +121,7 @@ def test_a_small_batch_reads_only_possible_partners_and_equals_a_rebuild(spark,
     batches = [
         ({(0, 6): 2.0}, {0, 1, 2, 3, 4}),
         ({(5, 102): 0.5, (6, 102): 4.0, (200, 0): 5.0}, {5, 6, 7, 8, 9}),
-        ({(10, 0): 4.5, (15, 303): 0.5}, {10, 11, 12, 13, 14, 15, 16, 18, 19}),
+        ({(10, 0): 4.5, (10, 201): 3.0, (15, 303): 0.5}, {10, 11, 12, 13, 14, 15, 16, 18, 19}),
     ]
     for batch, partners in batches:
         with calls_of(maintained, "changed_edges") as calls:
