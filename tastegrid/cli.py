@@ -72,16 +72,26 @@ def run_job(
 
 
 def look_up(
-    spark: SparkSession, data_dir: str, user: int, users: str | None, output: str | None
+    spark: SparkSession,
+    data_dir: str,
+    user: int,
+    users: str | None,
+    store: str | None,
+    output: str | None,
 ) -> None:
     """Show the recommendations of one user, or of a Parquet table of users."""
     chosen = user if users is None else spark.read.parquet(users)
-    lists = recommendations.chosen_user_lists(spark, data_dir, chosen)
+    lists = recommendations.chosen_user_lists(spark, data_dir, chosen, store)
     OutputFolder(spark, output).publish(lists).show(truncate=False)
 
 
 def answer(
-    spark: SparkSession, store: str, user: int, users: str | None, fresh: str | None, output: str
+    spark: SparkSession,
+    store: str,
+    user: int,
+    users: str | None,
+    fresh: str | None,
+    output: str | None,
 ) -> None:
     """Answer one user, or a Parquet table of users, from a published store."""
     chosen = user if users is None else spark.read.parquet(users)
@@ -108,9 +118,10 @@ def _parser() -> argparse.ArgumentParser:
                 flag = f"--{key.replace('_', '-')}"
                 added.add_argument(flag, **_like(parameter.default), help=PARAMETERS[key])
 
-    answering = add("answer", answer, ["store"])
+    answering, lookup = add("answer", answer, ["store"]), add("lookup", look_up, ["data_dir"])
+    lookup.add_argument("--store", help="a store to read the lists from, published if it is empty")
     answering.add_argument("--fresh", help="a Parquet log of the ratings since it was published")
-    for added in (answering, add("lookup", look_up, ["data_dir"])):
+    for added in (answering, lookup):
         added.add_argument("--output", help="where to publish all lists")
         chosen = added.add_mutually_exclusive_group()
         chosen.add_argument("--user", **_like(defaults.SHOWN_USER), help=PARAMETERS["user"])
