@@ -51,7 +51,7 @@ def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_salt: int)
 
     Spark detects skew by the size of a join's input, and so misses a key that is hot only after it
     has fanned out. Here both sides of a key are salted into lots of about ``rows_per_salt``, and
-    each two lots meet on their own. The number of tasks follows the number of rows that result.
+    the pairs of lots are dealt to the tasks in turn. The more rows result, the more tasks run.
     """
     spark, sides = rows.sparkSession, {"rows": rows, "partners": partners}
     first, second = (sides[name].groupBy(key).agg(F.count("*").alias(name)) for name in sides)
@@ -61,15 +61,18 @@ def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_salt: int)
     n_tasks = max(task_count(spark, n_pairs, TASK_PAIRS), n_shuffled)
     lots = (f"ceil({name} / {rows_per_salt}) AS lots_of_{name}" for name in sides)
     hot = sizes.where(f"greatest(rows, partners) > {rows_per_salt}").selectExpr(key, *lots)
-    hot, salts = materialize(hot, "keys"), [f"salt_of_{name}" for name in sides]
+    hot, salts = materialize(hot, "keys"), ["task", "salt_of_rows", "salt_of_partners"]
 
     def salted(own: str, other: str) -> DataFrame:
         columns = sides[own].columns
-        copies = sides[own].join(hot, key, "left").selectExpr(
-            *columns,
-            f"pmod(xxhash64({', '.join(columns)}), nvl(lots_of_{own}, 1)) AS salt_of_{own}",
-            f"explode(sequence(0L, nvl(lots_of_{other}, 1) - 1)) AS salt_of_{other}",
+        sized = sides[own].join(hot, key, "left").fillna(1, ["lots_of_rows", "lots_of_partners"])
+        copies = sized.selectExpr(
+            "*",
+            f"pmod(xxhash64({', '.join(columns)}), lots_of_{own}) AS salt_of_{own}",
+            f"explode(sequence(0L, lots_of_{other} - 1)) AS salt_of_{other}",
         )
-        return copies.repartition(n_tasks, key, *salts)
+        turn = f"hash({key}) + salt_of_rows * lots_of_partners + salt_of_partners"
+        copies = copies.withColumn("task", F.expr(f"int(pmod({turn}, {n_tasks}))"))
+        return copies.select(*columns, *salts).repartitionById(n_tasks, "task")
 
     return salted("rows", "partners").join(salted("partners", "rows"), [key, *salts]).drop(*salts)

@@ -55,18 +55,18 @@ def parsed_ratings(table: str, header: bool) -> str:
     accepted AS (SELECT line_no, user_id, product_id, rating FROM parsed WHERE {USABLE})"""
 
 
-def edges(min_common: int = 10, min_norm: float = 0.0, askers: str = "known") -> str:
-    """``edges`` from the users of ``askers`` to the other users of ``known``."""
-    active = f"QUALIFY count(*) OVER (PARTITION BY user_id) >= {min_common}"
-    return f"""edges AS (
+def edges(min_common: int = 10, min_norm: float = 0.0, askers: str = "active") -> str:
+    """``edges`` to the ``active`` users of ``known``, from each other or from ``askers``."""
+    return f"""active AS (
+        FROM known QUALIFY count(*) OVER (PARTITION BY user_id) >= {min_common}),
+    edges AS (
         SELECT a.user_id, b.user_id AS neighbor_id,
                if(sqrt(least(sum(a.rating * a.rating), sum(b.rating * b.rating))) <= {min_norm}, 0,
                   sum(a.rating * b.rating)
                   / (sqrt(sum(a.rating * a.rating)) * sqrt(sum(b.rating * b.rating))))
                    AS similarity,
                count(*) AS n_common
-        FROM (FROM {askers} {active}) a JOIN (FROM known {active}) b
-            ON a.product_id = b.product_id AND a.user_id <> b.user_id
+        FROM {askers} a JOIN active b ON a.product_id = b.product_id AND a.user_id <> b.user_id
         GROUP BY a.user_id, b.user_id HAVING count(*) >= {min_common})"""
 
 

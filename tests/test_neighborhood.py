@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -15,7 +16,7 @@ from tastegrid.plans.recommendations_sql import TOP_PRODUCTS
 from tastegrid.storage.scratch import materialize
 from tests import brute_force
 from tests.brute_force import HEAVY_USER, as_rows, random_ratings
-from tests.support import assert_same_rows, calls_of, configured, rows_of, table_of
+from tests.support import assert_same_rows, calls_of, configured, duck_over, rows_of, table_of
 
 PAIRS = "user_id bigint, product_id bigint"
 LIMITS = {
@@ -102,13 +103,12 @@ def test_recommendations_match_brute_force(skewed, limits, unrated):
     assert_same_rows(ranked, expected)
 
 
-def test_most_votes_are_never_counted(spark, duck, data_dir):
-    model = inputs.neighborhood_model(spark, data_dir)
-    ballot = Ballot.of(model, limits=SkewLimits(task_pairs=500_000))
-    with calls_of(Ballot, "votes") as counted:
-        ranked = ballot.result().drop("min_support")
-    assert_same_rows(ranked, duck.sql(TOP_PRODUCTS).fetchall())
-    assert sum(votes.count() for _, votes in counted) < 0.6 * ballot.load.n_votes
+def test_most_votes_on_a_large_catalog_are_never_counted(spark, data_dir):
+    largest = str(Path(data_dir).with_name("sf0.1"))
+    ballot = Ballot.of(inputs.neighborhood_model(spark, largest))
+    with calls_of(Ballot, "votes") as counted, duck_over(largest) as duck:
+        assert_same_rows(ballot.result().drop("min_support"), duck.sql(TOP_PRODUCTS).fetchall())
+    assert sum(votes.count() for _, votes in counted) < ballot.load.n_votes / 3
 
 
 def test_a_negative_similarity_lifts_a_score_above_every_rating(spark):
