@@ -79,9 +79,10 @@ def format_conversations(
     is under the ``loss`` mask. Offsets are code points, with the end exclusive.
 
     Most conversations are one sample, marked as ``whole``. The samples of a long one join up in
-    the order of ``segment``, provided that the template looks back by one turn at most. Where the
-    template rewrites history, the sample ends as it was, and the next one repeats the history in
-    its new form without spans; ``n_rewrites`` counts how often that has happened in the segment.
+    the order of ``segment``. That needs a template which looks back by one turn at most, and the
+    job fails if a segment shows otherwise. Where the template rewrites history, the sample ends as
+    it was, and the next one repeats the history in its new form without spans; ``n_rewrites``
+    counts how often that has happened in the segment.
 
     A null role or text is empty, and an empty text has an empty span. A very long text stays in
     one piece. Rows without ``conv_id`` are one conversation. Rows go by ``turn``, null last; ties
@@ -150,6 +151,12 @@ def locate_turns(
     yield before[n_skipped:], spans
 
 
+def _addition(template: ChatTemplate, turns: Sequence[Turn]) -> str | None:
+    """What the last turn adds to the output; None if it rewrites history."""
+    before, after = template.render(turns[:-1]) if turns[:-1] else "", template.render(turns)
+    return after[len(before) :] if after.startswith(before) else None
+
+
 def _difference(output: str, probe: str, stand_in: str) -> tuple[int, int]:
     """The stretch of ``output`` outside of which it equals ``probe``."""
     head, found, tail = probe.rpartition(stand_in)
@@ -211,6 +218,8 @@ def _render_segments(
 ) -> Iterator[pa.RecordBatch]:
     def samples(conv_id: int, segment: int, is_long: bool, rows: list[dict]) -> Iterator[dict]:
         turns = [Turn(template.escape(row["role"]), template.escape(row["text"])) for row in rows]
+        if is_long and _addition(template, turns) != _addition(template, turns[-2:]):
+            raise ValueError(f"The template looks too far back to cut conversation {conv_id}.")
         n_context = int(segment > 0)
         own = iter(rows[n_context:])
         for n_rewrites, (text, found) in enumerate(locate_turns(template.render, turns, n_context)):

@@ -6,6 +6,7 @@ from hashlib import sha256
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tastegrid.llm import queries, tables
@@ -97,6 +98,14 @@ def test_a_huge_conversation_is_cut_into_segments_that_join_up(spark, monkeypatc
     assert "".join(sample.text for sample in samples) == rendered(conversations(rows)[7])
 
 
+def test_a_template_that_numbers_its_turns_is_refused_only_where_it_would_be_cut(spark):
+    numbering = ChatTemplate(lambda turns: "".join(f"{n}. {t.text}" for n, t in enumerate(turns)))
+    turns = table_of(spark, [(1, turn, "user", "hi") for turn in range(8)], TURNS)
+    assert format_conversations(turns, numbering).first().text.endswith("7. hi")
+    with pytest.raises(PythonException, match="too far back"):
+        format_conversations(turns, numbering, limits=SegmentLimits(turns=4)).collect()
+
+
 def test_a_template_that_hides_earlier_reasoning_starts_a_new_sample(spark):
     def hide_reasoning(turns):
         *earlier, last = turns
