@@ -75,7 +75,7 @@ class Twins:
         links = links.join(lowest, "neighbor_id", "left")
 
         ids = F.coalesce("ids", F.array("neighbor_id"))
-        closer = Window.partitionBy("user_id").orderBy(-comparable("similarity").cast("bigint"))
+        closer = Window.partitionBy("user_id").orderBy(-comparable("similarity"))
         n_closer = F.sum(F.size(ids)).over(closer.rangeBetween(Window.unboundedPreceding, -1))
         room = F.greatest(length - F.greatest(n_closer, F.col("rank") - 1), F.lit(0))
         links = links.withColumn("ids", F.slice(ids, 1, room.cast("int")))

@@ -54,12 +54,14 @@ def neighborhood_model(spark: SparkSession, data_dir: str) -> NeighborhoodModel:
     return NeighborhoodModel.fit(current_ratings(spark, data_dir))
 
 
-def published_recommender(spark: SparkSession, data_dir: str, store: str) -> PublishedRecommender:
+def published_recommender(
+    spark: SparkSession, data_dir: str, store: str, **parameters: int
+) -> PublishedRecommender:
     """The recommender in a store; an empty store first gets that of the current ratings."""
     folder = OutputFolder(spark, store)
     if folder.latest() is None:
         current = stored_ratings(spark, data_dir)
-        PublishedRecommender.publish(folder, current, catalog(spark, data_dir))
+        PublishedRecommender.publish(folder, current, catalog(spark, data_dir), **parameters)
     return PublishedRecommender.open(folder)
 
 
