@@ -10,6 +10,7 @@ Where very many users share enough products, the graph is quadratic in them but
    high for others like them, are not paired with each other at all.
 """
 
+from functools import reduce
 from math import inf
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from tastegrid.operators.joins import SkewLimits, attach
 from tastegrid.operators.ordering import best_first, floor_at, top_per_group
 from tastegrid.operators.similarity import Overlaps, both_directions
 from tastegrid.operators.twins import Twins
+from tastegrid.session import in_parallel
 from tastegrid.storage.scratch import materialize
 
 # Each search has this many times the colours of the next. All earlier searches together then cost
@@ -51,9 +53,32 @@ def top_neighbors(
     return twins.expand(found, k, users, min_norm) if twins else found
 
 
-def closest(links: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best of each user's ``links``, with their ``rank``."""
-    ranked = top_per_group(links, ["user_id"], best_first("similarity", "neighbor_id"), k)
+def top_neighbors_by_fold(
+    ratings: DataFrame,
+    folds: int,
+    k: int = defaults.NEIGHBORS,
+    min_common: int = defaults.MIN_COMMON,
+    limits: SkewLimits = SkewLimits(),
+) -> DataFrame:
+    """For each ``fold`` from 0, the ``top_neighbors`` of the ratings with another ``fold``.
+
+    One pass over the pairs serves all folds. Only in a crowd does each fold search by itself,
+    since its floors save more than the shared pass would.
+    """
+    overlaps = Overlaps.of(ratings, min_common, limits, fold="fold")
+    if not _samples(overlaps, k):
+        return closest(both_directions(overlaps.edges_by_fold(folds)), k, "fold")
+
+    def without(fold: int) -> DataFrame:
+        found = top_neighbors(ratings.where(f"fold != {fold}"), k, min_common, limits=limits)
+        return found.withColumn("fold", F.lit(fold))
+
+    return reduce(DataFrame.unionByName, in_parallel(ratings.sparkSession, without, range(folds)))
+
+
+def closest(links: DataFrame, k: int, *within: str) -> DataFrame:
+    """The ``k`` best of each user's ``links`` per value of ``within``, with their ``rank``."""
+    ranked = top_per_group(links, ["user_id", *within], best_first("similarity", "neighbor_id"), k)
     return ranked.select("user_id", "rank", *links.drop("user_id").columns)
 
 

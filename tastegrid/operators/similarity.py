@@ -13,7 +13,7 @@ quadratic in the audience of a bestseller, so three exact reductions come first:
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
@@ -34,6 +34,11 @@ SAMPLE_EDGES = 100_000
 MAX_ASIDE = 9
 # The sums behind a cosine, each with the two ends whose ratings it multiplies.
 SUMS = {"dot": "ab", "square_a": "aa", "square_b": "bb"}
+_SUMS_BY_ID = (
+    "dot",
+    "if(user_a < user_b, square_a, square_b) AS square_a",
+    "if(user_a < user_b, square_b, square_a) AS square_b",
+)
 
 # No cosine can exceed this, given the sums so far and the squares that each end has set aside.
 # The distance of one vector from the other's line can only grow with further products, and the
@@ -86,11 +91,16 @@ class Overlaps:
         limits: SkewLimits = SkewLimits(),
         users: DataFrame | None = None,
         changed: str = "false",
+        fold: str = "0",
     ) -> "Overlaps":
-        """Prepare for all pairs, or for those that touch ``users``."""
+        """Prepare for all pairs, or for those that touch ``users``.
+
+        ``changed`` and ``fold`` are SQL for the labels of a rating that ``edges`` and
+        ``edges_by_fold`` go by.
+        """
         if min_common < 1:
             raise ValueError("min_common must be at least 1")
-        ratings = ratings.selectExpr(*PAIR, "rating", f"{changed} AS changed")
+        ratings = ratings.selectExpr(*PAIR, "rating", f"{changed} AS changed", f"{fold} AS fold")
         if users is not None:
             ratings = restrict(ratings, restrict(ratings, users, "user_id"), "product_id")
         active = ratings.groupBy("user_id").count().where(f"count >= {min_common}")
@@ -122,7 +132,11 @@ class Overlaps:
         return replace(self, ratings=apart, load=load)
 
     def edges(
-        self, users: DataFrame | None = None, min_norm: float = 0.0, min_met: int = 1
+        self,
+        users: DataFrame | None = None,
+        min_norm: float = 0.0,
+        min_met: int = 1,
+        with_sums: bool = False,
     ) -> DataFrame:
         """The edges, with ``changed`` and the number ``n_met`` of products on which the pair met.
 
@@ -138,10 +152,35 @@ class Overlaps:
             "greatest(user_a, user_b) AS user_b",
             "similarity",
             "n_common",
+            *(_SUMS_BY_ID if with_sums else ()),
             f"{changed} AS changed",
             "n_met",
         )
 
+    def edges_by_fold(self, folds: int) -> DataFrame:
+        """Per ``fold``, the edges of the ratings outside it, with their ends in either order.
+
+        Two ratings meet only once, and count in every fold that holds neither of them.
+        """
+        terms = {"n_met": "1"} | {name: f"rating_{x} * rating_{y}" for name, (x, y) in SUMS.items()}
+        sums = (
+            f"sum(if(fold_a = {fold} OR fold_b = {fold}, 0, {term})) AS {name}_{fold}"
+            for fold in range(folds)
+            for name, term in terms.items()
+        )
+        pairs = self._pairs(None, 1, self.aside, *sums).drop("n_met")
+
+        def without(fold: int) -> Column:
+            own = (F.col(f"{name}_{fold}").alias(name) for name in terms)
+            return F.struct(F.lit(fold).alias("fold"), *own)
+
+        pairs = pairs.select("*", F.inline(F.array(*map(without, range(folds)))))
+        pairs = pairs.where(f"n_met + n_open >= {self.min_common}")
+        if self.aside is not None:
+            kept = "transform(ids_{0}, (id, i) -> if(folds_{0}[i] = fold, NULL, id))"
+            pairs = pairs.withColumns({f"ids_{end}": F.expr(kept.format(end)) for end in "ab"})
+        return self._similar(pairs, 0.0).select(*EDGE, "similarity", "n_common", "fold")
+
     def links(self, floors: DataFrame, users: DataFrame | None, min_norm: float) -> DataFrame:
         """Those rows of ``both_directions`` of the edges that rank no lower than a floor.
 
@@ -255,14 +294,16 @@ def cosine_graph(
     users: DataFrame | None = None,
     min_norm: float = 0.0,
     limits: SkewLimits = SkewLimits(),
+    with_sums: bool = False,
 ) -> DataFrame:
     """``user_a < user_b, similarity, n_common`` for all pairs sharing ``min_common`` products.
 
     The similarity is the cosine over the shared products only, norms included, and 0 if a norm is
     0 or below ``min_norm``. With a table of ``users``, only edges that touch one are computed.
+    ``with_sums`` adds the columns in ``SUMS``.
     """
-    edges = Overlaps.of(ratings, min_common, limits, users).edges(users, min_norm)
-    return edges.drop("changed", "n_met")
+    overlaps = Overlaps.of(ratings, min_common, limits, users)
+    return overlaps.edges(users, min_norm, with_sums=with_sums).drop("changed", "n_met")
 
 
 def sampled_graph(
@@ -288,11 +329,14 @@ def sampled_graph(
 
 
 def changed_edges(
-    ratings: DataFrame, min_common: int = defaults.MIN_COMMON, limits: SkewLimits = SkewLimits()
+    ratings: DataFrame,
+    min_common: int = defaults.MIN_COMMON,
+    limits: SkewLimits = SkewLimits(),
+    with_sums: bool = False,
 ) -> DataFrame:
     """The edges of ``cosine_graph`` that rest on a rating whose ``changed`` column is true."""
     overlaps = Overlaps.of(ratings, min_common, limits, changed="changed")
-    edges = overlaps.edges(overlaps.ratings.where("changed"))
+    edges = overlaps.edges(overlaps.ratings.where("changed"), with_sums=with_sums)
     return edges.where("changed").drop("changed", "n_met")
 
 
@@ -320,17 +364,17 @@ def _set_aside(bestsellers: DataFrame, per_user: int) -> DataFrame:
     ``rest`` is the sum of the squares of those ratings.
     """
     first = top_per_group(bestsellers, ["user_id"], [F.desc("count"), "product_id"], per_user + 1)
-    entry = "struct(product_id, rating, if(changed, product_id, NULL) AS changed_id)"
+    entry = "struct(product_id, rating, fold, if(changed, product_id, NULL) AS changed_id)"
     lists = first.groupBy("user_id").agg(
         F.expr(f"collect_list({entry}) FILTER (WHERE rank <= {per_user}) AS aside"),
         F.expr(f"sum(rating * rating) FILTER (WHERE rank <= {per_user}) AS rest"),
         F.expr(f"max(if(rank > {per_user}, struct(-count AS place, product_id), NULL)) AS next"),
     )
-    arrays = "aside.product_id AS ids", "aside.rating AS ratings"
+    arrays = "aside.product_id AS ids", "aside.rating AS ratings", "aside.fold AS folds"
     changed = "array_compact(aside.changed_id) AS changed_ids"
     return materialize(lists.selectExpr("user_id", "next", "rest", *arrays, changed), "aside")
 
 
 def _as_end(ratings: DataFrame, end: str) -> DataFrame:
-    own = (f"{name} AS {name}_{end}" for name in ("rating", "changed", "turn", "n_aside"))
+    own = (f"{name} AS {name}_{end}" for name in ("rating", "changed", "fold", "turn", "n_aside"))
     return ratings.selectExpr("product_id", f"user_id AS user_{end}", *own)

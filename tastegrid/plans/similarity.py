@@ -107,6 +107,6 @@ def similarity_refresh(spark: SparkSession, data_dir: str, output: str | None =
     """Update the stored graph with the new batch, and list the edges that it touched."""
     graph = SimilarityGraph(OutputFolder(spark, output))
     graph.seed(inputs.current_ratings(spark, data_dir))
-    before = graph.result.read().selectExpr(*EDGE, "similarity AS previous_similarity")
+    before = graph.read().selectExpr(*EDGE, "similarity AS previous_similarity")
     revised = graph.apply(inputs.current_ratings(spark, data_dir, "new_ratings"))
     return revised.join(before, EDGE, "left")

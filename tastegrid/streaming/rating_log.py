@@ -52,7 +52,7 @@ def maintain(
 ) -> DataFrame:
     """Keep ``result`` in step with the log. Streamed ratings beat those it was seeded with."""
     run_batches(ratings.current(log), result.apply, result.folder, trigger)
-    return result.result.read()
+    return result.read()
 
 
 def daily_product_ratings(
