@@ -12,10 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tastegrid.llm.texts import boundaries, ranges, totals
+from tastegrid.llm.texts import boundaries, ranges
 
 WINDOWS_PER_BATCH = 128
 NO_TARGET = -1
+PRIOR_COUNT = 0.1
 # Logits are clipped here, which makes the softmax safe without a search for each row's maximum.
 MAX_LOGIT = 20.0
 
@@ -70,12 +71,10 @@ class AttentionModel:
 
     @classmethod
     def untrained(
-        cls, counts: np.ndarray, order: np.ndarray, shape: Shape, seed: int
+        cls, counts: np.ndarray, classes: np.ndarray, shape: Shape, seed: int
     ) -> "AttentionModel":
-        """Start from the ``counts`` of all ids; classes are runs of ``order`` with equal mass."""
-        shares = (counts + 0.1) / (counts + 0.1).sum()
-        classes = np.zeros(len(counts), np.intp)
-        classes[order] = (np.cumsum(shares[order]) - shares[order] / 2) * shape.n_classes
+        """Start from the ``counts`` and the ``classes`` of all ids."""
+        shares = (counts + PRIOR_COUNT) / (counts + PRIOR_COUNT).sum()
         class_shares = np.bincount(classes, shares, shape.n_classes).astype(np.float32)
 
         n_random = len(counts) + 2 * shape.width
@@ -99,20 +98,20 @@ class AttentionModel:
         inputs = np.where(spans[:, :-1] == NO_TARGET, end, spans[:, :-1])
         return Windows(inputs, spans[:, -stride:], n_windows)
 
-    def log_probabilities(self, windows: Windows) -> np.ndarray:
-        """The natural log of each text's probability."""
-        sums = np.zeros(len(windows.inputs))
-        for start in range(0, len(sums), WINDOWS_PER_BATCH):
+    def token_scores(self, windows: Windows, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per target in order, its natural log-probability, and that of any ``marked`` id there."""
+        marked_shares = np.bincount(
+            self.classes, np.exp(self.log_shares) * marked, self.shape.n_classes
+        ).astype(self.table.dtype)
+        lifts, chances = np.empty((2, *windows.targets.shape), self.table.dtype)
+        for start in range(0, len(lifts), WINDOWS_PER_BATCH):
             batch = slice(start, start + WINDOWS_PER_BATCH)
-            sums[batch] = self.target_scores(windows.inputs[batch], windows.targets[batch]).sum(1)
-        return totals(sums, windows.counts)
-
-    def target_scores(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of every target given the inputs up to its place; 0 for none."""
-        done, flat = self._forward(inputs), targets.ravel()
-        lift = done.odds.take(self._cells(flat)) / done.norms
-        scores = (self.log_shares.take(flat) + np.log(lift)) * (flat != NO_TARGET)
-        return scores.reshape(targets.shape)
+            done, targets = self._forward(windows.inputs[batch]), windows.targets[batch].ravel()
+            np.divide(done.odds.take(self._cells(targets)), done.norms, out=lifts[batch].ravel())
+            np.divide(done.odds @ marked_shares, done.norms, out=chances[batch].ravel())
+        real = windows.targets != NO_TARGET
+        scores = self.log_shares.take(windows.targets[real]) + np.log(lifts[real])
+        return scores, np.log(chances[real])
 
     def learn(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> np.ndarray:
         """Take one AdaGrad step in place, and return the rows that it changed."""

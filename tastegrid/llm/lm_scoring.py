@@ -4,6 +4,10 @@ Training passes once over every training text. In each stage, all tasks start fr
 parameters and learn from their own texts, and Spark averages what they learned (McDonald, Hall and
 Mann, NAACL 2010). A short first stage gives the long second one a common starting point. The
 parameters have a fixed size, and no text is shuffled.
+
+A small model cannot remember words, so its output has a second level. The attention model picks a
+word's first subword. The rest is that of a known word with this beginning, by its discounted
+count, or else is spelled by the attention model (Goldwater, Griffiths and Johnson, NIPS 2005).
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,10 +23,11 @@ from pyspark.sql import functions as F
 from tastegrid import defaults
 from tastegrid.functions.draws import uniform_draw
 from tastegrid.kernels.arrays import from_matrix, to_matrix
-from tastegrid.llm.attention import WINDOWS_PER_BATCH, AttentionModel, Shape
+from tastegrid.llm.attention import PRIOR_COUNT, WINDOWS_PER_BATCH, AttentionModel, Shape
+from tastegrid.llm.output_classes import learn_classes
 from tastegrid.llm.subwords import WordEncoder
-from tastegrid.llm.texts import record
-from tastegrid.llm.unigram import UnigramModel
+from tastegrid.llm.texts import Words, boundaries, owners, totals
+from tastegrid.llm.unigram import DISCOUNT, Spelled, UnigramModel
 
 LEARNING_RATE = 0.15
 # The shares of the training texts after which the tasks' parameters are averaged before the end.
@@ -30,11 +35,42 @@ MERGE_POINTS = (1 / 32,)
 
 
 @dataclass(frozen=True)
-class AttentionScorer:
-    """A ``model`` over the ids that ``encoder`` gives a text."""
+class Speller:
+    """A ``model`` over the ids that ``encoder`` gives a text, as tasks apply it.
+
+    Per id, ``log_new`` is the weight of the new words that it opens, and ``log_all`` that of all.
+    """
 
     encoder: WordEncoder
     model: AttentionModel
+    log_new: np.ndarray
+    log_all: np.ndarray
+
+    def __call__(self, words: Words) -> Spelled:
+        parts = (self._spell(*part) for part in self.encoder.encode_words(words))
+        return Spelled(*map(np.concatenate, zip(*parts)))
+
+    def _spell(self, ids: np.ndarray, per_word: np.ndarray, n_words: np.ndarray) -> Spelled:
+        edges = boundaries(per_word)
+        n_ids, heads = np.diff(edges[boundaries(n_words)]), ids[edges[:-1]]
+        scores, breaks = self.model.token_scores(self.model.windows(ids, n_ids), self.encoder.opens)
+        running, texts = np.concatenate([[0], np.cumsum(scores)]), boundaries(n_ids + 1)
+        alone = np.diff(running[texts])
+
+        # The chance that a word breaks off counts towards its rest, not towards the next one.
+        starts = edges[:-1] + owners(n_words)
+        ends = starts + per_word
+        rests = running[ends] - running[starts + 1] + breaks[ends]
+        as_new = alone - breaks[texts[:-1]] + totals((self.log_new - self.log_all)[heads], n_words)
+        return Spelled(n_ids + 1, alone, as_new, -(self.log_new[heads] + rests).astype(np.float32))
+
+
+@dataclass(frozen=True)
+class AttentionScorer:
+    """The attention model in ``speller``, and the counted ``words`` behind it."""
+
+    speller: Speller
+    words: UnigramModel
 
     @classmethod
     def fit(
@@ -48,36 +84,29 @@ class AttentionScorer:
     ) -> "AttentionScorer":
         """Train on every ``text`` of ``docs``, whose counted ``words`` give the frequencies.
 
-        Without rows, all ids are equally likely. The parameters depend slightly on how the rows
-        are partitioned, as they do in any parallel gradient descent.
+        The texts of the first stage also settle the output classes. Without rows, all ids are
+        equally likely. The parameters depend slightly on how the rows are partitioned, as they do
+        in any parallel gradient descent.
         """
-        # Subwords that begin alike share a class, since that is what a context tells most about.
-        spellings = [*encoder.spellings, b""]
-        order = np.array(sorted(range(len(spellings)), key=spellings.__getitem__))
-        counts = _subword_counts(words.counts, encoder)
-        model = AttentionModel.untrained(counts, order, shape, seed)
-
-        draw = uniform_draw(seed, "doc_id")
-        for start, end in pairwise([0.0, *merge_points, 1.0]):
-            model = _trained(model, docs.where((draw >= start) & (draw < end)), encoder, seed)
-        return cls(encoder, model)
+        counts, n_words, n_distinct = _subword_counts(words.counts, encoder)
+        draw, cuts = uniform_draw(seed, "doc_id"), pairwise([0.0, *merge_points, 1.0])
+        stages = [docs.where((draw >= start) & (draw < end)) for start, end in cuts]
+        classes = learn_classes(stages[0], encoder, counts + PRIOR_COUNT, shape.n_classes)
+        model = AttentionModel.untrained(counts, classes, shape, seed)
+        for stage in stages:
+            model = _trained(model, stage, encoder, seed)
+        speller = Speller(encoder, model, np.log1p(DISCOUNT * n_distinct), np.log1p(n_words))
+        return cls(speller, words)
 
     def with_scores(self, docs: DataFrame) -> DataFrame:
-        """Set ``score``, the log10 probability of the whole ``text``, and ``n_subwords``.
+        """Every row without its ``text``, and with ``score``, the whole text's log10 probability.
 
-        Both include the end of the text, which is all that a null or empty text has.
+        ``subword_score`` is that of the attention model alone, over ``n_subwords``; the columns of
+        ``UnigramModel.score`` are set too, and replace any of the same name. All include the end
+        of the text, which is all that a null or empty text has. Repeated rows each get the same
+        scores, and a very long text is scored whole.
         """
-
-        def scores(texts: pa.Array) -> pa.Array:
-            parts = []
-            for ids, counts in encoder.encode(texts):
-                score = model.log_probabilities(model.windows(ids, counts)) / np.log(10)
-                parts.append(record(score=score, n_subwords=counts + 1))
-            return pa.concat_arrays(parts)
-
-        encoder, model = self.encoder, self.model
-        scored = F.arrow_udf(scores, "score double, n_subwords bigint")("text")
-        return docs.withColumns({name: scored[name] for name in ("score", "n_subwords")})
+        return self.words.score(docs, self.speller)
 
 
 def _trained(
@@ -110,21 +139,25 @@ def _trained(
     return merged
 
 
-def _subword_counts(word_counts: DataFrame, encoder: WordEncoder) -> np.ndarray:
-    """How often each id occurs in texts with these word counts; the last id is the end."""
-    n_ids = len(encoder.spellings) + 1
+def _subword_counts(word_counts: DataFrame, encoder: WordEncoder) -> list[np.ndarray]:
+    """Per id, its occurrences, the words that it opens, and the distinct ones among these."""
+    n_ids, names = len(encoder.opens), ("n", "n_words", "n_distinct")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_ids, np.int64)
+        counts, n_words, n_distinct = sums = np.zeros((len(names), n_ids), np.int64)
         for batch in batches:
             remaining = batch["n"].to_numpy()
             for ids, lengths in encoder.encode(batch["word"]):
                 weights, remaining = np.split(remaining, [len(lengths)])
+                heads = ids[boundaries(lengths)[:-1][lengths > 0]]
                 np.add.at(counts, ids, np.repeat(weights, lengths))
+                np.add.at(n_words, heads, weights[lengths > 0])
+                np.add.at(n_distinct, heads, 1)
                 counts[-1] += weights[lengths == 0].sum()
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"id": seen, "n": counts[seen]})
+        yield pa.record_batch([seen, *sums[:, seen]], ["id", *names])
 
-    partial_counts = word_counts.mapInArrow(count, "id bigint, n bigint")
-    summed = partial_counts.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(summed["id"].to_numpy(), summed["n"].to_numpy(), n_ids)
+    schema = ", ".join(f"{name} bigint" for name in ("id", *names))
+    by_id = word_counts.mapInArrow(count, schema).groupBy("id")
+    summed = by_id.agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    return [np.bincount(summed["id"].to_numpy(), summed[name].to_numpy(), n_ids) for name in names]

@@ -56,7 +56,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~held_out)
     words = UnigramModel.fit(training)
     scorer = AttentionScorer.fit(training, words, WordEncoder())
-    return words.score(scorer.with_scores(docs)).select(
+    return scorer.with_scores(docs).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -65,6 +65,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
         "n_subwords",
+        "subword_score",
     )
 
 

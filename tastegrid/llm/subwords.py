@@ -129,18 +129,29 @@ class WordEncoder(_ChunkEncoder):
     """Subword ids of a text's words, with A-Z in lower case and one space before each.
 
     The vocabulary is a ``tiktoken`` rank file, from ``$TOKENIZER_DIR`` unless a path is given.
-    ``spellings`` has the bytes of every id.
+    ``spellings`` has the bytes of every id. ``opens`` marks the ids that begin a word, and one
+    further id for the end of a text.
     """
 
     def __init__(self, path: str | None = None):
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS), "rb") as lines:
             ranks = {b64decode(subword): int(rank) for subword, rank in map(bytes.split, lines)}
         self.spellings = sorted(ranks, key=ranks.get)
+        self.opens = np.array([*(each.startswith(b" ") for each in self.spellings), True])
         self._encoding = tiktoken.Encoding(
             "words", pat_str=WORD_PART, mergeable_ranks=ranks, special_tokens={}
         )
         super().__init__(map(len, self.spellings))
 
+    def encode_words(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For consecutive slices of texts: the ids, their number per word, and words per text."""
+        numbers, firsts = self._learn(spaced(words.values)), boundaries(words.counts)
+        for rows in runs(words.counts, CHUNKS_PER_SLICE):
+            used = numbers[firsts[rows.start] : firsts[rows.stop]]
+            starts = self._edges[used]
+            lengths = self._edges[used + 1] - starts
+            yield self._ids[ranges(starts, lengths)], lengths, words.counts[rows]
+
     def _chunks(self, texts):
         words = Words.of(texts)
         return spaced(words.values), words.counts

@@ -4,10 +4,11 @@ Its vocabulary grows with the corpus and stays a table. Tasks carry a bounded li
 frequent words, which would be the hot keys of a join, and only the other words are joined.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import inf, log10
+from math import inf, log, log10
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,24 @@ MAX_CARRIED_WORDS = 500_000
 MAX_CARRIED_WORD_BYTES = 40
 # Large slices, since the words known so far are hashed anew for each.
 LOOKUP_BYTES = 4 << 20
+# Where counts back a model of subwords, each word gives up this much of its count to new words.
+DISCOUNT = 0.75
 
-_PARTIAL_SCORES = "n_tokens bigint, n_known bigint, log_counts double, others array<string>"
+_PARTIAL_SCORES = """n_tokens bigint, n_known bigint, log_counts double, n_subwords bigint,
+    log_alone double, log_so_far double, others array<struct<word: string, log_worth: float>>"""
+
+
+class Spelled(NamedTuple):
+    """What a model of subwords says of some texts, in natural logs.
+
+    Per text, the probability under that model alone, and that if every word were new. Per word,
+    by what multiple of its probability as a new word each unit of its discounted count raises it.
+    """
+
+    n_subwords: np.ndarray
+    log_alone: np.ndarray
+    log_as_new: np.ndarray
+    log_worth: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -63,28 +80,42 @@ class UnigramModel:
         frequent = counts.where(short & (F.col("n") >= threshold)).toArrow()
         return cls(counts, n_tokens, n_distinct, n_texts, frequent)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, spell: Callable[[Words], Spelled] | None = None) -> DataFrame:
         """Every row without its ``text``, and with ``n_tokens, n_known, base_score`` set.
 
         ``base_score`` sums ``log10((count + 1) / (tokens + distinct tokens + 1))`` over the
         text's tokens; those with a count are known. A null or empty text has only its end.
+
+        With ``spell``, the same lookups also set ``n_subwords`` and two log10 probabilities:
+        ``subword_score`` under that model alone, and ``score`` with the counts behind it.
         """
+        spelled = {
+            "score": (F.col("log_so_far") + F.coalesce("more_gains", F.lit(0.0))) / log(10),
+            "n_subwords": F.col("n_subwords"),
+            "subword_score": F.col("log_alone") / log(10),
+        }
+        spelled, carried = spelled if spell else {}, self.frequent["n"].to_numpy()
         look_up = partial(
             _score_frequent,
             words=self.frequent["word"].combine_chunks(),
-            log_counts=np.log10(self.frequent["n"].to_numpy() + 1.0),
+            log_counts=np.log10(carried + 1.0),
+            log_discounted=np.log(carried - DISCOUNT).astype(np.float32),
             n_texts=self.n_texts,
+            spell=spell or _unspelled,
         )
-        kept = docs.drop("text", "n_tokens", "n_known", "base_score").columns
+        kept = docs.drop("text", "n_tokens", "n_known", "base_score", *spelled).columns
         rows = docs.select(
             F.struct(*(f"`{name}`" for name in kept)).alias("doc"),
             text_udf(look_up, _PARTIAL_SCORES, LOOKUP_BYTES)("text").alias("part"),
         )
         rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "scored")
 
-        others = rows.select("row", F.explode("part.others").alias("word"))
+        others = rows.select("row", F.inline("part.others"))
+        odds = F.log(F.col("n") - DISCOUNT) + F.col("log_worth")
         rest = others.join(self.counts, "word").groupBy("row").agg(
-            F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")
+            F.count("*").alias("more_known"),
+            F.sum(F.log10(F.col("n") + 1)).alias("more_logs"),
+            F.sum(F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))).alias("more_gains"),
         )
         log_total = log10(self.n_tokens + self.n_distinct + 1)
         log_counts = F.col("log_counts") + F.coalesce("more_logs", F.lit(0.0))
@@ -94,6 +125,7 @@ class UnigramModel:
             "n_tokens",
             (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
             (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+            *(column.alias(name) for name, column in spelled.items()),
         )
 
 
@@ -109,16 +141,32 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _score_frequent(
-    texts: pa.Array, words: pa.Array, log_counts: np.ndarray, n_texts: int
+    texts: pa.Array,
+    words: pa.Array,
+    log_counts: np.ndarray,
+    log_discounted: np.ndarray,
+    n_texts: int,
+    spell: Callable[[Words], Spelled],
 ) -> pa.Array:
     found = Words.of(texts)
-    positions = positions_in(found.values, words)
+    positions, spelled = positions_in(found.values, words), spell(found)
     missing = positions < 0
     n_missing = totals(missing, found.counts).astype(np.int64)
-    n_found = found.counts - n_missing
+    n_found, positions = found.counts - n_missing, positions[~missing]
+    odds = log_discounted[positions] + spelled.log_worth[~missing]
+    gains = np.maximum(odds, 0) + np.log1p(np.exp(-np.abs(odds)))
+    others = record(word=found.values.filter(missing), log_worth=spelled.log_worth[missing])
     return record(
         n_tokens=found.counts + 1,
         n_known=n_found + (n_texts > 0),
-        log_counts=totals(log_counts[positions[~missing]], n_found) + log10(n_texts + 1),
-        others=to_lists(found.values.filter(missing), n_missing),
+        log_counts=totals(log_counts[positions], n_found) + log10(n_texts + 1),
+        n_subwords=spelled.n_subwords,
+        log_alone=spelled.log_alone,
+        log_so_far=spelled.log_as_new + totals(gains, n_found),
+        others=to_lists(others, n_missing),
     )
+
+
+def _unspelled(words: Words) -> Spelled:
+    nothing = np.zeros(len(words.counts))
+    return Spelled(words.counts, nothing, nothing, np.zeros(len(words.values), np.float32))
