@@ -200,21 +200,11 @@ class Overlaps:
         )
         return links.where(reaches("similarity", "neighbor_id", F.col("floor"))).drop("floor")
 
-    def shared_ratings(self) -> DataFrame:
-        """Per qualifying pair, the shared ``product_ids`` with ``ratings_a`` and ``ratings_b``."""
-        met = "collect_list(struct(product_id, rating_a, rating_b)) AS met"
-        pairs = self._qualified(self._pairs(None, 1, self.aside, met))
-        if self.aside is not None:
-            entry = "struct(ids_a[i] AS product_id, ratings_a[i] AS rating_a, b AS rating_b)"
-            also = f"array_compact(transform(lined_up, (b, i) -> if(b IS NULL, NULL, {entry})))"
-            pairs = pairs.withColumn("met", F.expr(f"coalesce(concat(met, {also}), met)"))
-        return pairs.selectExpr(*EDGE, "sort_array(met) AS shared").selectExpr(
-            "least(user_a, user_b) AS user_a",
-            "greatest(user_a, user_b) AS user_b",
-            "shared.product_id AS product_ids",
-            "if(user_a < user_b, shared.rating_a, shared.rating_b) AS ratings_a",
-            "if(user_a < user_b, shared.rating_b, shared.rating_a) AS ratings_b",
-        )
+    def qualifying(self) -> DataFrame:
+        """``user_a < user_b`` of the pairs that share enough products, from counts alone."""
+        pairs = self._qualified(self._pairs(None, 1, self.aside))
+        ends = "least(user_a, user_b)", "greatest(user_a, user_b)"
+        return pairs.selectExpr(*ends).toDF(*EDGE)
 
     def meetings(self, users: DataFrame | None = None) -> DataFrame:
         """``user_a, user_b`` once for every product on which the pair meets."""
@@ -340,13 +330,6 @@ def changed_edges(
     return edges.where("changed").drop("changed", "n_met")
 
 
-def co_ratings(
-    ratings: DataFrame, min_common: int = defaults.MIN_COMMON, limits: SkewLimits = SkewLimits()
-) -> DataFrame:
-    """Per qualifying pair, the shared ``product_ids`` with ``ratings_a`` and ``ratings_b``."""
-    return Overlaps.of(ratings, min_common, limits).shared_ratings()
-
-
 def with_min_overlap(edges: DataFrame, min_common: int) -> DataFrame:
     """Tighten a graph to a higher overlap threshold without computing it again."""
     return edges.where(F.col("n_common") >= min_common)

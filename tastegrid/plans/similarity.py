@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid import defaults
 from tastegrid.operators import communities, ratings, similarity
+from tastegrid.operators.co_ratings import co_ratings
 from tastegrid.operators.maintained import SimilarityGraph
 from tastegrid.operators.neighbor_search import top_neighbors
 from tastegrid.operators.neighbors import approximate_nearest
@@ -49,7 +50,7 @@ def co_rated_pairs(
     spark: SparkSession, data_dir: str, min_common: int = defaults.MIN_COMMON
 ) -> DataFrame:
     """Line up both users' ratings of their shared products, for every edge of the graph."""
-    return similarity.co_ratings(inputs.stored_ratings(spark, data_dir), min_common)
+    return co_ratings(inputs.stored_ratings(spark, data_dir), min_common)
 
 
 def top_k_neighbors(spark: SparkSession, data_dir: str, k: int = defaults.NEIGHBORS) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from tastegrid.operators import similarity
 from tastegrid.operators.changes import merge_ratings
+from tastegrid.operators.co_ratings import co_ratings
 from tastegrid.operators.communities import connected_components
 from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.neighbors import approximate_nearest, nearest
@@ -46,7 +47,7 @@ def test_one_shared_product_is_enough_when_asked(spark):
 @pytest.mark.parametrize("name", ["everything hot", "too many and hot"])
 def test_shared_ratings_include_those_set_aside(spark, name):
     ratings = random_ratings(seed=3)
-    pairs = similarity.co_ratings(table_of(spark, as_rows(ratings)), 4, LIMITS[name])
+    pairs = co_ratings(table_of(spark, as_rows(ratings)), 4, LIMITS[name])
     assert_same_rows(pairs, brute_force.shared_ratings(ratings, 4))
 
 
