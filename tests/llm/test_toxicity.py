@@ -1,9 +1,13 @@
 """Maximal segments against brute force, passages, and held-out accuracy."""
 
 import random
+import re
+from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import product
+from math import exp, log
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -25,6 +29,76 @@ def by_recursion(scores: list[int], start: int, end: int) -> list[tuple]:
     return [*by_recursion(scores, start, a), (a, b - 1, score), *by_recursion(scores, b, end)]
 
 
+def tokens_of(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def lexicon_by_loops(examples: list[tuple[str, int]]) -> tuple[dict, float]:
+    """The log-odds of every telling ``token, is_stem``, and the score of all other words."""
+    uses = set()
+    for text, label in examples:
+        padded = [None, None, *tokens_of(text), None, None]
+        firsts = {padded.index(word) for word in padded if word}
+        uses |= {(padded[at], label, *padded[at - 2 : at + 3]) for at in firsts}
+    counts, totals = Counter(use[:2] for use in uses), Counter(use[1] for use in uses)
+    words, members = {word for word, _ in counts}, defaultdict(set)
+    for word in words:
+        for entry in [(word, False), *((word[:n], True) for n in range(3, 8))]:
+            members[entry].add(word)
+
+    shares, telling = [totals[label] / totals.total() for label in (0, 1)], {}
+    for (token, is_stem), own in members.items():
+        seen = [sum(counts[word, label] for word in own) for label in (0, 1)]
+        odds = log((seen[1] / shares[1] + 2) / (seen[0] / shares[0] + 2))
+        support = sum(n * log(n / sum(seen) / share) for n, share in zip(seen, shares) if n)
+        varied = not is_stem or sum(counts[word, 1] > 0 for word in own) >= 3
+        if varied and odds >= 1.5 and support > log(len(words)):
+            telling[token, is_stem] = odds
+    covered = set().union(*(members[entry] for entry in telling))
+    clean, toxic = (sum(counts[w, label] for w in covered) / (totals[label] + 1) for label in (0, 1))
+    return telling, log((1 - toxic) / (1 - clean))
+
+
+def test_the_fitted_model_and_its_scores_match_plain_loops(spark):
+    draw = random.Random(7)
+    # Every fifth text is toxic, and a few of the clean ones quote one insult.
+    insults = [draw.sample(INSULTS, 3 if n % 5 == 0 else n % 37 == 1) for n in range(300)]
+    texts = [" ".join([prose(n, 9), *insults[n], prose(-n, 6)]) for n in range(300)]
+    labels = [int(n % 5 == 0) for n in range(300)]
+    docs = documents(spark, texts)
+    model = ToxicityModel.fit(docs, table_of(spark, enumerate(labels), "doc_id long, label int"))
+
+    telling, background = lexicon_by_loops(list(zip(texts, labels)))
+    assert {is_stem for _, is_stem in telling} == {False, True}
+    assert {row[:2]: row[2] for row in rows_of(model.lexicon.carried)} == pytest.approx(telling)
+    assert model.lexicon.background == pytest.approx(background)
+
+    def word_score(word: str) -> float:
+        entries = [(word, False), *((word[:n], True) for n in range(7, 2, -1))]
+        return next((telling[entry] for entry in entries if entry in telling), background)
+
+    lines = [list(map(word_score, tokens_of(text))) for text in texts]
+    excess = [[score - 1.5 for *_, score in by_recursion(line, 0, len(line))] for line in lines]
+    by_chance = [each for own, label in zip(excess, labels) if not label for each in own]
+    n_clean_words = sum(len(line) for line, label in zip(lines, labels) if not label)
+    rate, decay = ((len(by_chance) + 1) / (total + 1) for total in (n_clean_words, sum(by_chance)))
+    assert by_chance and (model.chance.rate, model.chance.decay) == pytest.approx((rate, decay))
+
+    evidence = []
+    for line, own in zip(lines, excess):
+        surprises = [decay * each - log(rate * len(line)) for each in own]
+        significant = [each for each in surprises if 1 - exp(-exp(-each)) <= 0.01]
+        evidence.append(min(max([sum(significant), *surprises]), 30))
+    scores = [1 / (1 + exp(-model.intercept - model.slope * each)) for each in evidence]
+    assert_same_rows(model.score(docs).drop("passages"), enumerate(scores))
+
+    # The penalised likelihood is concave, so a line without gradient is the best one.
+    errors = [score - label for score, label in zip(scores, labels)]
+    tilt = sum(error * each for error, each in zip(errors, evidence))
+    gradient = sum(errors) + 0.1 * (model.intercept + 3), tilt + model.slope - 0.5
+    assert gradient == pytest.approx((0, 0), abs=1e-6)
+
+
 @given(st.lists(st.sampled_from([-2, -2, -2, 1, 2, 3, 7]), max_size=30))
 def test_scan_finds_all_maximal_segments(scores):
     positions = [at for at, score in enumerate(scores) if score > 0]
