@@ -23,6 +23,8 @@ DEFAULT_BUCKETS = 4
 MAX_PUSHED_RANGES = 32
 # The kind of a version whose runs replace all earlier ones of their buckets.
 PURGED = "purged"
+# The kind of a version that holds the rows of one upsert.
+UPSERTED = "level0"
 
 
 class _Run(NamedTuple):
@@ -83,7 +85,7 @@ class StoredTable:
             if removed is not None:
                 marks = removed.selectExpr(*self.keys, "true AS _removed")
                 rows = rows.unionByName(marks, allowMissingColumns=True)
-            self._write(rows.withColumn("_version", F.lit(version)), version, "level0")
+            self._write(rows.withColumn("_version", F.lit(version)), version, UPSERTED)
             if self.keys:
                 self._merge_full_levels(version)
         written = next(each for each in self.folder.versions() if each.number == version)
@@ -103,6 +105,18 @@ class StoredTable:
         """
         return self._current(self._near(near, as_of)[0])
 
+    def written(self, after: int, as_of: int) -> DataFrame:
+        """The newest rows of the upserts ``after`` one version and up to another, if not purged.
+
+        No file of another upsert is opened.
+        """
+        buckets = defaultdict(list)
+        for version in self.folder.versions():
+            if after < version.number <= as_of and version.kind == UPSERTED:
+                for bucket, run in self._listing(version).items():
+                    buckets[bucket].append(run)
+        return self._current(buckets.values())
+
     def size(self, as_of: int | None = None) -> int:
         """The rows that ``read`` has to scan, replaced ones included."""
         return self._scan(self._buckets(as_of).values()).count()

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tastegrid.operators.maintained import Audiences, RecommendationLists, UserMeans
+from tastegrid.operators.maintained import ProductIndex, RecommendationLists, UserMeans
 from tastegrid.operators.ordering import with_offsets
 from tastegrid.operators.ratings import PAIR, RATINGS_SCHEMA
 from tastegrid.plans import ingest, recommendations, similarity
@@ -116,12 +116,13 @@ def test_only_own_versions_are_withdrawn(spark, tmp_path):
 def test_an_audience_counts_neither_revisions_nor_replays(spark, tmp_path):
     folder = OutputFolder(spark, str(tmp_path))
     ratings = StoredTable(folder.child("ratings"), RATINGS_SCHEMA, PAIR)
-    audiences = Audiences(folder.child("audiences"), ratings)
+    index = ProductIndex(folder, ratings)
     batches = {1: [(1, 7, 1.0), (2, 7, 1.0)], 2: [(1, 7, 5.0), (3, 7, 1.0), (1, 8, 1.0)]}
     for version in (1, 2, 2):
-        audiences.apply(ratings.upsert(table_of(spark, batches[version]), version), version)
-    assert_same_rows(audiences.counts.read(1), [(7, 2)])
-    assert_same_rows(audiences.counts.read(), [(7, 3), (8, 1)])
+        ratings.upsert(table_of(spark, batches[version]), version)
+        index.count_up(version)
+    assert_same_rows(index.audiences.read(1), [(7, 2)])
+    assert_same_rows(index.audiences.read(), [(7, 3), (8, 1)])
 
 
 def test_a_replayed_version_changes_nothing(spark, table):
