@@ -158,7 +158,9 @@ def _addition(template: ChatTemplate, turns: Sequence[Turn]) -> str | None:
 
 
 def _difference(output: str, probe: str, stand_in: str) -> tuple[int, int]:
-    """The stretch of ``output`` outside of which it equals ``probe``."""
+    """The stretch of ``output`` outside of which it equals ``probe``; its end if there is none."""
+    if output == probe:
+        return len(output), len(output)
     head, found, tail = probe.rpartition(stand_in)
     if found and output.startswith(head) and output.endswith(tail, len(head)):
         return len(head), len(output) - len(tail)

@@ -145,6 +145,14 @@ def test_any_turns_come_back_from_their_text_and_from_their_spans(turns):
     assert [text[start:end] for *_, start, end in spans] == [turn.text for turn in escaped]
 
 
+def test_an_omitted_turn_does_not_claim_a_stand_in_of_an_earlier_text():
+    def render(turns):
+        return "".join(f"<{text}>" for role, text in turns if role != "tool")
+
+    ((text, spans),) = locate_turns(render, [Turn("user", STAND_INS), Turn("tool", "unsaid")])
+    assert text == f"<{STAND_INS}>" and spans == [(0, 5, 1, 4), (5, 5, 5, 5)]
+
+
 @given(st.text("<>a\\"))
 def test_controls_that_overlap_are_escaped_reversibly(text):
     template = ChatTemplate(str, ("<<a>>", "<a>", "aa"))
