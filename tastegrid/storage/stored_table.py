@@ -18,7 +18,9 @@ from tastegrid.storage.versions import OutputFolder, Version
 
 # The session setting with the number of buckets of a new table, which the table then keeps.
 BUCKETS_SETTING = "spark.tastegrid.buckets"
-DEFAULT_BUCKETS = 4
+# Without the setting, buckets grow with the cluster, so that a few keys lie in a small share.
+CORES_PER_BUCKET = 2
+MIN_DEFAULT_BUCKETS = 4
 # A lookup in up to so many buckets hands its ranges of keys to the Parquet reader.
 MAX_PUSHED_RANGES = 32
 # The kind of a version whose runs replace all earlier ones of their buckets.
@@ -64,6 +66,7 @@ class StoredTable:
         self._newest_by, self._fan_in, self._min_buckets = newest_by, fan_in, min_buckets
         self._written: set[str] = set()
         self._listings: dict[Version, dict[int, _Run]] = {}
+        self._last_count: tuple[set[_Run], int] = set(), 0
 
     def version(self) -> int:
         """The number of the last upsert, or -1 before the first."""
@@ -118,8 +121,18 @@ class StoredTable:
         return self._current(buckets.values())
 
     def size(self, as_of: int | None = None) -> int:
-        """The rows that ``read`` has to scan, replaced ones included."""
-        return self._scan(self._buckets(as_of).values()).count()
+        """The rows that ``read`` has to scan, replaced ones included.
+
+        Only the runs that differ from the last call's are opened, so a standing job can ask this
+        for every batch.
+        """
+        runs = {run for bucket in self._buckets(as_of).values() for run in bucket}
+        counted, size = self._last_count
+        for sign, differing in ((1, runs - counted), (-1, counted - runs)):
+            if differing:
+                size += sign * self._scan([list(differing)]).count()
+        self._last_count = runs, size
+        return size
 
     def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """The rows of ``read`` that match a row of ``wanted``, which has some of the key columns.
@@ -153,6 +166,7 @@ class StoredTable:
             if not self._written.isdisjoint([path, path.rpartition("/")[0]]):
                 SharedPath(self.folder.spark, path).remove()
         self._listings.clear()
+        self._last_count = set(), 0
 
     def obsolete(self) -> list[str]:
         """The folders that no read reaches any more: purged runs and unfinished writes."""
@@ -246,6 +260,7 @@ class StoredTable:
     def _n_buckets(self) -> int:
         spark, record = self.folder.spark, f"{self.folder.path}/_buckets"
         if not SharedPath(spark, record).names():
-            chosen = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            by_cores = spark.sparkContext.defaultParallelism // CORES_PER_BUCKET
+            chosen = int(spark.conf.get(BUCKETS_SETTING, str(max(by_cores, MIN_DEFAULT_BUCKETS))))
             SharedPath(spark, f"{record}/{max(chosen, self._min_buckets)}").touch()
         return int(SharedPath(spark, record).names()[0])

@@ -18,7 +18,7 @@ from tastegrid.storage.scratch import checkpoint_folder, materialize, scratch_sc
 from tastegrid.storage.stored_table import BUCKETS_SETTING, StoredTable
 from tastegrid.storage.versions import OutputFolder
 from tests.awkward_data import write_awkward_data
-from tests.support import assert_same_rows, configured, duck_over, rows_of, table_of
+from tests.support import assert_same_rows, calls_of, configured, duck_over, rows_of, table_of
 
 SCHEMA = "id bigint, name string"
 
@@ -125,6 +125,33 @@ def test_an_audience_counts_neither_revisions_nor_replays(spark, tmp_path):
     assert_same_rows(index.audiences.read(), [(7, 3), (8, 1)])
 
 
+def test_the_size_is_kept_up_from_the_runs_that_changed(spark, tmp_path):
+    table = StoredTable(OutputFolder(spark, str(tmp_path)), RATINGS_SCHEMA, PAIR, fan_in=3)
+    table.upsert(table_of(spark, [(user, 7, 1.0) for user in range(40)]))
+    assert table.size() == 40
+    table.upsert(table_of(spark, [(1, 7, 2.0)]))
+    with calls_of(StoredTable, "_scan") as scans:
+        assert table.size() == table.size() == 41
+    assert [len(rows.inputFiles()) for _, rows in scans] == [1]
+
+    # The third run of a bucket merges it, which drops the two replaced rows.
+    table.upsert(table_of(spark, [(1, 7, 3.0)]))
+    assert [table.size(version) for version in (2, 1, -1, 1)] == [40, 41, 0, 41]
+    table.purge()
+    assert table.size() == 40
+
+
+def test_a_table_made_on_a_larger_cluster_gets_more_buckets_and_keeps_them(spark, tmp_path):
+    folder, rows = OutputFolder(spark, str(tmp_path)), [(user, 7, 1.0) for user in range(300)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.sparkContext), "defaultParallelism", 24)
+        stored = StoredTable(folder, RATINGS_SCHEMA, PAIR).upsert(table_of(spark, rows))
+    wanted = table_of(spark, [(5,)], "user_id bigint")
+    found = StoredTable(folder, RATINGS_SCHEMA, PAIR).lookup(wanted)
+    assert (len(stored.inputFiles()), len(found.inputFiles())) == (12, 1)
+    assert_same_rows(found, [(5, 7, 1.0)])
+
+
 def test_a_replayed_version_changes_nothing(spark, table):
     table.upsert(table_of(spark, [(1, "first")], SCHEMA), version=0)
     table.upsert(table_of(spark, [(1, "again")], SCHEMA), version=0)
