@@ -3,12 +3,13 @@
 import time
 from pathlib import Path
 
+from tastegrid.kernels.objectives import Implicit
 from tastegrid.operators import als, training
 from tastegrid.operators.als import BlockLimits, Factorization
 from tastegrid.storage.scratch import SHUFFLE_CLEANUP_SETTING, materialize
 from tests import brute_force
 from tests.brute_force import as_rows, start_vectors
-from tests.support import table_of
+from tests.support import calls_of, table_of
 from tests.test_als import MATRIX, PRODUCTS, RATINGS, assert_vectors
 
 
@@ -39,3 +40,13 @@ def test_a_fit_with_much_mail_stores_only_vectors_after_every_iteration(spark, m
     fit.run(3)
     assert kinds == [{"loss", "products"}] * 2 + [{"loss", "products", "users"}]
     assert_vectors(fit.model(), *brute_force.als(MATRIX, start_vectors(PRODUCTS), 3)[:2])
+
+
+def test_equations_of_their_own_cost_no_more_mail_than_a_vector_per_rating(spark):
+    cells = "id DIV 4 AS user_id", "id % 499 AS product_id", "1D AS rating"
+    ratings, objective = spark.range(1_000).selectExpr(*cells), Implicit(15, reg=2, confidence=4)
+    with calls_of(Factorization, "_inbox") as calls:
+        Factorization(ratings, training.fresh_start(ratings), objective).step()
+    mail = (inbox.where("kind = 'mail'") for _, inbox in calls)
+    sizes = [each.selectExpr("sum(length(payload))").first()[0] for each in mail]
+    assert len(sizes) == 2 and max(sizes) <= 1_000 * objective.width * 8
