@@ -9,6 +9,8 @@ and Naor, PODS 2001):
    is final.
 3. The other users try again, with a threshold and with bounds from their own neighbours. All votes
    are added up only for the last few, and for anybody with a negative similarity.
+
+Votes are summed, and lists cut to length, in the task where they arise (``operators.circles``).
 """
 
 from collections.abc import Sequence
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 from tastegrid import defaults
 from tastegrid.functions.draws import uniform_draw
 from tastegrid.functions.numbers import comparable
-from tastegrid.operators.joins import SkewLimits, attach, fan_out, restrict
+from tastegrid.operators.circles import Circles
+from tastegrid.operators.joins import SkewLimits, attach, restrict, stored_keys
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.ordering import best_first, floor_at, reaches, top_per_group, with_offsets
 from tastegrid.operators.ratings import PAIR
@@ -70,7 +73,8 @@ class Ballot:
             if threshold is not None:
                 parts.append(ballot._final_lists(threshold))
                 settled = parts[-1].where("rank = 1")
-                ballot = replace(ballot, links=ballot.links.join(settled, "user_id", "left_anti"))
+                remaining = ballot.links.join(stored_keys(settled, "user_id"), "user_id", "anti")
+                ballot = replace(ballot, links=materialize(remaining, "links"))
         return reduce(DataFrame.unionByName, parts, ballot._lists(ballot.links, self.theirs))
 
     @cached_property
@@ -79,24 +83,29 @@ class Ballot:
         followers = self.links.groupBy("neighbor_id").agg(
             F.count("*").alias("count"), F.min("similarity").alias("least")
         )
-        return followers.join(self._lengths, "neighbor_id").selectExpr(
+        return followers.join(self.model.lengths, "neighbor_id").selectExpr(
             "sum(count) AS n_links",
             "nvl(sum(double(count) * length), 0) AS n_votes",
             "nvl(max(length), 0) AS longest",
             "min(least) AS least",
         ).first()
 
-    def votes(self, links: DataFrame, theirs: DataFrame) -> DataFrame:
+    def votes(
+        self, links: DataFrame, theirs: DataFrame, circles: Circles | None = None
+    ) -> DataFrame:
         """Every link with every rating of its neighbour. A hub's votes lie in many tasks."""
-        if self.model.n_ratings > self.limits.hashed_ratings:
-            return fan_out(links, theirs, "neighbor_id", self.limits.rows_per_salt)
+        if circles := circles or self._circles(links):
+            copies = circles.place_ratings(theirs).hint("shuffle_hash")
+            return circles.place_links(links).join(copies, ["task", "neighbor_id"])
         # With so few ratings, this is the only shuffle up to the finished lists.
         n_tasks = task_count(links.sparkSession, self.load.n_votes, self.limits.task_pairs)
         return links.repartition(n_tasks, "user_id").join(F.broadcast(theirs), "neighbor_id")
 
-    @property
-    def _lengths(self) -> DataFrame:
-        return self.model.means.selectExpr("user_id AS neighbor_id", "n_ratings AS length")
+    def _circles(self, links: DataFrame) -> Circles | None:
+        """Where these users vote, unless the ratings are few enough to broadcast."""
+        if self.model.n_ratings <= self.limits.hashed_ratings:
+            return None
+        return Circles.of(links, self.model.lengths, self.limits)
 
     def _threshold(self) -> Column | None:
         """A floor under most lists, if any is full. Its choice affects only the cost."""
@@ -124,8 +133,6 @@ class Ballot:
 
     def _lists(self, links: DataFrame, theirs: DataFrame) -> DataFrame:
         sums = self._sums(links, theirs).where("weight != 0")
-        if self.exclude_rated:
-            sums = sums.join(self.model.ratings, PAIR, "left_anti")
         scored = sums.withColumn("min_support", F.explode(F.lit(list(self.min_supports))))
         scored = scored.where("support >= min_support").withColumn("score", F.expr("pull / weight"))
         order = best_first("score", "product_id")
@@ -141,37 +148,57 @@ class Ballot:
         enough of those, and is looked up for the products that the others propose.
         """
         if self.load.longest <= self.limits.long_history:
-            return _summed(self.votes(links, theirs))
+            return self._walked_sums(links, theirs)
         longest = self._longest_histories(links)
+        if longest.isEmpty():
+            return self._walked_sums(links, theirs)
+        others = self._walked_sums(links.join(longest, "user_id", "left_anti"), theirs)
+        links = materialize(links.join(longest, "user_id", "left_semi"), "links")
         walked = self.votes(links.join(longest, ["user_id", "neighbor_id"], "left_anti"), theirs)
         sums = _summed(walked.unionByName(_best_of(longest, theirs), allowMissingColumns=True))
+        if self.exclude_rated:
+            sums = sums.join(restrict(self.model.ratings, longest, "user_id"), PAIR, "left_anti")
         completed = (f"{name} + nvl2(rating, {term}, 0) AS {name}" for name, term in _VOTE.items())
         return (
-            sums.join(longest, "user_id", "left")
-            .join(theirs, ["neighbor_id", "product_id"], "left")
+            sums.join(longest, "user_id")
+            .join(restrict(theirs, longest, "neighbor_id"), ["neighbor_id", "product_id"], "left")
             .selectExpr(*PAIR, *completed)
+            .unionByName(others)
         )
 
+    def _walked_sums(self, links: DataFrame, theirs: DataFrame) -> DataFrame:
+        """``_sums`` from every vote, without moving a vote or a sum."""
+        circles = self._circles(links)
+        place = ["task"] if circles else []
+        sums = _summed(self.votes(links, theirs, circles), *place)
+        if self.exclude_rated:
+            rated = self.model.ratings.select(*PAIR)
+            rated = circles.place_pairs(rated).hint("shuffle_hash") if circles else rated
+            sums = sums.join(rated, [*place, *PAIR], "left_anti")
+        return sums.drop(*place)
+
     def _longest_histories(self, links: DataFrame) -> DataFrame:
         """Each user's link to the neighbour with the most ratings, if that is a long history.
 
         Among that neighbour's best ``depth`` products are ``n`` that nobody else here has rated.
         """
+        long = self.model.lengths.where(f"length > {self.limits.long_history}")
+        links = restrict(links, restrict(links, long, "neighbor_id"), "user_id")
         links = links.join(self.model.means.select("user_id", "n_ratings"), "user_id", "left")
-        longest = links.join(self._lengths, "neighbor_id").groupBy("user_id").agg(
+        longest = links.join(self.model.lengths, "neighbor_id").groupBy("user_id").agg(
             F.expr("max(struct(length, neighbor_id, similarity)) AS link"),
             F.expr(f"sum(length) - max(length) + nvl(max(n_ratings), 0) + {self.n} AS enough"),
         )
-        longest = longest.where(f"link.length > {self.limits.long_history}").selectExpr(
+        longest = longest.selectExpr(
             "user_id", "link.neighbor_id", "link.similarity", "least(enough, link.length) AS depth"
         )
         return materialize(longest, "longest")
 
 
-def _summed(votes: DataFrame) -> DataFrame:
+def _summed(votes: DataFrame, *place: str) -> DataFrame:
     """``pull, weight, support`` per user and product; a row without a rating is no vote."""
     sums = (f"sum(nvl2(rating, {term}, 0)) AS {name}" for name, term in _VOTE.items())
-    return votes.groupBy(*PAIR).agg(*map(F.expr, sums))
+    return votes.groupBy(*place, *PAIR).agg(*map(F.expr, sums))
 
 
 def _best_of(links: DataFrame, theirs: DataFrame) -> DataFrame:

@@ -4,9 +4,12 @@ from itertools import product
 
 import pytest
 
-from tastegrid.operators import neighbors
+from tastegrid.operators import neighbors, recommend
+from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.storage.scratch import materialize
+from tests import brute_force
+from tests.brute_force import as_rows, random_ratings
 from tests.support import assert_same_rows, configured, rows_of, table_of
 
 N_USERS, N_FOLLOWED, N_RATED = 200, 40, 30
@@ -44,3 +47,21 @@ def test_predictions_shuffle_no_lookups(spark, followers, monkeypatch):
     rows, shuffled = largest_shuffle(spark, lambda: followers.predict(asked))
     assert_same_rows(rows, [(u, p, float(u * N_RATED + p), 1, "neighbors") for u, p in pairs])
     assert shuffled < N_VOTES / 5
+
+
+def test_lists_shuffle_no_votes(spark, followers):
+    limits, best = SkewLimits(hashed_ratings=5_000), N_FOLLOWED * N_RATED - 1
+    rows, shuffled = largest_shuffle(
+        spark, lambda: recommend.top_products_by_support(followers, [1], 1, True, limits)
+    )
+    picks = [best - N_RATED * (user == N_FOLLOWED - 1) for user in range(N_USERS)]
+    assert_same_rows(rows, [(1, user, 1, pick, float(pick)) for user, pick in enumerate(picks)])
+    assert shuffled < N_VOTES / 5
+
+
+def test_circles_that_span_several_tasks_match_brute_force(spark):
+    ratings, limits = random_ratings(seed=9), SkewLimits(hashed_ratings=500, task_pairs=1_000)
+    model = NeighborhoodModel.fit(table_of(spark, as_rows(ratings)), k=4, min_common=5)
+    ranked = recommend.top_products_by_support(model, [2], 15, True, limits).drop("min_support")
+    assert model.n_ratings > limits.hashed_ratings
+    assert_same_rows(ranked, brute_force.recommendations(ratings, 5, 4, 15, True, 2))
