@@ -1,14 +1,16 @@
 """One pass over the pairs gives every fold the graph and the neighbours of its own fit."""
 
 from random import Random
+from threading import get_ident
 
 import pytest
 
 from tastegrid.operators import neighbor_search, similarity
 from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.ratings import RATINGS_SCHEMA
+from tastegrid.plans import evaluation
 from tests import brute_force
-from tests.support import assert_same_rows, calls_of, table_of
+from tests.support import assert_same_rows, calls_of, table_of, write_input
 from tests.test_similarity import LIMITS
 
 FOLDS = 3
@@ -49,3 +51,18 @@ def test_neighbours_match_brute_force(labelled, limits, n_searches):
         for rank, neighbor in enumerate(best, 1)
     ]
     assert_same_rows(found.drop("n_common"), expected)
+
+
+def test_the_folds_of_a_large_table_are_measured_in_turn(spark, tmp_path, monkeypatch):
+    log = [(seq, *cell, rating, None) for seq, (cell, rating) in enumerate(RATINGS.items())]
+    write_input(tmp_path, "ratings", log)
+    threads, measures = set(), evaluation.error_measures
+
+    def recording():
+        threads.add(get_ident())
+        return measures()
+
+    monkeypatch.setattr(evaluation, "MAX_HASHED_RATINGS", 0)
+    monkeypatch.setattr(evaluation, "error_measures", recording)
+    errors = evaluation.knn_cross_validation(spark, str(tmp_path), folds=2).collect()
+    assert sum(row.n_test for row in errors) == len(RATINGS) and len(threads) == 1
