@@ -20,6 +20,7 @@ from tastegrid.storage.scratch import materialize
 
 EDGE = ["user_a", "user_b"]
 _IN_TURN = "turn_a < turn_b"
+_HOMES = 2**31
 
 
 @dataclass(frozen=True)
@@ -47,34 +48,41 @@ class Meetings:
 
 
 def meet(
-    earlier: DataFrame, later: DataFrame, n_ratings: int, n_meetings: float, limits: SkewLimits
+    earlier: DataFrame,
+    later: DataFrame,
+    n_ratings: int,
+    n_meetings: float,
+    limits: SkewLimits,
+    needed: str = "1",
 ) -> list[Meetings]:
     """All meetings, given bounds on the later side's ``n_ratings`` and on their own number.
 
     If those ratings are few, a task has some earlier users and a broadcast of all later ones.
+    ``needed`` is SQL for a number per later user: their pairs that meet less often may be missing.
     """
     if n_ratings > limits.hashed_ratings:
-        return _by_blocks(earlier, later, limits)
+        return _by_blocks(earlier, later, limits, needed)
     n_tasks = task_count(later.sparkSession, n_meetings, limits.task_pairs)
     earlier = earlier.repartition(n_tasks, "user_a").sortWithinPartitions("user_a")
     rows = earlier.join(F.broadcast(later), "product_id").where(_IN_TURN)
     return [Meetings(rows, lambda users, _: F.broadcast(users))]
 
 
-def _by_blocks(earlier: DataFrame, later: DataFrame, limits: SkewLimits) -> list[Meetings]:
+def _by_blocks(
+    earlier: DataFrame, later: DataFrame, limits: SkewLimits, needed: str
+) -> list[Meetings]:
     """For any number of ratings: a task has a block of earlier users and a slice of their partners.
 
-    Users are put into blocks by the min-hash of their products, so that a block has many raters of
-    few products and shares one copy of each later rating. A history that is too long for a block
-    meets product by product instead, and only its pairs are summed by a shuffle.
+    Users are put into blocks by their ``home``, so that a block has many raters of few products
+    and shares one copy of each later rating. A history that is too long for a block meets product
+    by product instead, and only its pairs are summed by a shuffle.
     """
-    users = earlier.groupBy("user_a").agg(
-        F.count("*").alias("n_rows"), F.min(F.xxhash64("product_id")).alias("home")
-    )
+    users = _homes(earlier.select("user_a", "product_id"))
     users, is_long = materialize(users, "keys"), F.col("n_rows") > limits.long_history
     placed, _ = with_offsets(users.where(~is_long), ["home", "user_a"], "n_rows")
     blocks = placed.selectExpr("user_a", f"offset DIV {1 + limits.hashed_ratings // 10} AS block")
-    routes = [_in_blocks(materialize(attach(earlier, blocks, "user_a"), "blocks"), later, limits)]
+    in_blocks = materialize(attach(earlier, blocks, "user_a"), "blocks")
+    routes = [_in_blocks(in_blocks, later, limits, needed)]
     if not users.where(is_long).isEmpty():
         long = earlier.join(users.where(is_long), "user_a", "left_semi")
         rows = fan_out(long, later, "product_id", limits.rows_per_salt).where(_IN_TURN)
@@ -82,7 +90,24 @@ def _by_blocks(earlier: DataFrame, later: DataFrame, limits: SkewLimits) -> list
     return routes
 
 
-def _in_blocks(earlier: DataFrame, later: DataFrame, limits: SkewLimits) -> Meetings:
+def _homes(rated: DataFrame) -> DataFrame:
+    """Per user, ``n_rows`` and a ``home`` that users with many shared products have in common.
+
+    The min-hash of a user's products is often a stray one. So each product takes the commonest
+    min-hash of its raters, and each user then the commonest of their products.
+    """
+    hashes = rated.groupBy("user_a").agg(F.expr(f"min(pmod(xxhash64(product_id), {_HOMES})) home"))
+    of_products = _commonest_home(attach(rated, hashes, "user_a"), "product_id").drop("n_rows")
+    return _commonest_home(attach(rated, of_products, "product_id"), "user_a")
+
+
+def _commonest_home(rows: DataFrame, key: str) -> DataFrame:
+    """Count and home are packed into one number, whose maximum Spark finds without a sort."""
+    measures = "sum(count) AS n_rows", f"max(count * {_HOMES} + home) % {_HOMES} AS home"
+    return rows.groupBy(key, "home").count().groupBy(key).agg(*map(F.expr, measures))
+
+
+def _in_blocks(earlier: DataFrame, later: DataFrame, limits: SkewLimits, needed: str) -> Meetings:
     """Each ``block`` gets as many tasks as its meetings need, and they divide the later users."""
     wanted = earlier.groupBy("block", "product_id").agg(
         F.count("*").alias("n_rows"), F.min("turn_a").alias("turn_a")
@@ -93,20 +118,47 @@ def _in_blocks(earlier: DataFrame, later: DataFrame, limits: SkewLimits) -> Meet
     grid = materialize(grid, "grid")
 
     every_slice = "explode(sequence(int(offset), int(offset + n_slices - 1))) AS task"
-    own_slice = "int(offset + pmod(xxhash64(user_b), n_slices)) AS task"
-    copies = fan_out(later, wanted.join(grid, "block"), "product_id", limits.rows_per_salt)
-    ends = {
-        "a": earlier.join(grid, "block").selectExpr(*earlier.drop("block").columns, every_slice),
-        "b": copies.where(_IN_TURN).selectExpr(*later.columns, own_slice),
-    }
+    hosts = earlier.join(grid, "block").selectExpr(*earlier.drop("block").columns, every_slice)
+    copies, guests = _copies(later, wanted.join(grid, "block"), n_tasks, limits, needed)
+    visits = {"a": hosts.select("task", "user_a").distinct(), "b": guests}
 
     def in_tasks(table: DataFrame) -> DataFrame:
+        table = table.withColumn("task", F.col("task").cast("int"))
         return table.repartitionById(max(1, n_tasks), "task")
 
     def deliver(users: DataFrame, end: str) -> DataFrame:
-        visits = ends[end].select("task", f"user_{end}").distinct()
-        return in_tasks(visits.join(users, f"user_{end}")).hint("shuffle_hash")
+        return in_tasks(visits[end].join(users, f"user_{end}")).hint("shuffle_hash")
 
-    hashed = in_tasks(ends["a"]).hint("shuffle_hash")
-    rows = in_tasks(ends["b"]).join(hashed, ["task", "product_id"]).where(_IN_TURN)
+    hashed = in_tasks(hosts).hint("shuffle_hash")
+    rows = in_tasks(copies).join(hashed, ["task", "product_id"]).where(_IN_TURN)
     return Meetings(rows, deliver, ("task",))
+
+
+def _copies(
+    later: DataFrame, wanted: DataFrame, n_tasks: int, limits: SkewLimits, needed: str
+) -> tuple[DataFrame, DataFrame]:
+    """The later ratings once for each ``task`` that needs them, and each task's ``user_b``.
+
+    Most users share only a product or two with a whole block, and so cannot qualify with anybody
+    in it. A rating therefore first gets just the numbers of its tasks, and is copied only to those
+    that want at least ``needed`` ratings of its user.
+    """
+    blocks = F.collect_list(F.struct("turn_a", "offset", "n_slices")).alias("blocks")
+    number = "smallint" if n_tasks < 2**15 else "int"
+    tasks = f"""transform(filter(blocks, block -> block.turn_a < turn_b),
+        block -> {number}(block.offset + pmod(xxhash64(user_b), block.n_slices))) AS tasks"""
+    # These lists are many times larger in memory than on disk, so they are never broadcast.
+    by_product = materialize(wanted.groupBy("product_id").agg(blocks), "keys").hint("merge")
+    addressed = later.join(by_product, "product_id")
+    addressed = materialize(addressed.selectExpr(*later.columns, tasks), "addressed")
+    most_copies = wanted.selectExpr("nvl(sum(count), 0)").first()[0]
+    n_parts = task_count(later.sparkSession, most_copies, 1 + limits.task_pairs // 2)
+    addressed = addressed.repartition(n_parts, "user_b")
+
+    offers = addressed.selectExpr("user_b", f"{needed} AS needed", "explode(tasks) AS task")
+    visits = offers.groupBy("user_b", "needed", "task").count().where("count >= needed")
+    visits = visits.groupBy("user_b").agg(F.collect_list("task").alias("visited"))
+    visits = materialize(visits, "visits")
+    copies = addressed.join(visits.repartition(n_parts, "user_b").hint("merge"), "user_b")
+    copies = copies.selectExpr(*later.columns, "explode(array_intersect(tasks, visited)) AS task")
+    return copies, visits.selectExpr("explode(visited) AS task", "user_b")

@@ -210,16 +210,16 @@ class Overlaps:
         """``user_a, user_b`` once for every product on which the pair meets."""
         return reduce(DataFrame.union, (route.rows.select(*EDGE) for route in self._routes(users)))
 
-    def _routes(self, users: DataFrame | None) -> list[Meetings]:
+    def _routes(self, users: DataFrame | None, needed: str = "1") -> list[Meetings]:
         if users is None:
-            return self._joined(self.ratings, self.ratings)
+            return self._joined(self.ratings, self.ratings, needed)
         users = stored_keys(users, "user_id")
         chosen, others = (self.ratings.join(users, "user_id", how) for how in ("semi", "anti"))
-        return self._joined(chosen, self.ratings) + self._joined(others, chosen)
+        return self._joined(chosen, self.ratings, needed) + self._joined(others, chosen, needed)
 
-    def _joined(self, earlier: DataFrame, later: DataFrame) -> list[Meetings]:
+    def _joined(self, earlier: DataFrame, later: DataFrame, needed: str) -> list[Meetings]:
         earlier, later = _as_end(earlier.where("meets"), "a"), _as_end(later, "b")
-        return meet(earlier, later, self.load.n_ratings, self.load.n_meetings, self.limits)
+        return meet(earlier, later, self.load.n_ratings, self.load.n_meetings, self.limits, needed)
 
     def _pairs(
         self, users: DataFrame | None, min_met: int, per_user: DataFrame | None, *aggregates: str
@@ -228,7 +228,8 @@ class Overlaps:
         counts = "count(*) AS n_met", "max(least(n_aside_a, n_aside_b)) AS n_open"
         measures = [F.expr(each) for each in (*counts, *aggregates)]
         having = f"n_met >= greatest({min_met}, {self.min_common} - n_open)"
-        parts = (route.pairs(measures, having, per_user) for route in self._routes(users))
+        routes = self._routes(users, needed=f"greatest({min_met}, {self.min_common} - n_aside_b)")
+        parts = (route.pairs(measures, having, per_user) for route in routes)
         return reduce(DataFrame.unionByName, parts)
 
     def _summed(
