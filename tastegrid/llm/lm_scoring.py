@@ -84,14 +84,14 @@ class AttentionScorer:
     ) -> "AttentionScorer":
         """Train on every ``text`` of ``docs``, whose counted ``words`` give the frequencies.
 
-        The texts of the first stage also settle the output classes. Without rows, all ids are
-        equally likely. The parameters depend slightly on how the rows are partitioned, as they do
-        in any parallel gradient descent.
+        The output classes are learned from all of them too. Without rows, all ids are equally
+        likely. The parameters depend slightly on how the rows are partitioned, as they do in any
+        parallel gradient descent.
         """
         counts, n_words, n_distinct = _subword_counts(words.counts, encoder)
         draw, cuts = uniform_draw(seed, "doc_id"), pairwise([0.0, *merge_points, 1.0])
         stages = [docs.where((draw >= start) & (draw < end)) for start, end in cuts]
-        classes = learn_classes(stages[0], encoder, counts + PRIOR_COUNT, shape.n_classes)
+        classes = learn_classes(docs, encoder, counts + PRIOR_COUNT, shape.n_classes)
         model = AttentionModel.untrained(counts, classes, shape, seed)
         for stage in stages:
             model = _trained(model, stage, encoder, seed)
