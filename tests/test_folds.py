@@ -66,3 +66,20 @@ def test_the_folds_of_a_large_table_are_measured_in_turn(spark, tmp_path, monkey
     monkeypatch.setattr(evaluation, "error_measures", recording)
     errors = evaluation.knn_cross_validation(spark, str(tmp_path), folds=2).collect()
     assert sum(row.n_test for row in errors) == len(RATINGS) and len(threads) == 1
+
+
+def test_the_two_models_of_a_large_table_are_fitted_in_turn(spark, tmp_path, monkeypatch):
+    log = [(seq, *cell, rating, None) for seq, (cell, rating) in enumerate(RATINGS.items())]
+    write_input(tmp_path, "ratings", log)
+    write_input(tmp_path, "holdout_ratings", brute_force.as_rows(RATINGS))
+    stored_before_fit, fit = [], evaluation.training.fit
+
+    def recording(ratings):
+        stored_before_fit.append(len(predictions))
+        return fit(ratings)
+
+    monkeypatch.setattr(evaluation, "MAX_HASHED_RATINGS", 0)
+    monkeypatch.setattr(evaluation.training, "fit", recording)
+    with calls_of(evaluation, "materialize") as predictions:
+        errors = evaluation.model_comparison(spark, str(tmp_path)).collect()
+    assert stored_before_fit == [1] and {row.n_test for row in errors} == {len(RATINGS)}
