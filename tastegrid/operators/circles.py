@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.joins import SkewLimits, fan_out
+from tastegrid.operators.joins import SkewLimits, fan_out, restrict
 from tastegrid.operators.ordering import with_offsets
 from tastegrid.storage.scratch import materialize
 
@@ -73,14 +73,34 @@ class Circles:
         return self._in_tasks(pairs.join(self.members, "user_id"), pairs.columns, _OWN_SLICE)
 
     def place_ratings(self, theirs: DataFrame) -> DataFrame:
-        """Rows with ``neighbor_id, product_id``, once in each circle that follows the neighbour."""
-        n_copies = self.followed.groupBy("neighbor_id").agg(F.sum("length").alias("n_copies"))
-        hubs = n_copies.where(f"n_copies > {self.limits.hashed_ratings}")
-        wanted = self.followed.select("neighbor_id", "circle")
+        """Rows with ``neighbor_id, product_id``, once in each circle that follows the neighbour.
+
+        A history travels as one row of arrays, sorted by value so that they compress well. It goes
+        rating by rating only if it is a hub's, or if the tasks of a circle have to divide it.
+        """
+        names = [*theirs.drop("neighbor_id", "product_id").columns, "product_id"]
+        lots = "explode(if(n_slices = 1, array(cells), transform(cells, cell -> array(cell)))) lot"
+        copies = self._copies(theirs, names).join(F.broadcast(self.grid), "circle")
+        copies = copies.selectExpr("neighbor_id", "offset", "n_slices", lots)
+        copies = copies.withColumn("product_id", F.expr("lot[0].product_id"))
+        packed = copies.selectExpr("neighbor_id", _OWN_SLICE, *(f"lot.{name}" for name in names))
+        placed = packed.repartitionById(self.n_tasks, "task")
+        return placed.select("task", "neighbor_id", F.inline(F.arrays_zip(*names)))
+
+    def _copies(self, theirs: DataFrame, names: list[str]) -> DataFrame:
+        """``neighbor_id, circle`` with an array of ``cells``, which have the fields ``names``."""
+        cell, limits = F.struct(*names), self.limits
+        is_hub = f"sum(length) > {limits.hashed_ratings} OR max(length) > {limits.long_history}"
+        neighbors = self.followed.groupBy("neighbor_id").agg(F.expr(f"{is_hub} AS is_hub"))
+        hubs, wanted = neighbors.where("is_hub"), self.followed.select("neighbor_id", "circle")
+        short = restrict(theirs, neighbors.where("NOT is_hub"), "neighbor_id")
+        cells = F.sort_array(F.collect_list(cell)).alias("cells")
+        copies = short.groupBy("neighbor_id").agg(cells).join(wanted, "neighbor_id")
         if hubs.isEmpty():
-            return self._in_tasks(theirs.join(wanted, "neighbor_id"), theirs.columns, _OWN_SLICE)
-        copies = fan_out(theirs, wanted, "neighbor_id", self.limits.rows_per_salt)
-        return self._in_tasks(copies, theirs.columns, _OWN_SLICE)
+            return copies
+        sides = (restrict(side, hubs, "neighbor_id") for side in (theirs, wanted))
+        single = fan_out(*sides, "neighbor_id", limits.rows_per_salt)
+        return copies.unionByName(single.withColumn("cells", F.array(cell)).drop(*names))
 
     def _in_tasks(self, rows: DataFrame, columns: list[str], task: str) -> DataFrame:
         placed = rows.join(F.broadcast(self.grid), "circle").selectExpr(*columns, task)

@@ -65,3 +65,21 @@ def test_circles_that_span_several_tasks_match_brute_force(spark):
     ranked = recommend.top_products_by_support(model, [2], 15, True, limits).drop("min_support")
     assert model.n_ratings > limits.hashed_ratings
     assert_same_rows(ranked, brute_force.recommendations(ratings, 5, 4, 15, True, 2))
+
+
+def test_a_history_travels_to_each_circle_as_one_row(spark, followers):
+    n_circles, best = N_USERS // 5, N_FOLLOWED * N_RATED - 1
+    limits = SkewLimits(hashed_ratings=50 * N_FOLLOWED)
+    rows, shuffled = largest_shuffle(
+        spark, lambda: recommend.top_products_by_support(followers, [1], 1, False, limits)
+    )
+    assert_same_rows(rows, [(1, user, 1, best, float(best)) for user in range(N_USERS)])
+    assert shuffled < n_circles * N_FOLLOWED * N_RATED / 4
+
+
+def test_hubs_and_packed_histories_vote_together(spark):
+    ratings = random_ratings(seed=9)
+    model = NeighborhoodModel.fit(table_of(spark, as_rows(ratings)), k=4, min_common=5)
+    limits = SkewLimits(hashed_ratings=100, rows_per_salt=20)
+    ranked = recommend.top_products_by_support(model, [1], 5, True, limits).drop("min_support")
+    assert_same_rows(ranked, brute_force.recommendations(ratings, 5, 4, 5, True, 1))
