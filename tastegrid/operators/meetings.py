@@ -4,7 +4,9 @@ There are far more pairs than ratings, and most fail the overlap test or miss ev
 ratings are copied to where they are needed, and no pair is shuffled before it has been judged.
 
 Both sides have ``product_id``, and ``user`` and ``turn`` with the suffix ``_a`` on the earlier
-side and ``_b`` on the later one. Two ratings meet if they are of one product and their turns rise.
+side and ``_b`` on the later one. Two ratings meet if they are of one product and their turns rise,
+or within a turn their user ids. ``piece_b`` cuts a long history into bounded parts, numbered from
+1, and is 0 for any other.
 """
 
 from collections.abc import Callable
@@ -13,14 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.operators.homes import find_homes
 from tastegrid.operators.joins import SkewLimits, attach, fan_out
 from tastegrid.operators.ordering import with_offsets
 from tastegrid.session import task_count
 from tastegrid.storage.scratch import materialize
 
 EDGE = ["user_a", "user_b"]
-_IN_TURN = "turn_a < turn_b"
-_HOMES = 2**31
+_IN_TURN = "if(turn_a = turn_b, user_a < user_b, turn_a < turn_b)"
 
 
 @dataclass(frozen=True)
@@ -77,12 +79,15 @@ def _by_blocks(
     and shares one copy of each later rating. A history that is too long for a block meets product
     by product instead, and only its pairs are summed by a shuffle.
     """
-    users = _homes(earlier.select("user_a", "product_id"))
-    users, is_long = materialize(users, "keys"), F.col("n_rows") > limits.long_history
-    placed, _ = with_offsets(users.where(~is_long), ["home", "user_a"], "n_rows")
-    blocks = placed.selectExpr("user_a", f"offset DIV {1 + limits.hashed_ratings // 10} AS block")
-    in_blocks = materialize(attach(earlier, blocks, "user_a"), "blocks")
-    routes = [_in_blocks(in_blocks, later, limits, needed)]
+    (users, _), is_long = find_homes(earlier, "user_a"), F.col("n_rows") > limits.long_history
+    placed, n_rows = with_offsets(users.where(~is_long), ["home", "user_a"], "n_rows")
+    block = f"int(offset DIV {1 + limits.hashed_ratings // 10}) AS block"
+    members = materialize(placed.selectExpr("user_a", block), "keys")
+    # In this order the rows compress well, and a product's raters lie side by side when hashed.
+    n_parts = task_count(earlier.sparkSession, n_rows, 1 + limits.task_pairs // 10)
+    in_blocks = earlier.join(members, "user_a").repartitionById(n_parts, "block")
+    in_blocks = materialize(in_blocks.sortWithinPartitions("block", "product_id"), "blocks")
+    routes = [_in_blocks(in_blocks, members, later, limits, needed)]
     if not users.where(is_long).isEmpty():
         long = earlier.join(users.where(is_long), "user_a", "left_semi")
         rows = fan_out(long, later, "product_id", limits.rows_per_salt).where(_IN_TURN)
@@ -90,27 +95,12 @@ def _by_blocks(
     return routes
 
 
-def _homes(rated: DataFrame) -> DataFrame:
-    """Per user, ``n_rows`` and a ``home`` that users with many shared products have in common.
-
-    The min-hash of a user's products is often a stray one. So each product takes the commonest
-    min-hash of its raters, and each user then the commonest of their products.
-    """
-    hashes = rated.groupBy("user_a").agg(F.expr(f"min(pmod(xxhash64(product_id), {_HOMES})) home"))
-    of_products = _commonest_home(attach(rated, hashes, "user_a"), "product_id").drop("n_rows")
-    return _commonest_home(attach(rated, of_products, "product_id"), "user_a")
-
-
-def _commonest_home(rows: DataFrame, key: str) -> DataFrame:
-    """Count and home are packed into one number, whose maximum Spark finds without a sort."""
-    measures = "sum(count) AS n_rows", f"max(count * {_HOMES} + home) % {_HOMES} AS home"
-    return rows.groupBy(key, "home").count().groupBy(key).agg(*map(F.expr, measures))
-
-
-def _in_blocks(earlier: DataFrame, later: DataFrame, limits: SkewLimits, needed: str) -> Meetings:
+def _in_blocks(
+    earlier: DataFrame, members: DataFrame, later: DataFrame, limits: SkewLimits, needed: str
+) -> Meetings:
     """Each ``block`` gets as many tasks as its meetings need, and they divide the later users."""
     wanted = earlier.groupBy("block", "product_id").agg(
-        F.count("*").alias("n_rows"), F.min("turn_a").alias("turn_a")
+        F.count("*").alias("n_rows"), *(F.min(name).alias(name) for name in ("turn_a", "user_a"))
     )
     wanted = materialize(attach(wanted, later.groupBy("product_id").count(), "product_id"), "keys")
     n_slices = F.expr(f"ceil(sum(n_rows * count) / {limits.task_pairs}) AS n_slices")
@@ -120,7 +110,7 @@ def _in_blocks(earlier: DataFrame, later: DataFrame, limits: SkewLimits, needed:
     every_slice = "explode(sequence(int(offset), int(offset + n_slices - 1))) AS task"
     hosts = earlier.join(grid, "block").selectExpr(*earlier.drop("block").columns, every_slice)
     copies, guests = _copies(later, wanted.join(grid, "block"), n_tasks, limits, needed)
-    visits = {"a": hosts.select("task", "user_a").distinct(), "b": guests}
+    visits = {"a": members.join(grid, "block").selectExpr(every_slice, "user_a"), "b": guests}
 
     def in_tasks(table: DataFrame) -> DataFrame:
         table = table.withColumn("task", F.col("task").cast("int"))
@@ -141,24 +131,31 @@ def _copies(
 
     Most users share only a product or two with a whole block, and so cannot qualify with anybody
     in it. A rating therefore first gets just the numbers of its tasks, and is copied only to those
-    that want at least ``needed`` ratings of its user.
+    that want at least ``needed`` ratings of its user. A long history goes to all of them.
     """
-    blocks = F.collect_list(F.struct("turn_a", "offset", "n_slices")).alias("blocks")
+    blocks = F.collect_list(F.struct("turn_a", "user_a", "offset", "n_slices")).alias("blocks")
     number = "smallint" if n_tasks < 2**15 else "int"
-    tasks = f"""transform(filter(blocks, block -> block.turn_a < turn_b),
+    in_turn = "if(block.turn_a = turn_b, block.user_a < user_b, block.turn_a < turn_b)"
+    tasks = f"""transform(filter(blocks, block -> {in_turn}),
         block -> {number}(block.offset + pmod(xxhash64(user_b), block.n_slices))) AS tasks"""
     # These lists are many times larger in memory than on disk, so they are never broadcast.
     by_product = materialize(wanted.groupBy("product_id").agg(blocks), "keys").hint("merge")
-    addressed = later.join(by_product, "product_id")
-    addressed = materialize(addressed.selectExpr(*later.columns, tasks), "addressed")
+    addressed = later.join(by_product, "product_id").selectExpr(*later.columns, tasks)
     most_copies = wanted.selectExpr("nvl(sum(count), 0)").first()[0]
     n_parts = task_count(later.sparkSession, most_copies, 1 + limits.task_pairs // 2)
-    addressed = addressed.repartition(n_parts, "user_b")
-
-    offers = addressed.selectExpr("user_b", f"{needed} AS needed", "explode(tasks) AS task")
-    visits = offers.groupBy("user_b", "needed", "task").count().where("count >= needed")
-    visits = visits.groupBy("user_b").agg(F.collect_list("task").alias("visited"))
-    visits = materialize(visits, "visits")
-    copies = addressed.join(visits.repartition(n_parts, "user_b").hint("merge"), "user_b")
-    copies = copies.selectExpr(*later.columns, "explode(array_intersect(tasks, visited)) AS task")
-    return copies, visits.selectExpr("explode(visited) AS task", "user_b")
+
+    enough = F.expr(f"if(piece_b = 0, {needed}, 1) AS enough")
+    histories = addressed.repartition(n_parts, "user_b", "piece_b")
+    histories = histories.groupBy("user_b", "piece_b", enough).agg(
+        F.collect_list(F.struct(*addressed.drop("user_b", "piece_b").columns)).alias("cells")
+    )
+    visited = "filter(offers, (task, i) -> get(offers, i + enough - 1) = task)"
+    kept = (
+        histories.selectExpr("*", "sort_array(flatten(cells.tasks)) AS offers")
+        .selectExpr("user_b", "cells", f"array_distinct({visited}) AS visited")
+        .selectExpr("user_b", "visited", "inline(cells)")
+        .withColumn("tasks", F.array_intersect("tasks", "visited"))
+    )
+    kept = materialize(kept.drop("visited"), "addressed")
+    copies = kept.withColumn("task", F.explode("tasks")).drop("tasks")
+    return copies, copies.select("task", "user_b").distinct()

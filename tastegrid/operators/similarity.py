@@ -21,7 +21,7 @@ from tastegrid.functions.draws import uniform_draw
 from tastegrid.functions.numbers import comparable
 from tastegrid.operators.joins import SkewLimits, attach, restrict, stored_keys
 from tastegrid.operators.meetings import EDGE, Meetings, meet
-from tastegrid.operators.ordering import reaches, top_per_group
+from tastegrid.operators.ordering import reaches, top_per_group, with_offsets
 from tastegrid.operators.ratings import PAIR
 from tastegrid.storage.scratch import materialize
 
@@ -73,7 +73,8 @@ class Overlaps:
 
     Users take turns by their most popular bestseller that is not set aside. Whatever the earlier
     of two users sets aside, the later one sets aside too if they rated it. So the earlier one's
-    other ratings meet all of the later one's, and the two short lists supply the rest.
+    other ratings meet all of the later one's, and the two short lists supply the rest. The last
+    ``turn``, 0, is that of all who have no such bestseller. Within a turn, any order will do.
     """
 
     ratings: DataFrame
@@ -104,20 +105,25 @@ class Overlaps:
         if users is not None:
             ratings = restrict(ratings, restrict(ratings, users, "user_id"), "product_id")
         active = ratings.groupBy("user_id").count().where(f"count >= {min_common}")
-        eligible = materialize(restrict(ratings, active, "user_id"), "eligible")
+        n_pieces = f"1 + count DIV {1 + limits.long_history}"
+        piece = f"if(count > {limits.long_history}, 1 + pmod(hash(product_id), {n_pieces}), 0)"
+        eligible = attach(ratings, active, "user_id").selectExpr(*ratings.columns, f"{piece} piece")
+        eligible = materialize(eligible, "eligible")
 
-        marked = eligible.selectExpr("*", "user_id AS turn", "0 AS n_aside", "true AS meets")
+        marked = eligible.selectExpr("*", "0 AS turn", "0 AS n_aside", "true AS meets")
         load = Load.of(marked)
         if load.crowd <= limits.bestseller_raters:
             return cls(marked, load, None, 0, min_common, limits)
 
         audiences = eligible.groupBy("product_id").count()
         bestsellers = audiences.where(f"count > {limits.bestseller_raters}")
+        chart, length = with_offsets(bestsellers, [F.desc("count"), "product_id"])
+        chart = chart.selectExpr("product_id", f"offset - {length} AS place")
         per_user = min(min_common - 1, MAX_ASIDE)
-        aside = _set_aside(attach(eligible, bestsellers, "product_id"), per_user)
+        aside = _set_aside(attach(eligible, chart, "product_id"), per_user)
         marked = eligible.join(aside, "user_id", "left").selectExpr(
             *eligible.columns,
-            "struct(coalesce(next.place, 0), coalesce(next.product_id, 0), user_id) AS turn",
+            "coalesce(next, 0) AS turn",
             "coalesce(array_size(ids), 0) AS n_aside",
             "array_contains(ids, product_id) IS NOT TRUE AS meets",
         )
@@ -345,14 +351,15 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def _set_aside(bestsellers: DataFrame, per_user: int) -> DataFrame:
     """Per user, arrays of the ``ids`` and ``ratings`` set aside, and the ``next`` bestseller.
 
-    ``rest`` is the sum of the squares of those ratings.
+    ``rest`` is the sum of the squares of those ratings. Bestsellers go by their ``place``, which
+    is lowest for the most popular.
     """
-    first = top_per_group(bestsellers, ["user_id"], [F.desc("count"), "product_id"], per_user + 1)
+    first = top_per_group(bestsellers, ["user_id"], ["place"], per_user + 1)
     entry = "struct(product_id, rating, fold, if(changed, product_id, NULL) AS changed_id)"
     lists = first.groupBy("user_id").agg(
         F.expr(f"collect_list({entry}) FILTER (WHERE rank <= {per_user}) AS aside"),
         F.expr(f"sum(rating * rating) FILTER (WHERE rank <= {per_user}) AS rest"),
-        F.expr(f"max(if(rank > {per_user}, struct(-count AS place, product_id), NULL)) AS next"),
+        F.expr(f"max(if(rank > {per_user}, place, NULL)) AS next"),
     )
     arrays = "aside.product_id AS ids", "aside.rating AS ratings", "aside.fold AS folds"
     changed = "array_compact(aside.changed_id) AS changed_ids"
@@ -360,5 +367,6 @@ def _set_aside(bestsellers: DataFrame, per_user: int) -> DataFrame:
 
 
 def _as_end(ratings: DataFrame, end: str) -> DataFrame:
-    own = (f"{name} AS {name}_{end}" for name in ("rating", "changed", "fold", "turn", "n_aside"))
+    names = "rating", "changed", "fold", "turn", "n_aside", "piece"
+    own = (f"{name} AS {name}_{end}" for name in names)
     return ratings.selectExpr("product_id", f"user_id AS user_{end}", *own)

@@ -31,7 +31,8 @@ class Twins:
         measures = "count(*) AS n_common", "sum(rating * rating) AS square", *digests
         users = ratings.groupBy("user_id").agg(*map(F.expr, measures))
         users = users.where(f"n_common >= {min_ratings}")
-        if users.groupBy(*history).count().where("count > 1").isEmpty():
+        # One digest is enough to show that all differ.
+        if users.groupBy("n_common", "digest").count().where("count > 1").isEmpty():
             return None
         users = materialize(users, "histories")
         measures = "min(user_id) AS first", "count(*) AS size", "min(square) AS square"

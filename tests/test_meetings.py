@@ -7,7 +7,7 @@ from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.similarity import cosine_graph
 from tests import brute_force
 from tests.brute_force import as_rows
-from tests.support import assert_same_rows, calls_of, table_of
+from tests.support import assert_same_rows, calls_of, table_of, watching_scratch
 
 
 def test_users_who_share_only_stray_products_hardly_meet(spark):
@@ -24,3 +24,18 @@ def test_users_who_share_only_stray_products_hardly_meet(spark):
     ((_, (route,)),) = calls
     n_met = route.rows.select("user_a", "user_b").distinct().count()
     assert n_met < len(brute_force.graph(ratings, 1)) / 4
+
+
+def test_only_the_addresses_that_get_a_copy_are_stored(spark):
+    random, ratings = np.random.default_rng(4), {}
+    for user in range(300):
+        own = range(user // 5 * 12, user // 5 * 12 + 12)
+        strays = random.choice(range(-60, 0), 6, replace=False).tolist()
+        ratings |= {(user, product): 1.0 + (user + product) % 5 for product in [*own, *strays]}
+    table, limits = table_of(spark, as_rows(ratings)), SkewLimits(hashed_ratings=2_400)
+    with watching_scratch() as written:
+        edges = cosine_graph(table, limits=limits)
+    assert_same_rows(edges, brute_force.graph(ratings, 10))
+    (addressed,) = (stored for _, stored in written if "tasks" in stored.columns)
+    visits = addressed.selectExpr("user_b", "explode(tasks) AS task").groupBy("user_b", "task")
+    assert visits.count().selectExpr("min(count)").first()[0] >= 10
