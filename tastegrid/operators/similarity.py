@@ -217,11 +217,18 @@ class Overlaps:
         return reduce(DataFrame.union, (route.rows.select(*EDGE) for route in self._routes(users)))
 
     def _routes(self, users: DataFrame | None, needed: str = "1") -> list[Meetings]:
+        """Chosen ``users`` go first in their turn, so one join finds nearly all their pairs."""
         if users is None:
             return self._joined(self.ratings, self.ratings, needed)
-        users = stored_keys(users, "user_id")
-        chosen, others = (self.ratings.join(users, "user_id", how) for how in ("semi", "anti"))
-        return self._joined(chosen, self.ratings, needed) + self._joined(others, chosen, needed)
+        users = stored_keys(users, "user_id").withColumn("is_chosen", F.lit(True))
+        ratings = self.ratings.join(users, "user_id", "left")
+        ratings = ratings.withColumn("turn", F.expr("2 * turn - if(is_chosen, 1, 0)"))
+        ratings = materialize(ratings, "eligible")
+        chosen, ahead = ratings.where("is_chosen"), ratings.where("is_chosen IS NULL AND turn < 0")
+        routes = self._joined(chosen, ratings, needed)
+        if self.aside is None or ahead.isEmpty():
+            return routes
+        return routes + self._joined(ahead, restrict(chosen, ahead, "product_id"), needed)
 
     def _joined(self, earlier: DataFrame, later: DataFrame, needed: str) -> list[Meetings]:
         earlier, later = _as_end(earlier.where("meets"), "a"), _as_end(later, "b")

@@ -11,7 +11,7 @@ from tastegrid.operators.neighbors import approximate_nearest, nearest
 from tastegrid.operators.similarity import Overlaps, cosine_graph
 from tests import brute_force
 from tests.brute_force import BESTSELLER, as_rows, random_ratings
-from tests.support import assert_same_rows, rows_of, table_of, watching_scratch
+from tests.support import assert_same_rows, calls_of, rows_of, table_of, watching_scratch
 
 EVERYTHING_HOT = SkewLimits(bestseller_raters=5, rows_per_salt=3)
 IN_BLOCKS = SkewLimits(5, long_history=100, rows_per_salt=20, hashed_ratings=300, task_pairs=2_000)
@@ -119,3 +119,14 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     groups = [chain, [500, *range(200, 230)], [-1, -2, -3]]
     expected = [(user, min(group), len(group)) for group in groups for user in group]
     assert_same_rows(connected_components(edges), expected)
+
+
+def test_one_join_finds_the_pairs_of_chosen_users(spark):
+    ratings = random_ratings(seed=5)
+    chosen = sorted({user for user, _ in ratings})[1::3]
+    users = table_of(spark, zip(chosen), "user_id bigint")
+    with calls_of(similarity, "meet") as joins:
+        edges = cosine_graph(table_of(spark, as_rows(ratings)), 3, users=users)
+    touching = [edge for edge in brute_force.graph(ratings, 3) if set(edge[:2]) & set(chosen)]
+    assert touching and len(joins) == 1
+    assert_same_rows(edges, touching)
