@@ -14,6 +14,7 @@ from tastegrid.plans import ingest, recommendations, similarity
 from tastegrid.plans import inputs_sql as sql
 from tastegrid.plans.recommendations_sql import LISTS
 from tastegrid.session import in_parallel
+from tastegrid.storage import stored_table
 from tastegrid.storage.scratch import checkpoint_folder, materialize, scratch_scope
 from tastegrid.storage.stored_table import BUCKETS_SETTING, StoredTable
 from tastegrid.storage.versions import OutputFolder
@@ -215,3 +216,17 @@ def test_offsets_run_on_across_ranges(spark):
         summed, total = with_offsets(rows, ["key"], weight="weight")
     assert total == 2_000
     assert_same_rows(summed, [(k, k % 5, sum(j % 5 for j in range(k))) for k in range(1_000)])
+
+
+def test_a_task_merges_no_more_rows_as_the_table_grows(spark, tmp_path, monkeypatch):
+    def largest_task(n_rows: int) -> int:
+        table = StoredTable(OutputFolder(spark, str(tmp_path / str(n_rows))), SCHEMA, ["id"])
+        for name in ("old", "new"):
+            table.upsert(spark.range(n_rows).selectExpr("xxhash64(id) AS id", f"'{name}' AS name"))
+        tasks = table.read().selectExpr("name", "spark_partition_id() AS task")
+        sizes = rows_of(tasks.groupBy("name", "task").count())
+        assert sum(size for *_, size in sizes) == n_rows and {row[0] for row in sizes} == {"new"}
+        return max(size for *_, size in sizes)
+
+    monkeypatch.setattr(stored_table, "MERGED_BYTES", 32_000, raising=False)
+    assert largest_task(80_000) < 1.3 * largest_task(20_000)
