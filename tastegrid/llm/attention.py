@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tastegrid.llm.texts import boundaries, ranges
+from tastegrid.llm.texts import boundaries, numbered, ranges
 
 WINDOWS_PER_BATCH = 128
 NO_TARGET = -1
@@ -116,8 +116,10 @@ class AttentionModel:
     def learn(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> np.ndarray:
         """Take one AdaGrad step in place, and return the rows that it changed."""
         rows, gradients = self.gradients(inputs, targets)
-        self.squares[rows] += np.einsum("ij,ij->i", gradients, gradients) / self.shape.width
-        steps = _scaled(gradients, rate / np.sqrt(self.squares[rows]))
+        squares = self.squares.take(rows)
+        squares += np.einsum("ij,ij->i", gradients, gradients) / self.shape.width
+        self.squares[rows] = squares
+        steps = _scaled(gradients, rate / np.sqrt(squares))
         self.table[rows] = self.table.take(rows, axis=0) - steps
         return rows
 
@@ -189,11 +191,14 @@ class AttentionModel:
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
         """Where each target's class lies in the flattened odds."""
-        return np.arange(len(targets)) * self.shape.n_classes + self.classes.take(targets)
+        step = self.shape.n_classes
+        return np.arange(0, len(targets) * step, step) + self.classes.take(targets)
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+    if logits.max(initial=0) > MAX_LOGIT or logits.min(initial=0) < -MAX_LOGIT:
+        logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -208,11 +213,11 @@ def _row_sums(rows: np.ndarray, copies: int) -> np.ndarray:
 
 def _sum_by_id(ids: np.ndarray, vectors: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``ids``, and the sum of the ``vectors`` of each."""
-    present, slots = np.zeros(n_ids, bool), np.empty(n_ids, np.intp)
-    present[ids] = True
-    distinct = np.flatnonzero(present)
-    slots[distinct] = np.arange(len(distinct))
+    distinct, slots = numbered(ids, n_ids)
     sums = np.zeros((len(distinct), vectors.shape[-1]), vectors.dtype)
-    cells = np.arange(sums.size).reshape(sums.shape).take(slots.take(ids), axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), vectors.ravel())
+    # As a complex number, two entries are added for the price of one.
+    kind = vectors.dtype if sums.shape[1] % 2 else np.result_type(vectors, np.complex64)
+    paired = sums.view(kind)
+    cells = np.arange(paired.size).reshape(paired.shape).take(slots, axis=0)
+    np.add.at(paired.ravel(), cells.ravel(), vectors.ravel().view(kind))
     return distinct, sums

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tastegrid.kernels.arrays import from_matrix, to_matrix
 from tastegrid.llm.subwords import WordEncoder
-from tastegrid.llm.texts import owners
+from tastegrid.llm.texts import boundaries, numbered, owners
 
 N_BINS = 32
 ROUNDS = 15
+# So many texts share one dense table of how often each holds each of their ids.
+TEXTS_PER_TABLE = 32
 
 
 def learn_classes(
@@ -46,6 +48,19 @@ def clusters(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     return found
 
 
+def add_profiles(sums: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+    """For each of the texts' ``ids``, add the profile of its text to that id's row of ``sums``."""
+    edges = boundaries(counts)
+    for first in range(0, len(counts), TEXTS_PER_TABLE):
+        lengths = counts[first : first + TEXTS_PER_TABLE]
+        own, n_texts = ids[edges[first] : edges[first + len(lengths)]], len(lengths)
+        (distinct, slots), texts = numbered(own.astype(np.intp), len(sums)), owners(lengths)
+        held = np.bincount(slots * n_texts + texts, minlength=len(distinct) * n_texts)
+        binned = np.bincount(texts * N_BINS + own % N_BINS, minlength=n_texts * N_BINS)
+        profiles = binned.reshape(n_texts, N_BINS) / np.maximum(lengths, 1)[:, None]
+        sums[distinct] += held.reshape(-1, n_texts).astype(float) @ profiles
+
+
 def _halved(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     """Numbers of ``k`` parts, made by cutting again and again across the principal axis."""
     parts = np.zeros(len(points), np.intp)
@@ -65,15 +80,12 @@ def _signatures(docs: DataFrame, encoder: WordEncoder) -> np.ndarray:
     n_ids = len(encoder.opens)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((N_BINS, n_ids))
+        sums = np.zeros((n_ids, N_BINS))
         for batch in batches:
             for ids, counts in encoder.encode(batch["text"]):
-                cells = ids % N_BINS * len(counts) + owners(counts)
-                profiles = np.bincount(cells, minlength=N_BINS * len(counts)).reshape(N_BINS, -1)
-                for total, shares in zip(sums, profiles / np.maximum(counts, 1)):
-                    total += np.bincount(ids, np.repeat(shares, counts), n_ids)
-        seen = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch({"id": seen, "sums": from_matrix(sums.T[seen])})
+                add_profiles(sums, ids, counts)
+        seen = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch({"id": seen, "sums": from_matrix(sums[seen])})
 
     partial_sums = docs.select("text").mapInArrow(add_up, "id bigint, sums array<double>")
     by_bin = F.array(*(F.sum(F.col("sums")[place]) for place in range(N_BINS)))

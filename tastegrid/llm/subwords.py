@@ -75,13 +75,17 @@ class _ChunkEncoder(ABC):
     def _tokenize(self, chunks: pa.Array) -> list[int]:
         """The ids of separate chunks, end to end."""
 
+    def _spelled(self, chunks: pa.Array) -> pa.Array:
+        """The chunks as they are tokenized."""
+        return chunks
+
     def _learn(self, chunks: pa.Array) -> np.ndarray:
         """Each chunk's position among the known ones, after the new ones have been encoded."""
         if self._known.nbytes > REMEMBERED_BYTES:
             self._forget()
         n_known = len(self._known)
         coded = pa.concat_arrays([self._known, chunks]).dictionary_encode()
-        new = coded.dictionary[n_known:]
+        new = self._spelled(coded.dictionary[n_known:])
         ids = np.hstack([np.int32(self._tokenize(part)) for part in slices(new, BYTES_PER_CALL)])
         ends = np.searchsorted(boundaries(self._widths[ids]), utf8(new)[1][1:])
         self._known, self._edges = coded.dictionary, np.append(self._edges, len(self._ids) + ends)
@@ -145,7 +149,7 @@ class WordEncoder(_ChunkEncoder):
 
     def encode_words(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For consecutive slices of texts: the ids, their number per word, and words per text."""
-        numbers, firsts = self._learn(spaced(words.values)), boundaries(words.counts)
+        numbers, firsts = self._learn(words.values), boundaries(words.counts)
         for rows in runs(words.counts, CHUNKS_PER_SLICE):
             used = numbers[firsts[rows.start] : firsts[rows.stop]]
             starts = self._edges[used]
@@ -154,7 +158,10 @@ class WordEncoder(_ChunkEncoder):
 
     def _chunks(self, texts):
         words = Words.of(texts)
-        return spaced(words.values), words.counts
+        return words.values, words.counts
+
+    def _spelled(self, chunks):
+        return spaced(chunks)
 
     def _tokenize(self, chunks):
         return self._encoding.encode_ordinary(utf8(chunks)[0].tobytes().decode())
