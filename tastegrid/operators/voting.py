@@ -25,7 +25,7 @@ from tastegrid import defaults
 from tastegrid.functions.draws import uniform_draw
 from tastegrid.functions.numbers import comparable
 from tastegrid.operators.circles import Circles
-from tastegrid.operators.joins import SkewLimits, attach, restrict, stored_keys
+from tastegrid.operators.joins import SkewLimits, attach, restrict, sift, stored_keys
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.ordering import best_first, floor_at, reaches, top_per_group, with_offsets
 from tastegrid.operators.ratings import PAIR
@@ -72,11 +72,19 @@ class Ballot:
             threshold, worthwhile = ballot._threshold(), ballot.load.n_votes / 2
             if threshold is not None:
                 parts.append(ballot._final_lists(threshold))
-                settled = parts[-1].where("rank = 1")
-                remaining = ballot.links.join(stored_keys(settled, "user_id"), "user_id", "anti")
-                ballot = replace(ballot, links=materialize(remaining, "links"))
+                ballot = ballot.without(parts[-1].where("rank = 1"))
         return reduce(DataFrame.unionByName, parts, ballot._lists(ballot.links, self.theirs))
 
+    def without(self, settled: DataFrame) -> "Ballot":
+        """The vote of the other users. The links of the ``settled`` ones stay where they are."""
+        if self._is_small:
+            links = self.links.join(stored_keys(settled, "user_id"), "user_id", "left_anti")
+        else:
+            users = stored_keys(self.links, "user_id").join(settled, "user_id", "left_anti")
+            users = materialize(users, "keys")
+            links = sift(self.links, users, "user_id").join(users, "user_id", "left_semi")
+        return replace(self, links=materialize(links, "links"))
+
     @cached_property
     def load(self) -> Row:
         """The ``n_links``, their ``n_votes``, the ``longest`` history and the ``least`` weight."""
@@ -101,11 +109,13 @@ class Ballot:
         n_tasks = task_count(links.sparkSession, self.load.n_votes, self.limits.task_pairs)
         return links.repartition(n_tasks, "user_id").join(F.broadcast(theirs), "neighbor_id")
 
+    @property
+    def _is_small(self) -> bool:
+        return self.model.n_ratings <= self.limits.hashed_ratings
+
     def _circles(self, links: DataFrame) -> Circles | None:
         """Where these users vote, unless the ratings are few enough to broadcast."""
-        if self.model.n_ratings <= self.limits.hashed_ratings:
-            return None
-        return Circles.of(links, self.model.lengths, self.limits)
+        return None if self._is_small else Circles.of(links, self.model.lengths, self.limits)
 
     def _threshold(self) -> Column | None:
         """A floor under most lists, if any is full. Its choice affects only the cost."""
