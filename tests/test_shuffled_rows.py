@@ -2,7 +2,7 @@
 
 import pytest
 
-from tastegrid.operators import joins
+from tastegrid.operators import joins, recommend
 from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.voting import Ballot
@@ -50,3 +50,13 @@ def test_the_links_of_settled_users_are_not_shuffled(spark, groups):
     rows, sizes = shuffles(spark, lambda: ballot.without(settled).links.select("user_id"))
     assert_same_rows(rows, [(0,), (1,), (2,)] * GROUP)
     assert sizes[0] < N_LINKS / 10
+
+
+def test_a_vote_shuffles_the_links_once(spark, groups):
+    rows, sizes = shuffles(
+        spark, lambda: recommend.top_products_by_support(groups, [1], 1, True, LARGE)
+    )
+    ends = (user - user % GROUP + GROUP - (user % GROUP == GROUP - 1) for user in range(N_USERS))
+    picks = [end * N_RATED - 1 for end in ends]
+    assert_same_rows(rows, [(1, user, 1, pick, float(pick)) for user, pick in enumerate(picks)])
+    assert sizes[0] == N_LINKS > 2 * sizes[1]
