@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastegrid import defaults
 from tastegrid.operators.calibration import boldest_setting, trial_sample
 from tastegrid.operators.circles import Circles, with_homes
-from tastegrid.operators.joins import SkewLimits, attach, restrict
+from tastegrid.operators.joins import SkewLimits, attach, restrict, sift
 from tastegrid.operators.neighbor_search import closest, top_neighbors
 from tastegrid.operators.ratings import PAIR, distinct_pairs, means
 from tastegrid.operators.similarity import Overlaps, both_directions
@@ -145,13 +145,12 @@ class NeighborhoodModel:
         Each has that ``rating`` and its ``deviation`` from the neighbour's mean.
         """
         key, pairs = ["neighbor_id", "product_id"], distinct_pairs(rows)
-        theirs = self.ratings.join(self.means, "user_id").selectExpr(
-            "user_id AS neighbor_id", "product_id", "rating", "rating - mean_rating AS deviation"
-        )
         # There are far more lookups than ratings, so the ratings are hashed and nothing is sorted.
         if self.n_ratings <= MAX_HASHED_RATINGS:
-            return pairs.join(self.neighbors, "user_id").join(F.broadcast(theirs), key)
+            theirs = F.broadcast(self._as_votes(self.ratings))
+            return pairs.join(self.neighbors, "user_id").join(theirs, key)
         pairs = materialize(pairs, "pairs")
+        theirs = self._as_votes(sift(self.ratings, pairs, "product_id"))
         asking = pairs.groupBy("user_id").agg(
             F.expr("count(*) AS n_asked"), F.expr(f"ceil(count(*) / {PAIRS_PER_SALT}) AS n_slices")
         )
@@ -197,6 +196,11 @@ class NeighborhoodModel:
         scored = self._with_baseline(rows, shifts)
         return scored.selectExpr(*rows.columns, f"array({predictions}) AS predictions")
 
+    def _as_votes(self, ratings: DataFrame) -> DataFrame:
+        return ratings.join(self.means, "user_id").selectExpr(
+            "user_id AS neighbor_id", "product_id", "rating", "rating - mean_rating AS deviation"
+        )
+
     def _deviations(self, rows: DataFrame) -> DataFrame:
         return self.votes(rows).selectExpr(
             *PAIR, "rank", "similarity * deviation AS pull", "abs(similarity) AS weight"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tastegrid.operators import joins, recommend
+from tastegrid.operators import joins, neighbors, recommend
 from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.voting import Ballot
@@ -24,6 +24,11 @@ def groups(spark):
     return NeighborhoodModel.of(ratings, spark.range(N_LINKS).selectExpr(*links))
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_HASHED_RATINGS", LARGE.hashed_ratings)
+
+
 def shuffles(spark, job) -> tuple[list[tuple], list[int]]:
     """The rows of ``job()``, and the rows that each of its stages shuffled, the most first."""
     context = spark.sparkContext._jsc.sc()
@@ -60,3 +65,10 @@ def test_a_vote_shuffles_the_links_once(spark, groups):
     picks = [end * N_RATED - 1 for end in ends]
     assert_same_rows(rows, [(1, user, 1, pick, float(pick)) for user, pick in enumerate(picks)])
     assert sizes[0] == N_LINKS > 2 * sizes[1]
+
+
+def test_explanations_move_only_the_ratings_of_listed_products(spark, groups, as_if_large):
+    ranked = spark.range(GROUP // 2).selectExpr("id AS user_id", "7L AS product_id")
+    rows, sizes = shuffles(spark, lambda: recommend.explain(groups, ranked))
+    assert_same_rows(rows, [(user, 7, 1, 0, 7.0, 1) for user in range(GROUP // 2)])
+    assert sizes[0] < N_RATINGS / 2
