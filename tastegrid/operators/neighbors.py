@@ -1,6 +1,6 @@
 """The neighbourhood model: each user's most similar users, and the ratings predicted from them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -14,8 +14,8 @@ from tastegrid.operators.joins import SkewLimits, attach, restrict, sift
 from tastegrid.operators.neighbor_search import closest, top_neighbors
 from tastegrid.operators.ratings import PAIR, distinct_pairs, means
 from tastegrid.operators.similarity import Overlaps, both_directions
-from tastegrid.session import in_parallel
-from tastegrid.storage.scratch import materialize
+from tastegrid.session import at_once
+from tastegrid.storage.scratch import keep_only, materialize
 from tastegrid.storage.versions import OutputFolder
 
 NEIGHBORS_SCHEMA = (
@@ -82,19 +82,28 @@ class NeighborhoodModel:
     ) -> "NeighborhoodModel":
         """Fit to current ratings. Given ``users``, fit only the part that serves them."""
         ratings = materialize(ratings.select(*PAIR, "rating"), "ratings")
-        return cls.of(ratings, top_neighbors(ratings, k, min_common, users=users), users)
+        search = partial(top_neighbors, ratings, k, min_common, users=users)
+        return cls._found_by(search, ratings, users)
 
     @classmethod
     def of(
         cls, ratings: DataFrame, neighbors: DataFrame, users: DataFrame | None = None
     ) -> "NeighborhoodModel":
         """The model of stored ratings, and of the ``neighbors`` of everybody or of ``users``."""
-        store, neighbors = partial(materialize, label="model"), with_homes(neighbors)
+        return cls._found_by(lambda: neighbors, ratings, users)
+
+    @classmethod
+    def _found_by(
+        cls, search: Callable[[], DataFrame], ratings: DataFrame, users: DataFrame | None
+    ) -> "NeighborhoodModel":
+        """Of all that the ``search`` writes, only the neighbours stay on disk."""
+        spark = ratings.sparkSession
+        stored_links = partial(keep_only, spark, lambda: with_homes(search()), "model")
         if users is None:
-            tables = [means(ratings), neighbors]
-            return cls(ratings, *in_parallel(ratings.sparkSession, store, tables))
-        neighbors = store(neighbors)
-        return cls.around(_ratings_around(ratings, users, neighbors), neighbors)
+            stored_means = partial(materialize, means(ratings), "model")
+            return cls(ratings, *at_once(spark, stored_means, stored_links))
+        links = stored_links()
+        return cls.around(_ratings_around(ratings, users, links), links)
 
     @classmethod
     def around(cls, ratings: DataFrame, neighbors: DataFrame) -> "NeighborhoodModel":
