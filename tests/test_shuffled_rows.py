@@ -72,3 +72,10 @@ def test_explanations_move_only_the_ratings_of_listed_products(spark, groups, as
     rows, sizes = shuffles(spark, lambda: recommend.explain(groups, ranked))
     assert_same_rows(rows, [(user, 7, 1, 0, 7.0, 1) for user in range(GROUP // 2)])
     assert sizes[0] < N_RATINGS / 2
+
+
+def test_a_vote_of_few_users_moves_only_their_neighbours_ratings(spark, groups):
+    model = NeighborhoodModel(groups.ratings, groups.means, groups.links.where("user_id = 0"))
+    rows, sizes = shuffles(spark, Ballot.of(model, n=1, limits=LARGE).result)
+    assert_same_rows(rows, [(1, 0, 1, GROUP * N_RATED - 1, GROUP * N_RATED - 1.0)])
+    assert sizes[0] < N_RATINGS / 2
