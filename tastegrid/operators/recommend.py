@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
-from tastegrid.operators.joins import SkewLimits, attach
+from tastegrid.operators.joins import SkewLimits, attach, sift
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.ordering import best_first, collect_in_order, top_per_group, with_offsets
 from tastegrid.operators.ratings import PAIR
@@ -84,11 +84,15 @@ def most_popular(
     """
     if audiences is None:
         audiences = ratings.groupBy("product_id").count()
-    chart, _ = with_offsets(audiences, [F.desc("count"), "product_id"], name="place")
-    chart = materialize(chart.select("product_id", "place"), "chart")
     taken = ratings.select(*PAIR)
     if skip is not None:
         taken = taken.union(skip.select(*PAIR))
+    users = materialize(users.select("user_id"), "keys")
+    taken = sift(taken, users, "user_id")
+    # No list reaches further down the chart than its length and all that its user has to pass over.
+    depth = n + taken.groupBy("user_id").count().selectExpr("nvl(max(count), 0)").first()[0]
+    chart, _ = with_offsets(audiences, [F.desc("count"), "product_id"], name="place")
+    chart = materialize(chart.where(f"place < {depth}").select("product_id", "place"), "chart")
     free = _free_places(users, taken.join(chart, "product_id"), n).join(chart, "place")
     return top_per_group(free, ["user_id"], ["place"], n).select("user_id", "rank", "product_id")
 

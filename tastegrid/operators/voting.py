@@ -183,7 +183,9 @@ class Ballot:
         sums = _summed(self.votes(links, theirs, circles), *place)
         if self.exclude_rated:
             rated = self.model.ratings.select(*PAIR)
-            rated = circles.place_pairs(rated).hint("shuffle_hash") if circles else rated
+            if circles:
+                rated = sift(rated, circles.members, "user_id")
+                rated = circles.place_pairs(rated).hint("shuffle_hash")
             sums = sums.join(rated, [*place, *PAIR], "left_anti")
         return sums.drop(*place)
 

@@ -79,3 +79,12 @@ def test_a_vote_of_few_users_moves_only_their_neighbours_ratings(spark, groups):
     rows, sizes = shuffles(spark, Ballot.of(model, n=1, limits=LARGE).result)
     assert_same_rows(rows, [(1, 0, 1, GROUP * N_RATED - 1, GROUP * N_RATED - 1.0)])
     assert sizes[0] < N_RATINGS / 2
+
+
+def test_popular_products_move_only_the_ratings_of_those_who_need_them(spark, groups):
+    ratings = groups.ratings.selectExpr("user_id", f"product_id % {2 * N_RATED} AS product_id")
+    users = table_of(spark, [(0,), (1,), (1,), (-1,)], "user_id bigint")
+    rows, sizes = shuffles(spark, lambda: recommend.most_popular(ratings, users, 2))
+    firsts = {0: N_RATED, 1: 0, -1: 0}
+    assert_same_rows(rows, [(user, at + 1, firsts[user] + at) for user in firsts for at in (0, 1)])
+    assert sizes[0] < N_RATINGS / 10
