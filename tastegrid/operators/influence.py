@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tastegrid.operators.joins import attach
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.ratings import means
+from tastegrid.storage.scratch import materialize
 
 
 def audit(model: NeighborhoodModel, ranked: DataFrame) -> DataFrame:
@@ -21,11 +22,13 @@ def audit(model: NeighborhoodModel, ranked: DataFrame) -> DataFrame:
         F.expr("count(*) AS n_ratings"),
         F.expr("avg(abs(rating - mean_rating) / n_ratings) AS deviation"),
     )
+    # Storing this releases its two shuffles of all ratings before the links are shuffled.
+    users = materialize(users, "keys")
     neighbor = F.col("neighbor_id").alias("user_id")
     followed = model.neighbors.groupBy(neighbor).agg(F.expr("count(*) AS n_followers"))
     # A pair has at most one vote per neighbour, so these windows are small.
     votes = model.votes(ranked).selectExpr(
-        "neighbor_id", "count(*) OVER (PARTITION BY user_id, product_id) AS n_votes"
+        "neighbor_id", f"count(*) OVER (PARTITION BY {', '.join(model.vote_key)}) AS n_votes"
     )
     backed = votes.groupBy(neighbor).agg(
         F.expr("count(*) AS n_backed"), F.expr("count_if(n_votes = 1) AS n_sole")

@@ -126,6 +126,11 @@ class NeighborhoodModel:
         """The ``length`` of the history of everybody who may be a ``neighbor_id``."""
         return self.means.selectExpr("user_id AS neighbor_id", "n_ratings AS length")
 
+    @property
+    def vote_key(self) -> list[str]:
+        """The columns that the ``votes`` on a pair share. A large model's are in one ``task``."""
+        return PAIR if self.n_ratings <= MAX_HASHED_RATINGS else ["task", *PAIR]
+
     def save(self, folder: OutputFolder) -> None:
         """Publish the three tables as one version."""
         with folder.publishing() as path:
@@ -151,7 +156,8 @@ class NeighborhoodModel:
     def votes(self, rows: DataFrame) -> DataFrame:
         """One row per distinct pair in ``rows`` and neighbour who rated its product.
 
-        Each has that ``rating`` and its ``deviation`` from the neighbour's mean.
+        Each has that ``rating`` and its ``deviation`` from the neighbour's mean. To gather the
+        votes on a pair, group them by ``vote_key``.
         """
         key, pairs = ["neighbor_id", "product_id"], distinct_pairs(rows)
         # There are far more lookups than ratings, so the ratings are hashed and nothing is sorted.
@@ -168,7 +174,7 @@ class NeighborhoodModel:
         links = circles.place_links().hint("shuffle_hash")
         theirs = circles.place_ratings(theirs).hint("shuffle_hash")
         asked = circles.place_pairs(pairs).join(links, ["task", "user_id"])
-        return asked.join(theirs, ["task", *key]).drop("task")
+        return asked.join(theirs, ["task", *key])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, ``n_support`` and ``source`` to rows of ``user_id, product_id``.

@@ -58,15 +58,15 @@ def named_lists(
 def explain(model: NeighborhoodModel, ranked: DataFrame, n_neighbors: int = 3) -> DataFrame:
     """For each recommendation, the neighbours with the largest ``contribution`` to its score."""
     # A pair has at most one vote per neighbour, so these windows are small.
-    whole_pair = "OVER (PARTITION BY user_id, product_id)"
+    whole_pair = f"OVER (PARTITION BY {', '.join(model.vote_key)})"
     shares = model.votes(ranked).selectExpr(
-        *PAIR,
+        *model.vote_key,
         "neighbor_id",
         f"try_divide(similarity * rating, sum(similarity) {whole_pair}) AS contribution",
         f"count(*) {whole_pair} AS n_support",
     )
     order = best_first("contribution", "neighbor_id")
-    strongest = top_per_group(shares, PAIR, order, n_neighbors, "neighbor_rank")
+    strongest = top_per_group(shares, model.vote_key, order, n_neighbors, "neighbor_rank")
     return strongest.select(*PAIR, "neighbor_rank", "neighbor_id", "contribution", "n_support")
 
 

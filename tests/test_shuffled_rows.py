@@ -2,7 +2,7 @@
 
 import pytest
 
-from tastegrid.operators import joins, neighbors, recommend
+from tastegrid.operators import influence, joins, neighbors, recommend
 from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.voting import Ballot
@@ -88,3 +88,12 @@ def test_popular_products_move_only_the_ratings_of_those_who_need_them(spark, gr
     firsts = {0: N_RATED, 1: 0, -1: 0}
     assert_same_rows(rows, [(user, at + 1, firsts[user] + at) for user in firsts for at in (0, 1)])
     assert sizes[0] < N_RATINGS / 10
+
+
+def test_an_audit_counts_votes_where_they_arise(spark, groups, as_if_large):
+    ratings = groups.ratings.selectExpr("user_id", f"product_id % {N_RATED} product_id", "rating")
+    model = NeighborhoodModel(ratings, groups.means, groups.links)
+    ranked = spark.range(5 * N_USERS).selectExpr("id DIV 5 AS user_id", "id % 5 AS product_id")
+    rows, sizes = shuffles(spark, lambda: influence.audit(model, ranked).drop("deviation"))
+    assert_same_rows(rows, [(user, N_RATED, GROUP, 5 * GROUP, 0) for user in range(N_USERS)])
+    assert sizes[0] == N_LINKS
