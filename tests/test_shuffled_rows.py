@@ -4,9 +4,12 @@ import pytest
 
 from tastegrid.operators import influence, joins, neighbors, recommend
 from tastegrid.operators.joins import SkewLimits
+from tastegrid.operators.maintained import ServingGraph
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.voting import Ballot
+from tastegrid.storage import stored_table
 from tastegrid.storage.scratch import materialize
+from tastegrid.storage.versions import OutputFolder
 from tests.support import assert_same_rows, configured, rows_of, table_of
 
 N_USERS, GROUP, N_RATED = 500, 100, 40
@@ -24,6 +27,17 @@ def groups(spark):
     return NeighborhoodModel.of(ratings, spark.range(N_LINKS).selectExpr(*links))
 
 
+@pytest.fixture
+def revised_graph(spark, groups, tmp_path, monkeypatch):
+    """The links of ``groups`` as a stored graph, in which version 1 has revised every edge."""
+    monkeypatch.setattr(stored_table, "MERGED_BYTES", 4_000)
+    graph = ServingGraph(OutputFolder(spark, str(tmp_path)))
+    for version, similarity in enumerate(["-neighbor_id", "neighbor_id"]):
+        edge = "user_id AS user_a", "neighbor_id AS user_b", f"double({similarity}) AS similarity"
+        graph.result.upsert(groups.neighbors.selectExpr(*edge, "10L AS n_common"), version)
+    return graph
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     monkeypatch.setattr(neighbors, "MAX_HASHED_RATINGS", LARGE.hashed_ratings)
@@ -97,3 +111,10 @@ def test_an_audit_counts_votes_where_they_arise(spark, groups, as_if_large):
     rows, sizes = shuffles(spark, lambda: influence.audit(model, ranked).drop("deviation"))
     assert_same_rows(rows, [(user, N_RATED, GROUP, 5 * GROUP, 0) for user in range(N_USERS)])
     assert sizes[0] == N_LINKS
+
+
+def test_linked_users_are_found_without_merging_their_edges(spark, revised_graph):
+    users = spark.range(GROUP - 1, N_USERS).toDF("user_id")
+    rows, sizes = shuffles(spark, lambda: revised_graph.linked_to(users, 1).distinct())
+    assert_same_rows(rows, zip(range(N_USERS)))
+    assert sizes[1] < N_LINKS / 10
