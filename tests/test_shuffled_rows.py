@@ -5,6 +5,7 @@ import pytest
 from tastegrid.operators import influence, joins, neighbors, recommend
 from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.maintained import ServingGraph
+from tastegrid.operators.neighbor_search import closest
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.voting import Ballot
 from tastegrid.storage import stored_table
@@ -118,3 +119,11 @@ def test_linked_users_are_found_without_merging_their_edges(spark, revised_graph
     rows, sizes = shuffles(spark, lambda: revised_graph.linked_to(users, 1).distinct())
     assert_same_rows(rows, zip(range(N_USERS)))
     assert sizes[1] < N_LINKS / 10
+
+
+def test_stored_edges_are_picked_merged_and_ranked_in_one_shuffle(spark, revised_graph):
+    users = spark.range(GROUP).toDF("user_id")
+    rows, sizes = shuffles(spark, lambda: closest(revised_graph.links_of(users, 1), GROUP))
+    ranked = [(rank, GROUP - rank, float(GROUP - rank), 10) for rank in range(1, GROUP + 1)]
+    assert_same_rows(rows, [(user, *link) for user in range(GROUP) for link in ranked])
+    assert sizes[0] == 2 * GROUP**2 and sizes[1] < GROUP**2 / 10
