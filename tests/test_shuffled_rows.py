@@ -3,6 +3,7 @@
 import pytest
 
 from tastegrid.operators import influence, joins, neighbors, recommend
+from tastegrid.operators.changes import merge_ratings
 from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.maintained import ServingGraph
 from tastegrid.operators.neighbor_search import closest
@@ -127,3 +128,11 @@ def test_stored_edges_are_picked_merged_and_ranked_in_one_shuffle(spark, revised
     ranked = [(rank, GROUP - rank, float(GROUP - rank), 10) for rank in range(1, GROUP + 1)]
     assert_same_rows(rows, [(user, *link) for user in range(GROUP) for link in ranked])
     assert sizes[0] == 2 * GROUP**2 and sizes[1] < GROUP**2 / 10
+
+
+def test_a_merge_leaves_untouched_ratings_where_they_are(spark, groups):
+    batch = table_of(spark, [(0, 0, 0.0), (0, 1, 4.5), (0, -1, 2.0)])
+    rows, sizes = shuffles(spark, lambda: merge_ratings(groups.ratings, batch))
+    kept = [(at // N_RATED, at, float(at), False) for at in range(N_RATINGS) if at != 1]
+    assert_same_rows(rows, [*kept, (0, 1, 4.5, True), (0, -1, 2.0, True)])
+    assert sizes[0] < N_RATINGS / 10
