@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastegrid import defaults
@@ -183,7 +183,7 @@ class NeighborhoodModel:
         own means (Resnick et al., CSCW 1994). Without such ratings it is the mean alone, and for
         an unknown user 0. It is not clamped to the rating scale.
         """
-        shifts = self._deviations(rows).groupBy(*PAIR).agg(
+        shifts = self._deviations(rows).agg(
             F.expr("try_divide(sum(pull), sum(weight)) AS shift"), F.count("*").alias("n_votes")
         )
         return self._with_baseline(rows, shifts).selectExpr(
@@ -204,7 +204,7 @@ class NeighborhoodModel:
             f"try_divide(sum(if(rank <= {k}, pull, 0D)), sum(if(rank <= {k}, weight, 0D)))"
             for k in sizes
         )
-        shifts = self._deviations(rows).groupBy(*PAIR).agg(F.expr(f"array({by_size}) AS shifts"))
+        shifts = self._deviations(rows).agg(F.expr(f"array({by_size}) AS shifts"))
         predictions = ", ".join(
             f"coalesce(mean_rating + shifts[{i}], mean_rating, 0D)" for i in range(len(sizes))
         )
@@ -216,14 +216,13 @@ class NeighborhoodModel:
             "user_id AS neighbor_id", "product_id", "rating", "rating - mean_rating AS deviation"
         )
 
-    def _deviations(self, rows: DataFrame) -> DataFrame:
-        return self.votes(rows).selectExpr(
-            *PAIR, "rank", "similarity * deviation AS pull", "abs(similarity) AS weight"
-        )
+    def _deviations(self, rows: DataFrame) -> GroupedData:
+        terms = "similarity * deviation AS pull", "abs(similarity) AS weight"
+        return self.votes(rows).selectExpr(*self.vote_key, "rank", *terms).groupBy(*self.vote_key)
 
     def _with_baseline(self, rows: DataFrame, shifts: DataFrame) -> DataFrame:
         own_means = self.means.select("user_id", "mean_rating")
-        return attach(rows, shifts, PAIR, "left").join(own_means, "user_id", "left")
+        return attach(rows, shifts.drop("task"), PAIR, "left").join(own_means, "user_id", "left")
 
 
 def _ratings_around(ratings: DataFrame, users: DataFrame, neighbors: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tastegrid.operators.voting import Ballot
 from tastegrid.storage import stored_table
 from tastegrid.storage.scratch import materialize
 from tastegrid.storage.versions import OutputFolder
-from tests.support import assert_same_rows, configured, rows_of, table_of
+from tests.support import assert_same_rows, configured, rows_of, table_of, watching_scratch
 
 N_USERS, GROUP, N_RATED = 500, 100, 40
 N_LINKS, N_RATINGS = N_USERS * GROUP, N_USERS * N_RATED
@@ -136,3 +136,14 @@ def test_a_merge_leaves_untouched_ratings_where_they_are(spark, groups):
     kept = [(at // N_RATED, at, float(at), False) for at in range(N_RATINGS) if at != 1]
     assert_same_rows(rows, [*kept, (0, 1, 4.5, True), (0, -1, 2.0, True)])
     assert sizes[0] < N_RATINGS / 10
+
+
+def test_the_sums_of_all_sizes_are_finished_where_they_arise(spark, groups, as_if_large, capsys):
+    pairs = [(0, 0), *((user, user * N_RATED) for user in range(N_USERS))]
+    asked = table_of(spark, pairs, "user_id bigint, product_id bigint")
+    with watching_scratch() as written:
+        predicted = groups.predict_by_size(asked, [0, 1])
+    assert_same_rows(predicted, [(u, p, [p + (N_RATED - 1) / 2, float(p)]) for u, p in pairs])
+    (shifts,) = (table for table, _ in written if "shifts" in table.columns)
+    shifts.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("Join")[0]
