@@ -6,11 +6,13 @@ circle gets as many tasks as its votes need, and they divide the products. All v
 product therefore arise in one task, whose number is the column ``task``.
 
 The min-hash is a user's ``home``. Links that were stored with it find their circle in a table of
-bounded size, and so are shuffled only once.
+bounded size, and so are shuffled only once. A community has several homes, since not everybody
+follows the same users. So a home is put next to the home of the neighbour whose hash it is.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,14 +62,14 @@ class Circles:
         if "home" not in links.columns:
             homes = links.groupBy("user_id").agg(_home(F.min).alias("home"))
             links = attach(links, homes, "user_id")
-        users = links.groupBy("user_id", "home").agg(F.count("*").alias("n_links"))
+        anchor = F.min_by("neighbor_id", _hash("neighbor_id")).alias("anchor")
+        users = links.groupBy("user_id", "home").agg(F.count("*").alias("n_links"), anchor)
         if asking is None:
             users = users.selectExpr("*", "0 AS n_asked", "1 AS n_slices")
         else:
             users = users.join(asking, "user_id", "left").fillna({"n_asked": 0, "n_slices": 1})
         users = materialize(users, "keys")
-        homes = users.groupBy("home").agg(F.sum("n_links").alias("span"))
-        homes = F.broadcast(materialize(with_offsets(homes, ["home"], "span")[0], "circles"))
+        homes = F.broadcast(_lined_up(users))
         size = 1 + limits.hashed_ratings // 10
         spread = f"if(span > {size}, pmod(xxhash64(user_id), span), 0)"
         circle = f"(offset + {spread}) DIV {size} AS circle"
@@ -128,7 +130,26 @@ class Circles:
         return placed.repartitionById(self.n_tasks, "task")
 
 
+def _lined_up(users: DataFrame) -> DataFrame:
+    """Each ``home`` with the ``span`` and ``offset`` of its links, related homes side by side.
+
+    A user's ``anchor`` is the neighbour with the least hash. Homes go by the least hash that is
+    met in three steps from anchor to anchor.
+    """
+    first = F.min_by("anchor", _hash("anchor")).alias("first")
+    homes = users.groupBy("home").agg(F.sum("n_links").alias("span"), first)
+    steps = "first", "second", "third"
+    for start, end in pairwise(steps):
+        homes = homes.join(users.select("user_id", "anchor").toDF(start, end), start, "left")
+    homes = homes.select("home", "span", F.least(*map(_hash, steps)).alias("root"))
+    return materialize(with_offsets(homes, ["root", "home"], "span")[0].drop("root"), "circles")
+
+
+def _hash(user: str, seed: int = 0) -> Column:
+    return F.when(F.col(user).isNotNull(), F.xxhash64(F.lit(seed), user))
+
+
 def _home(least: Callable[[Column], Column]) -> Column:
     """A user's home, given a way to take the ``least`` of a column over their links."""
-    major, minor = (least(F.xxhash64(F.lit(seed), "neighbor_id")) for seed in range(2))
+    major, minor = (least(_hash("neighbor_id", seed)) for seed in range(2))
     return (F.pmod(major, _MAJOR_HOMES) * _MINOR_HOMES + F.pmod(minor, _MINOR_HOMES)).cast("int")

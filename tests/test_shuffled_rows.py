@@ -4,6 +4,7 @@ import pytest
 
 from tastegrid.operators import influence, joins, neighbors, recommend
 from tastegrid.operators.changes import merge_ratings
+from tastegrid.operators.circles import Circles
 from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.maintained import ServingGraph
 from tastegrid.operators.neighbor_search import closest
@@ -147,3 +148,12 @@ def test_the_sums_of_all_sizes_are_finished_where_they_arise(spark, groups, as_i
     (shifts,) = (table for table, _ in written if "shifts" in table.columns)
     shifts.explain()
     assert "Exchange" not in capsys.readouterr().out.partition("Join")[0]
+
+
+def test_the_homes_of_a_community_share_a_circle(spark, groups):
+    # Users with an even id follow their whole group, and the others just one of those users.
+    links = groups.neighbors.where("user_id % 2 = 0 OR neighbor_id = user_id - 1")
+    members = Circles.of(links, groups.lengths, SkewLimits(hashed_ratings=10 * GROUP**2)).members
+    visits = rows_of(members.selectExpr("circle", f"user_id DIV {GROUP}").distinct())
+    n_circles = len({circle for circle, _ in visits})
+    assert n_circles > 1 and len(visits) < n_circles + N_USERS // GROUP
