@@ -145,6 +145,9 @@ class NeighborhoodModel:
 
     def for_users(self, users: DataFrame) -> "NeighborhoodModel":
         """A model that serves at least ``users``, at a cost in proportion to their number."""
+        if self.n_ratings > MAX_HASHED_RATINGS:
+            # Circles pick the ratings that these links need, so no copy of them is made here.
+            return NeighborhoodModel(self.ratings, self.means, sift(self.links, users, "user_id"))
         neighbors = restrict(self.links, users, "user_id")
         ratings = materialize(_ratings_around(self.ratings, users, neighbors), "ratings")
         return NeighborhoodModel(ratings, self.means, neighbors)
@@ -165,14 +168,15 @@ class NeighborhoodModel:
             theirs = F.broadcast(self._as_votes(self.ratings))
             return pairs.join(self.neighbors, "user_id").join(theirs, key)
         pairs = materialize(pairs, "pairs")
-        theirs = self._as_votes(sift(self.ratings, pairs, "product_id"))
         asking = pairs.groupBy("user_id").agg(
             F.expr("count(*) AS n_asked"), F.expr(f"ceil(count(*) / {PAIRS_PER_SALT}) AS n_slices")
         )
         limits = SkewLimits(hashed_ratings=MAX_HASHED_RATINGS)
         circles = Circles.of(self.links, self.lengths, limits, asking)
         links = circles.place_links().hint("shuffle_hash")
-        theirs = circles.place_ratings(theirs).hint("shuffle_hash")
+        voters = circles.followed.selectExpr("neighbor_id AS user_id")
+        ratings = sift(sift(self.ratings, pairs, "product_id"), voters, "user_id")
+        theirs = circles.place_ratings(self._as_votes(ratings)).hint("shuffle_hash")
         asked = circles.place_pairs(pairs).join(links, ["task", "user_id"])
         return asked.join(theirs, ["task", *key])
 

@@ -157,3 +157,13 @@ def test_the_homes_of_a_community_share_a_circle(spark, groups):
     visits = rows_of(members.selectExpr("circle", f"user_id DIV {GROUP}").distinct())
     n_circles = len({circle for circle, _ in visits})
     assert n_circles > 1 and len(visits) < n_circles + N_USERS // GROUP
+
+
+def test_a_batch_of_requests_moves_only_its_part_of_the_model(spark, groups, as_if_large, tmp_path):
+    folder = OutputFolder(spark, str(tmp_path))
+    groups.save(folder)
+    model = NeighborhoodModel.load(folder)
+    asked = table_of(spark, [(0, 3), (-1, 3)], "user_id bigint, product_id bigint")
+    rows, sizes = shuffles(spark, lambda: model.for_users(asked).predict(asked))
+    assert_same_rows(rows, [(0, 3, 3.0, 1, "neighbors"), (-1, 3, 0.0, 0, "unknown_user")])
+    assert sizes[0] < N_RATINGS / 10
