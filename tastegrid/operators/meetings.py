@@ -46,7 +46,7 @@ class Meetings:
             for end in "ab":
                 of_end = self.deliver(per_user.toDF(*(f"{name}_{end}" for name in names)), end)
                 pairs = pairs.join(of_end, [*self.place, f"user_{end}"], "left")
-        return pairs.drop(*self.place)
+        return pairs
 
 
 def meet(

@@ -77,15 +77,29 @@ def top_neighbors_by_fold(
 
 
 def closest(links: DataFrame, k: int, *within: str) -> DataFrame:
-    """The ``k`` best of each user's ``links`` per value of ``within``, with their ``rank``."""
+    """The ``k`` best of each user's ``links`` per value of ``within``, with their ``rank``.
+
+    Links with a column ``task`` should be partitioned by it; the result does not have it.
+    """
+    if "task" in links.columns:
+        links = _gathered(links, k, ["user_id", *within])
     ranked = top_per_group(links, ["user_id", *within], best_first("similarity", "neighbor_id"), k)
     return ranked.select("user_id", "rank", *links.drop("user_id").columns)
 
 
+def _gathered(links: DataFrame, k: int, owner: list[str]) -> DataFrame:
+    """Each task's ``k`` best links of an ``owner``, shuffled to them as one row of arrays."""
+    names, group = links.drop("task", *owner).columns, ["task", *owner]
+    best = top_per_group(links, group, best_first("similarity", "neighbor_id"), k)
+    lists = best.groupBy(*group).agg(F.collect_list(F.struct(*names)).alias("links"))
+    packed = lists.select(*owner, *(f"links.{name}" for name in names)).repartition(*owner)
+    return packed.select(*owner, F.inline(F.arrays_zip(*names)))
+
+
 def _search(overlaps: Overlaps, k: int, users: DataFrame | None, min_norm: float) -> DataFrame:
     samples = _samples(overlaps, k)
     if not samples and users is None:
-        edges = overlaps.edges(min_norm=min_norm).drop("changed", "n_met")
+        edges = overlaps.edges(min_norm=min_norm, with_task=True).drop("changed", "n_met")
         return closest(both_directions(edges), k)
 
     wanting = (overlaps.ratings if users is None else users).select("user_id").distinct()

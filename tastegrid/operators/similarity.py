@@ -143,10 +143,12 @@ class Overlaps:
         min_norm: float = 0.0,
         min_met: int = 1,
         with_sums: bool = False,
+        with_task: bool = False,
     ) -> DataFrame:
         """The edges, with ``changed`` and the number ``n_met`` of products on which the pair met.
 
         A ``min_met`` above 1 gives up on pairs that met less often; the other edges stay exact.
+        ``with_task`` keeps the column ``task`` if all edges are partitioned by one.
         """
         pairs = self._similar(self._summed(users, min_met, self.aside), min_norm)
         changed = "changed"
@@ -161,6 +163,7 @@ class Overlaps:
             *(_SUMS_BY_ID if with_sums else ()),
             f"{changed} AS changed",
             "n_met",
+            *(["task"] if with_task and "task" in pairs.columns else []),
         )
 
     def edges_by_fold(self, folds: int) -> DataFrame:
@@ -242,8 +245,10 @@ class Overlaps:
         measures = [F.expr(each) for each in (*counts, *aggregates)]
         having = f"n_met >= greatest({min_met}, {self.min_common} - n_open)"
         routes = self._routes(users, needed=f"greatest({min_met}, {self.min_common} - n_aside_b)")
-        parts = (route.pairs(measures, having, per_user) for route in routes)
-        return reduce(DataFrame.unionByName, parts)
+        parts = [route.pairs(measures, having, per_user) for route in routes]
+        if len(parts) == 1:
+            return parts[0]
+        return reduce(DataFrame.unionByName, (part.drop("task") for part in parts))
 
     def _summed(
         self, users: DataFrame | None, min_met: int, per_user: DataFrame | None

@@ -7,7 +7,7 @@ from tastegrid.operators.changes import merge_ratings
 from tastegrid.operators.circles import Circles
 from tastegrid.operators.joins import SkewLimits
 from tastegrid.operators.maintained import ServingGraph
-from tastegrid.operators.neighbor_search import closest
+from tastegrid.operators.neighbor_search import closest, top_neighbors
 from tastegrid.operators.neighbors import NeighborhoodModel
 from tastegrid.operators.voting import Ballot
 from tastegrid.storage import stored_table
@@ -46,6 +46,12 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(neighbors, "MAX_HASHED_RATINGS", LARGE.hashed_ratings)
 
 
+def clique(spark):
+    """300 users who rate the same ten products, each in their own way."""
+    cells = "id DIV 10 AS user_id", "id % 10 AS product_id", "1D + pmod(xxhash64(id), 9) AS rating"
+    return materialize(spark.range(3_000).selectExpr(*cells), "ratings")
+
+
 def shuffles(spark, job) -> tuple[list[tuple], list[int]]:
     """The rows of ``job()``, and the rows that each of its stages shuffled, the most first."""
     context = spark.sparkContext._jsc.sc()
@@ -167,3 +173,10 @@ def test_a_batch_of_requests_moves_only_its_part_of_the_model(spark, groups, as_
     rows, sizes = shuffles(spark, lambda: model.for_users(asked).predict(asked))
     assert_same_rows(rows, [(0, 3, 3.0, 1, "neighbors"), (-1, 3, 0.0, 0, "unknown_user")])
     assert sizes[0] < N_RATINGS / 10
+
+
+def test_a_users_links_leave_a_task_as_one_row(spark):
+    ratings, limits = clique(spark), SkewLimits(hashed_ratings=2_999)
+    rows, sizes = shuffles(spark, lambda: top_neighbors(ratings, limits=limits))
+    assert_same_rows(rows, rows_of(top_neighbors(ratings)))
+    assert sizes[0] < len(rows) / 2
