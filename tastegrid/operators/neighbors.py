@@ -57,7 +57,7 @@ def approximate_nearest(
         .groupBy("setting", "user_id")
         .agg(F.expr("count_if(n_met >= setting) AS hits"), F.expr("count(*) AS wanted"))
     )
-    edges = overlaps.edges(min_met=boldest_setting(trials, recall, exact=1))
+    edges = overlaps.edges(min_met=boldest_setting(trials, recall, exact=1), with_task=True)
     return nearest(edges.drop("changed", "n_met"), k)
 
 

@@ -1,5 +1,7 @@
 """Large tables are shuffled no more often than their joins demand."""
 
+from functools import partial
+
 import pytest
 
 from tastegrid.operators import influence, joins, neighbors, recommend
@@ -180,3 +182,12 @@ def test_a_users_links_leave_a_task_as_one_row(spark):
     rows, sizes = shuffles(spark, lambda: top_neighbors(ratings, limits=limits))
     assert_same_rows(rows, rows_of(top_neighbors(ratings)))
     assert sizes[0] < len(rows) / 2
+
+
+def test_approximate_neighbours_leave_a_task_as_one_row(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "SkewLimits", partial(SkewLimits, hashed_ratings=500))
+    ratings = clique(spark)
+    found = neighbors.approximate_nearest(ratings)
+    rows, sizes = shuffles(spark, lambda: found)
+    assert_same_rows(rows, rows_of(top_neighbors(ratings)))
+    assert sizes[0] < len(rows) / 2
