@@ -15,7 +15,7 @@ from tastegrid.operators.neighbor_search import closest, top_neighbors
 from tastegrid.operators.ratings import PAIR, distinct_pairs, means
 from tastegrid.operators.similarity import Overlaps, both_directions
 from tastegrid.session import at_once
-from tastegrid.storage.scratch import keep_only, materialize
+from tastegrid.storage.scratch import dense_tables, keep_only, materialize
 from tastegrid.storage.versions import OutputFolder
 
 NEIGHBORS_SCHEMA = (
@@ -73,6 +73,7 @@ class NeighborhoodModel:
     links: DataFrame
 
     @classmethod
+    @dense_tables()
     def fit(
         cls,
         ratings: DataFrame,
@@ -93,6 +94,7 @@ class NeighborhoodModel:
         return cls._found_by(lambda: neighbors, ratings, users)
 
     @classmethod
+    @dense_tables()
     def _found_by(
         cls, search: Callable[[], DataFrame], ratings: DataFrame, users: DataFrame | None
     ) -> "NeighborhoodModel":

@@ -6,6 +6,8 @@ from pathlib import Path
 from tastegrid.kernels.objectives import Implicit
 from tastegrid.operators import als, training
 from tastegrid.operators.als import BlockLimits, Factorization
+from tastegrid.operators.neighbors import NeighborhoodModel
+from tastegrid.storage.filesystem import SharedPath
 from tastegrid.storage.scratch import SHUFFLE_CLEANUP_SETTING, materialize
 from tastegrid.storage.stored_table import StoredTable
 from tastegrid.storage.versions import OutputFolder
@@ -62,3 +64,11 @@ def test_an_upsert_leaves_no_shuffle_files(spark, tmp_path):
         time.sleep(0.2)
     assert not shuffle_files(spark) - before
     assert table.read().count() == 1_000
+
+
+def test_a_model_takes_less_room_than_under_snappy(spark, tmp_path):
+    cells = "id AS user_id", "pmod(xxhash64(id), 1000000) AS product_id", "3D AS rating"
+    stored = NeighborhoodModel.fit(spark.range(100_000).selectExpr(*cells)).ratings
+    stored.write.parquet(str(tmp_path / "plain"), compression="snappy")
+    size = sum(SharedPath(spark, file).size() for file in stored.inputFiles())
+    assert stored.count() == 100_000 and size < 0.8 * SharedPath(spark, str(tmp_path)).size()
