@@ -14,6 +14,8 @@ from tastegrid.operators.joins import attach
 from tastegrid.storage.scratch import materialize
 
 _HOMES = 2**31
+# One product in so many is a landmark.
+PRODUCTS_PER_LANDMARK = 4
 
 
 def find_homes(
@@ -31,6 +33,18 @@ def find_homes(
     return materialize(_commonest_home(rated.join(products, "product_id"), user), "keys"), products
 
 
+def homes_by_landmarks(ratings: DataFrame, user: str = "user_id") -> DataFrame:
+    """A stored table of all users with ``n_rows`` and ``home``, for histories that are not short.
+
+    A few products show where such a user belongs, provided that everybody goes by the same ones.
+    So only the ratings of these landmarks are shuffled. A user who rated none has no home.
+    """
+    is_landmark = F.expr(f"pmod(xxhash64(1, product_id), {PRODUCTS_PER_LANDMARK}) = 0")
+    homes, _ = find_homes(ratings.where(is_landmark), user)
+    users = ratings.groupBy(user).agg(F.count("*").alias("n_rows"))
+    return materialize(users.join(homes.drop("n_rows"), user, "left"), "keys")
+
+
 def _commonest_home(rows: DataFrame, key: str) -> DataFrame:
     """Count and home are packed into one number, whose maximum Spark finds without a sort."""
     measures = "sum(count) AS n_rows", f"max(count * {_HOMES} + home) % {_HOMES} AS home"

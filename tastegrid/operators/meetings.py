@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.homes import find_homes
+from tastegrid.operators.homes import homes_by_landmarks
 from tastegrid.operators.joins import SkewLimits, attach, fan_out
 from tastegrid.operators.ordering import with_offsets
 from tastegrid.session import task_count
@@ -79,7 +79,7 @@ def _by_blocks(
     and shares one copy of each later rating. A history that is too long for a block meets product
     by product instead, and only its pairs are summed by a shuffle.
     """
-    (users, _), is_long = find_homes(earlier, "user_a"), F.col("n_rows") > limits.long_history
+    users, is_long = homes_by_landmarks(earlier, "user_a"), F.col("n_rows") > limits.long_history
     placed, n_rows = with_offsets(users.where(~is_long), ["home", "user_a"], "n_rows")
     block = f"int(offset DIV {1 + limits.hashed_ratings // 10}) AS block"
     members = materialize(placed.selectExpr("user_a", block), "keys")

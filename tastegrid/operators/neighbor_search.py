@@ -88,10 +88,14 @@ def closest(links: DataFrame, k: int, *within: str) -> DataFrame:
 
 
 def _gathered(links: DataFrame, k: int, owner: list[str]) -> DataFrame:
-    """Each task's ``k`` best links of an ``owner``, shuffled to them as one row of arrays."""
+    """Each task's ``k`` best links of an ``owner``, shuffled to them as one row of arrays.
+
+    They are sorted by their counts, which then compress to a few runs.
+    """
     names, group = links.drop("task", *owner).columns, ["task", *owner]
     best = top_per_group(links, group, best_first("similarity", "neighbor_id"), k)
-    lists = best.groupBy(*group).agg(F.collect_list(F.struct(*names)).alias("links"))
+    link = F.struct(*sorted(names, key=lambda name: name != "n_common"))
+    lists = best.groupBy(*group).agg(F.sort_array(F.collect_list(link)).alias("links"))
     packed = lists.select(*owner, *(f"links.{name}" for name in names)).repartition(*owner)
     return packed.select(*owner, F.inline(F.arrays_zip(*names)))
 
