@@ -42,6 +42,16 @@ def current(log: DataFrame, order: str = "seq") -> DataFrame:
     return latest(log, order=order).drop(order)
 
 
+def current_by_user(log: DataFrame, *also: str) -> DataFrame:
+    """``current`` with the columns ``also``, for storing: a user's ratings lie side by side.
+
+    That takes no further shuffle. The table compresses far better, and a sum per user is finished
+    where it is read. Tasks take ranges of pairs, so a very long history is still divided.
+    """
+    in_ranges = usable(log).repartitionByRange(*PAIR)
+    return latest(in_ranges, *also).drop("seq").sortWithinPartitions(*PAIR)
+
+
 def distinct_pairs(rows: DataFrame) -> DataFrame:
     """The distinct ``user_id, product_id`` among the rows that have both."""
     return rows.where(HAS_IDS).select(*PAIR).distinct()

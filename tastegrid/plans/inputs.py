@@ -20,7 +20,7 @@ def current_ratings(spark: SparkSession, data_dir: str, table: str = "ratings")
 
 def stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``current_ratings``, computed once for a job that reads them several times."""
-    return materialize(current_ratings(spark, data_dir), "ratings")
+    return materialize(ratings.current_by_user(read_table(spark, data_dir, "ratings")), "ratings")
 
 
 def withheld_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def visitors(spark: SparkSession, data_dir: str, user: int) -> DataFrame:
 
 def neighborhood_model(spark: SparkSession, data_dir: str) -> NeighborhoodModel:
     """The neighbourhood model of all current ratings."""
-    return NeighborhoodModel.fit(current_ratings(spark, data_dir))
+    return NeighborhoodModel.fit(ratings.current_by_user(read_table(spark, data_dir, "ratings")))
 
 
 def published_recommender(
