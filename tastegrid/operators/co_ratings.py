@@ -17,7 +17,7 @@ from tastegrid.operators.ordering import collect_in_order
 from tastegrid.operators.ratings import PAIR
 from tastegrid.operators.similarity import EDGE, Overlaps
 from tastegrid.session import at_once, task_count
-from tastegrid.storage.scratch import materialize
+from tastegrid.storage.scratch import dense_tables, materialize
 
 CO_RATINGS_SCHEMA = (
     "user_a bigint, user_b bigint, product_ids array<bigint>, "
@@ -27,6 +27,7 @@ CO_RATINGS_SCHEMA = (
 TILES_PER_TASK = 8
 
 
+@dense_tables()
 def co_ratings(
     ratings: DataFrame, min_common: int = defaults.MIN_COMMON, limits: SkewLimits = SkewLimits()
 ) -> DataFrame:
@@ -42,7 +43,7 @@ def co_ratings(
     )
     pairs, histories = at_once(
         spark,
-        lambda: _in_tiles(overlaps.qualifying(), lengths, limits),
+        lambda: _in_tiles(overlaps.qualifying(lengths), limits),
         lambda: _histories(ratings, lengths.where(F.col("length") <= limits.long_history)),
     )
     work, any_long = pairs.selectExpr("nvl(sum(work), 0)", "bool_or(is_long)").first()
@@ -64,22 +65,25 @@ def _histories(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return materialize(collect_in_order(own, ["user_id"], "product_id", **lists), "histories")
 
 
-def _in_tiles(pairs: DataFrame, lengths: DataFrame, limits: SkewLimits) -> DataFrame:
-    """The pairs with the lengths of both histories, their sum as ``work``, and a ``tile``.
+def _in_tiles(pairs: DataFrame, limits: SkewLimits) -> DataFrame:
+    """Pairs with the lengths of both histories get their sum as ``work``, and a ``tile``.
 
-    Pairs that one task has found have many users in common, so tiles are cut from those.
+    Tiles are cut from the pairs that one task has found. Those go by the lowest id within two
+    steps, which keeps a community together, so that a tile needs few histories.
     """
-    pairs = pairs.withColumn("finder", F.spark_partition_id())
-    for end in "ab":
-        pairs = pairs.join(lengths.toDF(f"user_{end}", f"length_{end}"), f"user_{end}")
+    if "task" not in pairs.columns:
+        pairs = pairs.withColumn("task", F.spark_partition_id()).repartition("task")
+    pairs = pairs.withColumn("root", F.expr("min(user_a) OVER (PARTITION BY task, user_b)"))
+    pairs = pairs.withColumn("root", F.expr("min(root) OVER (PARTITION BY task, user_a)"))
     is_long = f"greatest(length_a, length_b) > {limits.long_history}"
     pairs = pairs.selectExpr(
         "*", f"{is_long} AS is_long", f"if({is_long}, 0, length_a + length_b) AS work"
     )
-    so_far = "sum(work) OVER (PARTITION BY finder ORDER BY user_a, user_b ROWS UNBOUNDED PRECEDING)"
+    in_order = "PARTITION BY task ORDER BY root, user_a, user_b"
+    so_far = f"sum(work) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     place = f"{so_far} DIV {1 + limits.task_pairs // TILES_PER_TASK}"
-    tile = F.expr(f"shiftleft(bigint(finder), 32) + {place}")
-    return materialize(pairs.withColumn("tile", tile).drop("finder"), "pairs")
+    tile = F.expr(f"shiftleft(bigint(task), 32) + {place}")
+    return materialize(pairs.withColumn("tile", tile).drop("task", "root"), "pairs")
 
 
 def _intersected(pairs: DataFrame, histories: DataFrame, n_tasks: int) -> DataFrame:

@@ -209,11 +209,21 @@ class Overlaps:
         )
         return links.where(reaches("similarity", "neighbor_id", F.col("floor"))).drop("floor")
 
-    def qualifying(self) -> DataFrame:
-        """``user_a < user_b`` of the pairs that share enough products, from counts alone."""
-        pairs = self._qualified(self._pairs(None, 1, self.aside))
-        ends = "least(user_a, user_b)", "greatest(user_a, user_b)"
-        return pairs.selectExpr(*ends).toDF(*EDGE)
+    def qualifying(self, per_user: DataFrame) -> DataFrame:
+        """``user_a < user_b`` of the pairs that share enough products, from counts alone.
+
+        Both ends get their ``per_user`` columns where they meet. The column ``task`` is kept if all
+        pairs are partitioned by one.
+        """
+        ends = [
+            f"if(user_a < user_b, {name}_{own}, {name}_{other}) AS {name}_{own}"
+            for name in per_user.withColumnRenamed("user_id", "user").columns
+            for own, other in ("ab", "ba")
+        ]
+        if self.aside is not None:
+            per_user = materialize(per_user.join(self.aside, "user_id", "full"), "keys")
+        pairs = self._qualified(self._pairs(None, 1, per_user))
+        return pairs.selectExpr(*ends, *(["task"] if "task" in pairs.columns else []))
 
     def meetings(self, users: DataFrame | None = None) -> DataFrame:
         """``user_a, user_b`` once for every product on which the pair meets."""
